@@ -1,0 +1,102 @@
+"""A Parquet table that grows batch by batch, taking each named batch exactly once."""
+
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tabflow.sources.releases import current_release, find_release, publish
+
+_WHOLE_TABLE = "all"
+
+
+class StoredTable:
+    """Every batch publishes a release that lists the finished batches and the live folders.
+
+    Data and progress become visible in the same step, so a half-written batch shows nothing
+    and a repeated one is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder.rstrip("/")
+
+    def finished_batches(self) -> list[str]:
+        """The names of the batches in the table, oldest first."""
+        return self._state()["batches"]
+
+    def read(self) -> DataFrame:
+        """The table after its last finished batch."""
+        state = current_release(self._spark, self._folder).facts
+        return self._scan(StructType.fromJson(state["schema"]), state["parts"].values())
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add rows without reading the stored ones."""
+        state = self._state()
+        if batch not in state["batches"]:
+            self._commit(state, batch, rows, {batch: "rows"})
+
+    def merge(
+        self,
+        batch: str,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        part: Column | None = None,
+    ) -> None:
+        """Replace the stored rows by ``combine(stored, rows)``; all three share one schema.
+
+        ``part`` divides the keys into a bounded number of integer-named slices, such as months.
+        Only the slices that the batch touches are then read and rewritten. ``rows`` is used
+        twice in that case, so cache it if it is costly.
+        """
+        state = self._state()
+        if batch in state["batches"]:
+            return
+        if part is None:
+            touched = {_WHOLE_TABLE: "rows"}
+        else:
+            names = rows.select(part).distinct().collect()
+            touched = {str(name): f"rows/part={name}" for (name,) in names}
+        stored = self._scan(rows.schema, [state["parts"][n] for n in touched if n in state["parts"]])
+        self._commit(state, batch, combine(stored, rows), touched, part)
+
+    def upsert(
+        self, batch: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None
+    ) -> None:
+        """Insert new keys and replace known ones. Keys are never null and unique in ``rows``."""
+
+        def replace_known(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            return fresh.unionByName(stored.join(fresh, list(keys), "left_anti"))
+
+        self.merge(batch, rows, replace_known, part)
+
+    def _state(self) -> dict[str, Any]:
+        release = find_release(self._spark, self._folder)
+        return release.facts if release else {"batches": [], "parts": {}}
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._folder}/{folder}" for folder in folders]
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _commit(
+        self,
+        state: dict[str, Any],
+        batch: str,
+        rows: DataFrame,
+        folders: dict[str, str],
+        part: Column | None = None,
+    ) -> None:
+        with publish(self._spark, self._folder) as release:
+            if part is None:
+                rows.write.parquet(release.path("rows"))
+            else:
+                sliced = rows.withColumn("part", part)
+                sliced.write.parquet(release.path("rows"), partitionBy="part")
+            written = {name: f"{release.version}/{folder}" for name, folder in folders.items()}
+            release.facts.update(
+                schema=rows.schema.jsonValue(),
+                batches=[*state["batches"], batch],
+                parts={**state["parts"], **written},
+            )
