@@ -45,3 +45,8 @@ def parse_date_strict(text: Column) -> Column:
 def month_label(date: Column) -> Column:
     """A date's month as ``yyyy-mm``, or ``undated`` for null."""
     return F.coalesce(F.substring(date.cast("string"), 1, 7), F.lit(UNDATED))
+
+
+def quarter_number(date: Column) -> Column:
+    """A date's quarter as a number: 20241 for January to March 2024."""
+    return F.year(date) * 10 + F.quarter(date)

@@ -9,6 +9,7 @@ at a time, and needs many times more passes on unscaled, collinear features.
 """
 
 import logging
+import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -60,6 +61,11 @@ class LogisticModel:
         """The intercept followed by the weights."""
         return {INTERCEPT: self.intercept, **self.weights}
 
+    @property
+    def norm(self) -> float:
+        """The Euclidean length of the weights, without the intercept."""
+        return math.hypot(*self.weights.values())
+
     def margin(self) -> Column:
         """The log odds of class 1; null if a feature is."""
         products = (named(name) * float(weight) for name, weight in self.weights.items())

@@ -4,34 +4,34 @@ A *screened* table has two extra columns: ``reason``, null for a row that is kep
 the row as it came in. One definition of the rules thus yields both outputs.
 """
 
-from collections.abc import Callable, Sequence
-from typing import TypeVar
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.session import cached, concurrently
-from tabflow.sources.releases import Release, publish
-
 REASON = "reason"
 SOURCE = "source"
 
-Result = TypeVar("Result")
+
+def screen(rows: DataFrame, source: Sequence[str], reason: Column | None = None) -> DataFrame:
+    """Start screening, noting the ``source`` columns that a rejected row is set aside with."""
+    return rows.withColumns({REASON: F.lit(reason).cast("string"), SOURCE: F.struct(*source)})
 
 
-def screen(rows: DataFrame, reason: Column, source: Sequence[str]) -> DataFrame:
-    """Note why each row is rejected, if it is, and the ``source`` columns to set aside."""
-    return rows.withColumns({REASON: reason, SOURCE: F.struct(*source)})
+def reject(screened: DataFrame, *reasons: Column) -> DataFrame:
+    """Reject the rows for which one of ``reasons`` is not null. A row keeps its first reason."""
+    return screened.withColumn(REASON, F.coalesce(REASON, *reasons))
 
 
-def also_reject(screened: DataFrame, reason: Column) -> DataFrame:
-    """Apply one more rule to the rows that are still kept."""
-    return screened.withColumn(REASON, F.coalesce(REASON, reason))
+def drop_unless(screened: DataFrame, wanted: Column) -> DataFrame:
+    """Drop kept rows that are of no interest, as opposed to faulty. Rejected rows all stay."""
+    return screened.where(wanted | F.col(REASON).isNotNull())
 
 
 def select_screened(screened: DataFrame, *columns: str | Column) -> DataFrame:
-    """Choose the columns of the kept rows, leaving the rejected rows as they are."""
-    return screened.select(*columns, REASON, SOURCE)
+    """Finish screening: choose the kept rows' columns, and let go of their source."""
+    source = F.when(F.col(REASON).isNotNull(), F.col(SOURCE))
+    return screened.select(*columns, REASON, source.alias(SOURCE))
 
 
 def kept(screened: DataFrame) -> DataFrame:
@@ -42,28 +42,3 @@ def kept(screened: DataFrame) -> DataFrame:
 def rejected(screened: DataFrame) -> DataFrame:
     """The rows that failed, as they came in, with their reason."""
     return screened.where(F.col(REASON).isNotNull()).select(f"{SOURCE}.*", REASON)
-
-
-def set_aside(
-    screened: DataFrame, release: Release, use_kept: Callable[[DataFrame], Result]
-) -> Result:
-    """Write the table ``rejected`` and hand the rest to ``use_kept``, screening only once.
-
-    ``use_kept`` must finish its work on the rows, as they are cached only while it runs.
-    """
-    slim = screened.withColumn(SOURCE, F.when(F.col(REASON).isNotNull(), F.col(SOURCE)))
-    with cached(slim):
-        result, _ = concurrently(
-            release.spark,
-            lambda: use_kept(kept(slim)),
-            lambda: release.write("rejected", rejected(slim).hint("rebalance")),
-        )
-    return result
-
-
-def publish_screened(
-    screened: DataFrame, folder: str, name: str, partition_by: str | None = None
-) -> DataFrame:
-    """Publish the kept rows as ``name`` beside ``rejected``, and return them as read back."""
-    with publish(screened.sparkSession, folder) as release:
-        return set_aside(screened, release, lambda rows: release.write(name, rows, partition_by))

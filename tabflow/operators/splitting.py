@@ -30,6 +30,11 @@ def _draw(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), F.col(key).cast("bigint"))
 
 
+def is_train() -> Column:
+    """Whether a row of a split table is on the training side."""
+    return F.col("side") == TRAIN
+
+
 def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
     """Share ``ceil(share * rows)`` among the classes in proportion.
 

@@ -5,14 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.session import cached, concurrently
-from tabflow.sources.releases import Release
-
-
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``. Redeliveries are copies, and collapse before the shuffle."""
-    return requests.dropDuplicates(["request_id"])
-
 
 def validate_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``violations``, the comma-separated names of the broken rules, and ``is_valid``.
@@ -24,12 +16,10 @@ def validate_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return checked.withColumn("is_valid", F.col("violations") == "")
 
 
-def write_by_validity(checked: DataFrame, release: Release) -> DataFrame:
-    """Write the tables ``valid`` and ``invalid``, and return both as read back."""
-    with cached(checked):
-        valid, invalid = concurrently(
-            release.spark,
-            lambda: release.write("valid", checked.where("is_valid")),
-            lambda: release.write("invalid", checked.where("NOT is_valid")),
-        )
-    return valid.unionByName(invalid)
+def per_request(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """``request_id`` and the given columns, once per request however often it was delivered.
+
+    Redeliveries are copies, so any of them will do, and they collapse before the shuffle. Doing
+    this last means that only the wanted rows and columns are shuffled.
+    """
+    return rows.select("request_id", *columns).dropDuplicates(["request_id"])

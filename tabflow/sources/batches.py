@@ -1,11 +1,14 @@
-"""Cutting a table into batches in order of arrival."""
+"""Loading a growing table batch by batch, in order of arrival."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.sources.stored_table import StoredTable
+
 DEFAULT_BATCH_COUNT = 3
 
 
@@ -28,19 +31,33 @@ def arrival_batches(
 
     A batch is named by the last moment it covers, so a restart goes on exactly where the last
     finished batch ended, even if the table has grown or ``count`` has changed. Each batch is a
-    range filter that Parquet can answer from its statistics.
+    range filter that Parquet can answer from its statistics. A first load of no rows gets one
+    empty batch, which creates the table.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
     arrived = F.col(arrival)
     if finished:
         rows = rows.where(arrived > _moment(max(finished)))
-    first, last = rows.agg(F.min(arrived), F.max(arrived)).first()
+    first, last = rows.agg(F.min(arrived).cast("string"), F.max(arrived).cast("string")).first()
     if first is None:
-        return []
+        return [] if finished else [Batch(datetime.min.isoformat(), rows)]
+    start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
     batches, remaining = [], rows
-    for end in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-        name = end.isoformat(timespec="microseconds")
+    for cut in sorted({start + (end - start) * step // count for step in range(1, count + 1)}):
+        name = cut.isoformat(timespec="microseconds")
         batches.append(Batch(name, remaining.where(arrived <= _moment(name))))
         remaining = rows.where(arrived > _moment(name))
     return batches
+
+
+def load_new_arrivals(
+    table: StoredTable,
+    rows: DataFrame,
+    apply_batch: Callable[[StoredTable, Batch], None],
+    arrival: str = "received_at",
+    count: int = DEFAULT_BATCH_COUNT,
+) -> None:
+    """Apply, in ``count`` batches, whatever arrived after the table's last finished batch."""
+    for batch in arrival_batches(rows, arrival, count, table.finished_batches()):
+        apply_batch(table, batch)

@@ -12,19 +12,21 @@ is safe on object stores. One job at a time may publish to a folder.
 """
 
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabflow.errors import NotPublishedError
-from tabflow.sources.storage import Location
+from tabflow.operators.screening import kept, rejected
+from tabflow.session import concurrently
+from tabflow.sources.storage import Location, escape_glob
 
-_VERSION = re.compile(r"v\d{8}")
+_ANY_VERSION = "v" + "[0-9]" * 8
 _MANIFEST = "manifest.json"
 _MARKER = "_PUBLISHED"
 
@@ -50,6 +52,11 @@ class Release:
         self.tables[name] = {"schema": rows.schema.jsonValue(), "bytes": size}
         return self._scan(name)
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Write several tables side by side and return them, in order, as read back."""
+        writes = (partial(self.write, name, rows) for name, rows in tables.items())
+        return concurrently(self.spark, *writes)
+
     def read(self, name: str) -> DataFrame:
         """Read a table, refusing one whose files are no longer those that were published."""
         files = Location(self.spark, self.path(name))
@@ -71,7 +78,7 @@ class Release:
 
 
 def _versions(spark: SparkSession, folder: str) -> Iterator[str]:
-    return filter(_VERSION.fullmatch, Location(spark, folder).names_descending())
+    return Location(spark, f"{escape_glob(folder)}/{_ANY_VERSION}").matches_descending()
 
 
 @contextmanager
@@ -93,6 +100,19 @@ def publish_table(
         return release.write(name, rows, partition_by)
 
 
+def publish_screened(
+    screened: DataFrame, folder: str, write_kept: Callable[[Release, DataFrame], DataFrame]
+) -> DataFrame:
+    """Publish the table ``rejected`` beside what ``write_kept`` makes of the other rows."""
+    with publish(screened.sparkSession, folder) as release:
+        written, _ = concurrently(
+            release.spark,
+            lambda: write_kept(release, kept(screened)),
+            lambda: release.write("rejected", rejected(screened).hint("rebalance")),
+        )
+    return written
+
+
 def find_release(spark: SparkSession, folder: str) -> Release | None:
     """The newest complete release in a folder, if there is one."""
     for version in _versions(spark, folder):

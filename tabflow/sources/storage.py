@@ -1,10 +1,16 @@
 """The few file operations that publishing needs, on whatever storage Spark is configured for."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
@@ -26,12 +32,9 @@ class Location:
         status = self._system.getFileStatus(self._path)
         return f"{status.getPath().toString()} {self.size()} {status.getModificationTime()}"
 
-    def names_descending(self) -> Iterator[str]:
-        """The names in the folder from last to first; none if it does not exist."""
-        if not self.exists():
-            return
-        entries = self._system.listStatus(self._path)
-        getattr(self._jvm, "java.util.Arrays").sort(entries)
+    def matches_descending(self) -> Iterator[str]:
+        """Taking the path as a glob pattern, the names that match it from last to first."""
+        entries = self._system.globStatus(self._path) or []
         for index in reversed(range(len(entries))):
             yield entries[index].getPath().getName()
 

@@ -1,7 +1,6 @@
 """The input tables: their declared columns, and readers that check them."""
 
 import json
-import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.errors import InputError
+from tabflow.sources.storage import escape_glob
 
 # For each declared type, the other types that are accepted in its place.
 _ACCEPTED_INSTEAD = {
@@ -79,8 +79,7 @@ class Table:
     def stream(self, spark: SparkSession, data_dir: str, batch_size: int = 2**38) -> DataFrame:
         """Follow the table's files as they appear, about ``batch_size`` bytes per micro-batch."""
         # The file source takes a lone file only when it is named by a pattern.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir.rstrip("/"))
-        pattern = f"{folder}/{{{self.name}.parquet}}"
+        pattern = f"{escape_glob(data_dir)}/{{{self.name}.parquet}}"
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_size)
         return reader.parquet(pattern)
 

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from tabflow.functions.csv_text import NULL_WORDS, split_fields, unescape
 from tabflow.functions.numbers import parse_double, parse_integer
 from tabflow.operators.columns import compute_once
-from tabflow.operators.screening import screen
+from tabflow.operators.screening import reject, screen
 
 # The regional feeds, whose files also write a missing value as a dash.
 FEED_DATASETS = ("cases", "testing", "vaccination")
-
-UNUSABLE_HEADER = "badly quoted header"
+FEED_NULL_WORDS = (*NULL_WORDS, "-")
 
 _LINES_PER_BLOCK = 2_000
 
@@ -37,34 +36,34 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def file_headers(files: DataFrame) -> DataFrame:
+    """Add each file's ``lines`` and its ``header`` names, which are null if it has none to use."""
+    text = F.col("csv_text")
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return (
+        compute_once(files, lines=F.split(unmarked, r"\r?\n"))
+        .withColumn("header_line", F.get(F.array_remove("lines", ""), 0))
+        .withColumn("header", F.transform(split_fields(F.col("header_line")), unescape))
+    )
+
+
 def _line_blocks(files: DataFrame) -> DataFrame:
     """The lines below each header in blocks of bounded length, spread over the cluster.
 
     A file without any such line gives one empty block.
     """
-    text = F.col("csv_text")
-    unmarked = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
-    lines, header_line = F.col("lines"), F.col("header_line")
-    first_lines = F.sequence(
-        F.coalesce(F.array_position(lines, header_line), F.lit(0)).cast("int") + 1,
-        F.greatest(F.array_size(lines), F.lit(0)) + 1,
-        F.lit(_LINES_PER_BLOCK),
-    )
+    header_number = F.coalesce(F.array_position("lines", F.col("header_line")), F.lit(0))
+    past_end = F.coalesce(F.array_size("lines"), F.lit(0)) + 1
+    first_lines = F.sequence(header_number.cast("int") + 1, past_end, F.lit(_LINES_PER_BLOCK))
 
     def block_from(first: Column) -> Column:
-        block = F.slice(lines, first, _LINES_PER_BLOCK)
+        block = F.slice("lines", first, _LINES_PER_BLOCK)
         return F.struct(first.alias("first_line"), block.alias("block"))
 
-    about_file = ["file_id", "dataset", "file_name", "received_at"]
+    about_file = ["file_id", "dataset", "file_name", "received_at", "header"]
     return (
-        files.select(*about_file, F.split(unmarked, r"\r?\n").alias("lines"))
-        .withColumn("header_line", F.get(F.array_remove(lines, ""), 0))
-        .select(
-            *about_file,
-            F.transform(split_fields(header_line), unescape).alias("header"),
-            F.transform(first_lines, block_from).alias("blocks"),
-        )
-        .select(*about_file, "header", F.inline_outer("blocks"))
+        file_headers(files)
+        .select(*about_file, F.inline_outer(F.transform(first_lines, block_from)))
         .repartition("file_id", "first_line")
     )
 
@@ -76,9 +75,11 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
     empty line and for a file without records, so every file appears. ``per_file`` adds columns
     that depend only on the file and its header. A huge file is parsed by many tasks.
     """
+    is_feed = F.col("dataset").isin(*FEED_DATASETS)
+    null_words = F.when(is_feed, F.lit(list(FEED_NULL_WORDS))).otherwise(F.lit(list(NULL_WORDS)))
     lines = (
         _line_blocks(files)
-        .withColumns(dict(per_file or {}))
+        .withColumns({"null_words": null_words, **(per_file or {})})
         .select("*", F.posexplode_outer("block").alias("line_offset", "line"))
         .withColumns({
             "line_number": F.col("first_line") + F.col("line_offset"),
@@ -88,7 +89,7 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
     )
     fault = (
         F.when(F.col("record").isNull(), None)
-        .when(F.col("header").isNull(), UNUSABLE_HEADER)
+        .when(F.col("header").isNull(), "badly quoted header")
         .when(F.col("fields").isNull(), "stray or unclosed quote")
         .when(F.array_size("fields") > F.array_size("header"), "more fields than the header")
     )
@@ -97,8 +98,7 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
 
 def is_given(field: Column) -> Column:
     """Whether a field of :func:`split_records` holds a value; null if the record lacks it."""
-    feed_dash = (field == "-") & F.col("dataset").isin(*FEED_DATASETS)
-    return ~(F.array_contains(F.split(F.lit(",".join(NULL_WORDS)), ","), field) | feed_dash)
+    return ~F.array_contains("null_words", field)
 
 
 def has_header(name: str) -> Column:
@@ -111,21 +111,19 @@ def read_fields(
     headers: Mapping[str, str | Column],
     per_file: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The records with one text column per entry of ``headers``, which maps column to header.
+    """Screened records with a text column per entry of ``headers``, which maps column to header.
 
-    A missing field or an absent header gives null.
+    A missing field or an absent header gives null. Bad records are rejected with their file,
+    line number and text.
     """
-    places = {name: F.array_position("header", header) - 1 for name, header in headers.items()}
-    records = split_records(files, {**places, **(per_file or {})})
-    picked = {name: F.get("fields", F.col(name).cast("int")) for name in headers}
-    values = {name: F.when(is_given(F.col(name)), unescape(F.col(name))) for name in headers}
-    return compute_once(records.where(F.col("record").isNotNull()).withColumns(picked), **values)
-
-
-def screen_records(records: DataFrame, *reasons: Column) -> DataFrame:
-    """Screen out bad records and those with one of ``reasons``, noting their file and line."""
+    places = {
+        name: F.array_position("header", header).cast("int") - 1 for name, header in headers.items()
+    }
+    records = split_records(files, {**places, **(per_file or {})}).where("record IS NOT NULL")
+    fields = {name: F.get("fields", name) for name in headers}
+    values = {name: F.when(is_given(field), unescape(field)) for name, field in fields.items()}
     origin = ["file_id", "dataset", "file_name", "line_number", "record"]
-    return screen(records, F.coalesce("fault", *reasons), origin)
+    return screen(compute_once(records, **values), origin, F.col("fault"))
 
 
 def read_typed(
@@ -134,24 +132,13 @@ def read_typed(
     types: Mapping[str, str],
     per_file: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Screened records with the columns of ``headers`` in the given types.
-
-    A field that does not fit its type rejects the whole record.
-    """
-    numeric = [name for name in headers if types[name] != "string"]
-    parsed = {
-        f"typed_{name}": parse_double(F.col(name))
-        if types[name] == "double"
-        else parse_integer(F.col(name), types[name])
-        for name in numeric
-    }
-    misfits = [
-        F.when(
-            F.col(name).isNotNull() & F.col(f"typed_{name}").isNull(),
-            f"{headers[name]} is not a valid {types[name]}",
-        )
-        for name in numeric
-    ]
-    records = compute_once(read_fields(files, headers, per_file), **parsed)
-    screened = screen_records(records, *misfits).drop(*numeric)
-    return screened.withColumnsRenamed({f"typed_{name}": name for name in numeric})
+    """Like :func:`read_fields` with typed columns. A field that does not fit rejects its record."""
+    numeric = {name: f"typed_{name}" for name in headers if types[name] != "string"}
+    parsed, misfits = {}, []
+    for name, typed in numeric.items():
+        text, wanted = F.col(name), types[name]
+        parsed[typed] = parse_double(text) if wanted == "double" else parse_integer(text, wanted)
+        misfit = text.isNotNull() & F.col(typed).isNull()
+        misfits.append(F.when(misfit, f"{headers[name]} is not a valid {wanted}"))
+    records = reject(compute_once(read_fields(files, headers, per_file), **parsed), *misfits)
+    return records.drop(*numeric).withColumnsRenamed({typed: n for n, typed in numeric.items()})
