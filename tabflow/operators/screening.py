@@ -40,5 +40,9 @@ def kept(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """The rows that failed, as they came in, with their reason."""
-    return screened.where(F.col(REASON).isNotNull()).select(f"{SOURCE}.*", REASON)
+    """The rows that failed, as they came in, with their reason.
+
+    They are few, and are gathered so that writing them does not leave a tiny file per task.
+    """
+    failed = screened.where(F.col(REASON).isNotNull())
+    return failed.select(f"{SOURCE}.*", REASON).hint("rebalance")

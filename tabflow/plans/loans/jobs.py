@@ -134,7 +134,7 @@ def _write_changes(uploads: DataFrame, release: Release) -> DataFrame:
     with cached(files.screen_changes(uploads)) as screened:
         changes, _, _ = release.write_all(
             changes=files.last_changes(kept(screened)),
-            rejected=rejected(screened).hint("rebalance"),
+            rejected=rejected(screened),
             refused_files=files.refused_files(uploads),
         )
     return changes

@@ -51,7 +51,7 @@ def screen_feed_files(files: DataFrame, aliases: Lookup, fill_missing: bool = Tr
         blank = F.when(F.col(f"has_{name}") & fill_missing, 0)
         return F.coalesce(coerce_text_to_long(F.col(name)), blank).alias(name)
 
-    about = ["file_id", "dataset", "report_date", "state_name"]
+    about = ["file_id", "line_number", "dataset", "report_date", "state_name"]
     return select_screened(unify_states(records, aliases), *about, *map(counter, COUNTER_HEADERS))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.dates import is_blank, parse_date_dashed, parse_date_dayfirst
 from tabflow.functions.numbers import coerce_text_to_long, is_broken_count, to_count
-from tabflow.operators.columns import compute_once, is_none_of
+from tabflow.operators.columns import compute_once, exclude_values, is_none_of
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.screening import drop_unless, kept, reject, screen, select_screened
 from tabflow.sources import tables
@@ -139,6 +139,11 @@ class FeedReader:
         """The kept rows with 0 for missing counters."""
         return zero_filled(self.reports(feed), feed)
 
+    def state_names(self, feed: Feed) -> DataFrame:
+        """Each row's unified state, without pseudo-states. Dates and counters are not read."""
+        renamed = self.aliases.replace(self.raw(feed).select("row_id", "state_name"), "state_name")
+        return exclude_values(renamed, "state_name", PSEUDO_STATES)
+
     def stream(self, feed: Feed) -> DataFrame:
         """The same rows as :meth:`reports`, as they arrive."""
         return kept(screen_feed(feed.table.stream(self._spark, self._data_dir), feed, self.aliases))

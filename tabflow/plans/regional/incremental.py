@@ -1,18 +1,18 @@
 """Keeping stored tables current as deliveries arrive, without rereading earlier ones.
 
-Each table has a function that applies one :class:`Batch` and one that reads it for people.
-``sources.batches.load_new_arrivals`` runs any of them over a growing feed.
+Each table has three functions: one applies a single :class:`Batch`, one loads in batches whatever
+the feeds have gained since the last finished batch, and one reads the result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.dates import month_label, quarter_number
-from tabflow.plans.regional.feeds import CASES, zero_filled
-from tabflow.plans.regional.reports import FIGURES, report_rank
+from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader, zero_filled
+from tabflow.plans.regional.reports import FIGURES, figure_reports, report_rank
 from tabflow.plans.regional.trends import STATE_DAY
 from tabflow.session import cached
-from tabflow.sources.batches import Batch
+from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, load_new_arrivals
 from tabflow.sources.stored_table import StoredTable
 
 LATE_AFTER_DAYS = 2
@@ -25,6 +25,11 @@ def append_cases(table: StoredTable, batch: Batch) -> None:
     table.append(batch.name, zero_filled(batch.rows, CASES))
 
 
+def load_cases(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
+    """Append the case reports that the table does not have yet."""
+    load_new_arrivals(table, feeds.reports(CASES), append_cases, batches)
+
+
 def monthly_control_totals(table: StoredTable) -> DataFrame:
     """Counts and sums per reported month, which show a lost or doubled case report."""
     delay = F.datediff(F.col("received_at").cast("date"), "report_date")
@@ -68,6 +73,11 @@ def merge_testing_corrections(table: StoredTable, batch: Batch) -> None:
         )
 
 
+def load_testing(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
+    """Merge the testing reports that the table has not seen yet."""
+    load_new_arrivals(table, feeds.reports(TESTING), merge_testing_corrections, batches)
+
+
 def current_testing(table: StoredTable) -> DataFrame:
     """The current counters per state and day, and how many reports were merged into them."""
     return table.read().withColumns({name: F.col(f"{name}.value") for name in _CORRECTED})
@@ -97,6 +107,12 @@ def merge_latest_figures(table: StoredTable, batch: Batch) -> None:
     table.merge(batch.name, changes, lambda stored, new: _fold_figures(stored.unionByName(new)))
 
 
+def load_figures(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
+    """Merge the testing and vaccination reports that the summary has not seen yet."""
+    figures = figure_reports(feeds.reports(TESTING), feeds.reports(VACCINATION))
+    load_new_arrivals(table, figures, merge_latest_figures, batches)
+
+
 def current_figures(table: StoredTable) -> DataFrame:
     """The stored summary with the date of each figure; one that was never given is 0."""
     ranks = [f"{name}_rank" for name in FIGURES]

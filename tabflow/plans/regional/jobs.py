@@ -1,5 +1,8 @@
 """Entry points that publish regional outputs. Each publishes everything or nothing."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,28 @@ _EXPORT_HEADERS = {
 }
 
 
+def _write_report(
+    release: Release,
+    cases: DataFrame,
+    vaccination: DataFrame,
+    list_states: Callable[[], DataFrame],
+    summarise: Callable[[], DataFrame],
+) -> DataFrame:
+    """Work out and write the report's sections side by side. Returns the written figures."""
+
+    def write_series() -> DataFrame:
+        states = release.write("states", list_states())
+        return release.write("state_series", reports.default_state_series(cases.fillna(0), states))
+
+    sections = concurrently(
+        release.spark,
+        lambda: release.write("national_totals", reports.national_totals(cases, vaccination)),
+        write_series,
+        lambda: release.write("latest_summary", summarise()),
+    )
+    return reports.report_figures(*sections)
+
+
 def run_report(
     spark: SparkSession,
     input_dir: str,
@@ -52,33 +77,39 @@ def run_report(
     published figures.
     """
     reader = FeedReader(spark, input_dir)
-    raw = {feed: reader.raw(feed) for feed in FEEDS}
+    screened = {feed: reader.screened(feed) for feed in FEEDS}
     if strict:
         for feed in STRICT_FEEDS:
-            require_strict(raw[feed], feed)
-    screened = {feed: screen_feed(raw[feed], feed, reader.aliases) for feed in FEEDS}
+            require_strict(reader.raw(feed), feed)
     cases, testing, vaccination = (kept(screened[feed]) for feed in FEEDS)
-
+    list_states = partial(reports.state_list, reader.state_names(CASES), state)
+    latest = reports.latest_figures(reports.figure_reports(testing, vaccination))
+    summarise = partial(reports.rank_by_samples, latest)
+    faulty = {f"rejected_{feed.name}": rejected(screened[feed]) for feed in STRICT_FEEDS}
     with publish(spark, output_dir) as release:
-
-        def write_series() -> DataFrame:
-            states = release.write("states", reports.state_list(raw[CASES], reader.aliases, state))
-            series = reports.default_state_series(zero_filled(cases, CASES), states)
-            return release.write("state_series", series)
-
-        def write_latest() -> DataFrame:
-            latest = reports.latest_figures(reports.figure_reports(testing, vaccination))
-            return release.write("latest_summary", reports.rank_by_samples(latest))
-
-        faulty = {f"rejected_{feed.name}": rejected(screened[feed]) for feed in STRICT_FEEDS}
-        *sections, _ = concurrently(
+        figures, _ = concurrently(
             spark,
-            lambda: release.write("national_totals", reports.national_totals(cases, vaccination)),
-            write_series,
-            write_latest,
+            lambda: _write_report(release, cases, vaccination, list_states, summarise),
             lambda: release.write_all(**faulty),
         )
-    return reports.report_figures(*sections)
+    return figures
+
+
+def run_report_on_files(
+    files: DataFrame, aliases: Lookup, output_dir: str, state: str = reports.PREFERRED_STATE
+) -> DataFrame:
+    """Publish the report of :func:`run_report` straight from the feeds' CSV files."""
+
+    def write(release: Release, records: DataFrame) -> DataFrame:
+        dataset, place = F.col("dataset"), F.struct("file_id", "line_number")
+        cases = records.where(dataset == CASES.name).withColumn("row_id", place)
+        vaccination = records.where(dataset == VACCINATION.name)
+        list_states = partial(reports.state_list, cases, state)
+        summarise = partial(summarise_records, records.where(dataset != CASES.name))
+        return _write_report(release, cases, vaccination, list_states, summarise)
+
+    with cached(screen_feed_files(files, aliases, fill_missing=False)) as screened:
+        return publish_screened(screened, output_dir, write)
 
 
 def clean_feed(

@@ -6,7 +6,6 @@ from tabflow.operators.screening import kept
 from tabflow.plans.regional import audits, forecast, incremental, jobs, reports, trends
 from tabflow.plans.regional.feeds import CASES, FEEDS, TESTING, UNASSIGNED, VACCINATION, FeedReader
 from tabflow.session import fresh_folder
-from tabflow.sources.batches import load_new_arrivals
 from tabflow.sources.releases import publish_table
 from tabflow.sources.stored_table import StoredTable
 from tabflow.sources.tables import CSV_FILES
@@ -21,6 +20,12 @@ def regional_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_report(spark, data_dir, fresh_folder(spark, "regional-report"))
 
 
+def regional_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report, straight from the uploaded CSV files."""
+    files, aliases = CSV_FILES.read(spark, data_dir), FeedReader(spark, data_dir).aliases
+    return jobs.run_report_on_files(files, aliases, fresh_folder(spark, "regional-report"))
+
+
 def state_summary_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's latest samples, doses and people vaccinated, from the uploaded files."""
     files, aliases = CSV_FILES.read(spark, data_dir), FeedReader(spark, data_dir).aliases
@@ -30,7 +35,7 @@ def state_summary_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files of all three feeds as one clean table."""
     files, aliases = CSV_FILES.read(spark, data_dir), FeedReader(spark, data_dir).aliases
-    return jobs.ingest_files(files, aliases, fresh_folder(spark, "feed-files"))
+    return jobs.ingest_files(files, aliases, fresh_folder(spark, "feed-files")).drop("line_number")
 
 
 def clean_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +80,13 @@ def state_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case series of the default state alone."""
     feeds = FeedReader(spark, data_dir)
-    states = reports.state_list(feeds.raw(CASES), feeds.aliases, reports.PREFERRED_STATE)
+    states = reports.state_list(feeds.state_names(CASES))
     return reports.default_state_series(feeds.cleaned(CASES), states)
 
 
 def state_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states that a report can be asked for, in order, with the default marked."""
-    feeds = FeedReader(spark, data_dir)
-    return reports.state_list(feeds.raw(CASES), feeds.aliases, reports.PREFERRED_STATE)
+    return reports.state_list(FeedReader(spark, data_dir).state_names(CASES))
 
 
 def latest_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +110,14 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def testing_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current testing row per state and day, merged batch by batch."""
     table = StoredTable(spark, fresh_folder(spark, "current-testing"))
-    testing = FeedReader(spark, data_dir).reports(TESTING)
-    load_new_arrivals(table, testing, incremental.merge_testing_corrections)
+    incremental.load_testing(table, FeedReader(spark, data_dir))
     return incremental.current_testing(table)
 
 
 def latest_state_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest figures per state with their dates, merged batch by batch."""
     table = StoredTable(spark, fresh_folder(spark, "current-figures"))
-    figures = _figures(FeedReader(spark, data_dir))
-    load_new_arrivals(table, figures, incremental.merge_latest_figures)
+    incremental.load_figures(table, FeedReader(spark, data_dir))
     return incremental.current_figures(table)
 
 

@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.display import format_thousands
-from tabflow.operators.columns import exclude_values, total_or_zero
+from tabflow.operators.columns import total_or_zero
 from tabflow.operators.latest import latest_non_null_per_key, recency
-from tabflow.operators.lookup import Lookup
 from tabflow.operators.ranking import distinct_sorted, number_rows
-from tabflow.plans.regional.feeds import PSEUDO_STATES
 
 PREFERRED_STATE = "Kestrany"
 FIGURES = ("samples", "doses", "individuals")
@@ -68,10 +66,9 @@ def case_series(cases: DataFrame) -> DataFrame:
     )
 
 
-def state_list(raw_cases: DataFrame, aliases: Lookup, preferred: str) -> DataFrame:
+def state_list(cases: DataFrame, preferred: str = PREFERRED_STATE) -> DataFrame:
     """The states that have case reports, in order. The default is ``preferred``, else the first."""
-    names = aliases.replace(raw_cases.select("state_name"), "state_name")
-    states = distinct_sorted(exclude_values(names, "state_name", PSEUDO_STATES), "state_name")
+    states = distinct_sorted(cases, "state_name")
     wanted = states.where(F.col("state_name") == preferred).select("sort_position").scalar()
     return states.withColumn("is_default", F.col("sort_position") == F.coalesce(wanted, F.lit(1)))
 

@@ -10,7 +10,7 @@ from tabflow.operators.validation import per_request
 from tabflow.plans.loans.features import NUMBERS
 from tabflow.plans.loans.places import LABEL, labelled
 from tabflow.plans.regional import reports
-from tabflow.plans.regional.feeds import CASES, PSEUDO_STATES, TESTING, VACCINATION, FeedReader
+from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader
 from tabflow.session import fresh_folder
 from tabflow.sources import tables
 from tabflow.sources.csv_tables import export_csv
@@ -60,9 +60,7 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vaccination rows that are not national roll-ups. Rows without a state stay."""
-    feeds = FeedReader(spark, data_dir)
-    renamed = feeds.aliases.replace(feeds.raw(VACCINATION), "state_name")
-    return columns.exclude_values(renamed.select("row_id", "state_name"), "state_name", PSEUDO_STATES)
+    return FeedReader(spark, data_dir).state_names(VACCINATION)
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:

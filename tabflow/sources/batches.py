@@ -52,12 +52,8 @@ def arrival_batches(
 
 
 def load_new_arrivals(
-    table: StoredTable,
-    rows: DataFrame,
-    apply_batch: Callable[[StoredTable, Batch], None],
-    arrival: str = "received_at",
-    count: int = DEFAULT_BATCH_COUNT,
+    table: StoredTable, rows: DataFrame, apply: Callable[[StoredTable, Batch], None], count: int
 ) -> None:
-    """Apply, in ``count`` batches, whatever arrived after the table's last finished batch."""
-    for batch in arrival_batches(rows, arrival, count, table.finished_batches()):
-        apply_batch(table, batch)
+    """Apply, in ``count`` batches, the rows whose ``received_at`` is past the last finished one."""
+    for batch in arrival_batches(rows, "received_at", count, table.finished_batches()):
+        apply(table, batch)

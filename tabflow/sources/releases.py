@@ -108,7 +108,7 @@ def publish_screened(
         written, _ = concurrently(
             release.spark,
             lambda: write_kept(release, kept(screened)),
-            lambda: release.write("rejected", rejected(screened).hint("rebalance")),
+            lambda: release.write("rejected", rejected(screened)),
         )
     return written
 

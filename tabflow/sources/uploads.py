@@ -11,10 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.errors import InputError
 from tabflow.functions.csv_text import NULL_WORDS, split_fields, unescape
 from tabflow.functions.numbers import parse_double, parse_integer
 from tabflow.operators.columns import compute_once
 from tabflow.operators.screening import reject, screen
+from tabflow.sources.storage import Location
+from tabflow.sources.tables import CSV_FILES
 
 # The regional feeds, whose files also write a missing value as a dash.
 FEED_DATASETS = ("cases", "testing", "vaccination")
@@ -23,9 +26,16 @@ FEED_NULL_WORDS = (*NULL_WORDS, "-")
 _LINES_PER_BLOCK = 2_000
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<dataset>/*.csv`` as a table of uploads, each at most 2 GB."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+def load_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """A ``.parquet`` table of uploads, or the files ``<path>/<dataset>/*.csv`` as such a table.
+
+    An upload is one value, which Spark limits to 2 GB.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return CSV_FILES.load(spark, path)
+    if not Location(spark, path).exists():
+        raise InputError(f"cannot load the uploads: there is no folder {path}")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     steps = F.split("path", "/")
     return files.select(
         F.xxhash64("path").alias("file_id"),
