@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 _DIGITS = r"\A[+-]?\d++\z"
 _INTEGER = r"\A[+-]?\d++(?:\.0)?\z"
-_FIXED_POINT = r"\A[+-]?\d++(?:\.\d*+)?\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
+_MANTISSA = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
+_DECIMAL_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?\d++)?\z"
+_FIXED_POINT = rf"\A *+{_MANTISSA} *+\z"
+# A longer exponent gives no 64-bit count but 0, and would make the decimal cast crawl.
+_SCIENTIFIC = rf"\A *+{_MANTISSA}[eE][+-]?0*\d{{1,4}} *+\z"
 
 _LONG_LIMIT = 2.0**63
 
@@ -34,28 +37,17 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
-def _whole_part_of_scientific(text: Column) -> Column:
-    """Signed digits before the point once the exponent is applied; null if far from 64 bits."""
-    mantissa = F.regexp_extract(text, r"[\d.]+", 0)
-    exponent = F.regexp_substr(text, F.lit(r"(?<=[eE]).+")).try_cast("int")
-    places = F.length(F.substring_index(mantissa, ".", 1)) + F.coalesce(exponent, F.lit(0))
-    digits = F.rpad(F.translate(mantissa, ".", ""), places, "0")
-    in_reach = F.abs(text.try_cast("double")).between(1, _LONG_LIMIT)
-    return F.when(in_reach, F.concat(F.regexp_extract(text, r"\A-?", 0), digits))
-
-
 def coerce_text_to_long(text: Column) -> Column:
     """Read text as a decimal number cut toward zero, ignoring outer spaces.
 
-    Junk and numbers beyond 64 bits give 0, and null stays null. The digits are cut as text,
-    because a detour through a double would change counts above 2**53.
+    Junk and numbers beyond 64 bits give 0, and null stays null. No value passes through a
+    double, which would change counts above 2**53.
     """
-    trimmed = F.trim(text)
     whole_part = (
-        F.when(trimmed.rlike(_FIXED_POINT), F.substring_index(trimmed, ".", 1))
-        .when(is_decimal_number(trimmed), _whole_part_of_scientific(trimmed))
+        F.when(text.rlike(_FIXED_POINT), F.substring_index(text, ".", 1).try_cast("bigint"))
+        .when(text.rlike(_SCIENTIFIC), text.try_cast("decimal(38,19)").try_cast("bigint"))
     )
-    return F.when(text.isNotNull(), F.coalesce(whole_part.try_cast("bigint"), F.lit(0)))
+    return F.when(text.isNotNull(), F.coalesce(whole_part, F.lit(0)))
 
 
 def is_missing(number: Column) -> Column:

@@ -21,9 +21,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     a parsed date that is then tested gets parsed two or three times. A generator that yields
     exactly one row stops that, and stays within whole-stage code generation.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    computed = rows.select("*", F.explode_outer(F.array(values)).alias("_computed"))
-    return computed.drop(*columns).select("*", "_computed.*").drop("_computed")
+    barrier = F.explode_outer(F.array(F.struct(*columns))).alias("_computed")
+    computed = rows.withColumns(columns).select("*", barrier)
+    return computed.selectExpr(f"* EXCEPT (_computed, {', '.join(columns)})", "_computed.*")
 
 
 def align_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -118,7 +118,8 @@ def threshold_sweep(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 def calibration_deciles(scored: DataFrame, key: str, label: str, score: str) -> DataFrame:
     """Mean probability and observed rate for each tenth of the rows, ordered by score and key."""
-    numbered = number_rows(scored.select(key, label, score).dropna(), [score, key])
+    order = [F.col(score).asc_nulls_last(), key]
+    numbered = number_rows(scored.select(key, label, score), order).dropna(subset=[score])
     decile = F.expr(f"CAST(1 + 10 * (sort_position - 1) DIV {max(numbered.count(), 1)} AS INT)")
     # Adding up equal scores can leave their mean a last digit outside their range.
     mean = F.least(F.greatest(F.avg(score), F.min(score)), F.max(score))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from copy import deepcopy
 from dataclasses import replace
-from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.operators import newton
-from tabflow.operators.logistic import Problem, search_optima
+from tabflow.operators.logistic import Problem, search_optima, training_values
 from tabflow.operators.lookup import Lookup
 from tabflow.sources.tables import column_types, small_table
 
@@ -32,42 +31,41 @@ def fit_per_group(rows: DataFrame, group: str, label: str, problem: Problem) ->
     ``weights`` holds the intercept followed by the features' weights. ``objective_at_start`` is
     the group's objective under ``problem.start``, which shows what its own model gains.
     """
-    training = rows.select(
-        F.col(group).alias("group"), F.col(label).alias("label"), *problem.features
-    ).dropna()
-    census = training.groupBy("group").agg(
-        F.count("*").alias("rows"), (F.min("label") < F.max("label")).alias("both_classes")
-    )
-    large = Lookup.of(census.where(F.col("rows") > ROWS_PER_TASK).drop("rows"))
+    training = rows.select(F.col(group).alias("group"), label, *problem.features)
+    training = training.dropna(subset=["group"])
+    sizes = training.groupBy("group").count()
+    large = Lookup.of(sizes.where(F.col("count") > ROWS_PER_TASK))
     in_small_group = large.attach(training, F.col("group"), "large").where("large IS NULL")
-    results = [_fit_small_groups(in_small_group.drop("large"), problem)]
+    fitted = _fit_small_groups(in_small_group, label, problem)
 
-    names = (row.group for row in large.table.where("both_classes").toLocalIterator())
+    names = (row.group for row in large.table.toLocalIterator())
     while some := list(islice(names, _LARGE_GROUPS_AT_ONCE)):
-        results.append(_fit_large_groups(training, some, problem))
+        fitted = fitted.union(_fit_large_groups(training, some, label, problem))
     scaled = {name: F.col(name) * problem.penalty.c for name in ("objective", "objective_at_start")}
-    fitted = reduce(DataFrame.unionByName, results)
-    return fitted.withColumns(scaled).withColumnRenamed("group", group)
+    with_both_classes = fitted.where("positives BETWEEN 1 AND rows - 1")
+    return with_both_classes.withColumns(scaled).withColumnRenamed("group", group)
 
 
-def _fit_small_groups(training: DataFrame, problem: Problem) -> DataFrame:
-    features, unstarted = list(problem.features), problem.new_search()
-    columns = list(column_types(_RESULT))
+def _fit_small_groups(training: DataFrame, label: str, problem: Problem) -> DataFrame:
+    unstarted, columns = problem.new_search(), list(column_types(_RESULT))
 
     def fit(members: pa.Table) -> pa.Table:
-        matrix, labels = newton.design(members, features)
+        block = newton.complete_rows(members.column("values").combine_chunks())
         search = deepcopy(unstarted)
-        while not search.finished and labels.min() < labels.max():
-            search.advance(newton.likelihood_sums(matrix, labels, search.weights))
-        values = (members.column("group")[0].as_py(), *search.outcome())
-        return pa.Table.from_pylist([dict(zip(columns, values))])
+        while not search.finished:
+            search.advance(newton.likelihood_sums(block, search.weights))
+        outcome = (members.column("group")[0].as_py(), *search.outcome())
+        return pa.Table.from_pylist([dict(zip(columns, outcome))])
 
-    return training.groupBy("group").applyInArrow(fit, _RESULT).where("rows > 0")
+    members = training.select("group", training_values(label, problem.features))
+    return members.groupBy("group").applyInArrow(fit, _RESULT)
 
 
-def _fit_large_groups(training: DataFrame, names: Sequence[str], problem: Problem) -> DataFrame:
+def _fit_large_groups(
+    training: DataFrame, names: Sequence[str], label: str, problem: Problem
+) -> DataFrame:
     numbered = training.withColumn("number", F.array_position(F.lit(list(names)), F.col("group")))
     problems = [replace(problem, segments=[number]) for number in range(1, len(names) + 1)]
-    searches = search_optima(numbered.where("number > 0"), "label", problems, "number")
+    searches = search_optima(numbered.where(F.col("group").isin(*names)), label, problems, "number")
     outcomes = [(name, *search.outcome()) for name, search in zip(names, searches)]
     return small_table(training.sparkSession, outcomes, _RESULT)

@@ -36,6 +36,9 @@ INTERCEPT = "intercept"
 # Beyond this many numbers per pass, Spark adds up the partitions' sums before they are fetched.
 COLLECTED_NUMBERS = 500_000
 
+# What a pass needs of a problem: its index, its lines in a block, its segments and its weights.
+_Trial = tuple[int, list[int], Collection[int] | None, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -132,42 +135,45 @@ class Problem:
         return newton.NewtonSearch(ridge, np.array([terms[t] for t in (INTERCEPT, *self.features)]))
 
 
-def _packed(rows: DataFrame, label: str, features: Sequence[str], segment: str | None) -> DataFrame:
+def training_values(label: str, features: Sequence[str]) -> Column:
+    """A row's label and features as one array, which reaches Python faster than many columns."""
+    return F.array(*(named(name).cast("double") for name in (label, *features))).alias("values")
+
+
+def _packed(rows: DataFrame, values: Column, segment: Column) -> DataFrame:
+    """The complete rows in blocks of at most one Arrow batch, each from a single segment."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"block": [newton.pack_block(batch.drop_null())]})
+            segments = batch.column("segment").to_numpy()
+            for number in np.unique(segments).tolist():
+                block = newton.complete_rows(batch.column("values").filter(segments == number))
+                if block.size:
+                    packed = {"segment": number, **newton.pack_block(block)}
+                    yield pa.RecordBatch.from_pylist([packed])
 
-    roles = {"label": label} if segment is None else {"label": label, "segment": segment}
-    columns = [F.col(column).alias(role) for role, column in roles.items()]
-    return rows.select(*columns, *map(named, features)).mapInArrow(pack, "block binary")
+    schema = "segment bigint, is_narrow binary, narrow binary, wide binary"
+    return rows.select(segment.alias("segment"), values).mapInArrow(pack, schema)
 
 
-def _one_pass(
-    blocks: DataFrame, partitions: int, trials: Mapping[int, tuple[Problem, np.ndarray]]
-) -> dict[int, np.ndarray]:
+def _one_pass(blocks: DataFrame, partitions: int, trials: Sequence[_Trial]) -> dict[int, np.ndarray]:
     """For each problem that has rows, the sums over them at its trial weights."""
-    work = [
-        (index, list(problem.features), problem.segments and list(problem.segments), weights)
-        for index, (problem, weights) in trials.items()
-    ]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for packed in batch.column("block"):
-                block = newton.unpack_block(packed.as_buffer())
-                for index, features, segments, weights in work:
-                    own = block
-                    if segments is not None:
-                        own = block.filter(np.isin(block.column("segment").to_numpy(), segments))
-                    if own.num_rows:
-                        more = newton.likelihood_sums(*newton.design(own, features), weights)
+            for packed in batch.to_pylist():
+                segment = packed.pop("segment")
+                block = newton.unpack_block(**packed)
+                for index, lines, segments, weights in trials:
+                    if segments is None or segment in segments:
+                        more = newton.likelihood_sums(block[lines], weights)
                         sums[index] = sums.get(index, 0) + more
         if sums:
             yield pa.record_batch({"problem": list(sums), "sums": list(sums.values())})
 
     partial = blocks.mapInArrow(add_up, "problem bigint, sums array<double>")
-    if partitions * sum(len(weights) ** 2 for *_, weights in work) > COLLECTED_NUMBERS:
+    if partitions * sum(len(weights) ** 2 for *_, weights in trials) > COLLECTED_NUMBERS:
         partial = (
             partial.select("problem", F.posexplode("sums").alias("place", "amount"))
             .groupBy("problem", "place")
@@ -186,27 +192,26 @@ def search_optima(
 ) -> list[newton.NewtonSearch]:
     """Run every problem's search to its end, with one pass per iteration for all of them."""
     features = list(dict.fromkeys(name for problem in problems for name in problem.features))
+    lines = [[0, *(features.index(name) + 1 for name in problem.features)] for problem in problems]
     searches = [problem.new_search() for problem in problems]
-    with cached(_packed(rows, label, features, segment)) as blocks:
+    segments = F.lit(0) if segment is None else F.col(segment)
+    with cached(_packed(rows, training_values(label, features), segments)) as blocks:
         partitions = blocks.rdd.getNumPartitions()
         while active := [index for index, search in enumerate(searches) if not search.finished]:
-            trials = {index: (problems[index], searches[index].weights) for index in active}
+            trials = [(i, lines[i], problems[i].segments, searches[i].weights) for i in active]
             totals = _one_pass(blocks, partitions, trials)
             for index in active:
-                _advance(searches[index], totals.get(index), label)
+                _advance(searches[index], totals.get(index))
     return searches
 
 
-def _advance(search: newton.NewtonSearch, sums: np.ndarray | None, label: str) -> None:
-    if sums is not None:
-        if not search.iterations and not np.isfinite(sums).all():
-            raise TrainingError("a feature is NaN, infinite or too large to be squared")
-        search.advance(sums)
-    if not 0 < search.positives < search.rows:
-        raise TrainingError(
-            f"fitting needs both classes of {label}, but {search.positives} of the "
-            f"{search.rows} rows without a null feature are positive"
-        )
+def _advance(search: newton.NewtonSearch, sums: np.ndarray | None) -> None:
+    if sums is None:
+        no_rows = np.empty((len(search.weights), 0))
+        sums = newton.likelihood_sums(no_rows, search.weights)
+    if not search.iterations and not np.isfinite(sums).all():
+        raise TrainingError("a feature is infinite or too large to be squared")
+    search.advance(sums)
 
 
 def fit_many(
@@ -214,11 +219,16 @@ def fit_many(
 ) -> list[Fit]:
     """Fit several models to a 0/1 label. ``segment`` names the integer column they select by.
 
-    Rows with a null in the label or in any problem's feature are left out. Raises
+    Rows with null or NaN in the label or in any problem's feature are left out. Raises
     :class:`TrainingError` unless every problem sees both classes.
     """
     fits = []
     for problem, search in zip(problems, search_optima(rows, label, problems, segment)):
+        if not search.has_both_classes:
+            raise TrainingError(
+                f"fitting needs both classes of {label}, but {search.positives} of the "
+                f"{search.rows} rows without a null feature are positive"
+            )
         logger.log(
             logging.INFO if search.converged else logging.WARNING,
             "fit of %s on %d rows with C=%g %s after %d iterations",

@@ -13,9 +13,11 @@ from tabflow.session import checkpoint
 from tabflow.sources.tables import small_table
 
 # A literal map is searched from end to end, so only a short one beats a hash join.
-INLINE_ENTRIES = 64
+INLINE_ENTRIES = 24
 BROADCAST_BYTES = 64 * 2**20
 
+# A table of up to this many entries is measured by fetching it, which takes one job.
+_FETCHED_ENTRIES = 500
 _BYTES_PER_ENTRY = 96
 _HOT_SHARE = 0.001
 _SALTS = 512
@@ -41,11 +43,12 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Measure a table whose first column is a unique, non-null key."""
-        head = table.limit(INLINE_ENTRIES + 1).collect()
-        if len(head) <= INLINE_ENTRIES:
+        head = table.limit(_FETCHED_ENTRIES + 1).collect()
+        if len(head) <= _FETCHED_ENTRIES:
             schema = ", ".join(" ".join(column) for column in table.dtypes)
             size = sum(len(key) + _BYTES_PER_ENTRY for key, _ in head)
-            return cls(small_table(table.sparkSession, head, schema), size, dict(head))
+            entries = dict(head) if len(head) <= INLINE_ENTRIES else None
+            return cls(small_table(table.sparkSession, head, schema), size, entries)
         table = checkpoint(table)
         return cls(table, table.agg(lookup_bytes(table[0])).first()[0])
 

@@ -1,11 +1,9 @@
 """The arithmetic of logistic regression on one block of rows, and the Newton step.
 
 This module travels to the executors inside the tasks that use it, so it imports nothing from the
-rest of the package. A design matrix has one line per term, the intercept's ones first.
+rest of the package. A block has one column per training row: its label, then its features.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 
@@ -20,39 +18,34 @@ _ABSOLUTE_STEP = 1e-7
 _NOISE = 1e-11
 
 
-def pack_block(batch: pa.RecordBatch) -> bytes:
-    """Serialise a batch, with every column that fits narrowed to one byte per value."""
-
-    def narrowed(column: pa.Array) -> pa.Array:
-        try:
-            return column.cast(pa.int8())
-        except pa.ArrowInvalid:
-            return column
-
-    block = pa.record_batch([narrowed(column) for column in batch.columns], batch.schema.names)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, block.schema) as writer:
-        writer.write_batch(block)
-    return sink.getvalue().to_pybytes()
+def complete_rows(values: pa.ListArray) -> np.ndarray:
+    """Equally long lists as a block with one column each, without those that have a gap."""
+    rows = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+    return np.ascontiguousarray(rows[~np.isnan(rows).any(axis=1)].T)
 
 
-def unpack_block(packed: pa.Buffer) -> pa.RecordBatch:
-    """The batch that :func:`pack_block` serialised."""
-    return pa.ipc.open_stream(packed).read_next_batch()
+def pack_block(block: np.ndarray) -> dict[str, bytes]:
+    """A block as bytes. Lines that hold only small integers take one byte per value."""
+    narrowed = block.clip(-128, 127).astype(np.int8)
+    is_narrow = (narrowed == block).all(axis=1)
+    parts = {"is_narrow": is_narrow, "narrow": narrowed[is_narrow], "wide": block[~is_narrow]}
+    return {name: part.tobytes() for name, part in parts.items()}
 
 
-def design(
-    block: pa.RecordBatch | pa.Table, columns: Sequence[str]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The design matrix and the labels of a block."""
-    matrix = np.ones((len(columns) + 1, block.num_rows))
-    for line, name in zip(matrix[1:], columns):
-        line[:] = block.column(name).to_numpy()
-    return matrix, block.column("label").to_numpy().astype(float)
+def unpack_block(is_narrow: bytes, narrow: bytes, wide: bytes) -> np.ndarray:
+    """The block that :func:`pack_block` packed."""
+    lines = np.frombuffer(is_narrow, bool)
+    narrowed = np.frombuffer(narrow, np.int8).reshape(lines.sum(), -1)
+    block = np.empty((len(lines), narrowed.shape[1]))
+    block[lines] = narrowed
+    block[~lines] = np.frombuffer(wide).reshape(-1, block.shape[1])
+    return block
 
 
-def likelihood_sums(matrix: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def likelihood_sums(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Positives, log loss, term totals, gradient and Hessian as one vector that blocks add up."""
+    labels, matrix = block[0], block.copy()
+    matrix[0] = 1
     sign = 1 - 2 * labels
     against = (weights @ matrix) * sign
     odds = np.exp(-np.abs(against))
@@ -82,10 +75,16 @@ class NewtonSearch:
         self.loss = self.objective_at_start = self._best = np.inf
         self._step = np.zeros(len(ridge))
 
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether the rows seen so far have both labels."""
+        return 0 < self.positives < self.rows
+
     @property
     def finished(self) -> bool:
-        """Whether the search has converged or used up its iterations."""
-        return self.converged or self.iterations >= MAX_ITERATIONS
+        """Whether the search has converged, has used up its iterations, or lacks a class."""
+        hopeless = self.iterations > 0 and not self.has_both_classes
+        return self.converged or hopeless or self.iterations >= MAX_ITERATIONS
 
     @property
     def objective(self) -> float:
@@ -106,9 +105,11 @@ class NewtonSearch:
         hessian = flat.reshape(terms, terms)
         self.rows, self.positives = int(self.totals[0]), int(positives)
         self.iterations += 1
+        if not self.has_both_classes:
+            return
         if self.iterations == 1:
             self.objective_at_start = self.objective
-            if not self.weights.any() and 0 < self.positives < self.rows:
+            if not self.weights.any():
                 gradient, hessian = self._move_to_base_rate(gradient, hessian)
         if not self.objective <= self._best * (1 + _NOISE):
             self._step = self._step / 2

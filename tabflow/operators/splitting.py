@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ BITS_PER_PASS = 12
 Histogram = dict[int, list[tuple[int, int]]]
 
 
+class _Search(NamedTuple):
+    """The limit of a class's quota number ``quota`` is its ``place``-th draw from ``lowest`` on."""
+
+    label: int
+    quota: int
+    lowest: int
+    place: int
+
+
 def _draw(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), F.col(key).cast("bigint"))
 
@@ -51,7 +61,7 @@ def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
 
 def _histogram(draws: DataFrame, shift: int) -> Histogram:
     """For each label, the ascending leading bits of its draws with their row counts."""
-    counts = draws.groupBy("label", F.shiftright("draw", shift)).count().collect()
+    counts = draws.groupBy("label", F.shiftright("_draw", shift)).count().collect()
     histogram: Histogram = defaultdict(list)
     for label, bucket, count in sorted(counts):
         histogram[label].append((bucket, count))
@@ -68,52 +78,65 @@ def _bucket_of(buckets: list[tuple[int, int]], first: int, place: int) -> tuple[
     raise InputError("the rows changed while they were being split")
 
 
-def _lowest_draws(
-    rows: DataFrame,
-    key: str,
-    label: str,
-    seed: int,
-    quotas_for: Callable[[dict[int, int]], list[dict[int, int]]],
-) -> list[Column]:
-    """For each set of class quotas, whether a row is among its class's lowest draws."""
-    draw = _draw(key, seed)
-    draws = rows.select(F.col(label).alias("label"), draw.alias("draw"))
+def _draw_limits(
+    draws: DataFrame, quotas_for: Callable[[dict[int, int]], dict[int, list[int]]]
+) -> dict[int, list[int | None]]:
+    """For each class and each of its quotas, the highest draw within it; None for a quota of 0."""
     shift = 64 - BITS_PER_PASS
     histogram = _histogram(draws, shift)
-    sizes = {name: sum(count for _, count in buckets) for name, buckets in histogram.items()}
-    quota_sets = quotas_for(sizes)
-    within = [F.lit(False)] * len(quota_sets)
+    quotas = quotas_for({label: sum(n for _, n in buckets) for label, buckets in histogram.items()})
+    limits = {label: [None] * len(own) for label, own in quotas.items()}
     searches = [
-        (index, name, -(2**63), quota)
-        for index, quotas in enumerate(quota_sets)
-        for name, quota in quotas.items()
+        _Search(label, index, -(2**63), quota)
+        for label, own in quotas.items()
+        for index, quota in enumerate(own)
         if quota
     ]
     while True:
         unsettled = []
-        for index, name, lowest, place in searches:
-            bucket, place, count = _bucket_of(histogram[name], lowest >> shift, place)
-            if place == count:
-                limit = ((bucket + 1) << shift) - 1
-                within[index] = within[index] | ((F.col(label) == name) & (draw <= limit))
+        for label, index, lowest, place in searches:
+            bucket, place, size = _bucket_of(histogram[label], lowest >> shift, place)
+            if place == size:
+                limits[label][index] = ((bucket + 1) << shift) - 1
             else:
-                unsettled.append((index, name, bucket << shift, place))
+                unsettled.append(_Search(label, index, bucket << shift, place))
         if not unsettled:
-            return within
+            return limits
         if shift == 0:
-            raise InputError(f"an exact split needs unique ids, but {key} repeats")
-        open_buckets = [lowest >> shift for _, _, lowest, _ in unsettled]
-        narrowed = draws.where(F.shiftright("draw", shift).isin(open_buckets))
+            raise InputError("an exact split needs unique ids")
+        open_buckets = [search.lowest >> shift for search in unsettled]
+        narrowed = draws.where(F.shiftright("_draw", shift).isin(open_buckets))
         searches, shift = unsettled, max(shift - BITS_PER_PASS, 0)
         histogram = _histogram(narrowed, shift)
 
 
+def _with_part(
+    rows: DataFrame,
+    key: str,
+    label: str,
+    seed: int,
+    quotas_for: Callable[[dict[int, int]], dict[int, list[int]]],
+) -> DataFrame:
+    """Add ``_part``: how many of its class's cumulative quotas are full before the row's turn."""
+    drawn = rows.withColumn("_draw", _draw(key, seed))
+    draws = drawn.select(F.col(label).alias("label"), "_draw")
+    part = F.lit(0)
+    for name, limits in _draw_limits(draws, quotas_for).items():
+        passed = (1 if limit is None else (F.col("_draw") > limit).cast("int") for limit in limits)
+        part = F.when(F.col(label) == name, sum(passed)).otherwise(part)
+    return drawn.withColumn("_part", part).drop("_draw")
+
+
 def stratified_split(
     rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE
 ) -> DataFrame:
     """Add ``side``, with exactly the test rows of :func:`class_quotas`. Labels are not null."""
-    (is_test,) = _lowest_draws(rows, key, label, seed, lambda sizes: [class_quotas(sizes, share)])
-    return rows.withColumn("side", F.when(is_test, TEST).otherwise(TRAIN))
+
+    def test_quota(sizes: dict[int, int]) -> dict[int, list[int]]:
+        return {name: [quota] for name, quota in class_quotas(sizes, share).items()}
+
+    side = F.when(F.col("_part") == 0, TEST).otherwise(TRAIN)
+    return _with_part(rows, key, label, seed, test_quota).withColumn("side", side).drop("_part")
 
 
 def stratified_folds(
@@ -121,11 +144,11 @@ def stratified_folds(
 ) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``. Within a class the sizes differ by at most one."""
 
-    def cumulative_quotas(sizes: dict[int, int]) -> list[dict[int, int]]:
-        return [{c: size * k // folds for c, size in sizes.items()} for k in range(1, folds)]
+    def fold_ends(sizes: dict[int, int]) -> dict[int, list[int]]:
+        return {name: [size * k // folds for k in range(1, folds)] for name, size in sizes.items()}
 
-    up_to_fold = _lowest_draws(rows, key, label, seed, cumulative_quotas)
-    return rows.withColumn("fold", sum(((~below).cast("int") for below in up_to_fold), F.lit(1)))
+    parts = _with_part(rows, key, label, seed, fold_ends)
+    return parts.withColumn("fold", F.col("_part") + 1).drop("_part")
 
 
 def stable_split(

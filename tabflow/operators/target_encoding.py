@@ -29,6 +29,10 @@ class RateSummary:
     category_mean: float = DEFAULT_RATE
     size_bytes: int = 0
 
+    def score(self, counts: Column) -> Column:
+        """The score of a category from a struct of its training ``rows`` and ``positives``."""
+        return F.coalesce(F.try_divide(counts.positives, counts.rows), F.lit(self.category_mean))
+
     def fallback(self, training: Column) -> Column:
         """The score of a row without a rate."""
         return F.when(training, self.row_mean).otherwise(self.category_mean)
@@ -80,7 +84,7 @@ class TargetEncoder:
         """Add ``<field>_score`` and ``<field>_known`` for every field."""
         for field, column in self.fields.items():
             summary = self.summaries[field]
-            rate = F.coalesce(F.try_divide("positives", "rows"), F.lit(summary.category_mean))
+            rate = summary.score(F.struct("rows", "positives"))
             rates = self.counts.where(F.col("field") == field).select("category", rate)
             score = f"{field}_score"
             rows = Lookup(rates, summary.size_bytes).attach(rows, F.col(column), score)
@@ -92,38 +96,34 @@ class TargetEncoder:
 
 
 def encode_per_fold(
-    rows: DataFrame, fields: Mapping[str, str], label: str, folds: Sequence[int]
+    rows: DataFrame, fields: Mapping[str, str], label: str, fold_count: int
 ) -> DataFrame:
-    """Add ``<field>_score_<k>``: each row's score when ``fold`` k is held out of training.
+    """Add ``<field>_scores``, whose k-th entry is the row's score when ``fold`` k is held out.
 
-    All folds share one aggregation and one join per field.
+    Folds are numbered from 1. All of them share one aggregation and one join per field.
     """
     values = {field: F.col(column) for field, column in fields.items()}
-    trains = {fold: F.col("fold") != fold for fold in folds}
+    folds, own_fold = range(1, fold_count + 1), F.col("fold")
     without_fold = [
         F.struct(
             F.lit(fold).alias("fold"),
-            F.count_if(training).alias("rows"),
-            F.count_if(training & (F.col(label) == 1)).alias("positives"),
+            F.count_if(own_fold != fold).alias("rows"),
+            F.count_if((own_fold != fold) & (F.col(label) == 1)).alias("positives"),
         )
-        for fold, training in trains.items()
+        for fold in folds
     ]
     counts = checkpoint(
-        stack_categories(rows, values, label, "fold")
+        stack_categories(rows, values, label, own_fold)
         .groupBy("field", "category")
         .agg(F.array(*without_fold).alias("folds"))
     )
     found = _summarise(counts.select("field", "category", F.inline("folds")), ["field", "fold"])
-    rate_per_fold = F.transform("folds", lambda fold: F.try_divide(fold.positives, fold.rows))
     for field, value in values.items():
         summaries = [found.get((field, fold), RateSummary()) for fold in folds]
-        rates = counts.where(F.col("field") == field).select("category", rate_per_fold)
-        scores = {
-            f"{field}_score_{fold}": F.coalesce(
-                F.get("_rates", place), summaries[place].fallback(trains[fold])
-            )
-            for place, fold in enumerate(folds)
-        }
-        attached = Lookup(rates, summaries[0].size_bytes).attach(rows, value, "_rates")
-        rows = attached.withColumns(scores).drop("_rates")
+        scores = [summary.score(F.col("folds")[place]) for place, summary in enumerate(summaries)]
+        rates = counts.where(F.col("field") == field).select("category", F.array(*scores))
+        fallbacks = [summary.fallback(own_fold != fold) for fold, summary in zip(folds, summaries)]
+        name = f"{field}_scores"
+        rows = Lookup(rates, summaries[0].size_bytes).attach(rows, value, name)
+        rows = rows.withColumn(name, F.coalesce(name, F.array(*fallbacks)))
     return rows

@@ -1,6 +1,6 @@
 """How good the default model is, where it is weak, and why it scores as it does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.scores import predicted_class, probability
@@ -33,18 +33,24 @@ def out_of_fold_scores(
     """
     folds = range(1, fold_count + 1)
     loans = stratified_folds(labelled(history), "loan_id", LABEL, fold_count, seed)
-    encoded = encode_per_fold(loans, PLACES, LABEL, folds)
-    encoded = with_personal_features(encoded, profession_lookup(groups))
-    problems = []
+    loans = encode_per_fold(loans, PLACES, LABEL, fold_count)
+    loans = with_personal_features(loans, profession_lookup(groups))
+
+    def zones_without(fold: Column | int) -> dict[str, Column]:
+        return zone_flags(F.element_at("state_scores", fold), F.element_at("city_scores", fold))
+
+    all_zones, problems = {}, []
     for fold in folds:
-        zones = zone_flags(f"_{fold}")
-        encoded = encoded.withColumns(zones)
-        others = [other for other in folds if other != fold]
-        problems.append(Problem([*PERSONAL_FEATURES, *zones], PENALTY, segments=others))
-    fits = fit_many(encoded, LABEL, problems, segment="fold")
-    margins = [F.when(F.col("fold") == fold, fit.model.margin()) for fold, fit in zip(folds, fits)]
+        zones = {f"{name}_{fold}": column for name, column in zones_without(fold).items()}
+        all_zones.update(zones)
+        problems.append(Problem([*PERSONAL_FEATURES, *zones], PENALTY, set(folds) - {fold}))
+    fits = fit_many(loans.withColumns(all_zones), LABEL, problems, segment="fold")
+
+    own_fold = F.col("fold")
+    margins = [F.when(own_fold == fold, fit.model.margin()) for fold, fit in zip(folds, fits)]
     return (
-        encoded.select("loan_id", LABEL, "fold", F.coalesce(*margins).alias("margin"))
+        loans.withColumns(zones_without(own_fold))
+        .select("loan_id", LABEL, "fold", F.coalesce(*margins).alias("margin"))
         .withColumn("p_default", probability(F.col("margin")))
         .withColumn("predicted", predicted_class(F.col("p_default")))
     )

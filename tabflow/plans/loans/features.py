@@ -1,16 +1,17 @@
 """The 19 features of the default model, and the rules of the application form."""
 
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.categories import flag, one_hot
+from tabflow.functions.categories import flag
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.target_encoding import RateSummary, TargetEncoder
 from tabflow.operators.validation import validate_rows
-from tabflow.plans.loans.places import LABEL, PLACES, ZONES, labelled, risk_zone
+from tabflow.plans.loans.places import LABEL, PLACES, ZONE_EDGES, labelled
 from tabflow.session import concurrently
 from tabflow.sources.releases import Release
 
@@ -52,11 +53,11 @@ def with_personal_features(rows: DataFrame, professions: Lookup) -> DataFrame:
     return professions.attach(rows, F.col("profession"), "featured_group").withColumns(flags)
 
 
-def zone_flags(suffix: str = "") -> dict[str, Column]:
-    """``ZONE_FEATURES`` from the state and city scores; ``suffix`` ends the names of both."""
-    zones = [one_hot(risk_zone(F.col(f"{kind}_score{suffix}")), ZONES) for kind in PLACES]
-    flags = [column for zone in zones for column in zone.values()]
-    return {f"{name}{suffix}": column for name, column in zip(ZONE_FEATURES, flags)}
+def zone_flags(state_score: Column, city_score: Column) -> dict[str, Column]:
+    """``ZONE_FEATURES``: for each score, a flag for each risk zone but the safest."""
+    zones = list(pairwise(ZONE_EDGES))[1:]
+    flags = [flag((s > low) & (s <= high)) for s in (state_score, city_score) for low, high in zones]
+    return dict(zip(ZONE_FEATURES, flags))
 
 
 def form_rules() -> dict[str, Column]:
@@ -98,7 +99,7 @@ class LoanEncoder:
     def encode(self, rows: DataFrame, training: Column | bool = False) -> DataFrame:
         """Add ``FEATURES``. ``training`` marks the rows that the rates were learned from."""
         scored = self.places.encode(with_personal_features(rows, self.professions), training)
-        return scored.withColumns(zone_flags())
+        return scored.withColumns(zone_flags(F.col("state_score"), F.col("city_score")))
 
     def check(self, requests: DataFrame) -> DataFrame:
         """Encode applications and add their ``violations`` and ``is_valid``."""

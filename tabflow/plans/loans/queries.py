@@ -166,7 +166,8 @@ def applicant_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current risk score per applicant, merged batch by batch with one saved model."""
     saved = LoanModel.load(current_release(spark, save_final_model(spark, data_dir)))
     table = StoredTable(spark, fresh_folder(spark, "applicant-scores"))
-    for batch in arrival_batches(LOAN_REQUESTS.read(spark, data_dir), "submitted_at"):
+    requests = LOAN_REQUESTS.read(spark, data_dir)
+    for batch in arrival_batches(requests, requests.select("submitted_at")):
         applicants.merge_requests(table, batch, saved)
     return applicants.current_scores(table)
 

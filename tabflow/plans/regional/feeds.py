@@ -116,24 +116,36 @@ def zero_filled(reports: DataFrame, feed: Feed) -> DataFrame:
 
 
 class FeedReader:
-    """The feeds of one data folder, at each stage of cleaning."""
+    """The feeds of one data folder, at each stage of cleaning.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    A feed's files are listed once, so all that is derived from it sees the same rows even while
+    more arrive. The ``optional`` columns may be absent from a feed.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, optional: Collection[str] = ()) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._optional = optional
+        self._raw: dict[Feed, DataFrame] = {}
         self.aliases = Lookup.of(tables.STATE_ALIASES.read(spark, data_dir))
 
-    def raw(self, feed: Feed, optional: Collection[str] = ()) -> DataFrame:
+    def raw(self, feed: Feed) -> DataFrame:
         """The feed as delivered, once its columns and types have been checked."""
-        return feed.table.read(self._spark, self._data_dir, optional)
+        if feed not in self._raw:
+            self._raw[feed] = feed.table.read(self._spark, self._data_dir, self._optional)
+        return self._raw[feed]
+
+    def arrivals(self, feed: Feed) -> DataFrame:
+        """When each row was received."""
+        return self.raw(feed).select("received_at")
 
     def screened(self, feed: Feed, removed: Collection[str] = PSEUDO_STATES) -> DataFrame:
         """The feed's kept and rejected rows."""
         return screen_feed(self.raw(feed), feed, self.aliases, removed)
 
-    def reports(self, feed: Feed, optional: Collection[str] = ()) -> DataFrame:
-        """The kept rows with null for missing counters. ``optional`` columns may be absent."""
-        return kept(screen_feed(self.raw(feed, optional), feed, self.aliases))
+    def reports(self, feed: Feed) -> DataFrame:
+        """The kept rows with null for missing counters."""
+        return kept(self.screened(feed))
 
     def cleaned(self, feed: Feed) -> DataFrame:
         """The kept rows with 0 for missing counters."""

@@ -12,7 +12,7 @@ from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader
 from tabflow.plans.regional.reports import FIGURES, figure_reports, report_rank
 from tabflow.plans.regional.trends import STATE_DAY
 from tabflow.session import cached
-from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, load_new_arrivals
+from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, arrival_batches
 from tabflow.sources.stored_table import StoredTable
 
 LATE_AFTER_DAYS = 2
@@ -27,7 +27,9 @@ def append_cases(table: StoredTable, batch: Batch) -> None:
 
 def load_cases(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Append the case reports that the table does not have yet."""
-    load_new_arrivals(table, feeds.reports(CASES), append_cases, batches)
+    cases, arrivals = feeds.reports(CASES), feeds.arrivals(CASES)
+    for batch in arrival_batches(cases, arrivals, batches, table.finished_batches()):
+        append_cases(table, batch)
 
 
 def monthly_control_totals(table: StoredTable) -> DataFrame:
@@ -75,7 +77,9 @@ def merge_testing_corrections(table: StoredTable, batch: Batch) -> None:
 
 def load_testing(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Merge the testing reports that the table has not seen yet."""
-    load_new_arrivals(table, feeds.reports(TESTING), merge_testing_corrections, batches)
+    testing, arrivals = feeds.reports(TESTING), feeds.arrivals(TESTING)
+    for batch in arrival_batches(testing, arrivals, batches, table.finished_batches()):
+        merge_testing_corrections(table, batch)
 
 
 def current_testing(table: StoredTable) -> DataFrame:
@@ -110,7 +114,9 @@ def merge_latest_figures(table: StoredTable, batch: Batch) -> None:
 def load_figures(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Merge the testing and vaccination reports that the summary has not seen yet."""
     figures = figure_reports(feeds.reports(TESTING), feeds.reports(VACCINATION))
-    load_new_arrivals(table, figures, merge_latest_figures, batches)
+    arrivals = feeds.arrivals(TESTING).union(feeds.arrivals(VACCINATION))
+    for batch in arrival_batches(figures, arrivals, batches, table.finished_batches()):
+        merge_latest_figures(table, batch)
 
 
 def current_figures(table: StoredTable) -> DataFrame:

@@ -61,10 +61,9 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals. Absent case counters total 0; absent doses or dates show ``N/A``."""
-    feeds = FeedReader(spark, data_dir)
-    cases = feeds.reports(CASES, optional=CASES.counters)
-    vaccination = feeds.reports(VACCINATION, optional=["updated_on", *VACCINATION.counters])
-    return reports.national_totals(cases, vaccination)
+    optional = [*CASES.counters, VACCINATION.date_column, *VACCINATION.counters]
+    feeds = FeedReader(spark, data_dir, optional)
+    return reports.national_totals(feeds.reports(CASES), feeds.reports(VACCINATION))
 
 
 def latest_case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def audit_files(files: DataFrame, output_dir: str) -> DataFrame:
         "line_number",
         F.when(fault.isNotNull(), F.col("record")).alias("record"),
         fault.alias("reason"),
-        F.coalesce(F.array_size("header"), F.lit(0)).alias("column_count"),
+        "column_count",
         F.when(good, F.array_size("fields")).alias("fields"),
         F.when(good, F.array_size(F.filter("fields", is_given))).alias("given"),
     )

@@ -111,7 +111,7 @@ def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the case counters. A counter without values totals 0."""
-    cases = FeedReader(spark, data_dir).reports(CASES, optional=CASES.counters)
+    cases = FeedReader(spark, data_dir, optional=CASES.counters).reports(CASES)
     return cases.agg(*(columns.total_or_zero(cases, name) for name in CASES.counters))
 
 

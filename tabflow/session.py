@@ -19,6 +19,8 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default 100, which batches and streams then reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,14 +1,12 @@
 """Loading a growing table batch by batch, in order of arrival."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.sources.stored_table import StoredTable
-
 DEFAULT_BATCH_COUNT = 3
 
 
@@ -25,21 +23,27 @@ def _moment(text: str) -> Column:
 
 
 def arrival_batches(
-    rows: DataFrame, arrival: str, count: int = DEFAULT_BATCH_COUNT, finished: Sequence[str] = ()
+    rows: DataFrame,
+    arrivals: DataFrame,
+    count: int = DEFAULT_BATCH_COUNT,
+    finished: Sequence[str] = (),
 ) -> list[Batch]:
     """Cut the rows that arrived after the ``finished`` batches into equal spans of time.
 
+    ``arrivals`` is the rows' timestamp column alone, taken from the raw table so that finding
+    the cuts cleans nothing. Each batch is then a range filter that reaches the Parquet scan.
+
     A batch is named by the last moment it covers, so a restart goes on exactly where the last
-    finished batch ended, even if the table has grown or ``count`` has changed. Each batch is a
-    range filter that Parquet can answer from its statistics. A first load of no rows gets one
-    empty batch, which creates the table.
+    finished batch ended, even if the table has grown or ``count`` has changed. A first load of
+    no rows gets one empty batch, which creates the table.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    arrived = F.col(arrival)
+    (arrived,) = map(F.col, arrivals.columns)
     if finished:
-        rows = rows.where(arrived > _moment(max(finished)))
-    first, last = rows.agg(F.min(arrived).cast("string"), F.max(arrived).cast("string")).first()
+        is_new = arrived > _moment(max(finished))
+        rows, arrivals = rows.where(is_new), arrivals.where(is_new)
+    first, last = arrivals.agg(F.min(arrived).cast("string"), F.max(arrived).cast("string")).first()
     if first is None:
         return [] if finished else [Batch(datetime.min.isoformat(), rows)]
     start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
@@ -49,11 +53,3 @@ def arrival_batches(
         batches.append(Batch(name, remaining.where(arrived <= _moment(name))))
         remaining = rows.where(arrived > _moment(name))
     return batches
-
-
-def load_new_arrivals(
-    table: StoredTable, rows: DataFrame, apply: Callable[[StoredTable, Batch], None], count: int
-) -> None:
-    """Apply, in ``count`` batches, the rows whose ``received_at`` is past the last finished one."""
-    for batch in arrival_batches(rows, "received_at", count, table.finished_batches()):
-        apply(table, batch)

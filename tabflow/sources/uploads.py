@@ -87,9 +87,10 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
     """
     is_feed = F.col("dataset").isin(*FEED_DATASETS)
     null_words = F.when(is_feed, F.lit(list(FEED_NULL_WORDS))).otherwise(F.lit(list(NULL_WORDS)))
+    width = F.coalesce(F.array_size("header"), F.lit(0))
     lines = (
         _line_blocks(files)
-        .withColumns({"null_words": null_words, **(per_file or {})})
+        .withColumns({"null_words": null_words, "column_count": width, **(per_file or {})})
         .select("*", F.posexplode_outer("block").alias("line_offset", "line"))
         .withColumns({
             "line_number": F.col("first_line") + F.col("line_offset"),
@@ -99,9 +100,9 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
     )
     fault = (
         F.when(F.col("record").isNull(), None)
-        .when(F.col("header").isNull(), "badly quoted header")
+        .when(F.col("column_count") == 0, "badly quoted header")
         .when(F.col("fields").isNull(), "stray or unclosed quote")
-        .when(F.array_size("fields") > F.array_size("header"), "more fields than the header")
+        .when(F.array_size("fields") > F.col("column_count"), "more fields than the header")
     )
     return compute_once(lines, fields=split_fields(F.col("record"))).withColumn("fault", fault)
 

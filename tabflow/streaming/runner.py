@@ -3,8 +3,9 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.session import cached
@@ -81,7 +82,12 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """One row per key, however late or often it is delivered.
 
     Streaming deduplication has no partial step, so a key with a flood of copies would reach one
-    task whole. It is first thinned to one copy per input split, spread over all tasks.
+    task whole. Each Arrow batch therefore sheds its own copies before the shuffle.
     """
-    thinned = stream.withColumn("_split", F.spark_partition_id()).dropDuplicates([key, "_split"])
-    return thinned.drop("_split").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

@@ -1,0 +1,39 @@
+from pyspark.sql import functions as F
+
+from tabflow.sources.batches import arrival_batches
+from tabflow.sources.stored_table import StoredTable
+from tests.support import made_up
+from tests.support.compare import assert_rows
+from tests.support.faults import stopped_before_publishing
+
+
+def test_half_written_and_repeated_batches_add_nothing(spark, output):
+    table = StoredTable(spark, output)
+    table.append("first", spark.range(2))
+    with stopped_before_publishing():
+        table.append("second", spark.range(2, 4))
+    assert (table.finished_batches(), table.read().count()) == (["first"], 2)
+    table.append("first", spark.range(2))
+    table.append("second", spark.range(2, 4))
+    assert_rows(table.read(), [(0,), (1,), (2,), (3,)])
+
+
+def test_an_upsert_rewrites_only_the_slices_it_touches(spark, output):
+    table, tens = StoredTable(spark, output), F.floor(F.col("key") / 10)
+    for batch, rows in enumerate([[(1, "old"), (11, "old"), (12, "old")], [(12, "new")], []]):
+        table.upsert(str(batch), spark.createDataFrame(rows, "key int, text string"), ["key"], tens)
+    assert_rows(table.read(), [(1, "old"), (11, "old"), (12, "new")])
+    slices = {tuple(path.split("/")[-4:-1:2]) for path in table.read().inputFiles()}
+    assert slices == {("v00000001", "part=0"), ("v00000002", "part=1")}
+
+
+def test_batches_go_on_where_the_last_finished_one_ended(spark):
+    def ids(size, count, finished):
+        rows = made_up.frame(spark, "case_reports", [{}] * size)
+        batches = arrival_batches(rows, rows.select("received_at"), count, finished)
+        return {batch.name: [row.row_id for row in batch.rows.collect()] for batch in batches}
+
+    first_run = ids(7, 3, [])
+    assert list(first_run.values()) == [[1, 2, 3], [4, 5], [6, 7]]
+    assert list(ids(9, 2, list(first_run)[:1]).values()) == [[4, 5, 6], [7, 8, 9]]
+    assert ids(7, 3, list(first_run)) == {}
