@@ -74,10 +74,8 @@ def approx_auc(label: str, score: str) -> Column:
     """
     shares = (f"{(place + 0.5) / _AUC_QUANTILES}D" for place in range(_AUC_QUANTILES))
     midpoints = F.expr(f"array({', '.join(shares)})")
-    negatives, positives = (
-        F.percentile_approx(F.when(F.col(label) == value, F.col(score)), midpoints, _SKETCH_ACCURACY)
-        for value in (0, 1)
-    )
+    by_class = (F.when(F.col(label) == value, F.col(score)) for value in (0, 1))
+    negatives, positives = (F.percentile_approx(s, midpoints, _SKETCH_ACCURACY) for s in by_class)
 
     def add_lead(lead: Column, positive: Column) -> Column:
         return F.aggregate(negatives, lead, lambda sofar, other: sofar + F.signum(positive - other))

@@ -69,6 +69,10 @@ class LogisticModel:
         """The Euclidean length of the weights, without the intercept."""
         return math.hypot(*self.weights.values())
 
+    def on_columns(self, columns: Sequence[str]) -> "LogisticModel":
+        """The same weights, in order, for differently named columns."""
+        return LogisticModel(self.intercept, dict(zip(columns, self.weights.values(), strict=True)))
+
     def margin(self) -> Column:
         """The log odds of class 1; null if a feature is."""
         products = (named(name) * float(weight) for name, weight in self.weights.items())
@@ -110,7 +114,9 @@ class Fit:
         if not self.converged:
             raise TrainingError(f"the fit did not converge within {self.iterations} iterations")
 
-    def weight_table(self, spark: SparkSession, names: Mapping[str, str] | None = None) -> DataFrame:
+    def weight_table(
+        self, spark: SparkSession, names: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """One row per ``term``, which is the feature's column unless ``names`` says otherwise."""
         names = names or {}
         terms = [(names.get(t, t), weight, self.rows) for t, weight in self.model.terms.items()]
@@ -156,7 +162,7 @@ def _packed(rows: DataFrame, values: Column, segment: Column) -> DataFrame:
     return rows.select(segment.alias("segment"), values).mapInArrow(pack, schema)
 
 
-def _one_pass(blocks: DataFrame, partitions: int, trials: Sequence[_Trial]) -> dict[int, np.ndarray]:
+def _one_pass(blocks: DataFrame, partitions: int, trials: list[_Trial]) -> dict[int, np.ndarray]:
     """For each problem that has rows, the sums over them at its trial weights."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

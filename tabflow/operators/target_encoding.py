@@ -1,7 +1,7 @@
 """Replacing categories by the mean of a 0/1 label.
 
 Rates are not smoothed, and a training row's own label counts toward its rate. Training scores of
-rare categories are therefore optimistic: judge a model on rows that the rates never saw.
+rare categories are therefore optimistic: measure a model on rows that the rates never saw.
 
 A row whose category has no rate gets one of two fallbacks. A training row takes the mean label
 of the rows that have a category. Any other row takes the plain mean of the rates, each category

@@ -47,7 +47,8 @@ def out_of_fold_scores(
     fits = fit_many(loans.withColumns(all_zones), LABEL, problems, segment="fold")
 
     own_fold = F.col("fold")
-    margins = [F.when(own_fold == fold, fit.model.margin()) for fold, fit in zip(folds, fits)]
+    models = [fit.model.on_columns(FEATURES) for fit in fits]
+    margins = [F.when(own_fold == fold, model.margin()) for fold, model in zip(folds, models)]
     return (
         loans.withColumns(zones_without(own_fold))
         .select("loan_id", LABEL, "fold", F.coalesce(*margins).alias("margin"))

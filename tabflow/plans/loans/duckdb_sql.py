@@ -111,7 +111,8 @@ REQUEST_DRIFT = f"""
 WITH {_SCORED},
 past AS (
     SELECT feature, avg(amount) AS history_mean, stddev_pop(amount) AS history_sd
-    FROM (SELECT {_FEATURES} FROM loans) UNPIVOT INCLUDE NULLS (amount FOR feature IN (COLUMNS(*)))
+    FROM (SELECT {_FEATURES} FROM loans UNION ALL BY NAME SELECT NULL AS income)
+        UNPIVOT INCLUDE NULLS (amount FOR feature IN (COLUMNS(*)))
     GROUP BY ALL),
 present AS (
     SELECT feature, avg(amount) AS request_mean

@@ -55,8 +55,11 @@ def with_personal_features(rows: DataFrame, professions: Lookup) -> DataFrame:
 
 def zone_flags(state_score: Column, city_score: Column) -> dict[str, Column]:
     """``ZONE_FEATURES``: for each score, a flag for each risk zone but the safest."""
-    zones = list(pairwise(ZONE_EDGES))[1:]
-    flags = [flag((s > low) & (s <= high)) for s in (state_score, city_score) for low, high in zones]
+    flags = [
+        flag((score > low) & (score <= high))
+        for score in (state_score, city_score)
+        for low, high in pairwise(ZONE_EDGES[1:])
+    ]
     return dict(zip(ZONE_FEATURES, flags))
 
 

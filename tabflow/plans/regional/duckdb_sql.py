@@ -6,7 +6,7 @@ from tabflow.plans.uploads.duckdb_sql import ALL_RECORDS, DECIMAL_NUMBER, RECORD
 def _date(text: str, *formats: str) -> str:
     branches = []
     for form in formats:
-        shape = form.replace("%Y", "[0-9]{4}").replace("%d", "[0-9]{1,2}").replace("%m", "[0-9]{1,2}")
+        shape = form.replace("%Y", r"\d{4}").replace("%d", r"\d\d?").replace("%m", r"\d\d?")
         branches.append(
             f"WHEN regexp_full_match({text}, ' *{shape} *') "
             f"THEN try_strptime(trim({text}), '{form}')::DATE"
@@ -34,7 +34,8 @@ def text_counter(text: str) -> str:
 
 def broken(number: str) -> str:
     """Whether a number is given but not a 64-bit whole number."""
-    return f"coalesce(NOT isnan({number}) AND try({number}::BIGINT) IS DISTINCT FROM {number}, false)"
+    changed_by_cast = f"try({number}::BIGINT) IS DISTINCT FROM {number}"
+    return f"coalesce(NOT isnan({number}) AND {changed_by_cast}, false)"
 
 
 _STATE = "coalesce(canonical_name, state_name)"
@@ -160,7 +161,9 @@ SELECT state_name, coalesce(samples, 0) AS samples, samples_date, coalesce(doses
 FROM tested FULL JOIN vaccinated USING (state_name)
 """
 
-LATEST_FIGURES = f"SELECT state_name, samples, doses, individuals FROM ({LATEST_FIGURES_WITH_DATES})"
+LATEST_FIGURES = f"""
+SELECT state_name, samples, doses, individuals FROM ({LATEST_FIGURES_WITH_DATES})
+"""
 
 _BY_SAMPLES = "row_number() OVER (ORDER BY samples DESC, state_name) AS sort_position"
 
@@ -325,7 +328,7 @@ WITH spellings AS (
           UNION ALL SELECT state_name FROM testing_reports
           UNION ALL SELECT state_name FROM vaccination_reports) {_WITH_ALIASES}
     WHERE state_name NOT NULL GROUP BY ALL),
-judged AS (
+treated AS (
     SELECT *, CASE WHEN clean_name IN ('Unassigned', 'All States/UTs') THEN 'removed'
                    WHEN clean_name <> raw_name THEN 'renamed' ELSE 'kept' END AS treatment,
            first(clean_name) OVER (PARTITION BY lower(trim(raw_name, ' *'))
@@ -333,7 +336,7 @@ judged AS (
     FROM spellings)
 SELECT * EXCLUDE (leader),
        if(treatment = 'kept', nullif(leader, clean_name), NULL) AS suggested_name
-FROM judged
+FROM treated
 """
 
 STRICT_FEED_CHECK = f"""
@@ -415,7 +418,8 @@ SELECT *, {_BY_SAMPLES} FROM states
 """
 
 LOADED_DAYS = f"""
-WITH uploads AS (SELECT DISTINCT ON (dataset, file_name, csv_text) * FROM csv_files ORDER BY file_id),
+WITH uploads AS (
+    SELECT DISTINCT ON (dataset, file_name, csv_text) * FROM csv_files ORDER BY file_id),
 {RECORDS}, {_file_records("0")}
 SELECT dataset, report_date, count(DISTINCT file_id) AS uploads, count(*) AS reports,
        count(DISTINCT state_name) AS states

@@ -19,7 +19,6 @@ from tabflow.plans.regional.feeds import (
     VACCINATION,
     Feed,
     FeedReader,
-    screen_feed,
     zero_filled,
 )
 from tabflow.session import cached, concurrently

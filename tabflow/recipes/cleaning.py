@@ -31,7 +31,8 @@ def canonicalize_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_text_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each count of resident cases as written and as read."""
     count = F.coalesce(numbers.coerce_text_to_long(F.col("resident_cases")), F.lit(0))
-    return CASE_REPORTS.read(spark, data_dir).select("row_id", "resident_cases", count.alias("cases"))
+    texts = CASE_REPORTS.read(spark, data_dir).select("row_id", "resident_cases")
+    return texts.withColumn("cases", count)
 
 
 def fill_zero_as_int(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,10 @@ def indicator_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's marital status, housing and car as fixed codes."""
-    coded = [categories.encode_codes(F.col(c), codes, 0).alias(c) for c, codes in _ANSWER_CODES.items()]
+    coded = [
+        categories.encode_codes(F.col(answer), codes, default=0).alias(answer)
+        for answer, codes in _ANSWER_CODES.items()
+    ]
     return LOAN_HISTORY.read(spark, data_dir).select("loan_id", *coded)
 
 

@@ -47,7 +47,7 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw vaccination feed under the column names of the reports."""
-    names = {"updated_on": "report_date", "total_doses": "doses", "total_individuals": "individuals"}
+    names = dict(updated_on="report_date", total_doses="doses", total_individuals="individuals")
     raw = tables.VACCINATION_REPORTS.read(spark, data_dir).replace(float("nan"), None)
     return raw.select("row_id", "state_name", *names).withColumnsRenamed(names)
 

@@ -58,8 +58,8 @@ class StoredTable:
         else:
             names = rows.select(part).distinct().collect()
             touched = {str(name): f"rows/part={name}" for (name,) in names}
-        stored = self._scan(rows.schema, [state["parts"][n] for n in touched if n in state["parts"]])
-        self._commit(state, batch, combine(stored, rows), touched, part)
+        folders = [folder for name, folder in state["parts"].items() if name in touched]
+        self._commit(state, batch, combine(self._scan(rows.schema, folders), rows), touched, part)
 
     def upsert(
         self, batch: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None

@@ -35,7 +35,8 @@ def test_dashed_form_accepts_nothing_else(spark):
 
 
 def test_strict_parsing_passes_blanks_and_fails_on_junk(spark):
-    assert evaluate(spark, dates.parse_date_strict, ["3-4-2021", " ", None]) == [APRIL_3, None, None]
+    texts = ["3-4-2021", " ", None]
+    assert evaluate(spark, dates.parse_date_strict, texts) == [APRIL_3, None, None]
     with pytest.raises(Exception, match="not a d-m-yyyy date: 2021/04/03"):
         evaluate(spark, dates.parse_date_strict, ["2021/04/03"])
 

@@ -18,18 +18,18 @@ def either_mode(spark, request):
 
 def test_text_counts_are_cut_toward_zero_and_junk_is_zero(either_mode):
     expected = {
-        "12.7": 12, "-12.7": -12, " +8 ": 8, "007": 7, ".9": 0, "5.": 5, " 1.55E1 ": 15, "-1e3": -1000,
+        "12.7": 12, "-12.7": -12, " +8 ": 8, "007": 7, ".9": 0, "5.": 5, " 1.55E1 ": 15,
         "9007199254740993.5": 2**53 + 1, "-9223372036854775808": -(2**63), "9223372036854775808": 0,
         "9.3e18": 0, "1e-999999999": 0, "1d": 0, "1,204": 0, "NaN": 0, "-": 0, "": 0, "\t1": 0,
-        None: None,
+        "-1e3": -1000, None: None,
     }
     assert evaluate(either_mode, numbers.coerce_text_to_long, expected) == list(expected.values())
 
 
-NUMBER_TEXTS = st.from_regex(r"[+-]?[0-9]{1,12}(\.[0-9]{0,7})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
+NUMBER = r"[+-]?[0-9]{1,12}(\.[0-9]{0,7})?([eE][+-]?[0-9]{1,2})?"
 
 
-@given(st.lists(NUMBER_TEXTS, min_size=20))
+@given(st.lists(st.from_regex(NUMBER, fullmatch=True), min_size=20))
 def test_text_counts_agree_with_exact_decimals(spark, texts):
     exact = [int(Decimal(text)) for text in texts]
     expected = [count if -(2**63) <= count < 2**63 else 0 for count in exact]

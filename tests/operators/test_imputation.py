@@ -29,7 +29,8 @@ def test_filling_never_changes_a_known_value(spark):
     filled = imputation.fill_by_group(
         spark.createDataFrame(rows, "g string, v double"), "v", F.col("g"), fills
     )
-    assert_rows(filled, [("a", 2.5, True), ("a", 1.0, False), ("b", None, False), (None, 7.0, False)])
+    unchanged = [(*row, False) for row in rows[1:]]
+    assert_rows(filled, [("a", 2.5, True), *unchanged])
 
 
 def test_the_smallest_level_wins_a_tie():

@@ -17,12 +17,11 @@ def test_each_column_takes_its_own_newest_value(spark):
         ("undated", None, 1, 1, 1), ("undated", date.min, 2, 2, None),
         ("blank", DAY_1, 1, None, None), (None, DAY_2, 1, 1, 1),
     ]
-    rank = latest.recency(F.col("day"), F.col("id"))
-    newest = latest.latest_non_null_per_key(spark.createDataFrame(rows, SCHEMA), ["key"], "ab", rank)
-    assert_rows(
-        newest,
-        [("mixed", 6, 8), ("tied", 5, 9), ("far ids", 2, 1), ("undated", 2, 1), ("blank", None, None)],
-    )
+    table, rank = spark.createDataFrame(rows, SCHEMA), latest.recency(F.col("day"), F.col("id"))
+    expected = [
+        ("mixed", 6, 8), ("tied", 5, 9), ("far ids", 2, 1), ("undated", 2, 1), ("blank", None, None)
+    ]
+    assert_rows(latest.latest_non_null_per_key(table, ["key"], ["a", "b"], rank), expected)
 
 
 def test_the_last_row_keeps_its_nulls(spark):

@@ -16,7 +16,8 @@ FEATURES = ["income", "kids", "household", "never"]
 def people():
     """Unscaled, collinear and constant features, with a few gaps."""
     random = np.random.default_rng(1)
-    table = pd.DataFrame({"income": random.uniform(1e5, 1e7, 900), "kids": random.integers(0, 5, 900)})
+    table = pd.DataFrame({"income": random.uniform(1e5, 1e7, 900)})
+    table["kids"] = random.integers(0, 5, 900)
     margin = 1 - table.income / 4e6 - table.kids / 3
     table["label"] = (random.random(900) < 1 / (1 + np.exp(-margin))).astype(int)
     table["town"] = np.where(table.index < 600, "large", table.index % 3)
@@ -95,7 +96,7 @@ def test_an_infinite_feature_is_refused(spark):
 
 
 @pytest.mark.parametrize("rows_per_task", [0, 200, 10_000])
-def test_groups_get_their_own_optimum_whatever_their_size(spark, people, monkeypatch, rows_per_task):
+def test_groups_of_any_size_get_their_own_optimum(spark, people, monkeypatch, rows_per_task):
     monkeypatch.setattr(grouped_logistic, "ROWS_PER_TASK", rows_per_task)
     odd = people.head(3).assign(town=["gaps", "one class", None])
     rows = spark.createDataFrame(pd.concat([people, odd]))

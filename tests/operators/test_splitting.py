@@ -15,7 +15,14 @@ def classes(spark, negatives, positives):
 
 @pytest.mark.parametrize(
     ("sizes", "quotas"),
-    [((90, 11), (19, 2)), ((1, 1), (1, 0)), ((1, 2), (0, 1)), ((5, 5), (1, 1)), ((7,), (2,)), ((), ())],
+    [
+        ((90, 11), (19, 2)),
+        ((1, 1), (1, 0)),
+        ((1, 2), (0, 1)),
+        ((5, 5), (1, 1)),
+        ((7,), (2,)),
+        ((), ()),
+    ],
 )
 def test_quotas_follow_the_largest_remainder(sizes, quotas):
     found = splitting.class_quotas(dict(enumerate(sizes)), splitting.TEST_SHARE)

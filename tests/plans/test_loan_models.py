@@ -27,8 +27,8 @@ def rezoned(rows, train, training=False):
         rates = train.groupby(f"{kind}_name").risk_flag.mean()
         score = rows[f"{kind}_name"].map(rates)
         score = score.fillna(score.mean() if training else rates.mean())
-        flags = {f"{kind}_risk": score.between(0.1, 0.15, "right"), f"{kind}_high_risk": score > 0.15}
-        rows = rows.assign(**flags)
+        high = score > 0.15
+        rows = rows.assign(**{f"{kind}_risk": (score > 0.1) & ~high, f"{kind}_high_risk": high})
     return rows
 
 
@@ -140,7 +140,8 @@ def test_applicants_keep_their_newest_valid_score(spark, odd_dir, valid):
 def test_retraining_reaches_the_optimum_of_the_merged_history(spark, odd_dir, loans):
     features = duckdb_sql.LOAN_FEATURES.replace("loan_history", f"({duckdb_sql.MERGED_HISTORY})")
     merged = sql_table(odd_dir, features)
-    result = by_key(queries.loan_model_retrain(spark, odd_dir), "term").loc[["intercept", *FEATURES]]
+    result = by_key(queries.loan_model_retrain(spark, odd_dir), "term")
+    result = result.loc[["intercept", *FEATURES]]
     assert result.old_weight.values == close_to(optimum(loans))
     assert result.new_weight.values == close_to(optimum(merged))
     assert set(result.new_rows) == {len(merged.dropna())}
@@ -187,7 +188,8 @@ def test_income_quantiles_lie_within_their_bounds(spark, odd_dir, loans):
         for percent in (10, 50, 90):
             value = result[f"income_p{percent}"][key]
             assert value in incomes.values
-            assert 100 * (incomes < value).mean() - 1 <= percent <= 100 * (incomes <= value).mean() + 1
+            assert 100 * (incomes < value).mean() <= percent + 1
+            assert 100 * (incomes <= value).mean() >= percent - 1
 
 
 def test_distinct_applicants_lie_within_their_bounds(spark, odd_dir, requests):

@@ -39,7 +39,7 @@ def shuffles(plan):
         (passengers.passenger_request_features, 1),
     ],
 )
-def test_rows_stay_in_the_jvm_and_are_seldom_shuffled(spark, data_dir, plan_of, query, most_shuffles):
+def test_rows_stay_in_the_jvm_and_seldom_move(spark, data_dir, plan_of, query, most_shuffles):
     plan = plan_of(query(spark, data_dir))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
     assert shuffles(plan) <= most_shuffles

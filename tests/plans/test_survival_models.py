@@ -69,7 +69,8 @@ def test_final_weights_name_their_levels(spark, odd_dir, complete):
 def test_training_fits_the_train_side_of_an_exact_split(spark, odd_dir, labelled, sides):
     assert (sides.side == "test").sum() == -(-len(labelled) // 5)
     assert sides.p_survive.values == close_to(scores(labelled, labelled[sides.side == "train"]))
-    assert by_key(modelling.stratified_split(spark, odd_dir), "passenger_id").side.equals(sides.side)
+    alone = by_key(modelling.stratified_split(spark, odd_dir), "passenger_id")
+    assert alone.side.equals(sides.side)
 
 
 def test_a_resumed_scoring_job_reuses_its_model(spark, odd_dir, output, labelled, requests, sides):
@@ -79,8 +80,8 @@ def test_a_resumed_scoring_job_reuses_its_model(spark, odd_dir, output, labelled
     with patch.object(SurvivalModel, "train", side_effect=InterruptedError):
         answers = by_key(jobs.run_scoring(spark, *paths, output), "request_id")
 
-    expected = np.where(requests.is_valid, scores(requests, labelled[sides.side == "train"]), np.nan)
-    assert answers.p_survive.values == close_to(expected)
+    expected = scores(requests, labelled[sides.side == "train"])
+    assert answers.p_survive.values == close_to(np.where(requests.is_valid, expected, np.nan))
     assert (answers.outcome == "Survived").equals(answers.p_survive > 0.5)
     test = sides[sides.side == "test"].dropna()
     assert set(answers.accuracy_text) == {f"{(test.predicted == test.survived).mean():.2%}"}
@@ -118,7 +119,8 @@ def test_calibration_deciles(spark, odd_dir, complete):
     rows = complete.assign(p=scores(complete, complete)).sort_values(["p", "passenger_id"])
     deciles = rows.groupby(10 * np.arange(len(rows)) // len(rows))
     expected = deciles.agg({"p": ["size", "mean"], "survived": ["sum", "mean"]})
-    assert by_key(queries.survival_calibration(spark, odd_dir), "decile").values == close_to(expected)
+    result = by_key(queries.survival_calibration(spark, odd_dir), "decile")
+    assert result.values == close_to(expected)
 
 
 def test_each_penalty_strength_reaches_its_optimum(spark, odd_dir, complete):
@@ -170,7 +172,9 @@ def test_the_stable_split_is_about_a_fifth_of_each_class(spark, odd_dir, labelle
         assert (own == "test").sum() == pytest.approx(len(own) / 5, abs=2 * len(own) ** 0.5)
 
 
-def test_the_baseline_model(spark, odd_dir, labelled):
+def test_the_baseline_model_uses_only_known_ages(spark, odd_dir, labelled):
+    filled = sql_table(odd_dir, duckdb_sql.FILLED_AGES, "passenger_id").filled
+    known = labelled[~filled[labelled.index]]
     features = ["pclass", "sex_code", "age", "fare"]
     fitted = by_key(modelling.logistic_fit(spark, odd_dir), "term").weight[["intercept", *features]]
-    assert fitted.values == close_to(brute_force.optimum(labelled[features], labelled.survived))
+    assert fitted.values == close_to(brute_force.optimum(known[features], known.survived))

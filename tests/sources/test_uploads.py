@@ -34,9 +34,10 @@ def test_faulty_records_are_set_aside_with_their_line_and_reason(spark):
 
 def test_one_huge_file_is_parsed_whole_by_several_tasks(spark):
     files = made_up.uploads(spark, "loans", "\n".join(map(str, range(1, 40_002))))
-    records = split_records(files).withColumn("task", F.spark_partition_id()).dropna(subset="record")
+    records = split_records(files).withColumn("task", F.spark_partition_id())
     in_place = F.count_if(F.col("record") == F.col("line_number").cast("string"))
-    assert_rows(records.agg(F.count("*"), in_place, F.count_distinct("task")), [(40_000, 40_000, 3)])
+    counts = records.agg(F.count("record"), in_place, F.count_distinct("task"))
+    assert_rows(counts, [(40_000, 40_000, 3)])
 
 
 def test_a_folder_of_files_becomes_a_table_of_uploads(spark, tmp_path):

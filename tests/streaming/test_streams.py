@@ -99,7 +99,7 @@ def test_each_application_is_answered_once(spark, odd_dir, output, run_with_a_st
     assert_matches_sql(verdicts, odd_dir, loans_sql.REQUEST_VIOLATIONS)
 
 
-def test_each_passenger_request_is_scored_or_set_aside_once(spark, odd_dir, output, run_with_a_stop):
+def test_each_request_is_scored_or_set_aside_once(spark, odd_dir, output, run_with_a_stop):
     model_dir = passenger_queries.save_final_model(spark, odd_dir)
     run_with_a_stop(partial(passengers.follow_requests, model_dir=model_dir), "passenger_requests")
     scores, invalid = (output_table(spark, output, name).read() for name in ("scores", "invalid"))

@@ -102,7 +102,9 @@ def _odd_files():
             'State,Cured\nIsle,3\nIs"le,3\n"Isle"x,3\nIsle,3,\n \nAurelmark,1',
             "Date,Time,State,Confirmed\n" + "".join(f"1/3/2024,,S{i},{i}\n" for i in range(4100)),
         ],
-        "testing": ["Date,State,TotalSamples\n2/3/2024,Isle,1\n2-3-2024,Isle,NA\n1-3-2024,Isle,7.9"],
+        "testing": [
+            "Date,State,TotalSamples\n2/3/2024,Isle,1\n2-3-2024,Isle,NA\n1-3-2024,Isle,7.9",
+        ],
         "vaccination": [repeated, repeated, "Date,Updated On,State\n1-1-2024,2024-2-2,Isle"],
         "loans": [
             "\n".join([LOAN_HEADER, loan_line(-1), loan_line(-1, label=1), loan_line("")]),

@@ -8,12 +8,13 @@ from tabflow.sources.releases import current_release
 # Commands in an order in which each finds what it needs. A name in braces is a table or a folder.
 SESSIONS = {
     "regional": """
-        regional-report --data {data} --output {out}/report --state Velmorath
+        regional-report --state Velmorath --data {data} --output {out}/report
         clean-feed --feed cases --strict --data {data} --output {out}/cases
         export-series --data {data} --output {out}/series
         load-new-reports --table summary --batches 1 --data {data} --output {out}/summary
         stream --job national-totals --data {data} --output {out}/stream
-        query --name state_choices --data {data} --output {out}/choices""",
+        query --name state_choices --data {data} --output {out}/choices
+    """,
     "files": """
         audit-files --uploads {csv_files} --output {out}/audit
         ingest-feeds --uploads {csv_files} --aliases {state_aliases} --output {out}/feeds
@@ -21,17 +22,20 @@ SESSIONS = {
         summary-from-files --uploads {csv_files} --aliases {state_aliases} --output {out}/summary
         ingest-loans --uploads {csv_files} --output {out}/loans
         amend-loans --history {loan_history} --uploads {csv_files} --output {out}/history
-        refresh-risk --history {loan_history} --uploads {csv_files} --output {out}/risk""",
+        refresh-risk --history {loan_history} --uploads {csv_files} --output {out}/risk
+    """,
     "loans": """
         train-loans {training} --model {out}/job/model
         loan-job {training} --requests {loan_requests} --output {out}/job
         retrain-loans {training} --uploads {csv_files} --model {out}/job/model
         score-loans --requests {loan_requests} --model {out}/job/model --output {out}/scores
-        update-applicants --requests {loan_requests} --model {out}/job/model --output {out}/current""",
+        update-applicants --requests {loan_requests} --model {out}/job/model --output {out}/current
+    """,
     "passengers": """
         survival-job --passengers {passengers} --requests {passenger_requests} --output {out}/job
         score-passengers --requests {passenger_requests} --model {out}/job/model --output {out}/new
-        stream-scores --form passengers --data {data} --model {out}/job/model --output {out}/live""",
+        stream-scores --form passengers --data {data} --model {out}/job/model --output {out}/live
+    """,
 }
 
 
