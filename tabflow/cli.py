@@ -28,7 +28,7 @@ from tabflow.sources import tables
 from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch
 from tabflow.sources.releases import current_release, find_release, publish_table
 from tabflow.sources.storage import Location
-from tabflow.sources.stored_table import StoredTable
+from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tabflow.sources.uploads import load_uploads
 from tabflow.streaming import loans as loan_streams
 from tabflow.streaming import passengers as passenger_streams
@@ -36,9 +36,9 @@ from tabflow.streaming import regional as regional_streams
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _LOADS = {
-    "cases": incremental.load_cases,
-    "testing": incremental.load_testing,
-    "summary": incremental.load_figures,
+    "cases": (AppendedTable, incremental.load_cases),
+    "testing": (MergedTable, incremental.load_testing),
+    "summary": (MergedTable, incremental.load_figures),
 }
 _STREAMS = {
     "feed-files": regional_streams.follow_feed_files,
@@ -70,6 +70,7 @@ _OPTIONS = {
     "groups": {"help": "Parquet table of professions and their groups"},
     "passengers": {"help": "Parquet table of listed passengers"},
     "requests": {"help": "Parquet table of requests to score"},
+    "risk": {"help": "output of refresh-risk or the location-risk stream, for newer rates"},
     "state": {"help": "state whose case series is published"},
     "strict": {"help": "refuse a feed that has any malformed row", "action": "store_true"},
     "final": {"help": "fit on all labelled rows, holding none out", "action": "store_true"},
@@ -95,6 +96,12 @@ def _feed_uploads(spark: SparkSession, uploads: str, aliases: str) -> tuple[Data
     return load_uploads(spark, uploads), Lookup.of(tables.STATE_ALIASES.load(spark, aliases))
 
 
+def _stored_risk(spark: SparkSession, folder: str) -> DataFrame:
+    if release := find_release(spark, folder):
+        return release.read("location_risk")
+    return loan_streams.read_location_risk(spark, folder)
+
+
 @_command
 def regional_report(
     spark: SparkSession,
@@ -144,7 +151,8 @@ def load_new_reports(
     spark: SparkSession, table: str, data: str, output: str, batches: int = DEFAULT_BATCH_COUNT
 ) -> None:
     """Bring a stored table up to date with the reports that arrived since its last batch."""
-    _LOADS[table](StoredTable(spark, output), FeedReader(spark, data), batches)
+    stored_as, load = _LOADS[table]
+    load(stored_as(spark, output), FeedReader(spark, data), batches)
 
 
 @_command
@@ -202,9 +210,12 @@ def train_loans(
 
 
 @_command
-def score_loans(spark: SparkSession, requests: str, model: str, output: str) -> None:
+def score_loans(
+    spark: SparkSession, requests: str, model: str, output: str, risk: str | None = None
+) -> None:
     """Validate and score applications with a saved model."""
-    loan_jobs.score_requests(tables.LOAN_REQUESTS.load(spark, requests), model, output)
+    rates = None if risk is None else _stored_risk(spark, risk)
+    loan_jobs.score_requests(tables.LOAN_REQUESTS.load(spark, requests), model, output, rates)
 
 
 @_command
@@ -213,7 +224,7 @@ def update_applicants(spark: SparkSession, requests: str, model: str, output: st
     rows = tables.LOAN_REQUESTS.load(spark, requests)
     delivery = Batch(Location(spark, requests).fingerprint(), rows)
     saved = LoanModel.load(current_release(spark, model))
-    applicants.merge_requests(StoredTable(spark, output), delivery, saved)
+    applicants.merge_requests(MergedTable(spark, output), delivery, saved)
 
 
 @_command

@@ -31,7 +31,7 @@ def group_medians(rows: DataFrame, group: Column, value: Column) -> DataFrame:
 
     sizes = Lookup.of(values.groupBy("group").agg(F.count("value").alias("size")))
     # Rows that tie are equal in both columns, so their order among themselves cannot matter.
-    numbered = number_rows(values.dropna(), ["value"], within=["group"], name="place")
+    numbered = number_rows(values.dropna(), ["value"], within="group", name="place")
     in_middle = (2 * F.col("place") - F.col("size")).between(0, 2)
     middle = sizes.attach(numbered, F.col("group"), "size").where(in_middle)
     medians = middle.groupBy("group").agg(F.avg("value").alias("median"))

@@ -49,6 +49,11 @@ class Lookup:
             size = sum(len(key) + _BYTES_PER_ENTRY for key, _ in head)
             entries = dict(head) if len(head) <= INLINE_ENTRIES else None
             return cls(small_table(table.sparkSession, head, schema), size, entries)
+        return cls.of_many(table)
+
+    @classmethod
+    def of_many(cls, table: DataFrame) -> "Lookup":
+        """Like :meth:`of` for a table that is unlikely to be short; it is computed only once."""
         table = checkpoint(table)
         return cls(table, table.agg(lookup_bytes(table[0])).first()[0])
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.operators.lookup import Lookup
 from tabflow.session import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
@@ -15,18 +16,19 @@ _PLACE_BITS = 33
 def number_rows(
     rows: DataFrame,
     order_by: Sequence[str | Column],
-    within: Sequence[str] = (),
+    within: str | None = None,
     name: str = "sort_position",
 ) -> DataFrame:
-    """Number rows from 1 in the given order, overall or ``within`` groups of non-null keys.
+    """Number rows from 1 in the given order, overall or ``within`` a column's non-null groups.
 
     ``row_number()`` sorts each group in one task. Here a range sort cuts the rows into even
     stretches, whatever the groups' sizes; each stretch numbers its own rows, and only counts
     per stretch are added up. The order must leave no ties, so that a retried task numbers its
     rows the same way. The checkpoint pins the stretches for the two reads that follow.
     """
-    ordered = rows.orderBy(*within, *order_by).withColumn("_slot", F.monotonically_increasing_id())
-    slots = checkpoint(ordered).withColumn("_stretch", F.shiftright("_slot", _PLACE_BITS))
+    ordered = rows.orderBy(within, *order_by) if within else rows.orderBy(*order_by)
+    slots = checkpoint(ordered.withColumn("_slot", F.monotonically_increasing_id()))
+    slots = slots.withColumn("_stretch", F.shiftright("_slot", _PLACE_BITS))
     shifted = _shift_by_group(slots, within) if within else _shift_overall(slots)
     return shifted.select(*rows.columns, (F.col("_slot") + F.col("_shift") + 1).alias(name))
 
@@ -41,18 +43,19 @@ def _shift_overall(slots: DataFrame) -> DataFrame:
     return slots.withColumn("_shift", offset - F.shiftleft("_stretch", _PLACE_BITS))
 
 
-def _shift_by_group(slots: DataFrame, within: Sequence[str]) -> DataFrame:
+def _shift_by_group(slots: DataFrame, group: str) -> DataFrame:
     """Add what turns a slot into a place. The window sees one row per stretch of a group."""
-    so_far = Window.partitionBy(*within).orderBy("_stretch")
+    so_far = Window.partitionBy(group).orderBy("_stretch")
     rows_before = F.sum("_rows").over(so_far) - F.col("_rows")
+    run = F.concat_ws("/", "_stretch", group)
     shifts = (
-        slots.groupBy(*within, "_stretch")
+        slots.groupBy(group, "_stretch")
         .agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first"))
-        .select(*within, "_stretch", (rows_before - F.col("_first")).alias("_shift"))
+        .select(run.alias("run"), (rows_before - F.col("_first")).alias("shift"))
     )
-    return slots.join(shifts, [*within, "_stretch"])
+    return Lookup.of_many(shifts).attach(slots, run, "_shift")
 
 
-def distinct_sorted(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+def distinct_sorted(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of a column with their ``sort_position`` in code-point order."""
-    return number_rows(rows.select(*within, column).dropna().distinct(), [column], within)
+    return number_rows(rows.select(column).dropna().distinct(), [column])

@@ -76,7 +76,12 @@ class TargetEncoder:
         cls, rows: DataFrame, fields: Mapping[str, str], label: str, training: Column | bool = True
     ) -> "TargetEncoder":
         """Learn rates from the ``training`` rows. The others only make their categories known."""
-        counts = checkpoint(label_counts(rows, fields, label, F.lit(training).cast("int")))
+        counts = label_counts(rows, fields, label, F.lit(training).cast("int"))
+        return cls.from_counts(checkpoint(counts), fields)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, fields: Mapping[str, str]) -> "TargetEncoder":
+        """The encoder for a stored result of :func:`label_counts`."""
         found = _summarise(counts, ["field"])
         return cls(fields, counts, {field: found.get((field,), RateSummary()) for field in fields})
 

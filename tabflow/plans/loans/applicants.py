@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tabflow.operators.latest import last_row_per_key
 from tabflow.plans.loans.model import LoanModel
 from tabflow.sources.batches import Batch
-from tabflow.sources.stored_table import StoredTable
+from tabflow.sources.stored_tables import MergedTable
 
 
 def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
     return last_row_per_key(both, ["applicant_id"], ["submitted_at", "request_id"])
 
 
-def merge_requests(table: StoredTable, batch: Batch, model: LoanModel) -> None:
+def merge_requests(table: MergedTable, batch: Batch, model: LoanModel) -> None:
     """Score a batch of applications and keep each applicant's newest valid one.
 
     The time of submission decides, so batches may come late, overlap or be repeated.
@@ -23,6 +23,6 @@ def merge_requests(table: StoredTable, batch: Batch, model: LoanModel) -> None:
     table.merge(batch.name, scores, _keep_newest)
 
 
-def current_scores(table: StoredTable) -> DataFrame:
+def current_scores(table: MergedTable) -> DataFrame:
     """Each applicant's newest valid request and its probability of default."""
     return table.read().drop("submitted_at")

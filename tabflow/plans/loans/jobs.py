@@ -51,10 +51,18 @@ def run_training(
     return scored.select("loan_id", LABEL, "side", "p_default", "predicted")
 
 
-def score_requests(requests: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
-    """Validate and score applications with the current saved model; the history is not read."""
+def score_requests(
+    requests: DataFrame, model_dir: str, output_dir: str, risk: DataFrame | None = None
+) -> DataFrame:
+    """Validate and score applications with the current saved model; the history is not read.
+
+    Stored location lookups given as ``risk`` take the place of the model's own rates.
+    """
     saved = current_release(requests.sparkSession, model_dir)
-    answers = with_display(LoanModel.load(saved).answer(requests))
+    model = LoanModel.load(saved)
+    if risk is not None:
+        model = model.with_location_risk(risk)
+    answers = with_display(model.answer(requests))
     return model_jobs.publish_scores(answers, LOAN_REQUESTS, _SHOWN, output_dir, saved)
 
 

@@ -1,6 +1,6 @@
 """The default-risk classifier."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tabflow.operators.logistic import Fit, LogisticModel, Penalty, Problem, fit
 from tabflow.operators.splitting import DEFAULT_SEED, is_train, stratified_split
 from tabflow.operators.validation import per_request
 from tabflow.plans.loans.features import FEATURES, LoanEncoder
-from tabflow.plans.loans.places import LABEL, labelled
+from tabflow.plans.loans.places import LABEL, labelled, rates_from
 from tabflow.sources.releases import Release
 
 PENALTY = Penalty(c=1.0, on_intercept=True)
@@ -45,6 +45,10 @@ class LoanModel:
         rows = encoder.encode(labelled(history).where(F.lit(training)), training=True)
         return cls(encoder, fit_logistic(rows, LABEL, Problem(FEATURES, PENALTY, start=start)))
 
+    def with_location_risk(self, risk: DataFrame) -> "LoanModel":
+        """The same weights with the places and zones of a newer ``places.location_risk``."""
+        return replace(self, encoder=replace(self.encoder, places=rates_from(risk)))
+
     def score_history(self, history: DataFrame, training: Column | bool = True) -> DataFrame:
         """The labelled loans with ``p_default`` and ``predicted``; null if a feature is."""
         return self.fit.model.score(self.encoder.encode(labelled(history), training), "p_default")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.categories import bin_right_closed
 from tabflow.functions.numbers import is_binary_label
 from tabflow.operators.ranking import number_rows
-from tabflow.operators.target_encoding import label_counts
+from tabflow.operators.target_encoding import TargetEncoder, label_counts
 
 LABEL = "risk_flag"
 
@@ -49,6 +49,13 @@ def location_risk(history: DataFrame) -> DataFrame:
     return with_risk(place_counts(history))
 
 
+def rates_from(risk: DataFrame) -> TargetEncoder:
+    """The place encoder for a stored result of :func:`location_risk`."""
+    counts = risk.where("loans > 0").select(*PLACE_KEY, "loans", "defaults")
+    return TargetEncoder.from_counts(counts.toDF("field", "category", "rows", "positives"), PLACES)
+
+
 def form_choices(history: DataFrame) -> DataFrame:
     """The states and the cities that have a rate, each kind numbered in code-point order."""
-    return number_rows(place_counts(history).select(*PLACE_KEY), ["place_name"], ["place_kind"])
+    places = place_counts(history).select(*PLACE_KEY)
+    return number_rows(places, ["place_name"], within="place_kind")

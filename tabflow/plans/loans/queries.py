@@ -14,7 +14,7 @@ from tabflow.plans.loans.places import LABEL, PLACES, labelled
 from tabflow.session import fresh_folder
 from tabflow.sources.batches import arrival_batches
 from tabflow.sources.releases import current_release, publish_table
-from tabflow.sources.stored_table import StoredTable
+from tabflow.sources.stored_tables import MergedTable
 from tabflow.sources.tables import (
     CSV_FILES,
     LOAN_HISTORY,
@@ -165,7 +165,7 @@ def loan_model_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current risk score per applicant, merged batch by batch with one saved model."""
     saved = LoanModel.load(current_release(spark, save_final_model(spark, data_dir)))
-    table = StoredTable(spark, fresh_folder(spark, "applicant-scores"))
+    table = MergedTable(spark, fresh_folder(spark, "applicant-scores"))
     requests = LOAN_REQUESTS.read(spark, data_dir)
     for batch in arrival_batches(requests, requests.select("submitted_at")):
         applicants.merge_requests(table, batch, saved)

@@ -13,26 +13,26 @@ from tabflow.plans.regional.reports import FIGURES, figure_reports, report_rank
 from tabflow.plans.regional.trends import STATE_DAY
 from tabflow.session import cached
 from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, arrival_batches
-from tabflow.sources.stored_table import StoredTable
+from tabflow.sources.stored_tables import AppendedTable, MergedTable
 
 LATE_AFTER_DAYS = 2
 
 _CORRECTED = ("total_samples", "positive_samples")
 
 
-def append_cases(table: StoredTable, batch: Batch) -> None:
+def append_cases(table: AppendedTable, batch: Batch) -> None:
     """Add a batch of case reports to the clean case table."""
     table.append(batch.name, zero_filled(batch.rows, CASES))
 
 
-def load_cases(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
+def load_cases(table: AppendedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Append the case reports that the table does not have yet."""
     cases, arrivals = feeds.reports(CASES), feeds.arrivals(CASES)
     for batch in arrival_batches(cases, arrivals, batches, table.finished_batches()):
         append_cases(table, batch)
 
 
-def monthly_control_totals(table: StoredTable) -> DataFrame:
+def monthly_control_totals(table: AppendedTable) -> DataFrame:
     """Counts and sums per reported month, which show a lost or doubled case report."""
     delay = F.datediff(F.col("received_at").cast("date"), "report_date")
     return (
@@ -52,7 +52,7 @@ def _fold_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*STATE_DAY).agg(*newest, F.sum("versions").alias("versions"))
 
 
-def merge_testing_corrections(table: StoredTable, batch: Batch) -> None:
+def merge_testing_corrections(table: MergedTable, batch: Batch) -> None:
     """Merge testing reports into one row per state and day, rewriting only their quarters.
 
     Each counter is stored with the arrival of its value: the one received last wins, even if it
@@ -71,18 +71,18 @@ def merge_testing_corrections(table: StoredTable, batch: Batch) -> None:
             batch.name,
             changes,
             lambda stored, new: _fold_versions(stored.unionByName(new)),
-            part=quarter_number(F.col("report_date")),
+            slice_by=quarter_number(F.col("report_date")),
         )
 
 
-def load_testing(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
+def load_testing(table: MergedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Merge the testing reports that the table has not seen yet."""
     testing, arrivals = feeds.reports(TESTING), feeds.arrivals(TESTING)
     for batch in arrival_batches(testing, arrivals, batches, table.finished_batches()):
         merge_testing_corrections(table, batch)
 
 
-def current_testing(table: StoredTable) -> DataFrame:
+def current_testing(table: MergedTable) -> DataFrame:
     """The current counters per state and day, and how many reports were merged into them."""
     return table.read().withColumns({name: F.col(f"{name}.value") for name in _CORRECTED})
 
@@ -96,7 +96,7 @@ def _fold_figures(rows: DataFrame) -> DataFrame:
     return rows.groupBy("state_name").agg(*newest)
 
 
-def merge_latest_figures(table: StoredTable, batch: Batch) -> None:
+def merge_latest_figures(table: MergedTable, batch: Batch) -> None:
     """Merge a batch of ``reports.figure_reports`` into the summary of one row per state.
 
     Each figure is stored with the rank of its report, so batches may come in any order and
@@ -111,7 +111,7 @@ def merge_latest_figures(table: StoredTable, batch: Batch) -> None:
     table.merge(batch.name, changes, lambda stored, new: _fold_figures(stored.unionByName(new)))
 
 
-def load_figures(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
+def load_figures(table: MergedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Merge the testing and vaccination reports that the summary has not seen yet."""
     figures = figure_reports(feeds.reports(TESTING), feeds.reports(VACCINATION))
     arrivals = feeds.arrivals(TESTING).union(feeds.arrivals(VACCINATION))
@@ -119,7 +119,7 @@ def load_figures(table: StoredTable, feeds: FeedReader, batches: int = DEFAULT_B
         merge_latest_figures(table, batch)
 
 
-def current_figures(table: StoredTable) -> DataFrame:
+def current_figures(table: MergedTable) -> DataFrame:
     """The stored summary with the date of each figure; one that was never given is 0."""
     ranks = [f"{name}_rank" for name in FIGURES]
     return table.read().drop(*ranks).fillna(0, list(FIGURES))

@@ -7,7 +7,7 @@ from tabflow.plans.regional import audits, forecast, incremental, jobs, reports,
 from tabflow.plans.regional.feeds import CASES, FEEDS, TESTING, UNASSIGNED, VACCINATION, FeedReader
 from tabflow.session import fresh_folder
 from tabflow.sources.releases import publish_table
-from tabflow.sources.stored_table import StoredTable
+from tabflow.sources.stored_tables import MergedTable
 from tabflow.sources.tables import CSV_FILES
 
 
@@ -108,14 +108,14 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def testing_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current testing row per state and day, merged batch by batch."""
-    table = StoredTable(spark, fresh_folder(spark, "current-testing"))
+    table = MergedTable(spark, fresh_folder(spark, "current-testing"))
     incremental.load_testing(table, FeedReader(spark, data_dir))
     return incremental.current_testing(table)
 
 
 def latest_state_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest figures per state with their dates, merged batch by batch."""
-    table = StoredTable(spark, fresh_folder(spark, "current-figures"))
+    table = MergedTable(spark, fresh_folder(spark, "current-figures"))
     incremental.load_figures(table, FeedReader(spark, data_dir))
     return incremental.current_figures(table)
 

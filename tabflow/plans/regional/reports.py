@@ -60,7 +60,7 @@ def case_series(cases: DataFrame) -> DataFrame:
     points = cases.dropna(subset=["state_name"]).select(
         "row_id", "state_name", "report_date", "confirmed", "cured", active_cases().alias("active")
     )
-    numbered = number_rows(points, [F.asc_nulls_last("report_date"), "row_id"], ["state_name"])
+    numbered = number_rows(points, [F.asc_nulls_last("report_date"), "row_id"], within="state_name")
     return numbered.select(
         "row_id", "state_name", "sort_position", "report_date", "confirmed", "cured", "active"
     )

@@ -58,6 +58,7 @@ def national_by_day(cases: DataFrame) -> DataFrame:
             F.sum(F.when(named, 0).otherwise(F.col("confirmed"))).alias("unnamed"),
         )
     )
+    # One row per date is left, so the calendar bounds this window's only partition.
     calendar = Window.orderBy("report_date")
     return days.withColumns({
         "states_silent": F.sum("new_states").over(calendar) - F.col("states_reporting"),

@@ -34,8 +34,9 @@ def arrival_batches(
     the cuts cleans nothing. Each batch is then a range filter that reaches the Parquet scan.
 
     A batch is named by the last moment it covers, so a restart goes on exactly where the last
-    finished batch ended, even if the table has grown or ``count`` has changed. A first load of
-    no rows gets one empty batch, which creates the table.
+    finished batch ended, even if the table has grown or ``count`` has changed. Rows must
+    therefore become visible in order of arrival. A first load of no rows gets one empty batch,
+    which creates the table.
     """
     if count < 1:
         raise ValueError("count must be at least 1")

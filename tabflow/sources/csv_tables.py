@@ -26,6 +26,8 @@ _LOSSLESS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
+
 # Column types from narrowest to widest.
 INFERRED_TYPES = ("long", "double", "string")
 
@@ -44,6 +46,16 @@ def type_width(value: Column) -> Column:
     )
 
 
+def _inferred_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest type of each text column, where an infinity counts as a double."""
+
+    def widest(value: Column) -> Column:
+        return F.max(F.when(value.rlike(_INFINITY), 1).otherwise(type_width(value)))
+
+    widths = text.agg(*(widest(named(name)) for name in text.columns)).first()
+    return {c: INFERRED_TYPES[-1 if w is None else w] for c, w in zip(text.columns, widths)}
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -57,12 +69,7 @@ def read_csv(
     """
     raw = spark.read.csv(path, header=True, escape='"')
     text = raw.select(*(null_if_listed(named(c), null_words).alias(c) for c in raw.columns))
-    if schema is None:
-        widths = text.agg(*(F.max(type_width(named(c))) for c in text.columns)).first()
-        inferred = [INFERRED_TYPES[-1 if width is None else width] for width in widths]
-        types = dict(zip(text.columns, inferred))
-    else:
-        types = {column.name: column.dataType for column in schema}
+    types = _inferred_types(text) if schema is None else {c.name: c.dataType for c in schema}
     return text.select(*(named(c).cast(data_type).alias(c) for c, data_type in types.items()))
 
 

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,10 @@ class Release:
         return concurrently(self.spark, *writes)
 
     def read(self, name: str) -> DataFrame:
-        """Read a table, refusing one whose files are no longer those that were published."""
+        """Read a table, refusing one that has lost files since it was published."""
         files = Location(self.spark, self.path(name))
         entry = self.tables.get(name)
-        if entry is None or not files.exists() or files.size() != entry["bytes"]:
+        if entry is None or not files.exists() or files.size() < entry["bytes"]:
             raise NotPublishedError(f"{self.path()} is incomplete: {name} is missing or damaged")
         return self._scan(name)
 
@@ -78,7 +79,8 @@ class Release:
 
 
 def _versions(spark: SparkSession, folder: str) -> Iterator[str]:
-    return Location(spark, f"{escape_glob(folder)}/{_ANY_VERSION}").matches_descending()
+    paths = Location(spark, f"{escape_glob(folder)}/{_ANY_VERSION}").matches_descending()
+    return map(basename, paths)
 
 
 @contextmanager
@@ -130,3 +132,9 @@ def current_release(spark: SparkSession, folder: str) -> Release:
     if release is None:
         raise NotPublishedError(f"nothing complete has been published in {folder}")
     return release
+
+
+def published_below(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The subfolder and version of every complete release in a folder's subfolders, in order."""
+    markers = Location(spark, f"{escape_glob(folder)}/*/{_ANY_VERSION}/{_MARKER}")
+    return sorted(tuple(path.split("/")[-3:-1]) for path in markers.matches_descending())

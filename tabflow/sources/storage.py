@@ -33,10 +33,10 @@ class Location:
         return f"{status.getPath().toString()} {self.size()} {status.getModificationTime()}"
 
     def matches_descending(self) -> Iterator[str]:
-        """Taking the path as a glob pattern, the names that match it from last to first."""
+        """Taking the path as a glob pattern, the paths that match it from last to first."""
         entries = self._system.globStatus(self._path) or []
         for index in reversed(range(len(entries))):
-            yield entries[index].getPath().getName()
+            yield entries[index].getPath().toString()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -60,14 +60,16 @@ def file_headers(files: DataFrame) -> DataFrame:
 def _line_blocks(files: DataFrame) -> DataFrame:
     """The lines below each header in blocks of bounded length, spread over the cluster.
 
-    A file without any such line gives one empty block.
+    A null follows the last line, so that a file without records has a block too.
     """
     header_number = F.coalesce(F.array_position("lines", F.col("header_line")), F.lit(0))
     past_end = F.coalesce(F.array_size("lines"), F.lit(0)) + 1
     first_lines = F.sequence(header_number.cast("int") + 1, past_end, F.lit(_LINES_PER_BLOCK))
 
     def block_from(first: Column) -> Column:
-        block = F.slice("lines", first, _LINES_PER_BLOCK)
+        # Inside a lambda, ``slice`` would copy all of the file's lines for every block.
+        numbers = F.sequence(first, F.least(first + _LINES_PER_BLOCK - 1, past_end))
+        block = F.transform(numbers, lambda number: F.get("lines", number - 1))
         return F.struct(first.alias("first_line"), block.alias("block"))
 
     about_file = ["file_id", "dataset", "file_name", "received_at", "header"]

@@ -8,8 +8,9 @@ from tabflow.plans.loans.features import LoanEncoder, form_rules
 from tabflow.plans.loans.model import LoanModel, with_display
 from tabflow.plans.loans.places import PLACE_KEY, location_risk
 from tabflow.sources.releases import current_release
+from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tabflow.sources.tables import LOAN_HISTORY, LOAN_REQUESTS, PROFESSION_GROUPS
-from tabflow.streaming.runner import first_deliveries, output_table, start_stream, start_upserts
+from tabflow.streaming.runner import first_deliveries, start_stream, start_upserts
 
 _HOUR = ["submit_date", "submit_hour"]
 
@@ -19,9 +20,9 @@ def follow_applications(
 ) -> StreamingQuery:
     """Answer each application once, with the model that is current when the stream starts."""
     model = LoanModel.load(current_release(spark, model_dir))
-    table = output_table(spark, output_dir, "answers")
+    table = AppendedTable(spark, f"{output_dir}/answers")
 
-    def store(batch: str, requests: DataFrame) -> None:
+    def store(batch: int, requests: DataFrame) -> None:
         answers = with_display(model.answer(requests))
         table.append(batch, answers.select("request_id", "violations", "p_default", "risk_label"))
 
@@ -31,7 +32,7 @@ def follow_applications(
 
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each application's violations or, if it has none, its score."""
-    return output_table(spark, output_dir, "answers").read()
+    return AppendedTable(spark, f"{output_dir}/answers").read()
 
 
 def follow_rejections(
@@ -40,13 +41,13 @@ def follow_rejections(
     """Keep count, per hour of submission, of the applications and of each rule they break."""
     history, groups = LOAN_HISTORY.read(spark, input_dir), PROFESSION_GROUPS.read(spark, input_dir)
     encoder, rules = LoanEncoder.learn(history, groups), list(form_rules())
-    table = output_table(spark, output_dir, "rejections")
+    table = MergedTable(spark, f"{output_dir}/rejections")
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("requests", *rules)]
         return stored.unionByName(new).groupBy(*_HOUR).agg(*sums)
 
-    def store(batch: str, requests: DataFrame) -> None:
+    def store(batch: int, requests: DataFrame) -> None:
         checked = encoder.check(requests).select(
             F.col("submitted_at").cast("date").alias("submit_date"),
             F.hour("submitted_at").alias("submit_hour"),
@@ -62,7 +63,7 @@ def follow_rejections(
 
 def read_rejections(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per hour and broken rule, with its share of that hour's applications."""
-    counts = output_table(spark, output_dir, "rejections").read()
+    counts = MergedTable(spark, f"{output_dir}/rejections").read()
     share = F.try_divide("rejected", "requests").alias("rejected_share")
     return (
         counts.unpivot([*_HOUR, "requests"], None, "column_name", "rejected")
@@ -81,4 +82,4 @@ def follow_location_risk(
 
 def read_location_risk(spark: SparkSession, output_dir: str) -> DataFrame:
     """The default rate and risk zone of every state and city."""
-    return output_table(spark, output_dir, "location_risk").read()
+    return MergedTable(spark, f"{output_dir}/location_risk").read()

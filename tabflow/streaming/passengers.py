@@ -8,8 +8,9 @@ from tabflow.plans.passengers.features import LABEL
 from tabflow.plans.passengers.model import SurvivalModel, labelled
 from tabflow.session import concurrently
 from tabflow.sources.releases import current_release
+from tabflow.sources.stored_tables import AppendedTable
 from tabflow.sources.tables import PASSENGER_REQUESTS
-from tabflow.streaming.runner import first_deliveries, output_table, start_stream
+from tabflow.streaming.runner import first_deliveries, start_stream
 
 
 def follow_requests(
@@ -18,14 +19,14 @@ def follow_requests(
     """Give each request one row in ``scores``, and set the ``invalid`` ones aside."""
     model = SurvivalModel.load(current_release(spark, model_dir))
 
-    def store(batch: str, requests: DataFrame) -> None:
+    def store(batch: int, requests: DataFrame) -> None:
         answers = model.answer(requests)
         scores = answers.select("request_id", "submitted_at", "passenger_id", "p_survive")
         invalid = answers.where("NOT is_valid").select(*requests.columns, "violations")
         concurrently(
             spark,
-            lambda: output_table(spark, output_dir, "scores").append(batch, scores),
-            lambda: output_table(spark, output_dir, "invalid").append(batch, invalid),
+            lambda: AppendedTable(spark, f"{output_dir}/scores").append(batch, scores),
+            lambda: AppendedTable(spark, f"{output_dir}/invalid").append(batch, invalid),
         )
 
     requests = first_deliveries(PASSENGER_REQUESTS.stream(spark, input_dir), "request_id")
@@ -40,7 +41,7 @@ def read_daily_quality(passengers: DataFrame, output_dir: str) -> DataFrame:
     """
     p_survive, outcome = F.col("p_survive"), F.col(LABEL)
     per_passenger = (
-        output_table(passengers.sparkSession, output_dir, "scores")
+        AppendedTable(passengers.sparkSession, f"{output_dir}/scores")
         .read()
         .groupBy(F.col("submitted_at").cast("date").alias("submit_date"), "passenger_id")
         .agg(

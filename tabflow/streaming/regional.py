@@ -11,9 +11,10 @@ from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader
 from tabflow.plans.regional.reports import FIGURES, figure_reports, latest_figures
 from tabflow.plans.regional.trends import STATE_DAY, daily_cases_and_samples
 from tabflow.session import cached, concurrently
+from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tabflow.sources.tables import CSV_FILES
 from tabflow.sources.uploads import FEED_DATASETS
-from tabflow.streaming.runner import first_deliveries, output_table, start_stream, start_upserts
+from tabflow.streaming.runner import first_deliveries, start_stream, start_upserts
 
 
 def follow_feed_files(
@@ -24,9 +25,9 @@ def follow_feed_files(
     Uploads are told apart by a digest of dataset, name and text, so the state holds no text.
     """
     aliases = FeedReader(spark, input_dir).aliases
-    good, bad = (output_table(spark, output_dir, name) for name in ("reports", "rejected"))
+    good, bad = (AppendedTable(spark, f"{output_dir}/{name}") for name in ("reports", "rejected"))
 
-    def store(batch: str, uploads: DataFrame) -> None:
+    def store(batch: int, uploads: DataFrame) -> None:
         with cached(screen_feed_files(uploads, aliases)) as records:
             concurrently(
                 spark,
@@ -42,7 +43,7 @@ def follow_feed_files(
 
 def read_loaded_days(spark: SparkSession, output_dir: str) -> DataFrame:
     """The uploads, records and states that have been loaded for each dataset and date."""
-    reports = output_table(spark, output_dir, "reports").read().dropna(subset=["report_date"])
+    reports = AppendedTable(spark, f"{output_dir}/reports").read().dropna(subset=["report_date"])
     return reports.groupBy("dataset", "report_date").agg(
         F.count_distinct("file_id").alias("uploads"),
         F.count("*").alias("reports"),
@@ -62,7 +63,7 @@ def follow_state_summary(
 
 def read_state_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each state's latest samples, doses and people vaccinated."""
-    return output_table(spark, output_dir, "summary").read()
+    return MergedTable(spark, f"{output_dir}/summary").read()
 
 
 def follow_national_totals(
@@ -84,7 +85,7 @@ def follow_national_totals(
 
 def read_national_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The totals of every date, with the latest marked."""
-    totals = output_table(spark, output_dir, "totals").read()
+    totals = MergedTable(spark, f"{output_dir}/totals").read()
     latest = totals.agg(F.max("report_date")).scalar()
     return totals.withColumn("is_latest", F.col("report_date") == latest)
 
@@ -97,9 +98,9 @@ def follow_positivity(
     pairs = daily_cases_and_samples(feeds.stream(CASES), feeds.stream(TESTING)).dropna()
     rated = pairs.withColumn("positivity", F.try_divide("confirmed", "samples"))
     quarter = quarter_number(F.col("report_date"))
-    return start_upserts(rated, output_dir, "pairs", STATE_DAY, every, part=quarter)
+    return start_upserts(rated, output_dir, "pairs", STATE_DAY, every, slice_by=quarter)
 
 
 def read_positivity(spark: SparkSession, output_dir: str) -> DataFrame:
     """Confirmed cases, samples and their ratio for each state and day that has both."""
-    return output_table(spark, output_dir, "pairs").read()
+    return MergedTable(spark, f"{output_dir}/pairs").read()

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.session import cached
-from tabflow.sources.stored_table import StoredTable
+from tabflow.session import checkpoint
+from tabflow.sources.stored_tables import MergedTable
 
 # State grows with the keys, so it lives in RocksDB instead of on the executors' heaps.
 _STATE_SETTINGS = {
@@ -33,29 +33,23 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def output_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
-    """One of the tables that a stream keeps in its output folder."""
-    return StoredTable(spark, f"{output_dir}/{name}")
-
-
 def start_stream(
     stream: DataFrame,
     output_dir: str,
-    store: Callable[[str, DataFrame], None],
+    store: Callable[[int, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch's name and its new or changed rows to ``store``.
+    """Hand each micro-batch's number and its new or changed rows to ``store``.
 
     The query runs at the interval ``every``, such as ``"1 minute"``, or else catches up and
     stops. Progress is saved in the output folder. After a stop, Spark replays the unfinished
-    micro-batch under the same name, which a stored table that already has it skips.
+    micro-batch under the same number, which a stored table that already has it skips.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            # State is committed only as rows are read, so read all, even if every table skips.
-            rows.count()
-            store(str(number), rows)
+        # The checkpoint reads every row, which commits the state even if all tables skip the
+        # batch, and spares the writes from running the stateful step again after a lost executor.
+        store(number, checkpoint(rows))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
@@ -69,12 +63,12 @@ def start_upserts(
     name: str,
     keys: Sequence[str],
     every: str | None = None,
-    part: Column | None = None,
+    slice_by: Column | None = None,
 ) -> StreamingQuery:
     """Keep the table ``name`` equal to a streaming aggregate, writing the keys that change."""
-    table = output_table(totals.sparkSession, output_dir, name)
+    table = MergedTable(totals.sparkSession, f"{output_dir}/{name}")
     return start_stream(
-        totals, output_dir, lambda batch, rows: table.upsert(batch, rows, keys, part), every
+        totals, output_dir, lambda batch, rows: table.upsert(batch, rows, keys, slice_by), every
     )
 
 

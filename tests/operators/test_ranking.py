@@ -6,14 +6,14 @@ from tabflow.operators.ranking import distinct_sorted, number_rows
 from tests.support.compare import assert_rows, rows_of
 
 
-@pytest.mark.parametrize("within", [[], ["key"]])
+@pytest.mark.parametrize("within", [None, "key"])
 @pytest.mark.parametrize("size", [0, 1, 3000])
 def test_numbers_equal_those_of_a_window_even_with_one_dominant_key(spark, within, size):
     rows = spark.range(size).selectExpr(
         "id", "if(id % 5 > 0, 50, id % 97) AS key", "nullif(id * 31 % 11, 0) AS value"
     )
     order = [F.desc_nulls_last("value"), "id"]
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(within or []).orderBy(*order))
     assert_rows(number_rows(rows, order, within), rows_of(rows.withColumn("place", place)))
 
 

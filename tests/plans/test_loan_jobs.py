@@ -126,6 +126,18 @@ def test_refreshes_build_on_each_other_and_count_nothing_twice(spark, output):
     assert_rows(cities_after(1), [("Ash", 2, 0, False), ("Oak", 1, 0, False)])
 
 
+def test_scoring_can_use_refreshed_rates(spark, loans_dir, output):
+    history, groups = queries.training_tables(spark, loans_dir)
+    jobs.publish_final_model(history, groups, f"{output}/model")
+    jobs.publish_location_risk(history, f"{output}/risk")
+    uploads = made_up.uploads(spark, "loans", loan_file(loan_line(99, "Oak", label=1)))
+    risk = jobs.refresh_location_risk(history, uploads, f"{output}/risk")
+    forms = [dict(APPLICANT, city_name=city) for city in ("Elm", "Oak")]
+    requests = made_up.frame(spark, "loan_requests", forms)
+    elm, oak = jobs.score_requests(requests, f"{output}/model", output, risk).collect()
+    assert oak.is_valid and oak.p_default == elm.p_default
+
+
 def test_features_are_the_same_when_no_lookup_can_be_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     assert_matches_sql(queries.loan_features(spark, odd_dir), odd_dir, duckdb_sql.LOAN_FEATURES)

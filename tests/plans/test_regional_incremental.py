@@ -1,38 +1,34 @@
-import pytest
-
 from tabflow.plans.regional import duckdb_sql, incremental
 from tabflow.plans.regional.feeds import TESTING, VACCINATION, FeedReader
 from tabflow.plans.regional.reports import figure_reports
 from tabflow.sources.batches import Batch
-from tabflow.sources.stored_table import StoredTable
+from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import stopped_before_publishing
 
 
-def stored_cases(table):
-    return table.read().drop("received_at")
-
-
-@pytest.mark.parametrize(
-    ("load", "read", "sql"),
-    [
-        (incremental.load_cases, stored_cases, duckdb_sql.CLEAN_CASE_REPORTS),
-        (incremental.load_testing, incremental.current_testing, duckdb_sql.CURRENT_TESTING),
-    ],
-    ids=["cases", "testing"],
-)
-def test_a_stop_other_cuts_and_a_repeat_change_nothing(spark, odd_dir, output, load, read, sql):
-    table, feeds = StoredTable(spark, output), FeedReader(spark, odd_dir)
+def load_with_a_stop_other_cuts_and_a_repeat(load, table, feeds):
     with stopped_before_publishing(after=1):
         load(table, feeds, batches=2)
     load(table, feeds, batches=3)
     load(table, feeds, batches=3)
     assert len(table.finished_batches()) == 4
-    assert_matches_sql(read(table), odd_dir, sql)
+
+
+def test_the_case_table_holds_each_clean_report_once(spark, odd_dir, output):
+    table, feeds = AppendedTable(spark, output), FeedReader(spark, odd_dir)
+    load_with_a_stop_other_cuts_and_a_repeat(incremental.load_cases, table, feeds)
+    assert_matches_sql(table.read().drop("received_at"), odd_dir, duckdb_sql.CLEAN_CASE_REPORTS)
+
+
+def test_the_testing_table_counts_each_version_once(spark, odd_dir, output):
+    table, feeds = MergedTable(spark, output), FeedReader(spark, odd_dir)
+    load_with_a_stop_other_cuts_and_a_repeat(incremental.load_testing, table, feeds)
+    assert_matches_sql(incremental.current_testing(table), odd_dir, duckdb_sql.CURRENT_TESTING)
 
 
 def test_the_summary_takes_overlapping_batches_in_any_order(spark, odd_dir, output):
-    table, feeds = StoredTable(spark, output), FeedReader(spark, odd_dir)
+    table, feeds = MergedTable(spark, output), FeedReader(spark, odd_dir)
     figures = figure_reports(feeds.reports(TESTING), feeds.reports(VACCINATION))
     for condition in ("report_date > '2024-02-01'", "report_date < '2024-03-01'"):
         incremental.merge_latest_figures(table, Batch(condition, figures.where(condition)))

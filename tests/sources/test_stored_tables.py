@@ -1,30 +1,48 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tabflow.sources.batches import arrival_batches
-from tabflow.sources.stored_table import StoredTable
+from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tests.support import made_up
 from tests.support.compare import assert_rows
 from tests.support.faults import stopped_before_publishing
 
 
 def test_half_written_and_repeated_batches_add_nothing(spark, output):
-    table = StoredTable(spark, output)
-    table.append("first", spark.range(2))
+    table = AppendedTable(spark, output)
+    table.append("09:00/a b", spark.range(2))
     with stopped_before_publishing():
         table.append("second", spark.range(2, 4))
-    assert (table.finished_batches(), table.read().count()) == (["first"], 2)
-    table.append("first", spark.range(2))
+    assert (table.finished_batches(), table.read().count()) == (["09:00/a b"], 2)
+    table.append("09:00/a b", spark.range(2))
     table.append("second", spark.range(2, 4))
     assert_rows(table.read(), [(0,), (1,), (2,), (3,)])
 
 
+@pytest.mark.parametrize(("first", "second"), [("b", "a"), (0, 1)], ids=["names", "numbers"])
+def test_stopped_and_repeated_merges_count_nothing_twice(spark, output, first, second):
+    table = MergedTable(spark, output)
+
+    def add(batch, amount):
+        rows = spark.range(amount, amount + 1)
+        table.merge(batch, rows, lambda stored, new: stored.union(new).selectExpr("sum(id) AS id"))
+
+    add(first, 1)
+    with stopped_before_publishing():
+        add(second, 10)
+    assert_rows(table.read(), [(1,)])
+    for batch in (second, first, second):
+        add(batch, 10)
+    assert_rows(table.read(), [(11,)])
+
+
 def test_an_upsert_rewrites_only_the_slices_it_touches(spark, output):
-    table, tens = StoredTable(spark, output), F.floor(F.col("key") / 10)
+    table, tens = MergedTable(spark, output), F.floor(F.col("key") / 10)
     for batch, rows in enumerate([[(1, "old"), (11, "old"), (12, "old")], [(12, "new")], []]):
         table.upsert(str(batch), spark.createDataFrame(rows, "key int, text string"), ["key"], tens)
     assert_rows(table.read(), [(1, "old"), (11, "old"), (12, "new")])
     slices = {tuple(path.split("/")[-4:-1:2]) for path in table.read().inputFiles()}
-    assert slices == {("v00000001", "part=0"), ("v00000002", "part=1")}
+    assert slices == {("v00000001", "slice=0"), ("v00000002", "slice=1")}
 
 
 def test_batches_go_on_where_the_last_finished_one_ended(spark):

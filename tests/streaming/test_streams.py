@@ -11,9 +11,10 @@ from tabflow.plans.loans import queries as loan_queries
 from tabflow.plans.passengers import duckdb_sql as passengers_sql
 from tabflow.plans.passengers import queries as passenger_queries
 from tabflow.plans.regional import duckdb_sql as regional_sql
+from tabflow.sources.stored_tables import AppendedTable
 from tabflow.sources.tables import LOAN_REQUESTS
 from tabflow.streaming import loans, passengers, regional
-from tabflow.streaming.runner import first_deliveries, output_table, start_stream
+from tabflow.streaming.runner import first_deliveries, start_stream
 from tests.support import made_up
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopped_before_publishing
@@ -102,7 +103,7 @@ def test_each_application_is_answered_once(spark, odd_dir, output, run_with_a_st
 def test_each_request_is_scored_or_set_aside_once(spark, odd_dir, output, run_with_a_stop):
     model_dir = passenger_queries.save_final_model(spark, odd_dir)
     run_with_a_stop(partial(passengers.follow_requests, model_dir=model_dir), "passenger_requests")
-    scores, invalid = (output_table(spark, output, name).read() for name in ("scores", "invalid"))
+    scores, invalid = (AppendedTable(spark, f"{output}/{n}").read() for n in ("scores", "invalid"))
     verdicts = scores.join(invalid, "request_id", "full").selectExpr(
         "request_id", "coalesce(violations, '') AS violations", "p_survive IS NOT NULL AS is_valid"
     )
@@ -110,7 +111,7 @@ def test_each_request_is_scored_or_set_aside_once(spark, odd_dir, output, run_wi
 
 
 def test_a_batch_that_was_stored_just_before_a_stop_is_not_stored_again(spark, tmp_path, output):
-    table = output_table(spark, output, "ids")
+    table = AppendedTable(spark, f"{output}/ids")
 
     def store_and_stop(batch, rows):
         table.append(batch, rows)

@@ -61,7 +61,8 @@ def test_from_csv_files_on_disk_to_predictions(spark, tmp_path):
     passengers = current_release(spark, table).path("passengers")
     cli.main(["train-survival", "--final", "--passengers", passengers, "--model", model])
     cli.main(["score-passenger-files", "--uploads", uploads, "--model", model, "--output", scores])
-    (row,) = spark.read.csv(current_release(spark, scores).path("predictions"), header=True).collect()
+    predictions = current_release(spark, scores).path("predictions")
+    (row,) = spark.read.csv(predictions, header=True).collect()
     assert (row.passenger_id, row.predicted) == ("3", "1")
 
 
