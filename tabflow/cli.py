@@ -65,11 +65,11 @@ _OPTIONS = {
     "output": {"help": "folder to publish to"},
     "model": {"help": "folder of the saved model"},
     "uploads": {"help": "folder of <dataset>/*.csv files, or a .parquet table of uploads"},
-    "aliases": {"help": "Parquet table of state spellings and their replacements"},
-    "history": {"help": "Parquet table of past loans"},
-    "groups": {"help": "Parquet table of professions and their groups"},
-    "passengers": {"help": "Parquet table of listed passengers"},
-    "requests": {"help": "Parquet table of requests to score"},
+    "aliases": {"help": "Parquet or .csv table of state spellings and their replacements"},
+    "history": {"help": "Parquet or .csv table of past loans"},
+    "groups": {"help": "Parquet or .csv table of professions and their groups"},
+    "passengers": {"help": "Parquet or .csv table of listed passengers"},
+    "requests": {"help": "Parquet or .csv table of requests to score"},
     "risk": {"help": "output of refresh-risk or the location-risk stream, for newer rates"},
     "state": {"help": "state whose case series is published"},
     "strict": {"help": "refuse a feed that has any malformed row", "action": "store_true"},

@@ -36,6 +36,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
+def is_malformed_dashed(text: Column) -> Column:
+    """Whether text is neither blank nor a real d-m-yyyy date."""
+    return ~is_blank(text) & parse_date_dashed(text).isNull()
+
+
 def parse_date_strict(text: Column) -> Column:
     """Like :func:`parse_date_dashed`, but malformed text fails the job. Blank text gives null."""
     failure = F.raise_error(F.concat(F.lit("not a d-m-yyyy date: "), text))

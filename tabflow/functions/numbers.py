@@ -55,18 +55,15 @@ def is_missing(number: Column) -> Column:
     return number.isNull() | F.isnan(number)
 
 
-def _is_count(number: Column) -> Column:
-    return (number >= -_LONG_LIMIT) & (number < _LONG_LIMIT) & (number == F.rint(number))
+def to_count(number: Column) -> Column:
+    """A floating-point number as a bigint; null if it is missing or a broken count."""
+    whole = number.try_cast("bigint")
+    return F.when((number < _LONG_LIMIT) & (whole == number), whole)
 
 
 def is_broken_count(number: Column) -> Column:
     """Whether a number is given but fractional, infinite or beyond 64 bits."""
-    return ~is_missing(number) & ~_is_count(number)
-
-
-def to_count(number: Column) -> Column:
-    """A floating-point number as a bigint; null if it is missing or a broken count."""
-    return F.when(_is_count(number), number.try_cast("bigint"))
+    return ~is_missing(number) & to_count(number).isNull()
 
 
 def fill_zero_as_long(number: Column) -> Column:

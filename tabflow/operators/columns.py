@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tabflow.errors import InputError
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, which may hold spaces, dots or slashes."""
+def quoted(name: str) -> str:
+    """A column's name for use in SQL text; it may hold spaces, dots or slashes."""
     escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    return f"`{escaped}`"
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

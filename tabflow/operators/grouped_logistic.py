@@ -8,11 +8,12 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabflow.operators import newton
+from tabflow.operators.literals import small_table
 from tabflow.operators.logistic import Problem, search_optima, training_values
 from tabflow.operators.lookup import Lookup
-from tabflow.sources.tables import column_types, small_table
 
 # A group of up to this many rows is fitted inside one task; a larger one by the whole cluster.
 ROWS_PER_TASK = 50_000
@@ -47,7 +48,7 @@ def fit_per_group(rows: DataFrame, group: str, label: str, problem: Problem) ->
 
 
 def _fit_small_groups(training: DataFrame, label: str, problem: Problem) -> DataFrame:
-    unstarted, columns = problem.new_search(), list(column_types(_RESULT))
+    unstarted, columns = problem.new_search(), StructType.fromDDL(_RESULT).names
 
     def fit(members: pa.Table) -> pa.Table:
         block = newton.complete_rows(members.column("values").combine_chunks())

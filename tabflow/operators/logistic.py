@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tabflow.errors import TrainingError
 from tabflow.functions.scores import predicted_class, probability
 from tabflow.operators import newton
-from tabflow.operators.columns import named
+from tabflow.operators.columns import named, quoted
+from tabflow.operators.literals import small_table
 from tabflow.session import cached
-from tabflow.sources.tables import small_table
 
 cloudpickle.register_pickle_by_value(newton)
 
@@ -75,8 +75,8 @@ class LogisticModel:
 
     def margin(self) -> Column:
         """The log odds of class 1; null if a feature is."""
-        products = (named(name) * float(weight) for name, weight in self.weights.items())
-        return sum(products, F.lit(float(self.intercept)))
+        products = (f"{quoted(name)} * {float(weight)!r}D" for name, weight in self.weights.items())
+        return F.expr(" + ".join([f"{float(self.intercept)!r}D", *products]))
 
     def score(self, rows: DataFrame, name: str, only: Column | bool = True) -> DataFrame:
         """Add ``margin``, the probability ``name`` and ``predicted``; null outside ``only``."""
@@ -143,7 +143,7 @@ class Problem:
 
 def training_values(label: str, features: Sequence[str]) -> Column:
     """A row's label and features as one array, which reaches Python faster than many columns."""
-    return F.array(*(named(name).cast("double") for name in (label, *features))).alias("values")
+    return F.array(named(label).cast("double"), *map(quoted, features)).alias("values")
 
 
 def _packed(rows: DataFrame, values: Column, segment: Column) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from tabflow.operators.literals import small_table
 from tabflow.session import checkpoint
-from tabflow.sources.tables import small_table
 
 # A literal map is searched from end to end, so only a short one beats a hash join.
 INLINE_ENTRIES = 24
@@ -44,12 +44,11 @@ class Lookup:
     def of(cls, table: DataFrame) -> "Lookup":
         """Measure a table whose first column is a unique, non-null key."""
         head = table.limit(_FETCHED_ENTRIES + 1).collect()
-        if len(head) <= _FETCHED_ENTRIES:
-            schema = ", ".join(" ".join(column) for column in table.dtypes)
-            size = sum(len(key) + _BYTES_PER_ENTRY for key, _ in head)
-            entries = dict(head) if len(head) <= INLINE_ENTRIES else None
-            return cls(small_table(table.sparkSession, head, schema), size, entries)
-        return cls.of_many(table)
+        if len(head) > _FETCHED_ENTRIES:
+            return cls.of_many(table)
+        size = sum(len(key.encode()) + _BYTES_PER_ENTRY for key, _ in head)
+        entries = dict(head) if len(head) <= INLINE_ENTRIES else None
+        return cls(small_table(table.sparkSession, head, table.schema), size, entries)
 
     @classmethod
     def of_many(cls, table: DataFrame) -> "Lookup":

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def validate_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def validate_rows(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``violations``, the comma-separated names of the broken rules, and ``is_valid``.
 
-    Each rule is the condition that a good row meets. One that gives null is broken.
+    Each rule is the SQL condition that a good row meets. One that gives null is broken.
     """
-    broken = [F.when(holds, None).otherwise(name) for name, holds in rules.items()]
+    broken = [F.when(F.expr(f"({holds}) IS NOT TRUE"), name) for name, holds in rules.items()]
     checked = rows.withColumn("violations", F.concat_ws(",", *broken))
     return checked.withColumn("is_valid", F.col("violations") == "")
 

@@ -40,6 +40,21 @@ PERSONAL_FEATURES = (*NUMBERS, *_ANSWERS)
 ZONE_FEATURES = ("state_risk", "state_high_risk", "city_risk", "city_high_risk")
 FEATURES = (*PERSONAL_FEATURES, *ZONE_FEATURES)
 
+# The ranges and choices of the application form, over encoded rows.
+FORM_RULES = {
+    "income": "income >= 100000",
+    "age": "age BETWEEN 18 AND 85",
+    "experience": "experience BETWEEN 0 AND 60",
+    "job_years": "job_years BETWEEN 0 AND 15",
+    "house_years": "house_years BETWEEN 0 AND 20",
+    "marital": "marital IN ('single', 'married')",
+    "house": "house IN ('rented', 'owned', 'norent_noown')",
+    "car": "car IN ('no', 'yes')",
+    "profession": "featured_group IS NOT NULL",
+    "state_name": "state_known",
+    "city_name": "city_known",
+}
+
 
 def profession_lookup(groups: DataFrame) -> Lookup:
     """Each profession's group, spelled as in the names of the features."""
@@ -63,23 +78,6 @@ def zone_flags(state_score: Column, city_score: Column) -> dict[str, Column]:
     return dict(zip(ZONE_FEATURES, flags))
 
 
-def form_rules() -> dict[str, Column]:
-    """The ranges and choices of the application form, over encoded rows."""
-    return {
-        "income": F.col("income") >= 100_000,
-        "age": F.col("age").between(18, 85),
-        "experience": F.col("experience").between(0, 60),
-        "job_years": F.col("job_years").between(0, 15),
-        "house_years": F.col("house_years").between(0, 20),
-        "marital": F.col("marital").isin("single", "married"),
-        "house": F.col("house").isin("rented", "owned", "norent_noown"),
-        "car": F.col("car").isin("no", "yes"),
-        "profession": F.col("featured_group").isNotNull(),
-        "state_name": F.col("state_known"),
-        "city_name": F.col("city_known"),
-    }
-
-
 @dataclass(frozen=True)
 class LoanEncoder:
     """Everything needed to encode and validate a loan without the history."""
@@ -106,7 +104,7 @@ class LoanEncoder:
 
     def check(self, requests: DataFrame) -> DataFrame:
         """Encode applications and add their ``violations`` and ``is_valid``."""
-        return validate_rows(self.encode(requests), form_rules())
+        return validate_rows(self.encode(requests), FORM_RULES)
 
     def save(self, release: Release) -> None:
         """Add profession groups, rates, fallbacks and the feature order to a release."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators.evaluation import classification_report, threshold_sweep
+from tabflow.operators.literals import small_table
 from tabflow.operators.target_encoding import TargetEncoder
 from tabflow.operators.validation import per_request
 from tabflow.plans import model_jobs
@@ -15,13 +16,7 @@ from tabflow.session import fresh_folder
 from tabflow.sources.batches import arrival_batches
 from tabflow.sources.releases import current_release, publish_table
 from tabflow.sources.stored_tables import MergedTable
-from tabflow.sources.tables import (
-    CSV_FILES,
-    LOAN_HISTORY,
-    LOAN_REQUESTS,
-    PROFESSION_GROUPS,
-    small_table,
-)
+from tabflow.sources.tables import CSV_FILES, LOAN_HISTORY, LOAN_REQUESTS, PROFESSION_GROUPS
 
 
 def training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -192,6 +187,12 @@ def loan_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.read("scores").select("loan_id", LABEL, "fold", "p_default")
 
 
+def loan_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and log loss in each cross-validation fold, which shows how much they vary."""
+    folder = fresh_folder(spark, "cross-validation")
+    return jobs.cross_validate(*training_tables(spark, data_dir), folder).read("fold_metrics")
+
+
 def loan_models_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better than the national model each state's own model fits its loans."""
     folder = fresh_folder(spark, "state-models")

@@ -10,12 +10,12 @@ from tabflow.functions.categories import encode_codes, flag, one_hot
 from tabflow.functions.numbers import finite
 from tabflow.operators.imputation import fill_by_group, group_medians, most_frequent
 from tabflow.operators.levels import count_levels
+from tabflow.operators.literals import small_table
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.validation import validate_rows
 from tabflow.plans.passengers.titles import extract_title, group_title
 from tabflow.session import concurrently
 from tabflow.sources.releases import Release
-from tabflow.sources.tables import small_table
 
 LABEL = "survived"
 
@@ -37,21 +37,22 @@ FEATURE_COLUMNS = (
 )
 SINGLE_FEATURES = tuple(name for name in FEATURE_COLUMNS if not name.endswith("_flags"))
 
+# The ranges and choices of the request form.
+FORM_RULES = {
+    "passenger_id": "passenger_id IS NULL OR passenger_id >= 0",
+    "pclass": "pclass IN (1, 2, 3)",
+    "sex": "sex IN ('male', 'female')",
+    "age": "age > 0 AND age <= 100",
+    "sibsp": "sibsp BETWEEN 0 AND 10",
+    "parch": "parch BETWEEN 0 AND 10",
+    "fare": "fare BETWEEN 0 AND 600",
+    "embarked": "embarked IN ('C', 'Q', 'S')",
+}
+
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Add ``violations`` and ``is_valid`` by the ranges and choices of the request form."""
-    age = F.col("age")
-    rules = {
-        "passenger_id": F.isnull("passenger_id") | (F.col("passenger_id") >= 0),
-        "pclass": F.col("pclass").isin(1, 2, 3),
-        "sex": F.col("sex").isin(*SEX_CODES),
-        "age": (age > 0) & (age <= 100),
-        "sibsp": F.col("sibsp").between(0, 10),
-        "parch": F.col("parch").between(0, 10),
-        "fare": F.col("fare").between(0, 600),
-        "embarked": F.col("embarked").isin("C", "Q", "S"),
-    }
-    return validate_rows(requests, rules)
+    """Add ``violations`` and ``is_valid``. Name, ticket and cabin are never checked."""
+    return validate_rows(requests, FORM_RULES)
 
 
 def age_group() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.display import format_percent, label_outcome
 from tabflow.functions.numbers import is_binary_label
+from tabflow.operators.literals import small_table
 from tabflow.operators.logistic import Fit, Penalty, Problem, fit_logistic, fit_many
 from tabflow.operators.splitting import DEFAULT_SEED, is_train, stratified_split
 from tabflow.plans.passengers.features import (
@@ -18,7 +19,6 @@ from tabflow.plans.passengers.features import (
 )
 from tabflow.session import concurrently
 from tabflow.sources.releases import Release
-from tabflow.sources.tables import small_table
 
 # What a passenger's predicted class is called.
 SURVIVED = "Survived"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabflow.functions.categories import collapse, encode_codes
+from tabflow.functions.categories import canonicalize, collapse
 
 # A title is the first run of ASCII letters between a space and a full stop.
 TITLE_PATTERN = r" ([A-Za-z]+)\."
@@ -23,4 +23,4 @@ def extract_title(name: Column) -> Column:
 
 def group_title(title: Column) -> Column:
     """The level of a title. Unlisted titles are levels of their own, however seldom they occur."""
-    return encode_codes(title, SYNONYMS, default=collapse(title, RARE_TITLES, RARE))
+    return canonicalize(collapse(title, RARE_TITLES, RARE), SYNONYMS)

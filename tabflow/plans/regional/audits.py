@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.errors import FeedRefusedError
-from tabflow.functions.dates import is_blank, parse_date_dashed
+from tabflow.functions.dates import is_blank, is_malformed_dashed
 from tabflow.functions.numbers import is_broken_count, is_missing
 from tabflow.operators.lookup import Lookup
+from tabflow.operators.screening import REASON
 from tabflow.plans.regional.feeds import NATIONAL_ROLLUP, PSEUDO_STATES, DateRule, Feed
 from tabflow.session import checkpoint
 
@@ -25,7 +26,7 @@ def check_strictly(raw: DataFrame, feed: Feed) -> DataFrame:
     rules: dict[str, tuple[Column, Column]] = {}
     if feed.date_rule is DateRule.STRICT:
         text = F.col(feed.date_column)
-        rules[feed.date_column] = is_blank(text), ~is_blank(text) & parse_date_dashed(text).isNull()
+        rules[feed.date_column] = is_blank(text), is_malformed_dashed(text)
     for name in feed.counters:
         if feed.table.types[name] == "double":
             rules[name] = is_missing(F.col(name)), is_broken_count(F.col(name))
@@ -56,6 +57,19 @@ def require_strict(raw: DataFrame, feed: Feed) -> None:
         raise FeedRefusedError(f"the {feed.name} feed is refused: {'; '.join(faults)}")
 
 
+def cleaning_ledger(raw: DataFrame, screened: DataFrame) -> DataFrame:
+    """How many of a feed's rows were ``kept``, ``dropped`` or rejected for each reason.
+
+    Dropped rows, which lack a needed date or name no real state, are those that remain of the
+    raw count, so the ledger always adds up to the feed.
+    """
+    outcomes = screened.groupBy(F.coalesce(REASON, F.lit("kept")).alias("outcome")).count()
+    entries = outcomes.selectExpr("stack(2, outcome, count, 'dropped', -count) AS (outcome, count)")
+    delivered = raw.selectExpr("'dropped'", "count(*)")
+    totals = entries.union(delivered).groupBy("outcome").agg(F.sum("count").alias("reports"))
+    return totals.where("reports > 0")
+
+
 def reconcile_rollups(vaccination_with_rollups: DataFrame) -> DataFrame:
     """The feed's own national dose totals against the sum of its state rows, day by day."""
     is_rollup, doses = F.col("state_name").eqNullSafe(NATIONAL_ROLLUP), F.col("total_doses")

@@ -339,6 +339,30 @@ SELECT * EXCLUDE (leader),
 FROM treated
 """
 
+FEED_CLEANING_LEDGER = f"""
+WITH outcomes AS (
+    SELECT 'cases' AS feed, if({_REAL_STATE}, 'kept', 'dropped') AS outcome
+    FROM case_reports {_WITH_ALIASES}
+    UNION ALL
+    SELECT 'testing', CASE
+        WHEN coalesce(trim(report_date, ' '), '') = '' THEN 'dropped'
+        WHEN {strict_date("report_date")} IS NULL THEN 'date is not a real d-m-yyyy date'
+        WHEN NOT {_REAL_STATE} THEN 'dropped'
+        WHEN {broken("total_samples")} THEN 'total_samples is not a whole number'
+        WHEN {broken("positive_samples")} THEN 'positive_samples is not a whole number'
+        ELSE 'kept' END
+    FROM testing_reports {_WITH_ALIASES}
+    UNION ALL
+    SELECT 'vaccination', CASE
+        WHEN {lenient_date("updated_on")} IS NULL OR NOT {_REAL_STATE} THEN 'dropped'
+        WHEN {broken("total_doses")} THEN 'total_doses is not a whole number'
+        WHEN {broken("site_count")} THEN 'site_count is not a whole number'
+        WHEN {broken("total_individuals")} THEN 'total_individuals is not a whole number'
+        ELSE 'kept' END
+    FROM vaccination_reports {_WITH_ALIASES})
+SELECT feed, outcome, count(*) AS reports FROM outcomes GROUP BY ALL
+"""
+
 STRICT_FEED_CHECK = f"""
 WITH numbers AS (
     SELECT 'testing' AS feed, unnest(['total_samples', 'positive_samples']) AS column_name,

@@ -11,7 +11,7 @@ from tabflow.functions.dates import month_label, quarter_number
 from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader, zero_filled
 from tabflow.plans.regional.reports import FIGURES, figure_reports, report_rank
 from tabflow.plans.regional.trends import STATE_DAY
-from tabflow.session import cached
+from tabflow.session import checkpoint
 from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, arrival_batches
 from tabflow.sources.stored_tables import AppendedTable, MergedTable
 
@@ -66,13 +66,12 @@ def merge_testing_corrections(table: MergedTable, batch: Batch) -> None:
     versions = batch.rows.dropna(subset=["state_name"]).select(
         *STATE_DAY, *map(with_arrival, _CORRECTED), F.lit(1).alias("versions")
     )
-    with cached(_fold_versions(versions)) as changes:
-        table.merge(
-            batch.name,
-            changes,
-            lambda stored, new: _fold_versions(stored.unionByName(new)),
-            slice_by=quarter_number(F.col("report_date")),
-        )
+    table.merge(
+        batch.name,
+        checkpoint(_fold_versions(versions)),
+        lambda stored, new: _fold_versions(stored.unionByName(new)),
+        slice_by=quarter_number(F.col("report_date")),
+    )
 
 
 def load_testing(table: MergedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:

@@ -166,6 +166,14 @@ def strict_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return testing.unionByName(vaccination)
 
 
+def feed_cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning did with each feed's rows: how many it kept, dropped and rejected, and why."""
+    feeds = FeedReader(spark, data_dir)
+    return audits.stack_feeds(
+        {feed: audits.cleaning_ledger(feeds.raw(feed), feeds.screened(feed)) for feed in FEEDS}
+    )
+
+
 def vaccination_rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's national dose roll-ups against the total of its states, day by day."""
     with_rollups = FeedReader(spark, data_dir).screened(VACCINATION, removed=[UNASSIGNED])

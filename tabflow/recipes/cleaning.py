@@ -62,12 +62,12 @@ def parse_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_date_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each testing report's date under the strict rule, with malformed ones marked."""
+    """Testing dates under the strict rule. Malformed ones are marked instead of failing."""
     text = F.col("report_date")
-    dated = TESTING_REPORTS.read(spark, data_dir).select(
-        "row_id", text, dates.parse_date_dashed(text).alias("parsed")
-    )
-    return dated.withColumn("malformed", F.isnull("parsed") & ~dates.is_blank(text))
+    malformed = dates.is_malformed_dashed(text)
+    date = F.when(~malformed, dates.parse_date_strict(text)).alias("parsed")
+    reports = TESTING_REPORTS.read(spark, data_dir)
+    return reports.select("row_id", text, date, malformed.alias("malformed"))
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:

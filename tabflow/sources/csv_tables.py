@@ -4,7 +4,7 @@ For files whose headers differ, or whose faults must be reported, see ``sources.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,18 +59,18 @@ def _inferred_types(text: DataFrame) -> dict[str, str]:
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    types: Mapping[str, str] | None = None,
     null_words: Collection[str] = NULL_WORDS,
 ) -> DataFrame:
     """Read one-line records under a header, with every null word as a missing value.
 
-    A declared ``schema`` picks columns by name. Without one, each type is inferred from all of
-    the column's values, which costs one more pass. Large files are split among tasks.
+    Columns that are not in ``types`` stay text. Without ``types``, each is inferred from all of
+    its values, which costs one more pass. Large files are split among tasks.
     """
-    raw = spark.read.csv(path, header=True, escape='"')
+    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     text = raw.select(*(null_if_listed(named(c), null_words).alias(c) for c in raw.columns))
-    types = _inferred_types(text) if schema is None else {c.name: c.dataType for c in schema}
-    return text.select(*(named(c).cast(data_type).alias(c) for c, data_type in types.items()))
+    types = _inferred_types(text) if types is None else types
+    return text.select(*(named(c).cast(types.get(c, "string")).alias(c) for c in text.columns))
 
 
 def export_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

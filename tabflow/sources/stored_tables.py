@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabflow.errors import NotPublishedError
+from tabflow.operators.literals import small_table
 from tabflow.sources.releases import (
     current_release,
     find_release,
@@ -75,7 +76,7 @@ class MergedTable:
 
         ``slice_by`` numbers a few slices of the keys, such as calendar quarters. Only the slices
         that the batch touches are then read and rewritten. ``rows`` is used twice in that case,
-        so cache it if it is costly.
+        so checkpoint it if it is costly.
         """
         current = find_release(self.spark, self.folder)
         facts = current.facts if current else {"names": [], "last_number": -1, "slices": {}}
@@ -114,5 +115,5 @@ class MergedTable:
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)

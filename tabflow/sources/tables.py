@@ -1,16 +1,14 @@
 """The input tables: their declared columns, and readers that check them."""
 
-import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabflow.errors import InputError
+from tabflow.sources.csv_tables import read_csv
 from tabflow.sources.storage import escape_glob
 
 # For each declared type, the other types that are accepted in its place.
@@ -22,11 +20,6 @@ _ACCEPTED_INSTEAD = {
 }
 
 
-def column_types(schema: str) -> dict[str, str]:
-    """The type of each column in a flat schema such as ``"a int, b string"``."""
-    return dict(column.split() for column in schema.split(","))
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet table that lies in a data folder as ``<name>.parquet``, a file or a folder."""
@@ -37,7 +30,7 @@ class Table:
     @property
     def types(self) -> dict[str, str]:
         """The declared type of each column, in order."""
-        return column_types(self.schema)
+        return dict(column.split() for column in self.schema.split(","))
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -48,11 +41,15 @@ class Table:
         return self.load(spark, self.path(data_dir), optional)
 
     def load(self, spark: SparkSession, path: str, optional: Collection[str] = ()) -> DataFrame:
-        """Load the table from any path, or raise :class:`InputError` saying what is wrong."""
+        """Load the table from Parquet or, if the path ends so, from ``.csv`` with a header.
+
+        Raises :class:`InputError` saying what is wrong.
+        """
         try:
-            rows = spark.read.parquet(path)
+            is_csv = path.endswith(".csv")
+            rows = read_csv(spark, path, self.types) if is_csv else spark.read.parquet(path)
         except (PySparkException, Py4JJavaError) as cause:
-            raise InputError(f"cannot load {self.name}: no readable Parquet at {path}") from cause
+            raise InputError(f"cannot load {self.name}: {path} is absent or unreadable") from cause
         return self.conform(rows, optional)
 
     def conform(self, rows: DataFrame, optional: Collection[str] = ()) -> DataFrame:
@@ -84,17 +81,6 @@ class Table:
         return reader.parquet(pattern)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A handful of JSON-compatible rows, such as a model's weights, as a one-partition table.
-
-    Unlike ``createDataFrame`` on a list, this starts no Python workers.
-    """
-    names = list(column_types(schema))
-    records = json.dumps([dict(zip(names, row)) for row in rows])
-    parsed = F.from_json(F.lit(records), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
 _APPLICANT = (
     "income bigint, age bigint, experience bigint, marital string, house string, car string, "
     "profession string, city_name string, state_name string, job_years bigint, house_years bigint"

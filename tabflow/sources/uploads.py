@@ -50,8 +50,9 @@ def file_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``lines`` and its ``header`` names, which are null if it has none to use."""
     text = F.col("csv_text")
     unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
     return (
-        compute_once(files, lines=F.split(unmarked, r"\r?\n"))
+        compute_once(files, lines=lines)
         .withColumn("header_line", F.get(F.array_remove("lines", ""), 0))
         .withColumn("header", F.transform(split_fields(F.col("header_line")), unescape))
     )

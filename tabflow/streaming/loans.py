@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.plans.loans.features import LoanEncoder, form_rules
+from tabflow.plans.loans.features import FORM_RULES, LoanEncoder
 from tabflow.plans.loans.model import LoanModel, with_display
 from tabflow.plans.loans.places import PLACE_KEY, location_risk
 from tabflow.sources.releases import current_release
@@ -40,11 +40,11 @@ def follow_rejections(
 ) -> StreamingQuery:
     """Keep count, per hour of submission, of the applications and of each rule they break."""
     history, groups = LOAN_HISTORY.read(spark, input_dir), PROFESSION_GROUPS.read(spark, input_dir)
-    encoder, rules = LoanEncoder.learn(history, groups), list(form_rules())
+    encoder = LoanEncoder.learn(history, groups)
     table = MergedTable(spark, f"{output_dir}/rejections")
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("requests", *rules)]
+        sums = [F.sum(name).alias(name) for name in ("requests", *FORM_RULES)]
         return stored.unionByName(new).groupBy(*_HOUR).agg(*sums)
 
     def store(batch: int, requests: DataFrame) -> None:
@@ -53,7 +53,7 @@ def follow_rejections(
             F.hour("submitted_at").alias("submit_hour"),
             F.split("violations", ",").alias("broken"),
         )
-        breaks = [F.count_if(F.array_contains("broken", rule)).alias(rule) for rule in rules]
+        breaks = [F.count_if(F.array_contains("broken", rule)).alias(rule) for rule in FORM_RULES]
         counts = checked.groupBy(*_HOUR).agg(F.count("*").alias("requests"), *breaks)
         table.merge(batch, counts, add_up)
 

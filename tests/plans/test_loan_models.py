@@ -112,9 +112,13 @@ def test_holdout_figures_agree_with_the_training_job(spark, odd_dir, sides):
 
 def test_each_fold_is_scored_by_the_other_folds(spark, odd_dir, loans):
     result = by_key(queries.loan_cross_validation(spark, odd_dir), "loan_id")
+    metrics = by_key(queries.loan_fold_metrics(spark, odd_dir), "fold")
     for fold in range(1, 6):
         own = result.fold == fold
         assert result.p_default[own].values == close_to(held_out_scores(loans[own], loans[~own]))
+        miss = (result.p_default - result.risk_flag)[own].dropna().abs()
+        expected = [len(miss), (miss < 0.5).mean(), -np.log(1 - miss).mean()]
+        assert metrics.loc[fold].values == close_to(expected)
 
 
 def test_the_saved_model_scores_the_valid_requests(spark, odd_dir, valid):

@@ -1,7 +1,8 @@
 import pytest
 
 from tabflow.errors import InputError
-from tabflow.sources.tables import Table, small_table
+from tabflow.operators.literals import small_table
+from tabflow.sources.tables import Table
 from tests.support.compare import rows_of
 
 PEOPLE = Table("people", "id bigint, age double, name string")
@@ -25,6 +26,12 @@ def test_absent_and_unreadable_tables_are_refused(spark, tmp_path):
         PEOPLE.read(spark, str(tmp_path))
 
 
+def test_a_table_may_be_given_as_csv(spark, tmp_path):
+    path = tmp_path / "people.csv"
+    path.write_text("name,id,age\n007,1,NA\n")
+    assert rows_of(PEOPLE.load(spark, str(path))) == [(1, None, "007")]
+
+
 def test_small_tables_keep_every_digit_and_character(spark):
     rows = [(2**63 - 1, 1.2345678901234567e-9, 'é "\n\U0001d538'), (None, None, "")]
     assert rows_of(small_table(spark, rows, PEOPLE.schema)) == rows

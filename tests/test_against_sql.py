@@ -38,6 +38,7 @@ STATED_IN_SQL = {
     regional.state_positivity_asof: regional_sql.STATE_POSITIVITY_ASOF,
     regional.state_summary_month_ends: regional_sql.STATE_SUMMARY_MONTH_ENDS,
     regional.top_active_states_by_day: regional_sql.TOP_ACTIVE_STATES_BY_DAY,
+    regional.feed_cleaning_ledger: regional_sql.FEED_CLEANING_LEDGER,
     regional.strict_feed_check: regional_sql.STRICT_FEED_CHECK,
     regional.vaccination_rollup_reconciliation: regional_sql.VACCINATION_ROLLUP_RECONCILIATION,
     regional.feed_reporting_gaps: regional_sql.FEED_REPORTING_GAPS,
