@@ -27,7 +27,9 @@ def group_medians(rows: DataFrame, group: Column, value: Column) -> DataFrame:
     """
     values = _grouped_values(rows, group, value)
     if rows.agg(F.approx_count_distinct(value)).first()[0] <= MEDIAN_DISTINCT_VALUES:
-        return values.groupBy("group").agg(F.median("value").alias("median"))
+        counts = values.groupBy("group", "value").count()
+        median = F.percentile("value", 0.5, frequency=F.col("count"))
+        return counts.groupBy("group").agg(median.alias("median"))
 
     sizes = Lookup.of(values.groupBy("group").agg(F.count("value").alias("size")))
     # Rows that tie are equal in both columns, so their order among themselves cannot matter.

@@ -16,6 +16,8 @@ _RELATIVE_STEP = 1e-3
 _ABSOLUTE_STEP = 1e-7
 # A rise of the objective by less than this share is floating-point noise.
 _NOISE = 1e-11
+# Keeps the step defined while one absurd row dominates several features. It moves no optimum.
+_DAMPING = 1e-14
 
 
 def complete_rows(values: pa.ListArray) -> np.ndarray:
@@ -120,7 +122,8 @@ class NewtonSearch:
         curvature = hessian + np.diag(self.ridge)
         scale = 1 / np.sqrt(np.diag(curvature))
         slope = gradient + self.ridge * self.weights
-        step = -scale * np.linalg.solve(curvature * np.outer(scale, scale), slope * scale)
+        balanced = curvature * np.outer(scale, scale) + _DAMPING * np.eye(terms)
+        step = -scale * np.linalg.solve(balanced, slope * scale)
         negligible = _RELATIVE_STEP * np.abs(self.weights) + _ABSOLUTE_STEP * scale
         self.converged = bool(np.all(np.abs(step) <= negligible))
         self.loss += gradient @ step + step @ hessian @ step / 2

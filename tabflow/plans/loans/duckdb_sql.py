@@ -38,7 +38,7 @@ _LOOKUPS = """
     LEFT JOIN profession_groups USING (profession)"""
 
 # Defines loans and applications, both with their rates, scores and profession group.
-_SCORED = f"""
+SCORED = f"""
 labelled AS (FROM loan_history WHERE risk_flag IN (0, 1)),
 states AS (
     SELECT state_name, sum(risk_flag) / count(*) AS state_rate FROM labelled
@@ -75,7 +75,7 @@ _FLAGS = {
 _NUMBERS = "income, age, experience, job_years, house_years"
 _FEATURES = ", ".join([_NUMBERS, *(f"if({test}, 1, 0) AS {name}" for name, test in _FLAGS.items())])
 
-_VIOLATIONS = """concat_ws(',',
+VIOLATIONS = """concat_ws(',',
     if(income >= 100000, NULL, 'income'),
     if(age BETWEEN 18 AND 85, NULL, 'age'),
     if(experience BETWEEN 0 AND 60, NULL, 'experience'),
@@ -88,17 +88,17 @@ _VIOLATIONS = """concat_ws(',',
     if(state_rate NOT NULL, NULL, 'state_name'),
     if(city_rate NOT NULL, NULL, 'city_name'))"""
 
-LOAN_FEATURES = f"WITH {_SCORED} SELECT loan_id, risk_flag, {_FEATURES} FROM loans"
+LOAN_FEATURES = f"WITH {SCORED} SELECT loan_id, risk_flag, {_FEATURES} FROM loans"
 
-REQUEST_FEATURES = f"WITH {_SCORED} SELECT request_id, {_FEATURES} FROM applications"
+REQUEST_FEATURES = f"WITH {SCORED} SELECT request_id, {_FEATURES} FROM applications"
 
 REQUEST_VIOLATIONS = f"""
-WITH {_SCORED}
-SELECT request_id, {_VIOLATIONS} AS violations, violations = '' AS is_valid FROM applications
+WITH {SCORED}
+SELECT request_id, {VIOLATIONS} AS violations, violations = '' AS is_valid FROM applications
 """
 
 TARGET_ENCODING = f"""
-WITH {_SCORED}
+WITH {SCORED}
 SELECT 'history' AS row_source, loan_id AS row_key, state_score,
        state_rate IS NULL AS state_fallback, city_score, city_rate IS NULL AS city_fallback
 FROM loans
@@ -108,7 +108,7 @@ FROM applications
 """
 
 REQUEST_DRIFT = f"""
-WITH {_SCORED},
+WITH {SCORED},
 past AS (
     SELECT feature, avg(amount) AS history_mean, stddev_pop(amount) AS history_sd
     FROM (SELECT {_FEATURES} FROM loans UNION ALL BY NAME SELECT NULL AS income)
@@ -116,28 +116,15 @@ past AS (
     GROUP BY ALL),
 present AS (
     SELECT feature, avg(amount) AS request_mean
-    FROM (SELECT {_FEATURES} FROM applications WHERE {_VIOLATIONS} = '')
+    FROM (SELECT {_FEATURES} FROM applications WHERE {VIOLATIONS} = '')
         UNPIVOT (amount FOR feature IN (COLUMNS(*)))
     GROUP BY ALL)
 SELECT *, (request_mean - history_mean) / nullif(history_sd, 0) AS drift
 FROM past LEFT JOIN present USING (feature)
 """
 
-HOURLY_REJECTIONS = f"""
-WITH {_SCORED},
-checked AS (
-    SELECT submitted_at::DATE AS submit_date, hour(submitted_at)::INT AS submit_hour,
-           count(*) OVER (PARTITION BY date_trunc('hour', submitted_at)) AS requests,
-           {_VIOLATIONS} AS violations
-    FROM applications)
-SELECT submit_date, submit_hour, column_name, count(*) AS rejected, requests,
-       rejected / requests AS rejected_share
-FROM (SELECT *, unnest(string_split(violations, ',')) AS column_name FROM checked)
-WHERE column_name <> '' GROUP BY submit_date, submit_hour, column_name, requests
-"""
-
 SEGMENT_DEFAULT_RATES = f"""
-WITH {_SCORED},
+WITH {SCORED},
 traits AS (
     SELECT coalesce(profession_group, 'Analyst_Consulting') AS trade,
            if(house IN ('owned', 'rented'), house, 'norent_noown') AS home,

@@ -44,7 +44,8 @@ usual AS (FROM ports ORDER BY holders DESC, embarked LIMIT 1),
 titles AS (SELECT DISTINCT title FROM listed WHERE title NOT NULL)"""
 
 
-def _features(rows: str, carried: str) -> str:
+def features(rows: str, carried: str) -> str:
+    """The ``carried`` columns and the features of some rows, as learned from the passengers."""
     return f"""
     WITH {_LEARNED},
     prepared AS (
@@ -71,13 +72,9 @@ UNION ALL SELECT 'port_level', embarked, row_number() OVER (ORDER BY embarked) -
 UNION ALL SELECT 'title_level', title, row_number() OVER (ORDER BY title) - 1 FROM titles
 """
 
-PASSENGER_FEATURES = _features("passengers", "passenger_id, survived")
+PASSENGER_FEATURES = features("passengers", "passenger_id, survived")
 
-REQUEST_FEATURES = _features(_REQUESTS, "request_id")
-
-FILLED_AGES = f"""
-SELECT passenger_id, age, filled FROM ({_features("passengers", "passenger_id, filled")})
-"""
+REQUEST_FEATURES = features(_REQUESTS, "request_id")
 
 REQUEST_VIOLATIONS = f"""
 SELECT request_id, {VIOLATIONS} AS violations, violations = '' AS is_valid FROM {_REQUESTS}
@@ -96,7 +93,7 @@ COHORT_RATES = f"""
 SELECT pclass, sex_code, is_alone, count(*) AS members, sum(survived)::BIGINT AS survivors,
        survivors / members AS survival_rate, count(*) FILTER (filled) AS filled_ages,
        median(age) AS median_age, avg(fare_per_person) AS mean_fare_per_person
-FROM ({_features("passengers", "survived, filled")})
+FROM ({features("passengers", "survived, filled")})
 WHERE survived IN (0, 1) AND pclass NOT NULL GROUP BY pclass, sex_code, is_alone
 """
 

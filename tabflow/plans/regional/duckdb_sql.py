@@ -1,6 +1,6 @@
 """The regional products restated in DuckDB SQL, over views named like the tables."""
 
-from tabflow.plans.uploads.duckdb_sql import ALL_RECORDS, DECIMAL_NUMBER, RECORDS, field
+from tabflow.plans.uploads.duckdb_sql import ALL_RECORDS, DECIMAL_NUMBER, field
 
 
 def _date(text: str, *formats: str) -> str:
@@ -233,7 +233,8 @@ FROM days LEFT JOIN spells ON since < report_date AND report_date < till
 GROUP BY report_date, confirmed, deaths, states_reporting
 """
 
-_STATE_DAYS = f"""{FEEDS},
+# Also defines case_days and test_days, with each state's largest total per day.
+STATE_DAYS = f"""{FEEDS},
 case_days AS (
     SELECT state_name, report_date, max(confirmed) AS confirmed FROM cases
     WHERE state_name NOT NULL AND report_date NOT NULL AND cases.confirmed NOT NULL GROUP BY ALL),
@@ -242,7 +243,7 @@ test_days AS (
     WHERE total_samples NOT NULL GROUP BY ALL)"""
 
 STATE_DAILY_GROWTH = f"""
-WITH {_STATE_DAYS},
+WITH {STATE_DAYS},
 steps AS (
     SELECT *, confirmed - lag(confirmed) OVER dates AS new_cases,
            (report_date - lag(report_date) OVER dates)::INT AS gap_days
@@ -253,18 +254,12 @@ FROM steps
 """
 
 STATE_POSITIVITY_ASOF = f"""
-WITH {_STATE_DAYS}
+WITH {STATE_DAYS}
 SELECT c.*, t.report_date AS samples_date, samples, confirmed / nullif(samples, 0) AS positivity
 FROM case_days c
 ASOF LEFT JOIN test_days t ON c.state_name = t.state_name AND c.report_date >= t.report_date
 """
 
-SAME_DAY_POSITIVITY = f"""
-WITH {_STATE_DAYS}
-SELECT *, confirmed / nullif(samples, 0) AS positivity
-FROM case_days JOIN test_days USING (state_name, report_date)
-"""
-
 STATE_SUMMARY_MONTH_ENDS = f"""
 WITH {FEEDS},
 both_feeds AS (FROM (FROM testing UNION ALL BY NAME FROM vaccination) WHERE state_name NOT NULL),
@@ -391,7 +386,7 @@ FROM checked LEFT JOIN cells USING (feed, column_name) GROUP BY feed, column_nam
 """
 
 
-def _file_records(blank: str) -> str:
+def file_records(blank: str) -> str:
     """Defines feed_records from ``good``, with ``blank`` for a missing counter."""
     headers = {
         "confirmed": "Confirmed",
@@ -424,10 +419,10 @@ def _file_records(blank: str) -> str:
         WHERE {_REAL_STATE} AND (layout IN ('timed', 'none') OR report_date NOT NULL))"""
 
 
-FEED_FILE_RECORDS = f"WITH {ALL_RECORDS}, {_file_records('0')} SELECT * FROM feed_records"
+FEED_FILE_RECORDS = f"WITH {ALL_RECORDS}, {file_records('0')} SELECT * FROM feed_records"
 
 STATE_SUMMARY_FROM_FILES = f"""
-WITH {ALL_RECORDS}, {_file_records("NULL")},
+WITH {ALL_RECORDS}, {file_records("NULL")},
 figures AS (
     SELECT state_name, report_date, total_samples FROM feed_records WHERE dataset = 'testing'
     UNION ALL BY NAME
@@ -440,19 +435,3 @@ states AS (
     FROM figures WHERE state_name NOT NULL GROUP BY ALL)
 SELECT *, {_BY_SAMPLES} FROM states
 """
-
-LOADED_DAYS = f"""
-WITH uploads AS (
-    SELECT DISTINCT ON (dataset, file_name, csv_text) * FROM csv_files ORDER BY file_id),
-{RECORDS}, {_file_records("0")}
-SELECT dataset, report_date, count(DISTINCT file_id) AS uploads, count(*) AS reports,
-       count(DISTINCT state_name) AS states
-FROM feed_records WHERE report_date NOT NULL GROUP BY ALL
-"""
-
-REPORTED_DAILY_TOTALS = f"""
-WITH {FEEDS}
-SELECT report_date, count(*) AS reports, sum(confirmed)::BIGINT AS confirmed,
-       sum(deaths)::BIGINT AS deaths, report_date = max(report_date) OVER () AS is_latest
-FROM cases_filled WHERE report_date NOT NULL GROUP BY report_date
-"""

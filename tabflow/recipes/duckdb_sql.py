@@ -113,6 +113,10 @@ SELECT row_id, if(broken, NULL, coalesce(try(total_samples::BIGINT), 0)) AS samp
 FROM (SELECT *, {regional.broken("total_samples")} AS broken FROM testing_reports)
 """
 
+FILLED_AGES = f"""
+SELECT passenger_id, age, filled FROM ({passengers.features("passengers", "passenger_id, filled")})
+"""
+
 FILLED_PORTS = """
 SELECT passenger_id,
        coalesce(embarked, (SELECT embarked FROM passengers WHERE embarked NOT NULL

@@ -21,8 +21,10 @@ _SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One job generates more classes than the default 100, which batches and streams then reuse.
+    # Let batches and streams reuse generated code: one job makes more classes than the default
+    # 100, and isolation would give every cloned session a class loader of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

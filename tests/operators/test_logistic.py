@@ -83,6 +83,16 @@ def test_one_absurd_value_does_not_end_the_search_early(people, label):
     assert search.weights == pytest.approx(best, rel=1e-3, abs=0)
 
 
+def test_one_absurd_row_in_collinear_features_still_converges(people):
+    block = np.array([[*people.label, 0], [*people.kids, 1e12], [*people.household, 1e12 + 1]])
+    search = newton.NewtonSearch(np.ones(3))
+    while not search.finished:
+        search.advance(newton.likelihood_sums(block, search.weights))
+    without_it = brute_force.optimum(people[["kids", "household"]], people.label, on_intercept=True)
+    assert search.converged
+    assert search.weights == pytest.approx(without_it, rel=1e-3)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 1.0), (1, 2.0)], [(1, 1.0), (0, None)]])
 def test_both_classes_are_needed(spark, rows):
     with pytest.raises(TrainingError, match="both classes"):

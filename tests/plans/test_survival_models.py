@@ -10,6 +10,7 @@ from tabflow.plans.passengers import duckdb_sql, jobs, queries
 from tabflow.plans.passengers.features import SINGLE_FEATURES
 from tabflow.plans.passengers.model import SurvivalModel
 from tabflow.recipes import modelling
+from tabflow.recipes.duckdb_sql import FILLED_AGES
 from tabflow.sources.releases import current_release
 from tabflow.sources.tables import PASSENGER_REQUESTS, PASSENGERS
 from tabflow.streaming.queries import stream_survival_scoring
@@ -156,7 +157,7 @@ def test_approximate_medians_lie_in_the_middle(spark, odd_dir):
     sql = "SELECT passenger_id, sex, pclass, if(isfinite(age), age, NULL) AS known FROM passengers"
     filled = by_key(queries.approx_age_imputation(spark, odd_dir), "passenger_id")
     rows = sql_table(odd_dir, sql, "passenger_id").join(filled)
-    exact = sql_table(odd_dir, duckdb_sql.FILLED_AGES, "passenger_id")
+    exact = sql_table(odd_dir, FILLED_AGES, "passenger_id")
     assert rows.filled.equals(exact.filled)
     assert rows.age[~rows.filled].equals(rows.known[~rows.filled])
     for _, group in rows.groupby(["sex", "pclass"]):
@@ -173,7 +174,7 @@ def test_the_stable_split_is_about_a_fifth_of_each_class(spark, odd_dir, labelle
 
 
 def test_the_baseline_model_uses_only_known_ages(spark, odd_dir, labelled):
-    filled = sql_table(odd_dir, duckdb_sql.FILLED_AGES, "passenger_id").filled
+    filled = sql_table(odd_dir, FILLED_AGES, "passenger_id").filled
     known = labelled[~filled[labelled.index]]
     features = ["pclass", "sex_code", "age", "fare"]
     fitted = by_key(modelling.logistic_fit(spark, odd_dir), "term").weight[["intercept", *features]]

@@ -10,9 +10,9 @@ from tabflow.plans.loans import duckdb_sql as loans_sql
 from tabflow.plans.loans import queries as loan_queries
 from tabflow.plans.passengers import duckdb_sql as passengers_sql
 from tabflow.plans.passengers import queries as passenger_queries
-from tabflow.plans.regional import duckdb_sql as regional_sql
 from tabflow.sources.stored_tables import AppendedTable
 from tabflow.sources.tables import LOAN_REQUESTS
+from tabflow.streaming import duckdb_sql as streams_sql
 from tabflow.streaming import loans, passengers, regional
 from tabflow.streaming.runner import first_deliveries, start_stream
 from tests.support import made_up
@@ -50,37 +50,37 @@ def run_with_a_stop(spark, odd_dir, tmp_path, output):
             regional.follow_feed_files,
             regional.read_loaded_days,
             ["csv_files"],
-            regional_sql.LOADED_DAYS,
+            streams_sql.LOADED_DAYS,
         ),
         (
             regional.follow_state_summary,
             regional.read_state_summary,
             ["testing_reports", "vaccination_reports"],
-            regional_sql.LATEST_FIGURES,
+            streams_sql.CURRENT_FIGURES,
         ),
         (
             regional.follow_national_totals,
             regional.read_national_totals,
             ["case_reports"],
-            regional_sql.REPORTED_DAILY_TOTALS,
+            streams_sql.REPORTED_DAILY_TOTALS,
         ),
         (
             regional.follow_positivity,
             regional.read_positivity,
             ["case_reports", "testing_reports"],
-            regional_sql.SAME_DAY_POSITIVITY,
+            streams_sql.SAME_DAY_POSITIVITY,
         ),
         (
             loans.follow_rejections,
             loans.read_rejections,
             ["loan_requests"],
-            loans_sql.HOURLY_REJECTIONS,
+            streams_sql.HOURLY_REJECTIONS,
         ),
         (
             loans.follow_location_risk,
             loans.read_location_risk,
             ["loan_history"],
-            loans_sql.LOCATION_RISK,
+            streams_sql.CURRENT_LOCATION_RISK,
         ),
     ],
     ids=["files", "summary", "totals", "positivity", "rejections", "risk"],

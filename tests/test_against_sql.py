@@ -12,6 +12,7 @@ from tabflow.plans.uploads import duckdb_sql as uploads_sql
 from tabflow.plans.uploads import queries as uploads
 from tabflow.recipes import cleaning, encoding, modelling, shaping
 from tabflow.recipes import duckdb_sql as recipes_sql
+from tabflow.streaming import duckdb_sql as streams_sql
 from tabflow.streaming import queries as streams
 from tests.support.compare import assert_matches_sql
 
@@ -43,10 +44,10 @@ STATED_IN_SQL = {
     regional.vaccination_rollup_reconciliation: regional_sql.VACCINATION_ROLLUP_RECONCILIATION,
     regional.feed_reporting_gaps: regional_sql.FEED_REPORTING_GAPS,
     regional.state_name_audit: regional_sql.STATE_NAME_AUDIT,
-    streams.stream_feed_file_ingest: regional_sql.LOADED_DAYS,
-    streams.stream_latest_state_summary: regional_sql.LATEST_FIGURES,
-    streams.stream_national_totals: regional_sql.REPORTED_DAILY_TOTALS,
-    streams.stream_cases_with_testing: regional_sql.SAME_DAY_POSITIVITY,
+    streams.stream_feed_file_ingest: streams_sql.LOADED_DAYS,
+    streams.stream_latest_state_summary: streams_sql.CURRENT_FIGURES,
+    streams.stream_national_totals: streams_sql.REPORTED_DAILY_TOTALS,
+    streams.stream_cases_with_testing: streams_sql.SAME_DAY_POSITIVITY,
     uploads.csv_load_audit: uploads_sql.CSV_LOAD_AUDIT,
     uploads.csv_schema_inference: uploads_sql.CSV_SCHEMA_INFERENCE,
     loans.ingest_loan_files: loans_sql.LOAN_FILE_RECORDS,
@@ -62,8 +63,8 @@ STATED_IN_SQL = {
     loans.loan_location_risk_refresh: loans_sql.REFRESHED_LOCATION_RISK,
     loans.loan_segment_default_rates: loans_sql.SEGMENT_DEFAULT_RATES,
     loans.loan_request_drift: loans_sql.REQUEST_DRIFT,
-    streams.stream_request_rejections: loans_sql.HOURLY_REJECTIONS,
-    streams.stream_location_risk: loans_sql.LOCATION_RISK,
+    streams.stream_request_rejections: streams_sql.HOURLY_REJECTIONS,
+    streams.stream_location_risk: streams_sql.CURRENT_LOCATION_RISK,
     passengers.ingest_passenger_files: passengers_sql.PASSENGER_FILE_RECORDS,
     passengers.validate_passenger_requests: passengers_sql.REQUEST_VIOLATIONS,
     passengers.passenger_encoder_state: passengers_sql.ENCODER_STATE,
@@ -72,7 +73,7 @@ STATED_IN_SQL = {
     passengers.survival_cohort_rates: passengers_sql.COHORT_RATES,
     passengers.passenger_title_census: passengers_sql.TITLE_CENSUS,
     passengers.attach_request_labels: passengers_sql.REQUESTS_WITH_OUTCOMES,
-    cleaning.impute_group_median: passengers_sql.FILLED_AGES,
+    cleaning.impute_group_median: recipes_sql.FILLED_AGES,
     shaping.request_table: recipes_sql.DISTINCT_APPLICATIONS,
     shaping.write_report: recipes_sql.LATEST_CASE_FIGURES,
     shaping.select_columns: recipes_sql.LOAN_NUMBERS,
