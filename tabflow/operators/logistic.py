@@ -9,7 +9,6 @@ at a time, and needs many times more passes on unscaled, collinear features.
 """
 
 import logging
-import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -21,18 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.errors import TrainingError
-from tabflow.functions.scores import predicted_class, probability
 from tabflow.operators import newton
 from tabflow.operators.columns import named, quoted
 from tabflow.operators.literals import small_table
+from tabflow.operators.scoring import INTERCEPT, LogisticModel
 from tabflow.session import cached
 
 cloudpickle.register_pickle_by_value(newton)
 
 logger = logging.getLogger(__name__)
 
-INTERCEPT = "intercept"
-
 # Beyond this many numbers per pass, Spark adds up the partitions' sums before they are fetched.
 COLLECTED_NUMBERS = 500_000
 
@@ -52,41 +49,6 @@ class Penalty:
         return np.array([float(self.on_intercept), *[1.0] * features]) / self.c
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """An intercept and one weight per feature column."""
-
-    intercept: float
-    weights: Mapping[str, float]
-
-    @property
-    def terms(self) -> dict[str, float]:
-        """The intercept followed by the weights."""
-        return {INTERCEPT: self.intercept, **self.weights}
-
-    @property
-    def norm(self) -> float:
-        """The Euclidean length of the weights, without the intercept."""
-        return math.hypot(*self.weights.values())
-
-    def on_columns(self, columns: Sequence[str]) -> "LogisticModel":
-        """The same weights, in order, for differently named columns."""
-        return LogisticModel(self.intercept, dict(zip(columns, self.weights.values(), strict=True)))
-
-    def margin(self) -> Column:
-        """The log odds of class 1; null if a feature is."""
-        products = (f"{quoted(name)} * {float(weight)!r}D" for name, weight in self.weights.items())
-        return F.expr(" + ".join([f"{float(self.intercept)!r}D", *products]))
-
-    def score(self, rows: DataFrame, name: str, only: Column | bool = True) -> DataFrame:
-        """Add ``margin``, the probability ``name`` and ``predicted``; null outside ``only``."""
-        return (
-            rows.withColumn("margin", F.when(F.lit(only), self.margin()))
-            .withColumn(name, probability(F.col("margin")))
-            .withColumn("predicted", predicted_class(F.col(name)))
-        )
-
-
 @dataclass(frozen=True)
 class Fit:
     """A fitted model and what is known about its training rows."""

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.scores import predicted_class, probability
 from tabflow.operators.evaluation import accuracy, approx_auc, mean_log_loss
 from tabflow.operators.grouped_logistic import fit_per_group
 from tabflow.operators.logistic import Problem, fit_many
+from tabflow.operators.scoring import score_by_segment
 from tabflow.operators.splitting import DEFAULT_SEED, stratified_folds
 from tabflow.operators.target_encoding import encode_per_fold
 from tabflow.operators.validation import per_request
@@ -46,15 +46,9 @@ def out_of_fold_scores(
         problems.append(Problem([*PERSONAL_FEATURES, *zones], PENALTY, set(folds) - {fold}))
     fits = fit_many(loans.withColumns(all_zones), LABEL, problems, segment="fold")
 
-    own_fold = F.col("fold")
-    models = [fit.model.on_columns(FEATURES) for fit in fits]
-    margins = [F.when(own_fold == fold, model.margin()) for fold, model in zip(folds, models)]
-    return (
-        loans.withColumns(zones_without(own_fold))
-        .select("loan_id", LABEL, "fold", F.coalesce(*margins).alias("margin"))
-        .withColumn("p_default", probability(F.col("margin")))
-        .withColumn("predicted", predicted_class(F.col("p_default")))
-    )
+    held_out = loans.withColumns(zones_without(F.col("fold")))
+    scored = score_by_segment(held_out, "p_default", FEATURES, [fit.model for fit in fits], "fold")
+    return scored.select("loan_id", LABEL, "fold", "margin", "p_default", "predicted")
 
 
 def fold_metrics(scores: DataFrame) -> DataFrame:

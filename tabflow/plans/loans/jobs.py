@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabflow.operators.logistic import INTERCEPT, Fit
+from tabflow.operators.logistic import Fit
+from tabflow.operators.scoring import INTERCEPT
 from tabflow.operators.screening import kept, rejected
 from tabflow.operators.splitting import DEFAULT_SEED, is_train
 from tabflow.plans import model_jobs
@@ -10,7 +11,7 @@ from tabflow.plans.loans import amendments, diagnostics, files
 from tabflow.plans.loans.features import FEATURES, NUMBERS, LoanEncoder
 from tabflow.plans.loans.model import LoanModel, split_history, with_display
 from tabflow.plans.loans.places import LABEL, labelled, location_risk
-from tabflow.session import cached, concurrently
+from tabflow.session import concurrently
 from tabflow.sources.releases import (
     Release,
     current_release,
@@ -128,10 +129,8 @@ def publish_state_models(history: DataFrame, groups: DataFrame, output_dir: str)
 
 def ingest_files(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Publish the typed records of all loan files, and the rejected ones with file and reason."""
-    with cached(files.screen_loan_files(uploads)) as screened:
-        return publish_screened(
-            screened, output_dir, lambda release, rows: release.write("loans", rows)
-        )
+    records = files.screen_loan_files(uploads)
+    return publish_screened(records, output_dir, lambda release, rows: release.write("loans", rows))
 
 
 def _write_changes(uploads: DataFrame, release: Release) -> DataFrame:
@@ -139,12 +138,12 @@ def _write_changes(uploads: DataFrame, release: Release) -> DataFrame:
 
     Once they are a written table, Spark knows their size when it plans the joins.
     """
-    with cached(files.screen_changes(uploads)) as screened:
-        changes, _, _ = release.write_all(
-            changes=files.last_changes(kept(screened)),
-            rejected=rejected(screened),
-            refused_files=files.refused_files(uploads),
-        )
+    screened = files.screen_changes(uploads)
+    changes, _, _ = release.write_all(
+        changes=files.last_changes(kept(screened)),
+        rejected=rejected(screened),
+        refused_files=files.refused_files(uploads),
+    )
     return changes
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.display import format_percent, label_outcome
-from tabflow.operators.logistic import Fit, LogisticModel, Penalty, Problem, fit_logistic
+from tabflow.operators.logistic import Fit, Penalty, Problem, fit_logistic
+from tabflow.operators.scoring import LogisticModel
 from tabflow.operators.splitting import DEFAULT_SEED, is_train, stratified_split
 from tabflow.operators.validation import per_request
 from tabflow.plans.loans.features import FEATURES, LoanEncoder

@@ -15,7 +15,7 @@ from tabflow.plans.passengers.features import (
 )
 from tabflow.plans.passengers.files import screen_passenger_files
 from tabflow.plans.passengers.model import SurvivalModel, train_on_split, with_display
-from tabflow.session import cached, concurrently
+from tabflow.session import concurrently
 from tabflow.sources.csv_tables import export_csv
 from tabflow.sources.releases import Release, current_release, publish, publish_screened
 from tabflow.sources.tables import PASSENGER_REQUESTS, PASSENGERS
@@ -104,10 +104,11 @@ def publish_features(passengers: DataFrame, output_dir: str) -> DataFrame:
 
 def ingest_files(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Publish the typed records of all passenger files, and the rejected ones with their reason."""
-    with cached(screen_passenger_files(uploads)) as screened:
-        return publish_screened(
-            screened, output_dir, lambda release, rows: release.write("passengers", rows)
-        )
+
+    def write(release: Release, listed: DataFrame) -> DataFrame:
+        return release.write("passengers", listed)
+
+    return publish_screened(screen_passenger_files(uploads), output_dir, write)
 
 
 def score_files(uploads: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
@@ -121,5 +122,5 @@ def score_files(uploads: DataFrame, model_dir: str, output_dir: str) -> DataFram
         scores = model.score(listed).select("file_id", "passenger_id", "p_survive", "predicted")
         return export_csv(scores, release.path("predictions"))
 
-    with cached(screen_passenger_files(uploads, only_unlabelled=True)) as screened:
-        return publish_screened(screened, output_dir, write)
+    screened = screen_passenger_files(uploads, only_unlabelled=True)
+    return publish_screened(screened, output_dir, write)

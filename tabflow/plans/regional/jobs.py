@@ -127,10 +127,11 @@ def clean_feed(
 
 def ingest_files(files: DataFrame, aliases: Lookup, output_dir: str) -> DataFrame:
     """Publish the cleaned records of all feed files, in one folder per dataset."""
-    with cached(screen_feed_files(files, aliases)) as screened:
-        return publish_screened(
-            screened, output_dir, lambda release, rows: release.write("reports", rows, "dataset")
-        )
+
+    def write(release: Release, records: DataFrame) -> DataFrame:
+        return release.write("reports", records, partition_by="dataset")
+
+    return publish_screened(screen_feed_files(files, aliases), output_dir, write)
 
 
 def summarise_files(files: DataFrame, aliases: Lookup, output_dir: str) -> DataFrame:
@@ -140,8 +141,8 @@ def summarise_files(files: DataFrame, aliases: Lookup, output_dir: str) -> DataF
     def write(release: Release, records: DataFrame) -> DataFrame:
         return release.write("latest_summary", summarise_records(records))
 
-    with cached(screen_feed_files(wanted, aliases, fill_missing=False)) as screened:
-        return publish_screened(screened, output_dir, write)
+    screened = screen_feed_files(wanted, aliases, fill_missing=False)
+    return publish_screened(screened, output_dir, write)
 
 
 def export_series(series: DataFrame, output_dir: str) -> DataFrame:

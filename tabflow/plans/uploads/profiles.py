@@ -3,42 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.session import cached
+from tabflow.session import checkpoint
 from tabflow.sources.csv_tables import INFERRED_TYPES, type_width
 from tabflow.sources.releases import publish
 from tabflow.sources.uploads import is_given, split_records
 
+_FILE = ("file_id", "dataset", "column_count")
+_COUNTS = ("good_records", "short_records", "bad_records", "missing_fields")
 _IS_GOOD = "record IS NOT NULL AND fault IS NULL"
 
 
+def _tally_records(files: DataFrame) -> DataFrame:
+    """One row of counts for each file's good records, and one row for each bad record."""
+    good, bad, columns = F.expr(_IS_GOOD), F.col("fault").isNotNull(), F.col("column_count")
+    missing = columns - F.array_size(F.filter("fields", is_given))
+    line = F.struct("file_name", "line_number", "record", F.col("fault").alias("reason"))
+    return (
+        split_records(files)
+        .withColumn("missing", F.when(good, missing).otherwise(0))
+        .groupBy(*_FILE, F.when(bad, line).alias("bad"))
+        .agg(
+            F.count_if(good).alias("good_records"),
+            F.count_if(good & (F.array_size("fields") < columns)).alias("short_records"),
+            F.count_if(bad & (columns > 0)).alias("bad_records"),
+            F.sum("missing").alias("missing_fields"),
+        )
+    )
+
+
 def audit_files(files: DataFrame, output_dir: str) -> DataFrame:
     """Publish each file's counts of good, short and bad records and of missing fields.
 
     The bad records are published unchanged as ``rejected``. A file without a usable header
     counts zeros, and all of its lines are set aside.
     """
-    good, fault = F.expr(_IS_GOOD), F.col("fault")
-    lines = split_records(files).select(
-        "file_id",
-        "dataset",
-        "file_name",
-        "line_number",
-        F.when(fault.isNotNull(), F.col("record")).alias("record"),
-        fault.alias("reason"),
-        "column_count",
-        F.when(good, F.array_size("fields")).alias("fields"),
-        F.when(good, F.array_size(F.filter("fields", is_given))).alias("given"),
-    )
-    columns = F.col("column_count")
-    with cached(lines), publish(files.sparkSession, output_dir) as release:
-        audit = lines.groupBy("file_id", "dataset", "column_count").agg(
-            F.count("fields").alias("good_records"),
-            F.count_if(F.col("fields") < columns).alias("short_records"),
-            F.count_if(F.col("reason").isNotNull() & (columns > 0)).alias("bad_records"),
-            F.coalesce(F.sum(columns - F.col("given")), F.lit(0)).alias("missing_fields"),
-        )
-        bad = lines.where("reason IS NOT NULL").drop("column_count", "fields", "given")
-        return release.write_all(audit=audit, rejected=bad.hint("rebalance"))[0]
+    tallies = checkpoint(_tally_records(files))
+    audit = tallies.groupBy(*_FILE).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    bad = tallies.where("bad IS NOT NULL").select("file_id", "dataset", "bad.*")
+    with publish(files.sparkSession, output_dir) as release:
+        written, _ = release.write_all(audit=audit, rejected=bad)
+    return written
 
 
 def infer_file_schemas(files: DataFrame) -> DataFrame:

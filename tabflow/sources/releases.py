@@ -105,7 +105,10 @@ def publish_table(
 def publish_screened(
     screened: DataFrame, folder: str, write_kept: Callable[[Release, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Publish the table ``rejected`` beside what ``write_kept`` makes of the other rows."""
+    """Publish the table ``rejected`` beside what ``write_kept`` makes of the other rows.
+
+    Each side reads the input itself, pruned to its needs, which costs less than caching all rows.
+    """
     with publish(screened.sparkSession, folder) as release:
         written, _ = concurrently(
             release.spark,

@@ -21,7 +21,8 @@ from tabflow.sources.tables import CSV_FILES
 
 # The regional feeds, whose files also write a missing value as a dash.
 FEED_DATASETS = ("cases", "testing", "vaccination")
-FEED_NULL_WORDS = (*NULL_WORDS, "-")
+FEED_DASH = "-"
+FEED_NULL_WORDS = (*NULL_WORDS, FEED_DASH)
 
 _LINES_PER_BLOCK = 2_000
 
@@ -88,12 +89,15 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
     empty line and for a file without records, so every file appears. ``per_file`` adds columns
     that depend only on the file and its header. A huge file is parsed by many tasks.
     """
-    is_feed = F.col("dataset").isin(*FEED_DATASETS)
-    null_words = F.when(is_feed, F.lit(list(FEED_NULL_WORDS))).otherwise(F.lit(list(NULL_WORDS)))
-    width = F.coalesce(F.array_size("header"), F.lit(0))
+    about_file = {
+        "null_words": F.lit(list(NULL_WORDS)),
+        "is_feed": F.col("dataset").isin(*FEED_DATASETS),
+        "column_count": F.coalesce(F.array_size("header"), F.lit(0)),
+        **(per_file or {}),
+    }
     lines = (
         _line_blocks(files)
-        .withColumns({"null_words": null_words, "column_count": width, **(per_file or {})})
+        .withColumns(about_file)
         .select("*", F.posexplode_outer("block").alias("line_offset", "line"))
         .withColumns({
             "line_number": F.col("first_line") + F.col("line_offset"),
@@ -112,7 +116,7 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
 
 def is_given(field: Column) -> Column:
     """Whether a field of :func:`split_records` holds a value; null if the record lacks it."""
-    return ~F.array_contains("null_words", field)
+    return ~(F.array_contains("null_words", field) | (F.col("is_feed") & (field == FEED_DASH)))
 
 
 def has_header(name: str) -> Column:

@@ -10,7 +10,7 @@ from tabflow.plans.regional.feed_files import screen_feed_files
 from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader, zero_filled
 from tabflow.plans.regional.reports import FIGURES, figure_reports, latest_figures
 from tabflow.plans.regional.trends import STATE_DAY, daily_cases_and_samples
-from tabflow.session import cached, concurrently
+from tabflow.session import concurrently
 from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tabflow.sources.tables import CSV_FILES
 from tabflow.sources.uploads import FEED_DATASETS
@@ -28,12 +28,12 @@ def follow_feed_files(
     good, bad = (AppendedTable(spark, f"{output_dir}/{name}") for name in ("reports", "rejected"))
 
     def store(batch: int, uploads: DataFrame) -> None:
-        with cached(screen_feed_files(uploads, aliases)) as records:
-            concurrently(
-                spark,
-                lambda: good.append(batch, kept(records)),
-                lambda: bad.append(batch, rejected(records)),
-            )
+        records = screen_feed_files(uploads, aliases)
+        concurrently(
+            spark,
+            lambda: good.append(batch, kept(records)),
+            lambda: bad.append(batch, rejected(records)),
+        )
 
     digest = F.unhex(F.sha2(F.to_json(F.struct("dataset", "file_name", "csv_text")), 256))
     files = CSV_FILES.stream(spark, input_dir).where(F.col("dataset").isin(*FEED_DATASETS))

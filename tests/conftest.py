@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "tabflow tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from tabflow.operators import evaluation
-from tabflow.operators.logistic import LogisticModel
+from tabflow.operators.scoring import LogisticModel
 from tests.support.brute_force import by_key, pairwise_auc
 from tests.support.compare import assert_rows
 

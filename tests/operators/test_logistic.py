@@ -6,7 +6,8 @@ from pyspark.ml.feature import VectorAssembler
 
 from tabflow.errors import TrainingError
 from tabflow.operators import grouped_logistic, logistic, newton
-from tabflow.operators.logistic import LogisticModel, Penalty, Problem, fit_logistic
+from tabflow.operators.logistic import Penalty, Problem, fit_logistic
+from tabflow.operators.scoring import LogisticModel
 from tests.support import brute_force
 
 FEATURES = ["income", "kids", "household", "never"]

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from tabflow.operators.screening import kept, rejected
+from tabflow.plans.uploads.profiles import audit_files
+from tabflow.sources.releases import current_release
 from tabflow.sources.uploads import load_uploads, read_typed, split_records
 from tests.support import made_up
 from tests.support.compare import assert_rows
@@ -32,6 +34,13 @@ def test_faulty_records_are_set_aside_with_their_line_and_reason(spark):
     )
 
 
+def test_the_audit_sets_every_bad_record_aside_unchanged(spark, output):
+    files = made_up.uploads(spark, "cases", 'a,b\n-,NA\n1\n x"y \n x"y ', None)
+    assert_rows(audit_files(files, output), [(1, "cases", 2, 2, 1, 2, 3), (2, "cases", *[0] * 5)])
+    bad = current_release(spark, output).read("rejected").select("file_id", "line_number", "record")
+    assert_rows(bad, [(1, 4, ' x"y '), (1, 5, ' x"y ')])
+
+
 def test_one_huge_file_is_parsed_whole_by_several_tasks(spark):
     files = made_up.uploads(spark, "loans", "\n".join(map(str, range(1, 40_002))))
     records = split_records(files).withColumn("task", F.spark_partition_id())
