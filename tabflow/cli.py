@@ -200,13 +200,16 @@ def train_loans(
     model: str,
     seed: int = DEFAULT_SEED,
     final: bool = False,
+    output: str | None = None,
 ) -> None:
-    """Train the default model and publish it as the next version."""
+    """Publish the default model's next version and, with --output, the scores of both sides."""
     if final:
         loans = tables.LOAN_HISTORY.load(spark, history)
         loan_jobs.publish_final_model(loans, tables.PROFESSION_GROUPS.load(spark, groups), model)
     else:
-        loan_jobs.run_training(spark, history, groups, model, seed)
+        scores = loan_jobs.run_training(spark, history, groups, model, seed)
+        if output is not None:
+            publish_table(scores, output, "scores")
 
 
 @_command

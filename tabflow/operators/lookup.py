@@ -74,14 +74,21 @@ class Lookup:
         return attached.withColumn(column, replaced).drop("_replacement")
 
 
+def _hot_keys(rows: DataFrame, key: Column) -> list[str]:
+    """At most ``1 / _HOT_SHARE`` keys, among them all frequent ones. A stream cannot be counted."""
+    if rows.isStreaming:
+        return []
+    return rows.select(key.alias("key")).dropna().stat.freqItems(["key"], _HOT_SHARE).first()[0]
+
+
 def _salted_join(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
-    """Left join that spreads null and frequent keys over many tasks.
+    """Left join that spreads null and hot keys over many tasks, copying only the hot entries.
 
-    At most ``1 / _HOT_SHARE`` keys are frequent, and only their entries are copied.
+    The salt hashes a row's values and its partition, so it spreads copies of one row too, and
+    is the same in a retried task.
     """
-    keys = rows.select(key.alias("key")).dropna()
-    hot = keys.stat.freqItems(["key"], _HOT_SHARE).first()[0]
-    spread = F.pmod(F.xxhash64("*"), F.lit(_SALTS))
+    hot = _hot_keys(rows, key)
+    spread = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(_SALTS))
     salted = rows.withColumn("_salt", F.when(key.isNull() | key.isin(hot), spread).otherwise(0))
     last_copy = F.when(F.col("_key").isin(hot), _SALTS - 1).otherwise(0)
     copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))

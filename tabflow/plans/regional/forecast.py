@@ -4,7 +4,7 @@ Running totals in the feed lose digits, fall and jump, so medians stand in for t
 exponential means. The input is ``trends.daily_confirmed``, at most one row per state and day.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 14
@@ -15,10 +15,12 @@ _HALF_LIFE_REPORTS = 2
 _DAMPING = 0.98
 # The starting level is the median of this many last reports, each brought up to date.
 _LEVEL_REPORTS = 3
+# The weighted quantiles of new cases per day behind the low, expected and high forecasts.
+_PACE_QUANTILES = [0.05, 0.5, 0.95]
 
 
 def _level_and_trend(daily: DataFrame) -> DataFrame:
-    """Each state's ``level`` on its last date, and its ``trend`` in new cases per day."""
+    """Each state's ``level`` on its last date, and its ``slow``, ``trend`` and ``fast`` pace."""
     newest_first = Window.partitionBy("state_name").orderBy(F.desc("report_date"))
     rise = F.col("confirmed").cast("double") - F.lead("confirmed").over(newest_first)
     steps = daily.withColumns({
@@ -27,11 +29,15 @@ def _level_and_trend(daily: DataFrame) -> DataFrame:
         "per_day": rise / F.datediff("report_date", F.lead("report_date").over(newest_first)),
     })
     whole_weight = F.ceil(F.pow(2.0, 40 - F.col("reports_ago") / _HALF_LIFE_REPORTS))
+    paces = F.percentile("per_day", _PACE_QUANTILES, whole_weight)
+    slow, trend, fast = (F.greatest(paces[place], F.lit(0.0)) for place in range(3))
     recent = F.when(F.col("reports_ago") < _LEVEL_REPORTS, F.struct("confirmed", "days_ago"))
     states = steps.groupBy("state_name").agg(
         F.max("report_date").alias("last_date"),
         F.max_by("confirmed", "report_date").alias("last_confirmed"),
-        F.greatest(F.percentile("per_day", 0.5, whole_weight), F.lit(0.0)).alias("trend"),
+        slow.alias("slow"),
+        trend.alias("trend"),
+        fast.alias("fast"),
         F.collect_list(recent).alias("recent"),
     )
     levels = F.transform("recent", lambda past: past.confirmed + past.days_ago * F.col("trend"))
@@ -42,11 +48,15 @@ def _level_and_trend(daily: DataFrame) -> DataFrame:
 def project(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The expected total and new cases for each of the days after a state's last report.
 
-    Totals never fall. A state with a single report is expected to stay where it is.
+    The low and high totals assume the slow and the fast end of the state's recent pace, the latter
+    undamped. Totals never fall. A state with a single report is expected to stay where it is.
     """
     days, trend = F.col("days_ahead"), F.col("trend")
     damped_days = _DAMPING * (1 - F.pow(_DAMPING, days)) / (1 - _DAMPING)
-    total = F.rint(F.col("level") + trend * damped_days).try_cast("bigint")
+
+    def total(new_cases: Column) -> Column:
+        return F.rint(F.col("level") + new_cases).try_cast("bigint")
+
     return (
         _level_and_trend(daily)
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -56,7 +66,9 @@ def project(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
             "last_confirmed",
             days,
             F.date_add("last_date", days).alias("forecast_date"),
-            total.alias("forecast_confirmed"),
+            total(trend * damped_days).alias("forecast_confirmed"),
+            total(F.col("slow") * damped_days).alias("forecast_low"),
+            total(F.col("fast") * days).alias("forecast_high"),
             (trend * F.pow(_DAMPING, days)).alias("forecast_new_cases"),
         )
     )
@@ -66,6 +78,7 @@ def backtest(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Errors by days ahead, when each state's last ``horizon`` days are hidden from the forecast.
 
     ``skill`` is the share of error saved against repeating the last total; 1 would be perfect.
+    ``coverage`` is the share of reported totals that lie between the low and the high forecast.
     """
     last_date = F.max("report_date").over(Window.partitionBy("state_name"))
     shown = daily.withColumn("age", F.datediff(last_date, "report_date"))
@@ -74,6 +87,7 @@ def backtest(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     confirmed = F.col("confirmed").cast("double")
     error = F.avg(F.abs(confirmed - F.col("forecast_confirmed")))
     no_change_error = F.avg(F.abs(confirmed - F.col("last_confirmed")))
+    in_range = confirmed.between(F.col("forecast_low"), F.col("forecast_high"))
     return (
         forecasts.join(actual, ["state_name", "forecast_date"])
         .groupBy("days_ahead")
@@ -82,5 +96,6 @@ def backtest(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
             error.alias("mean_error"),
             no_change_error.alias("no_change_error"),
             (1 - F.try_divide(error, no_change_error)).alias("skill"),
+            F.avg(in_range.cast("int")).alias("coverage"),
         )
     )

@@ -149,7 +149,7 @@ def top_active_states_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's expected confirmed total for the two weeks after its last report."""
+    """Each state's low, expected and high confirmed total for two weeks past its last report."""
     return forecast.project(trends.daily_confirmed(FeedReader(spark, data_dir).reports(CASES)))
 
 

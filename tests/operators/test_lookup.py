@@ -43,6 +43,15 @@ def test_hot_and_null_keys_are_spread_when_the_lookup_is_too_large(spark, monkey
     assert per_task.agg(F.max("count")).first()[0] < 500
 
 
+def test_copies_of_one_row_are_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    copies = spark.range(1000, numPartitions=100).selectExpr("'7' AS key")
+    rows = copies.union(spark.range(1).selectExpr("string(id)"))
+    attached = squares(spark, 2000).attach(rows, F.col("key"), "value")
+    per_task = attached.groupBy("value", F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 500
+
+
 def test_keys_may_hold_any_text(spark):
     pairs = [('"\\\n', "x"), ("", "y"), ("\U0001d538", "z")]
     replacements = Lookup.of(spark.createDataFrame(pairs, "key string, value string"))

@@ -1,10 +1,12 @@
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from tabflow.plans.regional import forecast, queries
-from tests.support.brute_force import by_key
+from tabflow.plans.regional.duckdb_sql import STATE_DAYS
+from tests.support.brute_force import by_key, sql_table
 
 
 def test_trends_are_followed_through_gaps_and_bad_reports(spark):
@@ -36,3 +38,11 @@ def test_the_forecast_beats_no_change_on_hidden_days(spark, data_dir):
     errors = by_key(queries.state_forecast_backtest(spark, larger_dir), "days_ahead")
     assert errors.index.tolist() == list(range(1, 15))
     assert errors.mean_error @ errors.forecasts < 0.8 * (errors.no_change_error @ errors.forecasts)
+    assert errors.coverage.mean() > 0.75
+
+
+def test_every_state_with_a_dated_total_gets_an_ordered_range(spark, odd_dir):
+    result = by_key(queries.state_case_forecast(spark, odd_dir), "state_name", "days_ahead")
+    states = sql_table(odd_dir, f"WITH {STATE_DAYS} SELECT DISTINCT state_name FROM case_days")
+    assert set(result.index) == set(product(states.state_name, range(1, 15)))
+    assert result.forecast_confirmed.between(result.forecast_low, result.forecast_high).all()

@@ -89,6 +89,8 @@ def test_a_resumed_scoring_job_reuses_its_model(spark, odd_dir, output, labelled
     invalid = current_release(spark, f"{output}/scores").read("invalid")
     assert invalid.count() == (~requests.is_valid).sum()
     assert invalid.where("age = double('inf')").count() == 1
+    unbroken = by_key(queries.survival_scoring_job(spark, odd_dir), "request_id")
+    assert unbroken.equals(answers)
     trial = by_key(queries.survival_scoring(spark, odd_dir), "request_id")
     assert trial.p_survive.values == close_to(answers.p_survive.dropna())
 
@@ -153,6 +155,16 @@ def test_lists_without_outcomes_are_filled_and_scored(spark, output):
         assert file.read_text().startswith("file_id,passenger_id,p_survive,predicted\n")
 
 
+def test_uploaded_lists_get_the_final_model_s_scores(spark, odd_dir, complete):
+    unlabelled = "SELECT file_id FROM csv_files WHERE csv_text NOT LIKE '%Survived%'"
+    records = f"(FROM ({duckdb_sql.PASSENGER_FILE_RECORDS}) WHERE file_id IN ({unlabelled}))"
+    listed = sql_table(odd_dir, duckdb_sql.features(records, "file_id, passenger_id"))
+    order = ["file_id", "passenger_id", "p_survive"]
+    expected = listed.assign(p_survive=scores(listed, complete))[order].sort_values(order)
+    result = queries.score_passenger_files(spark, odd_dir).toPandas()[order].sort_values(order)
+    assert result.values == close_to(expected)
+
+
 def test_approximate_medians_lie_in_the_middle(spark, odd_dir):
     sql = "SELECT passenger_id, sex, pclass, if(isfinite(age), age, NULL) AS known FROM passengers"
     filled = by_key(queries.approx_age_imputation(spark, odd_dir), "passenger_id")

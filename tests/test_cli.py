@@ -25,7 +25,7 @@ SESSIONS = {
         refresh-risk --history {loan_history} --uploads {csv_files} --output {out}/risk
     """,
     "loans": """
-        train-loans {training} --model {out}/job/model
+        train-loans {training} --model {out}/job/model --output {out}/sides
         loan-job {training} --requests {loan_requests} --output {out}/job
         retrain-loans {training} --uploads {csv_files} --model {out}/job/model
         score-loans --requests {loan_requests} --model {out}/job/model --output {out}/scores
