@@ -11,24 +11,31 @@ _YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)"
 _DASHED = rf"(\d\d?)-(\d\d?)-{_YEAR}"
 
 
-def _parse(text: Column, forms: str, as_iso: str) -> Column:
-    """Rewrite text of the given forms as year-month-day and cast it.
+def _as_iso(text: Column, forms: str, groups: str) -> Column:
+    """Text of the given forms as year-month-day. Any other text leaves only the two dashes."""
+    return F.regexp_replace(F.trim(text), rf"(?s)\A(?:{forms}|.*)\z", groups)
+
+
+def parse_date(text: Column, dashed_only: Column | bool) -> Column:
+    """:func:`parse_date_dashed` where ``dashed_only`` holds, else :func:`parse_date_dayfirst`.
 
     One pattern match per row is several times cheaper than trying date formats in turn, where
-    every miss throws inside the JVM. Text of any other form leaves only the two dashes.
+    every miss throws inside the JVM.
     """
-    iso = F.regexp_replace(F.trim(text), rf"(?s)\A(?:{forms}|.*)\z", as_iso)
+    dashed = _as_iso(text, _DASHED, "$3-$2-$1")
+    any_form = _as_iso(text, f"{_DAY_FIRST}|{_YEAR_FIRST}", "$4$5-$3$6-$1$7")
+    iso = F.when(F.lit(dashed_only), dashed).otherwise(any_form)
     return F.nullif(iso, F.lit("--")).try_cast("date")
 
 
 def parse_date_dayfirst(text: Column) -> Column:
     """A real date written as d/m/yyyy, d-m-yyyy or yyyy-m-d, else null. Outer spaces are fine."""
-    return _parse(text, f"{_DAY_FIRST}|{_YEAR_FIRST}", "$4$5-$3$6-$1$7")
+    return parse_date(text, dashed_only=False)
 
 
 def parse_date_dashed(text: Column) -> Column:
     """A real date written as d-m-yyyy, else null. Outer spaces are fine."""
-    return _parse(text, _DASHED, "$3-$2-$1")
+    return parse_date(text, dashed_only=True)
 
 
 def is_blank(text: Column) -> Column:
@@ -36,11 +43,6 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def is_malformed_dashed(text: Column) -> Column:
-    """Whether text is neither blank nor a real d-m-yyyy date."""
-    return ~is_blank(text) & parse_date_dashed(text).isNull()
-
-
 def parse_date_strict(text: Column) -> Column:
     """Like :func:`parse_date_dashed`, but malformed text fails the job. Blank text gives null."""
     failure = F.raise_error(F.concat(F.lit("not a d-m-yyyy date: "), text))

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.columns import compute_once
 from tabflow.operators.latest import last_row_per_key
 from tabflow.operators.screening import kept, reject, select_screened
 from tabflow.plans.loans.features import NUMBERS
@@ -65,7 +64,7 @@ def _refusal() -> Column:
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The loan files that do not have all of the history's columns, with the reason."""
-    checked = compute_once(file_headers(_loan_files(files)), reason=_refusal())
+    checked = file_headers(_loan_files(files)).withColumn("reason", _refusal())
     return checked.where("reason IS NOT NULL").select("file_id", "file_name", "reason")
 
 

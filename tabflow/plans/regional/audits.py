@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.errors import FeedRefusedError
-from tabflow.functions.dates import is_blank, is_malformed_dashed
-from tabflow.functions.numbers import is_broken_count, is_missing
+from tabflow.functions.dates import is_blank, parse_date_dashed
+from tabflow.functions.numbers import is_missing, to_count
+from tabflow.operators.columns import compute_once
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.screening import REASON
 from tabflow.plans.regional.feeds import NATIONAL_ROLLUP, PSEUDO_STATES, DateRule, Feed
@@ -23,23 +24,26 @@ def stack_feeds(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def check_strictly(raw: DataFrame, feed: Feed) -> DataFrame:
     """Missing values, violations and the first offender for each column with a strict rule."""
-    rules: dict[str, tuple[Column, Column]] = {}
+    # Each column becomes whether it is faulty, or null where it is missing.
+    faulty: dict[str, Column] = {}
     if feed.date_rule is DateRule.STRICT:
         text = F.col(feed.date_column)
-        rules[feed.date_column] = is_blank(text), is_malformed_dashed(text)
+        faulty[feed.date_column] = F.when(~is_blank(text), F.isnull("date"))
+        raw = compute_once(raw, date=parse_date_dashed(text))
     for name in feed.counters:
         if feed.table.types[name] == "double":
-            rules[name] = is_missing(F.col(name)), is_broken_count(F.col(name))
+            faulty[name] = F.when(~is_missing(F.col(name)), to_count(F.col(name)).isNull())
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(missing).alias("missing_values"),
-            F.count_if(broken).alias("violations"),
-            F.min(F.when(broken, F.col("row_id"))).alias("first_row_id"),
+            F.count_if(F.isnull(name)).alias("missing_values"),
+            F.count_if(name).alias("violations"),
+            F.min(F.when(F.col(name), F.col("row_id"))).alias("first_row_id"),
         )
-        for name, (missing, broken) in rules.items()
+        for name in faulty
     ]
-    return raw.agg(F.array(*findings).alias("findings")).select(
+    checked = raw.withColumns(faulty).agg(F.array(*findings).alias("findings"))
+    return checked.select(
         F.lit(feed.name).alias("feed"),
         F.inline("findings"),
         (F.array_max("findings.violations") == 0).alias("feed_passes"),

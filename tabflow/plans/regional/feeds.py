@@ -10,7 +10,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.functions.dates import is_blank, parse_date_dashed, parse_date_dayfirst
+from tabflow.functions.dates import is_blank, parse_date
 from tabflow.functions.numbers import coerce_text_to_long, is_broken_count, to_count
 from tabflow.operators.columns import compute_once, exclude_values, is_none_of
 from tabflow.operators.lookup import Lookup
@@ -69,10 +69,9 @@ FEEDS = (CASES, TESTING, VACCINATION)
 def read_dates(screened: DataFrame, rule: Column) -> DataFrame:
     """Turn ``date_text`` into ``report_date`` under a :class:`DateRule` that may vary by row."""
     text, strict = F.col("date_text"), rule == DateRule.STRICT.name
-    date = F.when(strict, parse_date_dashed(text)).otherwise(parse_date_dayfirst(text))
     dated = F.col("report_date").isNotNull()
     malformed = F.when(strict & ~dated & ~is_blank(text), "date is not a real d-m-yyyy date")
-    checked = reject(compute_once(screened, report_date=date), malformed)
+    checked = reject(compute_once(screened, report_date=parse_date(text, strict)), malformed)
     return drop_unless(checked, (rule == DateRule.LENIENT.name) | dated)
 
 

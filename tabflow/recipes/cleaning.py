@@ -64,7 +64,7 @@ def parse_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_date_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Testing dates under the strict rule. Malformed ones are marked instead of failing."""
     text = F.col("report_date")
-    malformed = dates.is_malformed_dashed(text)
+    malformed = ~dates.is_blank(text) & dates.parse_date_dashed(text).isNull()
     date = F.when(~malformed, dates.parse_date_strict(text)).alias("parsed")
     reports = TESTING_REPORTS.read(spark, data_dir)
     return reports.select("row_id", text, date, malformed.alias("malformed"))

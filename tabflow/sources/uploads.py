@@ -52,11 +52,9 @@ def file_headers(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
-    return (
-        compute_once(files, lines=lines)
-        .withColumn("header_line", F.get(F.array_remove("lines", ""), 0))
-        .withColumn("header", F.transform(split_fields(F.col("header_line")), unescape))
-    )
+    header_line = F.get(F.array_remove("lines", ""), 0)
+    split = files.withColumn("lines", lines).withColumn("header_line", header_line)
+    return compute_once(split, header=F.transform(split_fields(F.col("header_line")), unescape))
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:

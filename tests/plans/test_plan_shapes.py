@@ -51,6 +51,10 @@ def test_latest_figures_are_hashed_and_read_only_their_columns(spark, data_dir,
     assert not re.search("Sort|resident_cases|negative_samples|received_at", plan)
 
 
+def test_each_feed_s_dates_are_parsed_once(spark, data_dir, plan_of):
+    assert plan_of(regional.state_scoreboard(spark, data_dir)).count("regexp_replace") == 3
+
+
 def test_the_top_ten_are_cut_before_the_shuffle_by_date(spark, data_dir, plan_of):
     assert "10, Partial" in plan_of(regional.top_active_states_by_day(spark, data_dir))
 
