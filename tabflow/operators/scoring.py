@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from tabflow.operators.columns import quoted
 
 INTERCEPT = "intercept"
 
+# One sum of hundreds of terms nests too deeply for Spark to analyse, so it is added up in groups.
+_TERMS_PER_SUM = 32
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -64,7 +69,9 @@ def _margin(features: Iterable[str], terms: Sequence[str]) -> Column:
     """The margin, given SQL for the intercept and for each feature's weight."""
     intercept, *weights = terms
     products = (f"{quoted(name)} * {w}" for name, w in zip(features, weights, strict=True))
-    return F.expr(" + ".join([intercept, *products]))
+    summands = [intercept, *products]
+    starts = range(0, len(summands), _TERMS_PER_SUM)
+    return reduce(add, (F.expr(" + ".join(summands[i : i + _TERMS_PER_SUM])) for i in starts))
 
 
 def _with_scores(rows: DataFrame, margin: Column, name: str) -> DataFrame:
