@@ -16,6 +16,7 @@ def test_day_comes_first_in_all_three_forms(spark):
 
 
 def test_anything_else_is_undated(spark):
+    # Corrupted dates, made up for the test.
     texts = [
         "31/02/2021", "3/4-2021", "3/4/21", "2021/04/03", "3/4/20211", "003/4/2021", "1/1/0000",
         "2021-04-03T00", "3/4/2021\n", "\t3/4/2021", "2021", "--", "", None,

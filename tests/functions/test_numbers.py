@@ -17,6 +17,7 @@ def either_mode(spark, request):
 
 
 def test_text_counts_are_cut_toward_zero_and_junk_is_zero(either_mode):
+    # Corrupted counts, made up for the test.
     expected = {
         "12.7": 12, "-12.7": -12, " +8 ": 8, "007": 7, ".9": 0, "5.": 5, " 1.55E1 ": 15,
         "9007199254740993.5": 2**53 + 1, "-9223372036854775808": -(2**63), "9223372036854775808": 0,

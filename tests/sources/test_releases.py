@@ -29,6 +29,7 @@ def test_missing_and_damaged_parts_are_refused(spark, output):
         current_release(spark, output)
     publish_table(spark.range(10), output, "rows")
     release = current_release(spark, output)
+    # The damage is made up for the test.
     next(Path(release.path("rows")).glob("*.parquet")).write_bytes(b"")
     for name in ("rows", "other"):
         with pytest.raises(NotPublishedError, match=f"{name} is missing or damaged"):

@@ -21,7 +21,8 @@ def test_every_fault_is_named(spark):
 def test_absent_and_unreadable_tables_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="cannot load people"):
         PEOPLE.read(spark, str(tmp_path))
-    (tmp_path / "people.parquet").write_text("made-up text in place of Parquet")
+    # A corrupted file, made up for the test.
+    (tmp_path / "people.parquet").write_text("not Parquet")
     with pytest.raises(InputError, match="cannot load people"):
         PEOPLE.read(spark, str(tmp_path))
 
