@@ -28,6 +28,7 @@ def _level_and_trend(daily: DataFrame) -> DataFrame:
         "days_ago": F.datediff(F.first("report_date").over(newest_first), "report_date"),
         "per_day": rise / F.datediff("report_date", F.lead("report_date").over(newest_first)),
     })
+    # ``percentile`` takes whole weights, so the newest report starts from a large power of two.
     whole_weight = F.ceil(F.pow(2.0, 40 - F.col("reports_ago") / _HALF_LIFE_REPORTS))
     paces = F.percentile("per_day", _PACE_QUANTILES, whole_weight)
     slow, trend, fast = (F.greatest(paces[place], F.lit(0.0)) for place in range(3))

@@ -19,6 +19,7 @@ from functools import partial
 from posixpath import basename
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -118,14 +119,19 @@ def publish_screened(
     return written
 
 
+def _open(spark: SparkSession, folder: str, version: str) -> Release:
+    try:
+        manifest = json.loads(Location(spark, f"{folder}/{version}/{_MANIFEST}").read_text())
+    except (Py4JJavaError, ValueError) as cause:
+        raise NotPublishedError(f"{folder}/{version} has no readable manifest") from cause
+    return Release(spark, folder, version, **manifest)
+
+
 def find_release(spark: SparkSession, folder: str) -> Release | None:
     """The newest complete release in a folder, if there is one."""
     for version in _versions(spark, folder):
         if Location(spark, f"{folder}/{version}/{_MARKER}").exists():
-            manifest = Location(spark, f"{folder}/{version}/{_MANIFEST}")
-            if not manifest.exists():
-                raise NotPublishedError(f"{folder}/{version} is incomplete: it has no manifest")
-            return Release(spark, folder.rstrip("/"), version, **json.loads(manifest.read_text()))
+            return _open(spark, folder.rstrip("/"), version)
     return None
 
 

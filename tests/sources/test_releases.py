@@ -36,6 +36,9 @@ def test_missing_and_damaged_parts_are_refused(spark, output):
             release.read(name)
     with pytest.raises(NotPublishedError, match="lacks weights"):
         release.fact("weights")
+    Path(release.path("manifest.json")).write_text("{")
+    with pytest.raises(NotPublishedError, match="no readable manifest"):
+        current_release(spark, output)
 
 
 @pytest.mark.parametrize("size", [0, 3])
