@@ -87,11 +87,11 @@ def current_testing(table: MergedTable) -> DataFrame:
 
 
 def _fold_figures(rows: DataFrame) -> DataFrame:
-    newest = [
-        F.max_by(column, f"{name}_rank").alias(column)
-        for name in FIGURES
-        for column in (name, f"{name}_date", f"{name}_rank")
-    ]
+    newest = []
+    for name in FIGURES:
+        date, rank = f"{name}_date", f"{name}_rank"
+        newest.append(F.max_by(name, rank).alias(name))
+        newest += [F.max(date).alias(date), F.max(rank).alias(rank)]
     return rows.groupBy("state_name").agg(*newest)
 
 
@@ -105,8 +105,9 @@ def merge_latest_figures(table: MergedTable, batch: Batch) -> None:
     for name in FIGURES:
         known = F.col(name).isNotNull()
         provenance[f"{name}_date"] = F.when(known, F.col("report_date"))
-        provenance[f"{name}_rank"] = F.when(known, report_rank())
-    changes = _fold_figures(batch.rows.dropna(subset=["state_name"]).withColumns(provenance))
+        provenance[f"{name}_rank"] = F.when(known, F.col("rank"))
+    ranked = batch.rows.dropna(subset=["state_name"]).withColumn("rank", report_rank())
+    changes = _fold_figures(ranked.withColumns(provenance))
     table.merge(batch.name, changes, lambda stored, new: _fold_figures(stored.unionByName(new)))
 
 
