@@ -12,16 +12,10 @@ from tabflow.functions.numbers import is_missing, to_count
 from tabflow.operators.columns import compute_once
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.screening import REASON
-from tabflow.plans.regional.feeds import NATIONAL_ROLLUP, PSEUDO_STATES, DateRule, Feed
+from tabflow.plans.regional.feeds import NATIONAL_ROLLUP, PSEUDO_STATES, DateRule, Feed, stack_feeds
 from tabflow.session import checkpoint
 
 
-def stack_feeds(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Several feeds as one table, told apart by ``feed``. Another feed's columns are null."""
-    labelled = [rows.select(F.lit(feed.name).alias("feed"), "*") for feed, rows in feeds.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
-
-
 def check_strictly(raw: DataFrame, feed: Feed) -> DataFrame:
     """Missing values, violations and the first offender for each column with a strict rule."""
     # Each column becomes whether it is faulty, or null where it is missing.

@@ -112,10 +112,16 @@ def merge_latest_figures(table: MergedTable, batch: Batch) -> None:
 
 
 def load_figures(table: MergedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
-    """Merge the testing and vaccination reports that the summary has not seen yet."""
+    """Merge what the summary has not seen yet, in ``batches`` per feed and in order of arrival.
+
+    Each feed has its own progress, so one may lag behind the other.
+    """
     figures = figure_reports(feeds.reports(TESTING), feeds.reports(VACCINATION))
-    arrivals = feeds.arrivals(TESTING).union(feeds.arrivals(VACCINATION))
-    for batch in arrival_batches(figures, arrivals, batches, table.finished_batches()):
+    finished, pending = table.finished_batches(), []
+    for feed in (TESTING, VACCINATION):
+        own = figures.where(F.col("feed") == feed.name)
+        pending += arrival_batches(own, feeds.arrivals(feed), batches, finished, feed.name)
+    for batch in sorted(pending, key=lambda batch: batch.name):
         merge_latest_figures(table, batch)
 
 

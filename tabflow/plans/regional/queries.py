@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.operators.screening import kept
 from tabflow.plans.regional import audits, forecast, incremental, jobs, reports, trends
-from tabflow.plans.regional.feeds import CASES, FEEDS, TESTING, UNASSIGNED, VACCINATION, FeedReader
+from tabflow.plans.regional.feeds import (
+    CASES,
+    FEEDS,
+    TESTING,
+    UNASSIGNED,
+    VACCINATION,
+    FeedReader,
+    stack_feeds,
+)
 from tabflow.session import fresh_folder
 from tabflow.sources.releases import publish_table
 from tabflow.sources.stored_tables import MergedTable
@@ -56,7 +64,7 @@ def clean_vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three feeds as one clean table, each under its own date rule."""
     feeds = FeedReader(spark, data_dir)
-    return audits.stack_feeds({feed: feeds.cleaned(feed) for feed in FEEDS}).drop("received_at")
+    return stack_feeds({feed: feeds.cleaned(feed) for feed in FEEDS}).drop("received_at")
 
 
 def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +122,9 @@ def testing_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_state_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest figures per state with their dates, merged batch by batch."""
+    """The latest figures per state with their dates, merged in two batches from each feed."""
     table = MergedTable(spark, fresh_folder(spark, "current-figures"))
-    incremental.load_figures(table, FeedReader(spark, data_dir))
+    incremental.load_figures(table, FeedReader(spark, data_dir), batches=2)
     return incremental.current_figures(table)
 
 
@@ -169,7 +177,7 @@ def strict_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning did with each feed's rows: how many it kept, dropped and rejected, and why."""
     feeds = FeedReader(spark, data_dir)
-    return audits.stack_feeds(
+    return stack_feeds(
         {feed: audits.cleaning_ledger(feeds.raw(feed), feeds.screened(feed)) for feed in FEEDS}
     )
 

@@ -7,6 +7,7 @@ from tabflow.functions.display import format_thousands
 from tabflow.operators.columns import total_or_zero
 from tabflow.operators.latest import latest_non_null_per_key, recency
 from tabflow.operators.ranking import distinct_sorted, number_rows
+from tabflow.plans.regional.feeds import TESTING, VACCINATION, stack_feeds
 
 PREFERRED_STATE = "Kestrany"
 FIGURES = ("samples", "doses", "individuals")
@@ -82,10 +83,11 @@ def default_state_series(cases: DataFrame, states: DataFrame) -> DataFrame:
 def figure_reports(testing: DataFrame, vaccination: DataFrame) -> DataFrame:
     """Both feeds as one table of ``FIGURES``, so that one aggregate replaces an outer join."""
     about = ["state_name", "report_date", "row_id", "received_at"]
-    return testing.selectExpr(*about, "total_samples AS samples").unionByName(
-        vaccination.selectExpr(*about, "total_doses AS doses", "total_individuals AS individuals"),
-        allowMissingColumns=True,
-    )
+    doses = ["total_doses AS doses", "total_individuals AS individuals"]
+    return stack_feeds({
+        TESTING: testing.selectExpr(*about, "total_samples AS samples"),
+        VACCINATION: vaccination.selectExpr(*about, *doses),
+    })
 
 
 def latest_figures(figures: DataFrame) -> DataFrame:

@@ -22,35 +22,41 @@ def _moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _cuts(arrivals: DataFrame, count: int) -> list[str]:
+    """The ends of equal spans from the first arrival to the last; none without arrivals."""
+    bounds = [extreme(arrivals[0]).cast("string") for extreme in (F.min, F.max)]
+    first, last = arrivals.agg(*bounds).first()
+    if first is None:
+        return []
+    start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
+    cuts = {start + (end - start) * step // count for step in range(1, count + 1)}
+    return [cut.isoformat(timespec="microseconds") for cut in sorted(cuts)]
+
+
 def arrival_batches(
     rows: DataFrame,
     arrivals: DataFrame,
     count: int = DEFAULT_BATCH_COUNT,
     finished: Sequence[str] = (),
+    source: str = "rows",
 ) -> list[Batch]:
-    """Cut the rows that arrived after the ``finished`` batches into equal spans of time.
+    """Cut what arrived after a source's ``finished`` batches into equal spans of time.
 
     ``arrivals`` is the rows' timestamp column alone, taken from the raw table so that finding
     the cuts cleans nothing. Each batch is then a range filter that reaches the Parquet scan.
 
-    A batch is named by the last moment it covers, so a restart goes on exactly where the last
-    finished batch ended, even if the table has grown or ``count`` has changed. Rows must
-    therefore become visible in order of arrival. A first load of no rows gets one empty batch,
-    which creates the table.
+    A batch is named by the last moment it covers and by its ``source``. A restart thus goes on
+    exactly where that source's last finished batch ended, even if the table has grown or
+    ``count`` has changed, provided that each source's rows become visible in order of arrival.
+    A first load of no rows gets one empty batch, which creates the table.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    (arrived,) = map(F.col, arrivals.columns)
-    if finished:
-        is_new = arrived > _moment(max(finished))
-        rows, arrivals = rows.where(is_new), arrivals.where(is_new)
-    first, last = arrivals.agg(F.min(arrived).cast("string"), F.max(arrived).cast("string")).first()
-    if first is None:
-        return [] if finished else [Batch(datetime.min.isoformat(), rows)]
-    start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
-    batches, remaining = [], rows
-    for cut in sorted({start + (end - start) * step // count for step in range(1, count + 1)}):
-        name = cut.isoformat(timespec="microseconds")
-        batches.append(Batch(name, remaining.where(arrived <= _moment(name))))
-        remaining = rows.where(arrived > _moment(name))
-    return batches
+    arrived, suffix = F.col(arrivals.columns[0]), f"_{source}"
+    loaded = [name.removesuffix(suffix) for name in finished if name.endswith(suffix)]
+    is_new = arrived > _moment(max(loaded)) if loaded else F.lit(True)
+    batches = []
+    for cut in _cuts(arrivals.where(is_new), count):
+        batches.append(Batch(cut + suffix, rows.where(is_new & (arrived <= _moment(cut)))))
+        is_new = arrived > _moment(cut)
+    return batches if batches or finished else [Batch(datetime.min.isoformat() + suffix, rows)]

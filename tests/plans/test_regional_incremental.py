@@ -3,7 +3,8 @@ from tabflow.plans.regional.feeds import TESTING, VACCINATION, FeedReader
 from tabflow.plans.regional.reports import figure_reports
 from tabflow.sources.batches import Batch
 from tabflow.sources.stored_tables import AppendedTable, MergedTable
-from tests.support.compare import assert_matches_sql
+from tests.support import made_up
+from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopped_before_publishing
 
 
@@ -34,3 +35,15 @@ def test_the_summary_takes_overlapping_batches_in_any_order(spark, odd_dir, outp
         incremental.merge_latest_figures(table, Batch(condition, figures.where(condition)))
     summary = incremental.current_figures(table)
     assert_matches_sql(summary, odd_dir, duckdb_sql.LATEST_FIGURES_WITH_DATES)
+
+
+def test_a_feed_that_lags_behind_the_other_loses_nothing(spark, tmp_path, output):
+    tested = dict(state_name="North", report_date="1-3-2024", total_samples=9.0)
+    vaccinated = dict(state_name="North", updated_on="1-3-2024", total_doses=4.0)
+    folder = made_up.data_folder(tmp_path / "feeds", testing_reports=[tested] * 3)
+    table = MergedTable(spark, output)
+    incremental.load_figures(table, FeedReader(spark, folder), batches=1)
+    received_earlier = made_up.arrow_table("vaccination_reports", [vaccinated])
+    made_up.deliver(folder, "vaccination_reports", received_earlier)
+    incremental.load_figures(table, FeedReader(spark, folder), batches=1)
+    assert_rows(incremental.current_figures(table).select("samples", "doses"), [(9, 4)])

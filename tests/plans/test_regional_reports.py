@@ -1,4 +1,4 @@
-"""The regional jobs on a few reports, made up for the tests, whose outcome is worked out by hand."""
+"""The regional jobs on a few reports made up for the tests, with outcomes worked out by hand."""
 
 from datetime import date
 from math import nan

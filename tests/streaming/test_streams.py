@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tabflow.operators import lookup
 from tabflow.plans.loans import duckdb_sql as loans_sql
 from tabflow.plans.loans import queries as loan_queries
 from tabflow.plans.passengers import duckdb_sql as passengers_sql
@@ -128,3 +129,23 @@ def test_a_batch_that_was_stored_just_before_a_stop_is_not_stored_again(spark, t
     catch_up([2, 3], table.append)
     assert_rows(table.read(), [(1,), (2,), (3,)])
     assert any(Path(output).glob("progress/state/**/*.changelog"))
+
+
+def test_a_running_stream_picks_up_new_files_with_aliases_of_any_size(
+    spark, tmp_path, output, monkeypatch
+):
+    monkeypatch.setattr(lookup, "INLINE_ENTRIES", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    aliases = [dict(alias_name="Nation", canonical_name="All States/UTs")]
+    reports = [dict(state_name=name, report_date="1/3/2024") for name in ("Nation", "North", None)]
+    inbox = made_up.data_folder(tmp_path / "inbox", state_aliases=aliases, case_reports=reports)
+    running = regional.follow_national_totals(spark, inbox, output, every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        made_up.deliver(inbox, "case_reports", made_up.arrow_table("case_reports", reports, 4))
+        # A trigger that listed the folder just before the delivery can end the first wait.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(regional.read_national_totals(spark, output).select("reports"), [(4,)])

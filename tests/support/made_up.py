@@ -57,10 +57,12 @@ def uploads(spark, dataset, *texts):
 
 
 def deliver(folder, name, rows):
-    """Add one file to a table in a data folder."""
+    """Add one file to a table in a data folder. A running stream sees it only once it is whole."""
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    file_name = f"part-{len(list(table_dir.iterdir()))}.parquet"
+    pq.write_table(rows, table_dir / f"_{file_name}")
+    (table_dir / f"_{file_name}").rename(table_dir / file_name)
 
 
 def data_folder(folder, **rows):
