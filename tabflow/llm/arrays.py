@@ -50,6 +50,11 @@ def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the size of their column ``text``."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+
+
 def utf8_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8; null counts as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -73,7 +73,11 @@ def with_fields(rows: DataFrame, result: Column, fields: Sequence[str]) -> DataF
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def in_order(position: Column | str, value: Column | str) -> Column:
-    """An aggregate: the values of a group, which must be small enough for one row, by position."""
-    entry = F.named_struct(F.lit("position"), position, F.lit("value"), value)
-    return F.sort_array(F.collect_list(entry))["value"]
+def lists_by(rows: DataFrame, key: str, position: str, value: str) -> DataFrame:
+    """Each key with its values in the order of their positions; a key is at most one document.
+
+    The rows are shuffled first, because gathering lists before a shuffle makes nothing smaller.
+    """
+    entries = rows.select(key, F.struct(position, F.col(value).alias("value")).alias("entry"))
+    values = F.sort_array(F.collect_list("entry"))["value"].alias(value)
+    return entries.repartition(key).groupBy(key).agg(values)

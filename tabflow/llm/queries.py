@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 
 from tabflow.llm import bpe
 from tabflow.llm.decontamination import find_benchmark_overlap
+from tabflow.llm.html_extraction import extract_main_text, fit_block_classifier
 from tabflow.llm.line_dedup import deduplicate_lines
 from tabflow.llm.simhash import near_duplicate_groups
-from tabflow.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, PAGES
+from tabflow.llm.substring_dedup import remove_repeated_substrings
+from tabflow.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tabflow.llm.token_store import write_token_store
 from tabflow.llm.tokenizer import Vocabulary, tokenizer_file
 from tabflow.llm.top_k import quantize, top_inner_products
+from tabflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tabflow.llm.warc import read_warc, write_warc
 from tabflow.session import fresh_folder
 
+TOXICITY_THRESHOLD = 0.3
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
@@ -44,6 +49,40 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder. A quarter of the labels, by a hash of the id, is held out."""
+    return fit_toxicity(_texts(spark, data_dir), LABELS.read(spark, data_dir).where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, with its three nearest labelled examples."""
+    return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(F.slice("evidence.id", 1, 3).cast("array<string>"), ",").alias("evidence_ids"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    removed = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"]
+    )
+    return remove_repeated_substrings(_texts(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        _size("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id that links of up to 4 bits reach."""
     groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=4, max_distance=4)
@@ -61,7 +100,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _size("item_ids").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = PAGES.read(spark, data_dir)
+    return extract_main_text(pages, fit_block_classifier(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
 

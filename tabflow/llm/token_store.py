@@ -199,7 +199,7 @@ def _write_shard(
     shard: pa.NativeFile, batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end: bytes
 ) -> Iterator[pa.RecordBatch]:
     written = 0
-    for piece in (batch[part] for batch in batches for part in arrays.text_slices(batch["text"])):
+    for piece in arrays.text_pieces(batches):
         payloads = [ids + end for ids in encoder.encode(piece["text"])]
         shard.write(b"".join(payloads))
         sizes = [len(payload) // len(end) for payload in payloads]
