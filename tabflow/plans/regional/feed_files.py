@@ -9,7 +9,7 @@ from tabflow.operators.lookup import Lookup
 from tabflow.operators.screening import select_screened
 from tabflow.plans.regional.feeds import TESTING, VACCINATION, DateRule, read_dates, unify_states
 from tabflow.plans.regional.reports import FIGURES, rank_by_samples
-from tabflow.sources.uploads import FEED_DATASETS, has_header, read_fields
+from tabflow.sources.uploads import FEED_FOLDERS, has_header, read_fields
 
 # The header of each counter in the files.
 COUNTER_HEADERS = {
@@ -44,7 +44,7 @@ def screen_feed_files(files: DataFrame, aliases: Lookup, fill_missing: bool = Tr
         **COUNTER_HEADERS,
     }
     per_file = {f"has_{name}": has_header(header) for name, header in COUNTER_HEADERS.items()}
-    own = files.where(F.col("dataset").isin(*FEED_DATASETS))
+    own = files.where(F.col("dataset").isin(*FEED_FOLDERS))
     records = read_dates(read_fields(own, headers, {**per_file, "rule": rule}), F.col("rule"))
 
     def counter(name: str) -> Column:

@@ -20,7 +20,7 @@ from tabflow.sources.storage import Location
 from tabflow.sources.tables import CSV_FILES
 
 # The regional feeds, whose files also write a missing value as a dash.
-FEED_DATASETS = ("cases", "testing", "vaccination")
+FEED_FOLDERS = ("cases", "testing", "vaccination")
 FEED_DASH = "-"
 FEED_NULL_WORDS = (*NULL_WORDS, FEED_DASH)
 
@@ -89,7 +89,7 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
     """
     about_file = {
         "null_words": F.lit(list(NULL_WORDS)),
-        "is_feed": F.col("dataset").isin(*FEED_DATASETS),
+        "is_feed": F.col("dataset").isin(*FEED_FOLDERS),
         "column_count": F.coalesce(F.array_size("header"), F.lit(0)),
         **(per_file or {}),
     }

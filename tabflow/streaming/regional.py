@@ -13,7 +13,7 @@ from tabflow.plans.regional.trends import STATE_DAY, daily_cases_and_samples
 from tabflow.session import concurrently
 from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tabflow.sources.tables import CSV_FILES
-from tabflow.sources.uploads import FEED_DATASETS
+from tabflow.sources.uploads import FEED_FOLDERS
 from tabflow.streaming.runner import first_deliveries, start_stream, start_upserts
 
 
@@ -36,7 +36,7 @@ def follow_feed_files(
         )
 
     digest = F.unhex(F.sha2(F.to_json(F.struct("dataset", "file_name", "csv_text")), 256))
-    files = CSV_FILES.stream(spark, input_dir).where(F.col("dataset").isin(*FEED_DATASETS))
+    files = CSV_FILES.stream(spark, input_dir).where(F.col("dataset").isin(*FEED_FOLDERS))
     uploads = first_deliveries(files.withColumn("digest", digest), "digest")
     return start_stream(uploads, output_dir, store, every)
 
