@@ -49,8 +49,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row comes back; null and empty texts have no ids.
     """
     vocabulary = Vocabulary.load(tokenizer_file())
-    encoded = bpe.encode(DOCUMENTS.conform(docs), vocabulary).withColumn("copy", F.col("ids"))
-    decoded = bpe.decode(encoded, vocabulary, ids_column="copy")
+    decoded = bpe.decode(bpe.encode(DOCUMENTS.conform(docs), vocabulary), vocabulary)
     return decoded.withColumns(
         {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("text", 256)}
     ).drop("text")

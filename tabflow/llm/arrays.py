@@ -50,9 +50,11 @@ def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_pieces(
+    batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column ``text``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
 
 
 def utf8_bytes(texts: pa.Array) -> list[bytes]:
@@ -65,6 +67,11 @@ def lists_of(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def list_offsets(lists: pa.Array) -> np.ndarray:
+    """Where each list starts among the flattened values; null counts as empty."""
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def structs_of(**fields) -> pa.StructArray:
     """Equally long columns as one struct per row."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

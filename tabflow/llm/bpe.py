@@ -1,8 +1,12 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 Spark splits the texts into words and the tokenizer sees each distinct word once. The ids come
-back by two joins. The most frequent words, which include every hot key, are a broadcast of
-bounded size. The long tail is a shuffle join whose results return to their documents by position.
+back by two joins. The long tail of words is a shuffle join, whose results return to their
+documents in the order of their positions. The most frequent words, which include every hot key,
+are a broadcast of bounded size.
+
+The broadcast joins run on Arrow batches: as Spark rows, the hundreds of words and ids of each
+document cost several times more than all the rest.
 """
 
 from collections.abc import Iterator
@@ -10,18 +14,21 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tabflow.errors import InputError
 from tabflow.llm import arrays
-from tabflow.llm.frames import attach, document_key, settle, spare_name
-from tabflow.llm.tokenizer import Vocabulary, packed_ids
+from tabflow.llm.frames import attach, document_key, settle, settled, spare_name
+from tabflow.llm.tokenizer import Vocabulary, WordSplitter, packed_ids
 
-# At most this many words of at most this size are broadcast: under 100 MB as a hash table.
+# At most this many words of at most this size are broadcast: under 64 MB with their ids.
 FREQUENT_WORDS = 2**19
-_FREQUENT_WORD_BYTES = 24
+_FREQUENT_WORD_BYTES = 20
+_PIECE_BYTES = 12 * 2**20
 
 
 def encode(
@@ -37,66 +44,75 @@ def encode(
     an input column named ``ids`` is replaced. Null and empty texts give no ids, and texts of any
     length are encoded whole. The tokenizer must be one that drops the white space between words.
     """
-    if not vocabulary.drops_white_space:
+    splitter, id_type = vocabulary.splitter, vocabulary.id_type
+    if splitter is None:
         raise InputError("a word table needs a tokenizer that drops white space between words")
     key = document_key(id_column, text_column)
-    spaced = F.replace(vocabulary.simplified(F.col(text_column)), F.lit("\n"), F.lit(" "))
-    words = F.split(spaced, " ")
-    occurrences = documents.select(key.alias("document"), words.alias("words")).select(
-        "document", F.posexplode("words").alias("position", "word")
-    )
-    table = settle(word_table(occurrences, vocabulary))
-    frequent = F.broadcast(settle(_most_frequent(table, frequent_words)))
-    rare = settle(
-        occurrences.join(frequent, "word", "left_anti")
-        .join(table.hint("merge"), "word")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))))
-    )
-
-    rare_name = spare_name(documents, "rare")
-    by_position = _side_by_side(
-        attach(documents, key, rare, rare_name),
-        [text_column, rare_name],
-        word=words,
-        rare=_at_positions(F.col(rare_name)),
-    )
-    parts = by_position.join(frequent, "word", "left").select("row", F.coalesce("ids", "rare"))
-    return _reassemble(parts, "ids", vocabulary.id_type)
-
-
-def word_table(occurrences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` with its ``count`` and its packed ``ids``."""
-    shared = occurrences.sparkSession.sparkContext.broadcast(vocabulary.tokenizer)
-    id_type = vocabulary.id_type
+    texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
+    with settled(word_table(texts.select("text"), vocabulary)) as table:
+        shared = documents.sparkSession.sparkContext.broadcast
+        frequent = shared(_most_frequent(table, frequent_words))
+        rare = settle(
+            _rare_words(texts, splitter, frequent)
+            .join(table.hint("merge"), "word")
+            .groupBy("document")
+            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"])
+        )
+
+    @F.arrow_udf("array<int>")
+    def join_ids(batch: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays(
+            [
+                _join_ids(splitter.split(batch[part]), frequent.value, rare_ids[part], id_type)
+                for part in arrays.text_slices(batch, _PIECE_BYTES)
+            ]
+        )
+
+    name = spare_name(documents, "rare")
+    # Otherwise Spark would repeat the step inside every later function that reads the ids.
+    ids = join_ids.asNondeterministic()(text_column, name)
+    return attach(documents, key, rare, name).withColumn("ids", ids).drop(text_column, name)
+
+
+def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each distinct ``word`` of a column ``text``, with its ``count`` and its packed ``ids``."""
+    tokenizer = texts.sparkSession.sparkContext.broadcast(vocabulary.tokenizer)
+    splitter, id_type = vocabulary.splitter, vocabulary.id_type
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in arrays.text_pieces(batches, _PIECE_BYTES):
+            words = splitter.split(piece["text"])
+            columns = [words.vocabulary.cast(pa.string()), np.bincount(words.codes)]
+            yield pa.record_batch(columns, ["word", "count"])
 
     @F.arrow_udf("binary")
     def encode_words(words: pa.Array) -> pa.Array:
-        return pa.array(packed_ids(shared.value, words.to_pylist(), id_type), pa.binary())
+        return pa.array(packed_ids(tokenizer.value, words.to_pylist(), id_type), pa.binary())
 
-    return occurrences.groupBy("word").count().withColumn("ids", encode_words("word"))
+    counts = texts.mapInArrow(count_words, "word string, count long")
+    distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    return distinct.withColumn("ids", encode_words("word"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
-    """Replace each list of ids by the ``text`` of its pieces, special tokens included.
+    """Add the ``text`` of each list of ids, by a join with the broadcast table of pieces.
 
-    Pieces are joined by spaces, as by a tokenizer that has no decoder. Null and unknown ids are
-    skipped, and a null or empty list gives an empty text. Other columns pass through, except that
-    one named ``text`` is replaced. Nothing is shuffled: the pieces are as many as the vocabulary.
+    Pieces are joined by spaces, as by a tokenizer that has no decoder, and special tokens stay.
+    Null and unknown ids are skipped, and a null or empty list gives an empty text. Other columns
+    pass through, except that one named ``text`` is replaced. Nothing is shuffled.
     """
     if vocabulary.has_decoder:
         raise InputError("a table of pieces cannot stand for this tokenizer's own decoder")
     numbers = vocabulary.tokenizer.get_vocab()
-    pieces = pa.table(
-        {
-            "id": pa.array(numbers.values(), pa.int32()),
-            "piece": [f" {piece}".encode() for piece in numbers],
-        }
-    )
-    table = F.broadcast(encoded.sparkSession.createDataFrame(pieces))
-    ids = _side_by_side(encoded, [ids_column], id=F.coalesce(ids_column, F.array()))
-    decoded = _reassemble(ids.join(table, "id", "left").select("row", "piece"), "text")
-    return decoded.withColumn("text", F.substr("text", F.lit(2)).cast("string"))
+    columns = [pa.array(numbers.values(), pa.int32()), [f" {piece}" for piece in numbers]]
+    pieces = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns, ["id", "piece"]))
+
+    @F.arrow_udf("string")
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        parts = arrays.bounded_slices(np.diff(arrays.list_offsets(lists)), arrays.PIECE_BYTES)
+        return pa.concat_arrays([_join_pieces(lists[part], pieces.value) for part in parts])
+
+    return encoded.withColumn("text", join_pieces(ids_column))
 
 
 def as_uint32(ids: Column | str) -> Column:
@@ -104,71 +120,53 @@ def as_uint32(ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def pack(lists: pa.Array) -> pa.Array:
-        offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return arrays.binaries_of(4 * offsets, lists.flatten().to_numpy().astype("<u4"))
+        values = lists.flatten().to_numpy().astype("<u4")
+        return arrays.binaries_of(4 * arrays.list_offsets(lists), values)
 
     return pack(ids)
 
 
-def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
-    """Up to ``limit`` short words. A histogram of a few hundred bins spares sorting the table."""
+def _most_frequent(table: DataFrame, limit: int) -> tuple[pa.Array, pa.Array]:
+    """Up to ``limit`` short words and their ids. A small histogram spares sorting the table."""
     short = table.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
     binned = short.withColumn("bin", F.floor(8 * F.log2("count")))
     histogram = sorted(binned.groupBy("bin").count().collect(), reverse=True)
     totals = accumulate(words for _, words in histogram)
     fitting = [row.bin for row, total in zip(histogram, totals) if total <= limit]
-    return binned.where(F.col("bin").isin(fitting)).select("word", "ids")
-
-
-def _at_positions(entries: Column) -> Column:
-    """Sorted ``(position, ids)`` entries as a list with null at all other positions."""
-
-    def padded(entry: Column, index: Column) -> Column:
-        gap = entry["position"] - F.coalesce(F.get(entries, index - 1)["position"], F.lit(-1)) - 1
-        return F.concat(F.array_repeat(F.lit(None).cast("binary"), gap), F.array(entry["ids"]))
-
-    return F.coalesce(F.flatten(F.transform(entries, padded)), F.array())
-
-
-def _side_by_side(rows: DataFrame, dropped: list[str], **lists: Column) -> DataFrame:
-    """One row per position of the lists. The first holds the input ``row``, the others null."""
-    others = [F.col(f"`{name.replace('`', '``')}`") for name in rows.drop(*dropped).columns]
-    row = F.struct(*others, F.lit(True).alias(dropped[0]))
-    named = rows.select(F.array(row).alias("row"), *(v.alias(name) for name, v in lists.items()))
-    return named.select(F.inline(F.arrays_zip("row", *lists)))
-
-
-def _reassemble(parts: DataFrame, name: str, id_type: str | None = None) -> DataFrame:
-    """Undo :func:`_side_by_side`: concatenate each row's binary parts, or list them as ids.
-
-    Exploding and a broadcast join leave the parts of a row together and in order, so they are
-    gathered as they stream by. Grouping would sort and shuffle one row per word instead.
-    """
-
-    def whole_rows(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not sum(map(len, held)):
-            return
-        row, part = pa.concat_batches(held).columns
-        starts = np.flatnonzero(row.is_valid())
-        joined = arrays.join_runs(part, np.append(starts, len(row)))
-        if id_type:
-            offsets, data = arrays.bytes_of(joined)
-            ids = data.view(id_type)
-            joined = arrays.lists_of(offsets // ids.itemsize, ids.astype(np.int32))
-        yield pa.record_batch([row.take(starts), joined], ["row", "joined"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            starts = np.flatnonzero(batch["row"].is_valid())
-            if len(starts):
-                yield from whole_rows([*held, batch[: starts[-1]]])
-                held, batch = [], batch[starts[-1] :]
-            held.append(batch)
-        yield from whole_rows(held)
-
-    row_type = parts.schema["row"].dataType
-    joined_type = ArrayType(IntegerType()) if id_type else BinaryType()
-    rows = parts.mapInArrow(gather, StructType().add("row", row_type).add("joined", joined_type))
-    others = [field for field in row_type.names[:-1] if field.lower() != name]
-    return rows.select(*(rows["row"][field].alias(field) for field in others), rows[1].alias(name))
+    words, ids = binned.where(F.col("bin").isin(fitting)).select("word", "ids").toArrow().columns
+    return words.combine_chunks().cast(pa.large_string()), ids.combine_chunks()
+
+
+def _rare_words(texts: DataFrame, splitter: WordSplitter, frequent: Broadcast) -> DataFrame:
+    """The ``document`` and ``position`` of each ``word`` that the broadcast lacks."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in arrays.text_pieces(batches, _PIECE_BYTES):
+            words = splitter.split(piece["text"])
+            rare = np.flatnonzero(words.coded_by(frequent.value[0]) < 0)
+            owners = np.searchsorted(words.offsets, rare, "right") - 1
+            found = words.vocabulary.take(words.codes[rare]).cast(pa.string())
+            columns = [piece["document"].take(owners), rare - words.offsets[owners], found]
+            yield pa.record_batch(columns, ["document", "position", "word"])
+
+    schema = StructType([texts.schema["document"]]).add("position", "long").add("word", "string")
+    return texts.mapInArrow(find, schema)
+
+
+def _join_ids(
+    words: arrays.Words, frequent: tuple[pa.Array, pa.Array], rare_ids: pa.Array, id_type: str
+) -> pa.Array:
+    """Give each position the ids of its frequent word, or else those of the next rare word."""
+    frequent_words, frequent_ids = frequent
+    rows = words.coded_by(frequent_words)
+    rows[rows < 0] = len(frequent_ids) + np.arange(len(rare_ids.flatten()))
+    by_position = pa.concat_arrays([frequent_ids, rare_ids.flatten()]).take(rows)
+    offsets, data = arrays.bytes_of(by_position)
+    ids = data.view(id_type)
+    return arrays.lists_of(offsets[words.offsets] // ids.itemsize, ids.astype(np.int32))
+
+
+def _join_pieces(lists: pa.Array, pieces: pa.RecordBatch) -> pa.Array:
+    matched = pieces["piece"].take(pc.index_in(lists.flatten(), pieces["id"]))
+    spaced = arrays.join_runs(matched, arrays.list_offsets(lists))
+    return pc.binary_replace_slice(spaced, 0, 1, b"").view(pa.string())

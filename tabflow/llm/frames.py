@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+@contextmanager
+def settled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`settle` for one block, after which the checkpoint made here is deleted."""
+    spark, table = rows.sparkSession, settle(rows)
+    written = table._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield table
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -153,7 +153,7 @@ def write_token_store(
     ).select(document_key("id", "text").alias("key"), "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     ordered = range_sort(rows, settle(rows.select("key", size.alias("bytes"))), shard_bytes)
-    texts = ordered.select("key.id", "shard", vocabulary.simplified(F.col("text")).alias("text"))
+    texts = ordered.select("key.id", "shard", "text")
     encoder = TextEncoder(spark, vocabulary)
     end = np.array([end_id], vocabulary.id_type).tobytes()
 

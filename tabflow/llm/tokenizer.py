@@ -2,13 +2,13 @@
 
 import json
 import os
-import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabflow.errors import ConfigurationError
@@ -18,8 +18,8 @@ WORD_BPE = "word_bpe_49k.json"
 
 # Outside Latin and Cyrillic letters and common punctuation, lower-casing before Unicode
 # composition may differ from lower-casing after it.
-_NOT_PLAIN = r"[^\x00-\u02FF\u0400-\u0482\u2010-\u205E]"
-_PUNCTUATION_AFTER_LETTER = r"[.,;:!?](?<=[a-z\u00DF-\u00F6\u00F8-\u00FF].)"
+_NOT_PLAIN = r"[^\x00-\x{12F}\x{131}-\x{2FF}\x{400}-\x{482}\x{2010}-\x{205E}]"
+_PUNCTUATION_AFTER_LETTER = r"([a-zß-öø-ÿ])([.,;:!?])"
 _CACHED_WORDS = 2**19
 _CACHED_WORD_LENGTH = 32
 _TEXTS_PER_CALL = 2_048
@@ -33,13 +33,33 @@ def tokenizer_file(name: str = WORD_BPE, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class WordSplitter(NamedTuple):
+    """Cuts texts into words whose ids, one word after the other, are those of the whole text.
+
+    Where the tokenizer would do so anyway, words are put in lower case and parted from the
+    punctuation after them, which leaves far fewer distinct ones. ``delicate`` matches the texts for
+    which that is not safe; they are only cut at white space.
+    """
+
+    delicate: str
+
+    def split(self, texts: pa.Array) -> arrays.Words:
+        """The words of some texts; null has none."""
+        lowered = pc.utf8_lower(texts)
+        folded = pc.replace_substring_regex(lowered, _PUNCTUATION_AFTER_LETTER, r"\1 \2")
+        safe = pc.if_else(pc.match_substring_regex(texts, self.delicate), texts, folded)
+        return arrays.split_words(safe, arrays.AT_WHITE_SPACE)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """A file of the tokenizers library. It travels with the tasks, so executors need no copy."""
+    """A file of the tokenizers library. It travels with the tasks, so executors need no copy.
+
+    ``splitter`` is None for a tokenizer whose ids depend on the white space between words.
+    """
 
     tokenizer: Tokenizer
-    drops_white_space: bool
-    folds_words: bool
+    splitter: WordSplitter | None
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -52,11 +72,12 @@ class Vocabulary:
             encoded = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
             return [number for text in encoded for number in text.ids]
 
-        return cls(
-            tokenizer,
-            drops_white_space=ids(" in  to\nan\t.") == ids("in", "to", "an", "."),
-            folds_words=ids("Été, In.") == ids("été", ",", "in", "."),
-        )
+        if ids(" in  to\nan\t.") != ids("in", "to", "an", "."):
+            return cls(tokenizer, None)
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        delicate = [_NOT_PLAIN, *(rf"(?i:\Q{special}\E)" for special in specials)]
+        folds = ids("Été, In.") == ids("été", ",", "in", ".")
+        return cls(tokenizer, WordSplitter("|".join(delicate) if folds else ""))
 
     @property
     def id_type(self) -> str:
@@ -68,22 +89,6 @@ class Vocabulary:
         """Whether decoding does more than join pieces by spaces."""
         return json.loads(self.tokenizer.to_str())["decoder"] is not None
 
-    def simplified(self, text: Column) -> Column:
-        """A text with the same ids and far fewer distinct words. Null becomes empty.
-
-        Where the tokenizer would do so anyway, words are put in lower case and parted from the
-        punctuation after them. A text that may hold a special token is left as it is.
-        """
-        text = F.coalesce(text, F.lit(""))
-        if not (self.drops_white_space and self.folds_words):
-            return text
-        delicate = text.rlike(_NOT_PLAIN)
-        specials = self.tokenizer.get_added_tokens_decoder().values()
-        for opening in sorted({re.match(r"\W*", token.content)[0] for token in specials}):
-            delicate |= text.contains(opening)
-        folded = F.regexp_replace(F.lower(text), _PUNCTUATION_AFTER_LETTER, " $0")
-        return F.when(delicate, text).otherwise(folded)
-
 
 def packed_ids(tokenizer: Tokenizer, texts: list[str], id_type: str) -> list[bytes]:
     """The ids of each text as bytes, with no special tokens added."""
@@ -101,15 +106,15 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
         # A worker process keeps a broadcast between tasks, and with it the words it has encoded.
         self._shared = spark.sparkContext.broadcast((vocabulary.tokenizer, {}))
-        self._by_word = vocabulary.drops_white_space
+        self._splitter = vocabulary.splitter
         self._id_type = vocabulary.id_type
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
         tokenizer, known = self._shared.value
-        if not self._by_word:
-            return packed_ids(tokenizer, texts.to_pylist(), self._id_type)
-        words = arrays.split_words(texts, arrays.AT_WHITE_SPACE)
+        if self._splitter is None:
+            return packed_ids(tokenizer, texts.fill_null("").to_pylist(), self._id_type)
+        words = self._splitter.split(texts)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False)
         ids = list(map(known.get, distinct))
         missing = [index for index, packed in enumerate(ids) if packed is None]

@@ -54,9 +54,9 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary, tokenizer):
     rows += [(3, "Twice."), (3, "other"), (4, prose(0, 30_000)), (5, "x" * 20_000)]
     table = support.with_clashing_columns(table_of(spark, rows), "ids", "id", "piece", "joined")
     encoded = bpe.encode(table, vocabulary, frequent_words=500)
-    found = bpe.decode(encoded.withColumn("kept_ids", encoded["ids"]), vocabulary).collect()
+    found = bpe.decode(encoded, vocabulary).collect()
     support.assert_clashing_columns_kept(found)
-    assert in_any_order((row.doc_id, row.kept_ids, row.text) for row in found) == in_any_order(
+    assert in_any_order((row.doc_id, row.ids, row.text) for row in found) == in_any_order(
         (doc_id, *expected(tokenizer, text)) for doc_id, text in rows
     )
 
@@ -64,7 +64,7 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary, tokenizer):
 def test_decoding_skips_null_and_unknown_ids(spark, vocabulary):
     rows = [(1, None), (2, []), (3, [0, None, 10**6, 49407])]
     decoded = bpe.decode(table_of(spark, rows, "doc_id long, ids array<int>"), vocabulary)
-    assert dict(decoded.collect()) == {1: "", 2: "", 3: "! <|endoftext|>"}
+    assert dict(decoded.drop("ids").collect()) == {1: "", 2: "", 3: "! <|endoftext|>"}
 
 
 def test_empty_table(spark, vocabulary):
