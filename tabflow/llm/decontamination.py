@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm import arrays
 from tabflow.llm.arrays import LOWER_ALPHANUMERIC, Words, split_words
-from tabflow.llm.frames import settle, spare_name
+from tabflow.llm.frames import limit_batches, settle, spare_name
 
 # The benchmark goes to the tasks in blocks of about this many bytes, one pass per block.
 BENCHMARK_BLOCK_BYTES = 16 * 2**20
@@ -86,6 +86,7 @@ def _search(
     """Add a struct of ``n_words`` and the ``matches`` of all blocks of the benchmark."""
     if window < 1:
         raise ValueError("window must be at least one word")
+    limit_batches(documents)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     rows = None
     for items in _blocks(benchmark, block_bytes):

@@ -6,9 +6,21 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.llm.arrays import PIECE_BYTES
 from tabflow.session import checkpoint
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(rows: DataFrame) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default suits narrow rows; with whole documents it makes each worker hold hundreds of
+    megabytes. The setting stays, since Spark reads it only when a result is computed.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, PIECE_BYTES * 15 // 16)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.calibration import fit_log_odds
+from tabflow.llm.frames import limit_batches
 from tabflow.llm.html_blocks import Block, Element, Role, parse_page
 from tabflow.llm.min_cut import source_side
 
@@ -78,6 +79,7 @@ def extract_main_text(
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py() or "", weights) for page in batch], pa.string())
 
+    limit_batches(pages)
     return pages.withColumn("text", extract(html_column))
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tabflow.llm.frames import limit_batches
+
 MAX_SHARDS = 2**15
 _SAMPLES_PER_SHARD = 24
 
@@ -25,6 +27,7 @@ def range_sort(rows: DataFrame, sizes: DataFrame, shard_bytes: int, *then_by: st
     sampled, in proportion to its size: the bounds depend on the data alone. Beyond ``MAX_SHARDS``
     the shards grow instead of their number, which bounds the sample.
     """
+    limit_batches(rows)
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     count = min(total // shard_bytes + 1, MAX_SHARDS)
     step = total // (count * _SAMPLES_PER_SHARD) + 1

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from tabflow.llm import arrays
 from tabflow.llm.components import connected_components
-from tabflow.llm.frames import attach, document_key, settle, shuffle_width, spare_name
+from tabflow.llm.frames import (
+    attach,
+    document_key,
+    limit_batches,
+    settle,
+    shuffle_width,
+    spare_name,
+)
 from tabflow.llm.vantage_trees import VantageTree, join_sets
 
 _SEED = 42
@@ -119,6 +126,7 @@ def _groups(
     """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its component."""
     if shingle_words < 1 or not 0 <= max_distance < 64 or not 1 <= trees <= 64:
         raise ValueError("need at least one word, a distance under 64 bits, and 1 to 64 trees")
+    limit_batches(documents)
     key = document_key(id_column, text_column).alias("key")
     rows = settle(documents.select(key, simhash(text_column, shingle_words).alias("fingerprint")))
     distinct = settle(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabflow.llm import arrays
 from tabflow.llm.block_max import BlockMaxIndex, SparseRows
 from tabflow.llm.calibration import fit_log_odds, probability
-from tabflow.llm.frames import settle, with_fields
+from tabflow.llm.frames import limit_batches, settle, with_fields
 
 # The bounds on what the model holds, and so on what is fetched and sent to the tasks.
 MAX_EXAMPLES = 50_000
@@ -80,6 +80,7 @@ def fit_toxicity(
     Copies and near copies among the examples are thinned, so that one much-copied text does not
     make all its words look toxic. Without examples, every text scores 0.5 and has no evidence.
     """
+    limit_batches(documents)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = _examples(texts, labels.select(F.col(id_column).alias("id"), "toxic"), max_examples)
     terms = _telling_terms(examples, max_terms, false_discovery_rate)
