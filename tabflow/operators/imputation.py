@@ -1,14 +1,16 @@
-"""Learning the values that fill gaps: group medians and the most frequent category."""
+"""Learning the values that fill gaps: group medians and most frequent values."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.errors import InputError
+from tabflow.operators.columns import named
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.ranking import number_rows
 
-# Spark's exact median keeps one counter per distinct value of a group in one task's memory.
+# Up to this many distinct pairs of group and value are counted in memory.
 MEDIAN_DISTINCT_VALUES = 100_000
 
 # An approximate median is off by at most one part in this many of its group's rows.
@@ -26,10 +28,10 @@ def group_medians(rows: DataFrame, group: Column, value: Column) -> DataFrame:
     the cluster instead of being counted in memory.
     """
     values = _grouped_values(rows, group, value)
-    if rows.agg(F.approx_count_distinct(value)).first()[0] <= MEDIAN_DISTINCT_VALUES:
-        counts = values.groupBy("group", "value").count()
-        median = F.percentile("value", 0.5, frequency=F.col("count"))
-        return counts.groupBy("group").agg(median.alias("median"))
+    counts = values.groupBy("group", "value").count().limit(MEDIAN_DISTINCT_VALUES + 1).toArrow()
+    if len(counts) <= MEDIAN_DISTINCT_VALUES:
+        median = F.percentile("value", 0.5, frequency=F.col("count")).alias("median")
+        return rows.sparkSession.createDataFrame(counts).coalesce(1).groupBy("group").agg(median)
 
     sizes = Lookup.of(values.groupBy("group").agg(F.count("value").alias("size")))
     # Rows that tie are equal in both columns, so their order among themselves cannot matter.
@@ -56,6 +58,24 @@ def fill_by_group(rows: DataFrame, column: str, group: Column, fills: Lookup) ->
     return fills.attach(rows, group, "_fill").withColumns(filled).drop("_fill")
 
 
-def most_frequent(level_counts: Mapping[str, int]) -> str | None:
-    """The level with the highest count, the smallest on a tie; None without levels."""
-    return min(level_counts, key=lambda level: (-level_counts[level], level), default=None)
+def fill_with_modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill each column's nulls with its most frequent value, the smallest on a tie.
+
+    Adds ``filled_columns``, the comma-separated names of a row's filled columns. One pass counts
+    all columns, whatever their types and numbers of values, and only the modes are fetched.
+    Raises :class:`InputError` if a column has rows but no known value.
+    """
+    slots = [f"value_{place}" for place in range(len(columns))]
+    values = rows.select(*map(named, columns)).toDF(*slots)
+    counts = values.groupingSets([[slot] for slot in slots], *slots).count()
+    ranks = {s: F.when(F.col(s).isNotNull(), F.struct(-F.col("count"), s)) for s in slots}
+    any_rows, *modes = counts.agg(F.count("*"), *(F.min_by(s, ranks[s]) for s in slots)).first()
+    blank = [column for column, mode in zip(columns, modes) if mode is None]
+    if any_rows and blank:
+        raise InputError(f"cannot fill {' or '.join(blank)}: no value is known")
+    filled = {
+        column: F.coalesce(named(column), F.lit(mode).cast(field.dataType))
+        for column, mode, field in zip(columns, modes, values.schema)
+    }
+    gaps = F.concat_ws(",", *(F.when(named(column).isNull(), column) for column in columns))
+    return rows.withColumns({**filled, "filled_columns": gaps})

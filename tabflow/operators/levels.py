@@ -1,14 +1,18 @@
-"""Learning the levels of categorical columns for one-hot encoding."""
+"""Learning the levels of categorical columns, however many there are."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabflow.errors import InputError
+from tabflow.operators.literals import small_table
+from tabflow.operators.lookup import Lookup
+from tabflow.operators.ranking import number_rows
+from tabflow.session import checkpoint
 
-# Every level becomes a model feature, so a column with more than this is not a category.
-MAX_LEVELS = 1_000
+# Up to this many levels are numbered in the job that measures them; more, by a distributed sort.
+FETCHED_LEVELS = 500
 
 
 def stack_categories(
@@ -23,18 +27,56 @@ def stack_categories(
     return stacked.where(F.col("category").isNotNull())
 
 
-def count_levels(rows: DataFrame, fields: Mapping[str, Column]) -> dict[str, dict[str, int]]:
-    """For each field, how often each of its non-null levels occurs, in code-point order.
+@dataclass(frozen=True)
+class Levels:
+    """The levels of one text field.
 
-    More than ``MAX_LEVELS`` levels in all raise :class:`InputError`; none is ever left out.
+    ``places`` is the table of each level's place in code-point order, from 0. ``mode`` is the most
+    frequent level, the smallest on a tie, and ``mode_count`` its count; None without levels.
     """
+
+    places: Lookup
+    size: int
+    mode: str | None
+    mode_count: int | None
+
+    @property
+    def flag_count(self) -> int:
+        """How many levels have a flag: all but the first."""
+        return max(self.size - 1, 0)
+
+    def flags(self, place: Column) -> Column:
+        """The 0/1 flags of a place as a list. The first level and null give zeros."""
+        zeros = F.array_repeat(F.lit(0), self.flag_count)
+        marked = F.array_insert(zeros, F.coalesce(place.cast("int"), F.lit(0)) + 1, 1)
+        return F.slice(marked, 2, self.flag_count)
+
+
+def learn_levels(rows: DataFrame, fields: Mapping[str, Column]) -> dict[str, Levels]:
+    """The non-null levels of each field, from one pass."""
     counts = stack_categories(rows, fields).groupBy("field", "category").count()
-    found = counts.orderBy("category").limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise InputError(
-            f"{' and '.join(fields)} have more than {MAX_LEVELS} levels, too many to one-hot encode"
-        )
-    levels: dict[str, dict[str, int]] = {field: {} for field in fields}
-    for field, level, count in found:
-        levels[field][level] = count
-    return levels
+    return levels_from_counts(counts, fields)
+
+
+def levels_from_counts(counts: DataFrame, fields: Iterable[str]) -> dict[str, Levels]:
+    """The levels in a table of ``field``, ``category`` and ``count``."""
+    head = counts.limit(FETCHED_LEVELS + 1).collect()
+    if len(head) <= FETCHED_LEVELS:
+        return {field: _few(counts, [r for r in head if r.field == field]) for field in fields}
+    counts = checkpoint(counts)
+    return {field: _many(counts.where(F.col("field") == field)) for field in fields}
+
+
+def _few(counts: DataFrame, found: list[Row]) -> Levels:
+    sizes = {row.category: row["count"] for row in found}
+    places = [(level, place) for place, level in enumerate(sorted(sizes))]
+    table = small_table(counts.sparkSession, places, "category string, place bigint")
+    mode = min(sizes, key=lambda level: (-sizes[level], level), default=None)
+    return Levels(Lookup.of_fetched(table, places), len(places), mode, sizes.get(mode))
+
+
+def _many(counts: DataFrame) -> Levels:
+    numbered = number_rows(counts, ["category"])
+    places = numbered.select("category", (F.col("sort_position") - 1).alias("place"))
+    mode = F.min_by("category", F.struct(-F.col("count"), "category"))
+    return Levels(Lookup.of_many(places), *counts.agg(F.count("*"), mode, F.max("count")).first())

@@ -2,7 +2,8 @@
 
 The training rows are cached once as compact blocks. Each iteration is one Spark job in which every
 partition adds up its loss, gradient and Hessian, and about five such passes reach the optimum.
-Several models, such as folds or penalty strengths, share their passes.
+Several models, such as folds or penalty strengths, share their passes. A category is one number
+per row however many levels it has, so rows cost the same and only the model grows with the levels.
 
 MLlib's ``LogisticRegression`` is not used because it cannot penalise the intercept, fits one model
 at a time, and needs many times more passes on unscaled, collinear features.
@@ -10,14 +11,16 @@ at a time, and needs many times more passes on unscaled, collinear features.
 
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
+from dataclasses import asdict, dataclass, field
+from itertools import accumulate
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabflow.errors import TrainingError
 from tabflow.operators import newton
@@ -33,8 +36,18 @@ logger = logging.getLogger(__name__)
 # Beyond this many numbers per pass, Spark adds up the partitions' sums before they are fetched.
 COLLECTED_NUMBERS = 500_000
 
-# What a pass needs of a problem: its index, its lines in a block, its segments and its weights.
-_Trial = tuple[int, list[int], Collection[int] | None, np.ndarray]
+_PARTIAL_SUMS = pa.schema(
+    {"problem": pa.int64(), "cell": pa.list_(pa.int64()), "sums": pa.list_(pa.float64())}
+)
+
+
+class _Trial(NamedTuple):
+    """What a pass needs of a problem. ``lines`` are its own among a block's, categories last."""
+
+    lines: list[int]
+    categories: int
+    segments: Collection[int] | None
+    weights: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -76,36 +89,53 @@ class Fit:
         if not self.converged:
             raise TrainingError(f"the fit did not converge within {self.iterations} iterations")
 
-    def weight_table(
-        self, spark: SparkSession, names: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """One row per ``term``, which is the feature's column unless ``names`` says otherwise."""
-        names = names or {}
-        terms = [(names.get(t, t), weight, self.rows) for t, weight in self.model.terms.items()]
+    def weight_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``term``: the intercept and the features, without the categories' flags."""
+        terms = [(term, weight, self.rows) for term, weight in self.model.terms.items()]
         return small_table(spark, terms, "term string, weight double, training_rows bigint")
 
 
 @dataclass(frozen=True)
 class Problem:
-    """One model to fit: on all rows, or on those in the given ``segments``."""
+    """One model to fit: on all rows, or on those in the given ``segments``.
+
+    ``categories`` maps each column that holds a level's place to its number of flags. The places
+    from 1 have a flag and so a weight; place 0 and null have none.
+    """
 
     features: Sequence[str]
     penalty: Penalty = Penalty()
     segments: Collection[int] | None = None
     start: LogisticModel | None = None
+    categories: Mapping[str, int] = field(default_factory=dict)
 
     def new_search(self) -> newton.NewtonSearch:
         """A search for this problem's optimum that has not yet seen any row."""
-        ridge = self.penalty.ridge(len(self.features))
+        flags = sum(self.categories.values())
+        ridge = self.penalty.ridge(len(self.features) + flags)
         if self.start is None:
             return newton.NewtonSearch(ridge)
-        terms = self.start.terms
-        return newton.NewtonSearch(ridge, np.array([terms[t] for t in (INTERCEPT, *self.features)]))
+        known = [self.start.terms[term] for term in (INTERCEPT, *self.features)]
+        return newton.NewtonSearch(ridge, np.append(known, np.zeros(flags)))
+
+    def model(self, weights: np.ndarray) -> LogisticModel:
+        """The model that a search's weights stand for."""
+        sizes = [1 + len(self.features), *self.categories.values()]
+        (intercept, *own), *flags = (part.tolist() for part in np.split(weights, np.cumsum(sizes)))
+        by_category = dict(zip(self.categories, flags))
+        return LogisticModel(intercept, dict(zip(self.features, own)), by_category)
 
 
-def training_values(label: str, features: Sequence[str]) -> Column:
-    """A row's label and features as one array, which reaches Python faster than many columns."""
-    return F.array(named(label).cast("double"), *map(quoted, features)).alias("values")
+def training_values(
+    label: str, features: Sequence[str], categories: Mapping[str, int] | None = None
+) -> Column:
+    """A row's label, features and flag numbers as one array, which reaches Python fastest."""
+    sizes = categories or {}
+    flags = (
+        F.when(named(column) > 0, named(column) + before).otherwise(0)
+        for column, before in zip(sizes, accumulate(sizes.values(), initial=0))
+    )
+    return F.array(named(label).cast("double"), *map(quoted, features), *flags).alias("values")
 
 
 def _packed(rows: DataFrame, values: Column, segment: Column) -> DataFrame:
@@ -124,35 +154,52 @@ def _packed(rows: DataFrame, values: Column, segment: Column) -> DataFrame:
     return rows.select(segment.alias("segment"), values).mapInArrow(pack, schema)
 
 
-def _one_pass(blocks: DataFrame, partitions: int, trials: list[_Trial]) -> dict[int, np.ndarray]:
-    """For each problem that has rows, the sums over them at its trial weights."""
+def _one_pass(
+    blocks: DataFrame, partitions: int, trials: Mapping[int, _Trial]
+) -> dict[int, newton.Sums]:
+    """For each problem, the sums over its rows at its trial weights."""
+    plain_trials = {index: tuple(trial) for index, trial in trials.items()}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[int, newton.Sums] = {}
         for batch in batches:
             for packed in batch.to_pylist():
                 segment = packed.pop("segment")
                 block = newton.unpack_block(**packed)
-                for index, lines, segments, weights in trials:
+                for index, (lines, categories, segments, weights) in plain_trials.items():
                     if segments is None or segment in segments:
-                        more = newton.likelihood_sums(block[lines], weights)
-                        sums[index] = sums.get(index, 0) + more
-        if sums:
-            yield pa.record_batch({"problem": list(sums), "sums": list(sums.values())})
+                        new = newton.likelihood_sums(block[lines], weights, categories)
+                        sums[index] = newton.add_sums([sums[index], new]) if index in sums else new
+        for index, (dense, cells, by_cell) in sums.items():
+            columns = {"cell": [[], *cells.T.tolist()], "sums": [dense, *by_cell.T]}
+            yield pa.record_batch(
+                {"problem": [index] * len(columns["cell"]), **columns}, schema=_PARTIAL_SUMS
+            )
 
-    partial = blocks.mapInArrow(add_up, "problem bigint, sums array<double>")
-    if partitions * sum(len(weights) ** 2 for *_, weights in trials) > COLLECTED_NUMBERS:
+    partial = blocks.mapInArrow(add_up, from_arrow_schema(_PARTIAL_SUMS))
+    numbers = sum(len(trial.weights) * len(trial.lines) for trial in trials.values())
+    if partitions * numbers > COLLECTED_NUMBERS:
         partial = (
-            partial.select("problem", F.posexplode("sums").alias("place", "amount"))
-            .groupBy("problem", "place")
+            partial.select("problem", "cell", F.posexplode("sums").alias("place", "amount"))
+            .groupBy("problem", "cell", "place")
             .agg(F.sum("amount").alias("amount"))
-            .groupBy("problem")
+            .groupBy("problem", "cell")
             .agg(F.sort_array(F.collect_list(F.struct("place", "amount")))["amount"])
         )
-    totals: dict[int, np.ndarray] = {}
-    for index, sums in partial.collect():
-        totals[index] = totals.get(index, 0) + np.array(sums)
-    return totals
+    found: dict[int, list[tuple[list[int], list[float]]]] = {index: [] for index in trials}
+    for index, cell, sums in partial.collect():
+        found[index].append((cell, sums))
+    return {index: _total(trials[index], parts) for index, parts in found.items()}
+
+
+def _total(trial: _Trial, parts: list[tuple[list[int], list[float]]]) -> newton.Sums:
+    """Add up the sums of cells and, under an empty cell, the dense ones."""
+    none = newton.likelihood_sums(np.empty((len(trial.lines), 0)), trial.weights, trial.categories)
+    return newton.Sums(
+        sum((np.array(sums) for cell, sums in parts if not cell), none.dense),
+        np.column_stack([none.cells, *(cell for cell, _ in parts if cell)]),
+        np.column_stack([none.by_cell, *(sums for cell, sums in parts if cell)]),
+    )
 
 
 def search_optima(
@@ -160,28 +207,28 @@ def search_optima(
 ) -> list[newton.NewtonSearch]:
     """Run every problem's search to its end, with one pass per iteration for all of them."""
     features = list(dict.fromkeys(name for problem in problems for name in problem.features))
-    lines = [[0, *(features.index(name) + 1 for name in problem.features)] for problem in problems]
+    categories = problems[0].categories
+    if any(problem.categories != categories for problem in problems):
+        raise ValueError("problems that share their passes must have the same categories")
+    columns = [label, *features, *categories]
     searches = [problem.new_search() for problem in problems]
+
+    def trial(index: int) -> _Trial:
+        lines = [columns.index(name, 1) for name in (*problems[index].features, *categories)]
+        weights = searches[index].weights
+        return _Trial([0, *lines], len(categories), problems[index].segments, weights)
+
     segments = F.lit(0) if segment is None else F.col(segment)
-    with cached(_packed(rows, training_values(label, features), segments)) as blocks:
+    with cached(_packed(rows, training_values(label, features, categories), segments)) as blocks:
         partitions = blocks.rdd.getNumPartitions()
-        while active := [index for index, search in enumerate(searches) if not search.finished]:
-            trials = [(i, lines[i], problems[i].segments, searches[i].weights) for i in active]
-            totals = _one_pass(blocks, partitions, trials)
-            for index in active:
-                _advance(searches[index], totals.get(index))
+        while trials := {i: trial(i) for i, search in enumerate(searches) if not search.finished}:
+            for index, sums in _one_pass(blocks, partitions, trials).items():
+                if not searches[index].iterations and not np.isfinite(sums.dense).all():
+                    raise TrainingError("a feature is infinite or too large to be squared")
+                searches[index].advance(sums)
     return searches
 
 
-def _advance(search: newton.NewtonSearch, sums: np.ndarray | None) -> None:
-    if sums is None:
-        no_rows = np.empty((len(search.weights), 0))
-        sums = newton.likelihood_sums(no_rows, search.weights)
-    if not search.iterations and not np.isfinite(sums).all():
-        raise TrainingError("a feature is infinite or too large to be squared")
-    search.advance(sums)
-
-
 def fit_many(
     rows: DataFrame, label: str, problems: Sequence[Problem], segment: str | None = None
 ) -> list[Fit]:
@@ -206,11 +253,10 @@ def fit_many(
             "converged" if search.converged else "had not converged",
             search.iterations,
         )
-        intercept, *weights = search.weights.tolist()
         means = (search.totals[1:] / search.rows).tolist()
         fits.append(
             Fit(
-                model=LogisticModel(intercept, dict(zip(problem.features, weights))),
+                model=problem.model(search.weights),
                 rows=search.rows,
                 positives=search.positives,
                 feature_means=dict(zip(problem.features, means)),

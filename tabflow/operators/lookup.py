@@ -1,7 +1,7 @@
 """Many-to-one lookups that choose their join by measured size."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +18,8 @@ BROADCAST_BYTES = 64 * 2**20
 
 # A table of up to this many entries is measured by fetching it, which takes one job.
 _FETCHED_ENTRIES = 500
+# Fetched values go back to Spark as JSON, which keeps only these types as they are.
+_FETCHED_TYPES = {"string", "boolean", "int", "bigint", "double"}
 _BYTES_PER_ENTRY = 96
 _HOT_SHARE = 0.001
 _SALTS = 512
@@ -43,12 +45,17 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Measure a table whose first column is a unique, non-null key."""
-        head = table.limit(_FETCHED_ENTRIES + 1).collect()
-        if len(head) > _FETCHED_ENTRIES:
-            return cls.of_many(table)
-        size = sum(len(key.encode()) + _BYTES_PER_ENTRY for key, _ in head)
-        entries = dict(head) if len(head) <= INLINE_ENTRIES else None
-        return cls(small_table(table.sparkSession, head, table.schema), size, entries)
+        if table.dtypes[1][1] in _FETCHED_TYPES:
+            head = table.limit(_FETCHED_ENTRIES + 1).collect()
+            if len(head) <= _FETCHED_ENTRIES:
+                return cls.of_fetched(small_table(table.sparkSession, head, table.schema), head)
+        return cls.of_many(table)
+
+    @classmethod
+    def of_fetched(cls, table: DataFrame, entries: Sequence[tuple[str, Any]]) -> "Lookup":
+        """Like :meth:`of` for a short table whose plain ``entries`` are at hand."""
+        size = sum(len(key.encode()) + _BYTES_PER_ENTRY for key, _ in entries)
+        return cls(table, size, dict(entries) if len(entries) <= INLINE_ENTRIES else None)
 
     @classmethod
     def of_many(cls, table: DataFrame) -> "Lookup":

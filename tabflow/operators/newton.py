@@ -1,9 +1,14 @@
 """The arithmetic of logistic regression on one block of rows, and the Newton step.
 
 This module travels to the executors inside the tasks that use it, so it imports nothing from the
-rest of the package. A block has one column per training row: its label, then its features.
+rest of the package. A block has one column per training row: its label, its features, and for each
+category the number of the one flag that is set, or 0. Flags are never spelled out: their part of
+the gradient and Hessian follows from sums per *cell*, a combination of flags that occurs.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,6 +23,21 @@ _ABSOLUTE_STEP = 1e-7
 _NOISE = 1e-11
 # Keeps the step defined while one absurd row dominates several features. It moves no optimum.
 _DAMPING = 1e-14
+# The flags' equations count as solved when this share of their squared residual is left.
+_FLAG_RESIDUAL = 1e-24
+
+
+class Sums(NamedTuple):
+    """What a pass adds up at some weights.
+
+    ``dense`` holds positives, log loss, and the totals, gradient and Hessian of the intercept and
+    the features. ``cells`` has a line of flag numbers per category; ``by_cell`` has lines of rows,
+    of residuals, and of curvature times the intercept and each feature.
+    """
+
+    dense: np.ndarray
+    cells: np.ndarray
+    by_cell: np.ndarray
 
 
 def complete_rows(values: pa.ListArray) -> np.ndarray:
@@ -44,20 +64,94 @@ def unpack_block(is_narrow: bytes, narrow: bytes, wide: bytes) -> np.ndarray:
     return block
 
 
-def likelihood_sums(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Positives, log loss, term totals, gradient and Hessian as one vector that blocks add up."""
-    labels, matrix = block[0], block.copy()
+def likelihood_sums(block: np.ndarray, weights: np.ndarray, categories: int = 0) -> Sums:
+    """The sums of one block, at the weights of the intercept, the features and then the flags."""
+    terms = len(block) - categories
+    labels, matrix, flags = block[0], block[:terms].copy(), block[terms:].astype(np.int64)
     matrix[0] = 1
     sign = 1 - 2 * labels
-    against = (weights @ matrix) * sign
+    against = (weights[:terms] @ matrix + _of_cells(weights[terms:], flags)) * sign
     odds = np.exp(-np.abs(against))
     loss = np.maximum(against, 0).sum() + np.log1p(odds).sum()
     residual = sign * np.where(against > 0, 1, odds) / (1 + odds)
     scaled = matrix * (np.sqrt(odds) / (1 + odds))
     hessian = scaled @ scaled.T
-    return np.concatenate(
+    dense = np.concatenate(
         [[labels.sum(), loss], matrix.sum(axis=1), matrix @ residual, hessian.ravel()]
     )
+    if not categories:
+        return Sums(dense, flags[:, :0], np.empty((2 + terms, 0)))
+    return Sums(dense, *_per_cell(flags, [matrix[0], residual, *(scaled * scaled[0])]))
+
+
+def add_sums(parts: Sequence[Sums]) -> Sums:
+    """The sums of several blocks together."""
+    dense, cells, by_cell = zip(*parts)
+    return Sums(sum(dense), *_per_cell(np.hstack(cells), np.hstack(by_cell)))
+
+
+def _per_cell(flags: np.ndarray, lines: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    first = cell = np.zeros(flags.shape[1], np.int64)
+    for numbers in flags:
+        _, first, cell = np.unique(cell << 32 | numbers, return_index=True, return_inverse=True)
+    return flags[:, first], np.array([np.bincount(cell, line) for line in lines])
+
+
+def _of_cells(by_flag: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each cell, the sum of the values of its flags."""
+    return np.append(0, by_flag)[cells].sum(axis=0)
+
+
+def _of_flags(by_cell: np.ndarray, cells: np.ndarray, flags: int) -> np.ndarray:
+    """For each flag, the sum of the values of its cells."""
+    return np.bincount(cells.ravel(), np.tile(by_cell, len(cells)), flags + 1)[1:]
+
+
+class _Curvature:
+    """A Hessian in three parts: ``dense``, flags against dense terms, and flags among themselves."""
+
+    def __init__(self, dense: np.ndarray, sums: Sums, flags: int, factor: float) -> None:
+        self._cells, by_cell = sums.cells, factor * sums.by_cell[2:]
+        self._cell_curvature = by_cell[0]
+        self._dense = factor * dense
+        self._mixed = np.array([_of_flags(line, self._cells, flags) for line in by_cell])
+        self.diagonal = np.append(np.diag(self._dense), self._mixed[0])
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product with a vector."""
+        dense, flags = np.split(vector, [len(self._dense)])
+        among_flags = dense @ self._mixed + self._among_flags(flags)
+        return np.append(self._dense @ dense + self._mixed @ flags, among_flags)
+
+    def solve(self, ridge: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """Solve ``(Hessian + ridge) x = slope`` by eliminating the flags first."""
+        terms = len(self._dense)
+        *eliminated, direct = (
+            self._solve_flags(ridge[terms:], wanted) for wanted in (*self._mixed, slope[terms:])
+        )
+        reduced = self._dense + np.diag(ridge[:terms]) - self._mixed @ np.transpose(eliminated)
+        scale = 1 / np.sqrt((self.diagonal + ridge)[:terms])
+        balanced = reduced * np.outer(scale, scale) + _DAMPING * np.eye(terms)
+        dense = scale * np.linalg.solve(balanced, (slope[:terms] - self._mixed @ direct) * scale)
+        return np.append(dense, direct - dense @ eliminated)
+
+    def _among_flags(self, vector: np.ndarray) -> np.ndarray:
+        by_cell = self._cell_curvature * _of_cells(vector, self._cells)
+        return _of_flags(by_cell, self._cells, len(vector))
+
+    def _solve_flags(self, ridge: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Conjugate gradients, scaled by the diagonal, which is all there is for one category."""
+        diagonal, solution, residual = self._mixed[0] + ridge, np.zeros(len(wanted)), wanted
+        direction = residual / diagonal
+        size = residual @ direction
+        enough = _FLAG_RESIDUAL * size
+        while size > enough:
+            image = self._among_flags(direction) + ridge * direction
+            length = size / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+            size, before = residual @ (residual / diagonal), size
+            direction = residual / diagonal + size / before * direction
+        return solution
 
 
 class NewtonSearch:
@@ -98,42 +192,44 @@ class NewtonSearch:
         objectives = self.objective, self.objective_at_start
         return self.rows, self.positives, self.weights.tolist(), *objectives, self.converged
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: Sums) -> None:
         """Take one step from the :func:`likelihood_sums` of all rows at ``weights``."""
-        terms = len(self.weights)
-        (positives, self.loss), self.totals, gradient, flat = np.split(
-            sums, [2, 2 + terms, 2 + 2 * terms]
+        terms = len(sums.by_cell) - 2
+        flags = len(self.weights) - terms
+        (positives, self.loss), *dense, flat = np.split(sums.dense, [2, 2 + terms, 2 + 2 * terms])
+        self.totals, gradient = (
+            np.append(own, _of_flags(line, sums.cells, flags))
+            for own, line in zip(dense, sums.by_cell)
         )
-        hessian = flat.reshape(terms, terms)
         self.rows, self.positives = int(self.totals[0]), int(positives)
         self.iterations += 1
         if not self.has_both_classes:
             return
+        factor = 1.0
         if self.iterations == 1:
             self.objective_at_start = self.objective
             if not self.weights.any():
-                gradient, hessian = self._move_to_base_rate(gradient, hessian)
+                gradient, factor = self._move_to_base_rate(gradient)
         if not self.objective <= self._best * (1 + _NOISE):
             self._step = self._step / 2
             self.weights = self.weights - self._step
             return
         self._best = self.objective
 
-        curvature = hessian + np.diag(self.ridge)
-        scale = 1 / np.sqrt(np.diag(curvature))
-        slope = gradient + self.ridge * self.weights
-        balanced = curvature * np.outer(scale, scale) + _DAMPING * np.eye(terms)
-        step = -scale * np.linalg.solve(balanced, slope * scale)
+        curvature = _Curvature(flat.reshape(terms, terms), sums, flags, factor)
+        step = -curvature.solve(self.ridge, gradient + self.ridge * self.weights)
+        scale = 1 / np.sqrt(curvature.diagonal + self.ridge)
         negligible = _RELATIVE_STEP * np.abs(self.weights) + _ABSOLUTE_STEP * scale
         self.converged = bool(np.all(np.abs(step) <= negligible))
-        self.loss += gradient @ step + step @ hessian @ step / 2
+        self.loss += gradient @ step + step @ curvature.times(step) / 2
         self.weights, self._step = self.weights + step, step
 
-    def _move_to_base_rate(
-        self, gradient: np.ndarray, hessian: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Go from zero weights to the best constant model, whose sums follow without a pass."""
+    def _move_to_base_rate(self, gradient: np.ndarray) -> tuple[np.ndarray, float]:
+        """Go from zero weights to the best constant model, whose sums follow without a pass.
+
+        Returns its gradient, and the factor by which the Hessian changes.
+        """
         rate = self.positives / self.rows
         self.weights = np.append(np.log(rate / (1 - rate)), self.weights[1:])
         self.loss = -self.rows * (rate * np.log(rate) + (1 - rate) * np.log1p(-rate))
-        return gradient + (rate - 0.5) * self.totals, hessian * 4 * rate * (1 - rate)
+        return gradient + (rate - 0.5) * self.totals, 4 * rate * (1 - rate)

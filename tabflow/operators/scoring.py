@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.scores import predicted_class, probability
-from tabflow.operators.columns import quoted
+from tabflow.operators.columns import named, quoted
 
 INTERCEPT = "intercept"
 
@@ -20,29 +21,39 @@ _TERMS_PER_SUM = 32
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept and one weight per feature column."""
+    """An intercept, one weight per feature column, and the weights of categories' flags.
+
+    ``flag_weights`` lists, for each column that holds a level's place, the weights of the places
+    from 1. A row looks its own up, so scoring costs the same for any number of levels.
+    """
 
     intercept: float
     weights: Mapping[str, float]
+    flag_weights: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     @property
     def terms(self) -> dict[str, float]:
-        """The intercept followed by the weights."""
+        """The intercept followed by the features' weights."""
         return {INTERCEPT: self.intercept, **self.weights}
 
     @property
     def norm(self) -> float:
         """The Euclidean length of the weights, without the intercept."""
-        return math.hypot(*self.weights.values())
+        return math.hypot(*self.weights.values(), *chain(*self.flag_weights.values()))
 
     def margin(self) -> Column:
         """The log odds of class 1; null if a feature is."""
-        return _margin(self.weights, [_double(weight) for weight in self.terms.values()])
+        dense = _margin(self.weights, [_double(weight) for weight in self.terms.values()])
+        return sum((flag_weight(*category) for category in self.flag_weights.items()), dense)
 
     def score(self, rows: DataFrame, name: str, only: Column | bool = True) -> DataFrame:
         """Add ``margin``, the probability ``name`` and ``predicted``; null outside ``only``."""
         return _with_scores(rows, F.when(F.lit(only), self.margin()), name)
 
+    def decide(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`score`, but class 1 is any margin above 0, even one too small for ``name``."""
+        return self.score(rows, name).withColumn("predicted", (F.col("margin") > 0).cast("int"))
+
 
 def score_by_segment(
     rows: DataFrame,
@@ -61,6 +72,12 @@ def score_by_segment(
     return _with_scores(rows, _margin(features, own), name)
 
 
+def flag_weight(place: str, weights: Sequence[float]) -> Column:
+    """The weight of the flag of a level's place, from 1; 0 for the first level and for null."""
+    listed = F.split(F.lit(",".join(map(repr, [0.0, *weights]))), ",").cast("array<double>")
+    return F.get(listed, F.coalesce(named(place).cast("int"), F.lit(0)))
+
+
 def _double(number: float) -> str:
     return f"{float(number)!r}D"
 

@@ -184,3 +184,14 @@ SELECT place_kind, place_name, coalesce(later.loans, 0) AS loans,
 FROM ({_location_risk(f"({MERGED_HISTORY})")}) later
 FULL JOIN ({LOCATION_RISK}) earlier USING (place_kind, place_name)
 """
+
+_FILLED = "marital house car profession city_name state_name job_years house_years".split()
+_WITH_MODE = """coalesce({0}, (SELECT {0} FROM loan_history WHERE {0} NOT NULL
+                       GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1)) AS {0}"""
+_NAME_IF_NULL = "if({0} IS NULL, '{0}', NULL)"
+
+LOANS_FILLED_WITH_MODES = f"""
+SELECT loan_id, {", ".join(map(_WITH_MODE.format, _FILLED))},
+       concat_ws(',', {", ".join(map(_NAME_IF_NULL.format, _FILLED))}) AS filled_columns
+FROM loan_history
+"""

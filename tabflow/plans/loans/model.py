@@ -102,7 +102,7 @@ def with_display(scored: DataFrame) -> DataFrame:
 
 def score_by_weights(requests: DataFrame, scorecard: LogisticModel) -> DataFrame:
     """Score every application, valid or not, with weights on its own numeric columns."""
-    scored = scorecard.score(per_request(requests, *scorecard.weights), "p_default")
+    scored = scorecard.decide(per_request(requests, *scorecard.weights), "p_default")
     return with_display(scored).select(
         "request_id", "margin", "p_default", "p_safe", "predicted", "risk_label", "default_text"
     )

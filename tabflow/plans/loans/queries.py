@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators.evaluation import classification_report, threshold_sweep
+from tabflow.operators.imputation import fill_with_modes
 from tabflow.operators.literals import small_table
 from tabflow.operators.target_encoding import TargetEncoder
 from tabflow.operators.validation import per_request
@@ -67,6 +68,13 @@ def validate_loan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.publish_validation(checked, LOAN_REQUESTS, fresh_folder(spark, "loan-checks"))
 
 
+def loan_mode_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan with the gaps in its answers filled by each column's most frequent value."""
+    answers = ["marital", "house", "car", "profession", "city_name", "state_name"]
+    answers += ["job_years", "house_years"]
+    return fill_with_modes(LOAN_HISTORY.read(spark, data_dir).select("loan_id", *answers), answers)
+
+
 def loan_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled loans split exactly 80/20 in each class, published as a folder per side."""
     split = model.split_history(LOAN_HISTORY.read(spark, data_dir))

@@ -115,3 +115,18 @@ PASSENGER_FILE_RECORDS = f"""
 WITH {ALL_RECORDS}
 SELECT file_id, {", ".join(HEADERS)} FROM ({typed_records("passengers", HEADERS, PASSENGERS.types)})
 """
+
+SET_FLAG_COLUMNS = f"""
+WITH flagged AS (SELECT * FROM ({ENCODER_STATE}) WHERE kind LIKE '%_level' AND amount > 0),
+encoded AS (
+    SELECT 'history' AS row_source, passenger_id AS row_key, port_flags, title_flags
+    FROM ({PASSENGER_FEATURES})
+    UNION ALL SELECT 'request', request_id, port_flags, title_flags FROM ({REQUEST_FEATURES}))
+SELECT row_source, row_key, (SELECT count(*) FROM flagged)::INT AS flag_columns,
+       'Embarked_' || port.entry AS port_column, 'Title_' || title.entry AS title_column
+FROM encoded
+LEFT JOIN (FROM flagged WHERE kind = 'port_level') port
+       ON port.amount = list_position(port_flags, 1)
+LEFT JOIN (FROM flagged WHERE kind = 'title_level') title
+       ON title.amount = list_position(title_flags, 1)
+"""

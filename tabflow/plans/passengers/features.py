@@ -1,15 +1,16 @@
 """The features of the survival model, and the rules of the request form."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.categories import encode_codes, flag, one_hot
+from tabflow.functions.categories import encode_codes, flag
 from tabflow.functions.numbers import finite
-from tabflow.operators.imputation import fill_by_group, group_medians, most_frequent
-from tabflow.operators.levels import count_levels
+from tabflow.operators.imputation import fill_by_group, group_medians
+from tabflow.operators.levels import Levels, learn_levels, levels_from_counts
 from tabflow.operators.literals import small_table
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.validation import validate_rows
@@ -77,11 +78,13 @@ def with_details(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PassengerEncoder:
-    """What is learned from the passengers, labelled or not, and reused for every request."""
+    """What is learned from the passengers, labelled or not, and reused for every request.
+
+    ``levels`` has the ``port`` and ``title`` levels. All but the first of each get a flag.
+    """
 
     age_medians: Lookup
-    port_counts: Mapping[str, int]
-    titles: Sequence[str]
+    levels: Mapping[str, Levels]
 
     @classmethod
     def learn(cls, passengers: DataFrame) -> "PassengerEncoder":
@@ -90,66 +93,51 @@ class PassengerEncoder:
         medians, levels = concurrently(
             passengers.sparkSession,
             lambda: Lookup.of(group_medians(rows, age_group(), F.col("age"))),
-            lambda: count_levels(rows, {"port": F.col("embarked"), "title": F.col("title")}),
+            lambda: learn_levels(rows, {"port": F.col("embarked"), "title": F.col("title")}),
         )
-        return cls(medians, levels["port"], list(levels["title"]))
-
-    @property
-    def usual_port(self) -> str | None:
-        """The port that fills a missing one."""
-        return most_frequent(self.port_counts)
+        return cls(medians, levels)
 
     @property
-    def levels(self) -> dict[str, list[str]]:
-        """The ports and the titles in code-point order. All but the first of each get a flag."""
-        return {"port": sorted(self.port_counts), "title": list(self.titles)}
-
-    @property
-    def flag_terms(self) -> dict[str, str]:
-        """Each flag's column and its readable name.
-
-        Columns are numbered because Spark cannot tell ``title_Mr`` from ``title_mr``.
-        """
-        return {
-            f"{field}_{place}": f"{field}_{level}"
-            for field, levels in self.levels.items()
-            for place, level in enumerate(levels[1:])
-        }
+    def categories(self) -> dict[str, int]:
+        """The columns that hold the place of a row's level, with their numbers of flags."""
+        return {f"{field}_place": levels.flag_count for field, levels in self.levels.items()}
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``FEATURE_COLUMNS`` and each flag's own column. Unseen levels give zeros."""
-        categories = {
-            "port": F.coalesce("embarked", F.lit(self.usual_port)),
-            "title": F.col("title"),
-        }
-        columns = {}
-        for field, levels in self.levels.items():
-            flags = one_hot(categories[field], levels).values()
-            columns.update({f"{field}_{place}": column for place, column in enumerate(flags)})
-            columns[f"{field}_flags"] = F.array(*flags).cast("array<int>")
+        """Add ``FEATURE_COLUMNS`` and ``categories``. Unseen levels have no place, and zeros."""
         filled = fill_by_group(with_details(rows), "age", age_group(), self.age_medians)
-        return filled.withColumns(columns)
+        placed = filled.withColumn("port", F.coalesce("embarked", F.lit(self.levels["port"].mode)))
+        for field, levels in self.levels.items():
+            placed = levels.places.attach(placed, F.col(field), f"{field}_place")
+        flags = {f"{f}_flags": own.flags(F.col(f"{f}_place")) for f, own in self.levels.items()}
+        return placed.withColumns(flags)
 
     def state(self) -> DataFrame:
         """Everything learned, as rows of ``kind``, ``entry`` and ``amount``."""
-        entries = [
-            (f"{field}_level", level, place)
-            for field, levels in self.levels.items()
-            for place, level in enumerate(levels)
+        ports, medians = self.levels["port"], self.age_medians.table
+        usual = [("port_mode", ports.mode, ports.mode_count)] if ports.size else []
+        parts = [
+            small_table(medians.sparkSession, usual, "kind string, entry string, amount double"),
+            medians.select(F.lit("age_median"), "*"),
+            *(own.places.table.select(F.lit(f"{f}_level"), "*") for f, own in self.levels.items()),
         ]
-        if self.usual_port is not None:
-            entries.append(("port_mode", self.usual_port, self.port_counts[self.usual_port]))
-        medians = self.age_medians.table.select(F.lit("age_median"), "*")
-        schema = "kind string, entry string, amount double"
-        return small_table(medians.sparkSession, entries, schema).union(medians)
+        return reduce(lambda so_far, part: so_far.union(part), parts)
 
     def save(self, release: Release) -> DataFrame:
         """Add the encoder to a release, and return its :meth:`state` as read back."""
-        release.facts.update(ports=self.port_counts, titles=self.titles, flags=self.flag_terms)
+        ports = self.levels["port"]
+        release.facts["usual_port"] = {"mode": ports.mode, "mode_count": ports.mode_count}
         return release.write("encoder_state", self.state())
 
     @classmethod
     def load(cls, release: Release) -> "PassengerEncoder":
         """The encoder that :meth:`save` added to a release."""
-        medians = release.read("encoder_state").where("kind = 'age_median'").drop("kind")
-        return cls(Lookup.of(medians), release.fact("ports"), release.fact("titles"))
+        usual_port, state = release.fact("usual_port"), release.read("encoder_state")
+        listed = state.where(F.col("kind").endswith("_level")).selectExpr(
+            "replace(kind, '_level') AS field", "entry AS category", "1L AS count"
+        )
+        medians, levels = concurrently(
+            release.spark,
+            lambda: Lookup.of(state.where("kind = 'age_median'").drop("kind")),
+            lambda: levels_from_counts(listed, ["port", "title"]),
+        )
+        return cls(medians, {**levels, "port": replace(levels["port"], **usual_port)})

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.display import format_percent, label_outcome
 from tabflow.functions.numbers import is_binary_label
 from tabflow.operators.literals import small_table
 from tabflow.operators.logistic import Fit, Penalty, Problem, fit_logistic, fit_many
+from tabflow.operators.scoring import flag_weight
 from tabflow.operators.splitting import DEFAULT_SEED, is_train, stratified_split
 from tabflow.plans.passengers.features import (
     LABEL,
@@ -31,7 +32,7 @@ def labelled(passengers: DataFrame) -> DataFrame:
 
 
 def _problem(encoder: PassengerEncoder, c: float = 1.0) -> Problem:
-    return Problem([*SINGLE_FEATURES, *encoder.flag_terms], Penalty(c, on_intercept=False))
+    return Problem(SINGLE_FEATURES, Penalty(c, on_intercept=False), categories=encoder.categories)
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,16 @@ class SurvivalModel:
         scored = self.fit.model.score(encoded, "p_survive", F.col("is_valid"))
         return scored.select("submitted.*", "p_survive", "predicted")
 
+    def weight_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``term``. A flag is named by its field and level, as in ``title_Mrs``."""
+        table = self.fit.weight_table(spark)
+        for field, levels in self.encoder.levels.items():
+            weight = flag_weight("place", self.fit.model.flag_weights[f"{field}_place"])
+            term = F.concat(F.lit(f"{field}_"), "category")
+            flagged = levels.places.table.where("place > 0")
+            table = table.union(flagged.select(term, weight, F.lit(self.fit.rows)))
+        return table
+
     def save(self, release: Release) -> None:
         """Add the whole model to a release, unless its fit did not converge."""
         self.fit.require_converged()

@@ -6,7 +6,7 @@ from tabflow.operators.evaluation import calibration_deciles, classification_rep
 from tabflow.operators.splitting import is_train, stable_split
 from tabflow.operators.validation import per_request
 from tabflow.plans import model_jobs
-from tabflow.plans.passengers import cohorts, jobs, model
+from tabflow.plans.passengers import cohorts, flag_tables, jobs, model
 from tabflow.plans.passengers.features import (
     FEATURE_COLUMNS,
     LABEL,
@@ -83,11 +83,20 @@ def passenger_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_request(encoder.encode(PASSENGER_REQUESTS.read(spark, data_dir)), *FEATURE_COLUMNS)
 
 
+def fitted_one_hot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers and requests published with the same named flag columns, and which ones are set."""
+    history_dir, request_dir = (fresh_folder(spark, name) for name in ("flags", "request-flags"))
+    listed = flag_tables.publish_history(PASSENGERS.read(spark, data_dir), history_dir)
+    requests = PASSENGER_REQUESTS.read(spark, data_dir)
+    asked = flag_tables.publish_requests(requests, history_dir, request_dir)
+    return flag_tables.set_flags(listed, "history").union(flag_tables.set_flags(asked, "request"))
+
+
 def survival_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the final model, which is fitted on all labelled passengers and saved."""
     folder = fresh_folder(spark, "survival-model")
     final = jobs.publish_final_model(PASSENGERS.read(spark, data_dir), folder)
-    return final.fit.weight_table(spark, final.encoder.flag_terms)
+    return final.weight_table(spark)
 
 
 def survival_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions import dates, display, numbers
-from tabflow.operators.imputation import most_frequent
-from tabflow.operators.levels import count_levels
+from tabflow.operators.imputation import fill_with_modes
 from tabflow.plans.loans.places import LABEL, labelled
 from tabflow.plans.passengers import titles
 from tabflow.plans.passengers.cohorts import fill_ages
@@ -50,9 +49,8 @@ def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports, with gaps filled by the most frequent one."""
-    passengers = PASSENGERS.read(spark, data_dir)
-    usual = most_frequent(count_levels(passengers, {"port": F.col("embarked")})["port"])
-    return passengers.select("passenger_id", F.coalesce("embarked", F.lit(usual)).alias("embarked"))
+    filled = fill_with_modes(PASSENGERS.read(spark, data_dir), ["embarked"])
+    return filled.select("passenger_id", "embarked")
 
 
 def parse_date_dayfirst(spark: SparkSession, data_dir: str) -> DataFrame:

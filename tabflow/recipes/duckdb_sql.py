@@ -173,21 +173,6 @@ SELECT passenger_id, if(title IN {passengers.RARE_TITLES}, 'Rare', title) AS tit
 FROM ({PASSENGER_TITLES})
 """
 
-PORT_FLAGS = """
-SELECT passenger_id, level, if(embarked = level, 1, 0) AS flag
-FROM (SELECT *, unnest((SELECT list_sort(list_distinct(list(embarked)))[2:] FROM passengers))
-                    AS level
-      FROM passengers)
-"""
-
-PROFESSION_GROUP_FLAGS = f"""
-WITH borrowers AS ({BORROWER_GROUPS})
-SELECT loan_id, level, if(profession_group = level, 1, 0) AS flag
-FROM (SELECT *, unnest((SELECT list(DISTINCT profession_group) FROM borrowers)) AS level
-      FROM borrowers)
-WHERE level <> 'Analyst_Consulting'
-"""
-
 CITY_ZONES = f"SELECT *, {loans.zone('rate')} AS risk_zone FROM ({CITY_RATES})"
 
 CITY_ZONE_FLAGS = f"""

@@ -1,10 +1,10 @@
 """Turning categories into model inputs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions import categories
-from tabflow.operators.levels import count_levels
+from tabflow.operators.one_hot import OneHotEncoder
 from tabflow.operators.target_encoding import TargetEncoder
 from tabflow.operators.validation import per_request
 from tabflow.plans.loans.features import BASELINE_GROUP
@@ -24,14 +24,6 @@ _ANSWER_CODES = {
 _CITY = {"city": "city_name"}
 
 
-def _flag_rows(rows: DataFrame, key: str, category: Column, baseline: str | None) -> DataFrame:
-    """One row per key and encoded level, so that the columns do not depend on the data."""
-    levels = list(count_levels(rows, {"category": category})["category"])
-    flags = categories.one_hot(category, levels, baseline)
-    entries = F.array(*(F.struct(F.lit(level), flag) for level, flag in flags.items()))
-    return rows.select(key, F.inline(entries.cast("array<struct<level string, flag int>>")))
-
-
 def indicator_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each borrower owns or rents their home; an unknown answer is neither."""
     flags = [categories.flag(F.col("house") == kind).alias(kind) for kind in ("owned", "rented")]
@@ -60,14 +52,17 @@ def collapse_rare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger's flag for every port that occurs, except the first."""
-    return _flag_rows(PASSENGERS.read(spark, data_dir), "passenger_id", F.col("embarked"), None)
+    """Each passenger's flag column for every port that occurs, except the first."""
+    ports = PASSENGERS.read(spark, data_dir).select("passenger_id", "embarked")
+    return OneHotEncoder.learn(ports, {"embarked": "Embarked"}).encode(ports).drop("embarked")
 
 
 def one_hot_named_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borrower's flag for every profession group that occurs, except the baseline."""
+    """Each borrower's flag column for every profession group that occurs, except the baseline."""
     grouped = group_categories(spark, data_dir)
-    return _flag_rows(grouped, "loan_id", F.col("profession_group"), BASELINE_GROUP)
+    group = "profession_group"
+    encoder = OneHotEncoder.learn(grouped, {group: "Profession"}, left_out={group: BASELINE_GROUP})
+    return encoder.encode(grouped).drop(group)
 
 
 def one_hot_declared_levels(spark: SparkSession, data_dir: str) -> DataFrame:

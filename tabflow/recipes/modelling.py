@@ -20,7 +20,7 @@ def _loan_baseline(spark: SparkSession, data_dir: str) -> Fit:
 
 
 def _scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_display(SCORECARD.score(LOAN_HISTORY.read(spark, data_dir), "p_default"))
+    return with_display(SCORECARD.decide(LOAN_HISTORY.read(spark, data_dir), "p_default"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.errors import InputError
-from tabflow.operators import imputation, levels
+from tabflow.operators import imputation
 from tabflow.operators.lookup import Lookup
 from tests.support.compare import assert_rows
 
@@ -33,11 +33,22 @@ def test_filling_never_changes_a_known_value(spark):
     assert_rows(filled, [("a", 2.5, True), *unchanged])
 
 
-def test_the_smallest_level_wins_a_tie():
-    assert imputation.most_frequent({"S": 2, "C": 2, "A": 1}) == "C"
-    assert imputation.most_frequent({}) is None
+def test_each_column_takes_its_own_mode_and_the_smallest_wins_a_tie(spark):
+    rows = [("S", 10), ("S", 10), ("C", 9), ("C", 9), ("A", None), (None, None)]
+    table = spark.createDataFrame(rows, "`a.b` string, count int")
+    known = [(*row, "") for row in rows[:4]]
+    filled = imputation.fill_with_modes(table, ["a.b", "count"])
+    assert_rows(filled, [*known, ("A", 9, "count"), ("C", 9, "a.b,count")])
 
 
-def test_too_many_levels_are_refused_rather_than_cut(spark):
-    with pytest.raises(InputError, match="too many to one-hot encode"):
-        levels.count_levels(spark.range(levels.MAX_LEVELS + 1), {"id": F.col("id").cast("string")})
+def test_the_mode_is_found_among_any_number_of_values(spark):
+    rows = spark.range(5_002).selectExpr("nullif(least(id, 5000), 0)::string AS v")
+    filled = imputation.fill_with_modes(rows, ["v"])
+    assert_rows(filled.where("filled_columns = 'v'"), [("5000", "v")])
+
+
+def test_a_column_without_any_value_is_an_error_unless_it_has_no_rows(spark):
+    rows = spark.createDataFrame([(None, 1)], "blank string, known int")
+    with pytest.raises(InputError, match="cannot fill blank: no value is known"):
+        imputation.fill_with_modes(rows, ["blank", "known"])
+    assert_rows(imputation.fill_with_modes(rows.where("known = 0"), ["blank"]), [])

@@ -1,4 +1,3 @@
-from tabflow.operators.levels import MAX_LEVELS
 from tabflow.operators.scoring import LogisticModel, score_by_segment
 from tests.support.compare import assert_rows
 
@@ -9,11 +8,11 @@ def test_a_gap_or_an_excluded_row_gets_no_score(spark):
     assert_rows(scored.select("margin", "p", "predicted"), [(0.0, 0.5, 0), *[(None,) * 3] * 2])
 
 
-def test_a_model_may_have_a_weight_for_every_allowed_level(spark):
-    names = [f"x{place}" for place in range(MAX_LEVELS)]
+def test_a_model_may_have_a_thousand_features(spark):
+    names = [f"x{place}" for place in range(1_000)]
     rows = spark.range(1, 2).selectExpr(*(f"id AS {name}" for name in names))
     margin = LogisticModel(1.0, dict.fromkeys(names, 0.5)).margin()
-    assert_rows(rows.select(margin), [(1 + MAX_LEVELS / 2,)])
+    assert_rows(rows.select(margin), [(501.0,)])
 
 
 def test_each_segment_is_scored_by_its_own_model(spark):
@@ -21,3 +20,16 @@ def test_each_segment_is_scored_by_its_own_model(spark):
     models = [LogisticModel(1.0, {"x_1": 1e-3}), LogisticModel(-1.0, {"x_2": -10.0})]
     scored = score_by_segment(rows, "p", ["x"], models, "segment")
     assert_rows(scored.select("segment", "margin"), [(1, 1.002), (2, -21.0)])
+
+
+def test_a_row_looks_up_the_weight_of_its_level(spark):
+    rows = spark.createDataFrame([(None,), (0,), (1,), (50_000,)], "place bigint")
+    model = LogisticModel(1.0, {}, {"place": [place / 4 for place in range(1, 50_001)]})
+    margins = rows.withColumn("margin", model.margin())
+    assert_rows(margins, [(None, 1.0), (0, 1.0), (1, 1.25), (50_000, 12_501.0)])
+
+
+def test_a_decision_follows_a_margin_too_small_to_move_the_probability(spark):
+    rows = spark.createDataFrame([(1,), (0,), (None,)], "x int")
+    decided = LogisticModel(0.0, {"x": 1e-17}).decide(rows, "p")
+    assert_rows(decided.select("x", "p", "predicted"), [(1, 0.5, 1), (0, 0.5, 0), (None,) * 3])

@@ -1,5 +1,6 @@
 """Everything that depends on a fitted survival model, against plain in-memory versions."""
 
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,6 +17,7 @@ from tabflow.sources.tables import PASSENGER_REQUESTS, PASSENGERS
 from tabflow.streaming.queries import stream_survival_scoring
 from tests.support import brute_force, made_up
 from tests.support.brute_force import by_key, close_to, pairwise_auc, sql_table
+from tests.support.compare import assert_matches_sql
 from tests.support.faults import stopped_before_publishing
 
 
@@ -67,6 +69,39 @@ def test_final_weights_name_their_levels(spark, odd_dir, complete):
     assert set(fitted.training_rows) == {len(complete)}
 
 
+def test_thousands_of_titles_and_ports_each_keep_their_flag_and_weight(spark, tmp_path):
+    chance, titles = np.random.default_rng(0), list(map("".join, product("aAbBcCd", repeat=4)))
+    listed = [
+        dict(
+            made_up.TRAVELLER,
+            full_name=f"Roe, {titles[n % 2_000]}. A",
+            embarked=f"port {chance.integers(400)}" if n % 3 else "S",
+            age=float(chance.integers(1, 80)),
+            survived=int(chance.random() < 0.2 + 0.6 * (n % 2)),
+        )
+        for n in range(2_400)
+    ]
+    folder = made_up.data_folder(tmp_path, passengers=listed, passenger_requests=listed[:12:3])
+    state = queries.passenger_encoder_state(spark, folder)
+    assert_matches_sql(state, folder, duckdb_sql.ENCODER_STATE)
+
+    features = by_key(queries.passenger_features(spark, folder), "passenger_id")
+    ports, titles = sorted({row["embarked"] for row in listed}), sorted(titles[:2_000])
+    own_titles = np.array([row["full_name"][5:9] for row in listed])
+    assert (np.array(features.title_flags.tolist()) == (own_titles[:, None] == titles[1:])).all()
+
+    flags = [*(f"port_{port}" for port in ports[1:]), *(f"title_{title}" for title in titles[1:])]
+    fitted = by_key(queries.survival_model_fit(spark, folder), "term").weight
+    weights = fitted[["intercept", *SINGLE_FEATURES, *flags]].values
+    errors = brute_force.probabilities(matrix(features), weights) - features.survived.values
+    assert len(fitted) == len(weights)
+    assert np.abs([errors.sum(), *(errors @ matrix(features) + weights[1:])]).max() < 1e-4
+
+    job = by_key(queries.survival_scoring_job(spark, folder), "request_id")
+    trained = by_key(queries.survival_training_job(spark, folder), "passenger_id")
+    assert job.p_survive.values == close_to(trained.p_survive.values[:12:3])
+
+
 def test_training_fits_the_train_side_of_an_exact_split(spark, odd_dir, labelled, sides):
     assert (sides.side == "test").sum() == -(-len(labelled) // 5)
     assert sides.p_survive.values == close_to(scores(labelled, labelled[sides.side == "train"]))

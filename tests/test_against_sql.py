@@ -62,12 +62,14 @@ STATED_IN_SQL = {
     loans.loan_history_upsert: loans_sql.MERGED_HISTORY,
     loans.loan_location_risk_refresh: loans_sql.REFRESHED_LOCATION_RISK,
     loans.loan_segment_default_rates: loans_sql.SEGMENT_DEFAULT_RATES,
+    loans.loan_mode_imputation: loans_sql.LOANS_FILLED_WITH_MODES,
     loans.loan_request_drift: loans_sql.REQUEST_DRIFT,
     streams.stream_request_rejections: streams_sql.HOURLY_REJECTIONS,
     streams.stream_location_risk: streams_sql.CURRENT_LOCATION_RISK,
     passengers.ingest_passenger_files: passengers_sql.PASSENGER_FILE_RECORDS,
     passengers.validate_passenger_requests: passengers_sql.REQUEST_VIOLATIONS,
     passengers.passenger_encoder_state: passengers_sql.ENCODER_STATE,
+    passengers.fitted_one_hot_tables: passengers_sql.SET_FLAG_COLUMNS,
     passengers.passenger_features: passengers_sql.PASSENGER_FEATURES,
     passengers.passenger_request_features: passengers_sql.REQUEST_FEATURES,
     passengers.survival_cohort_rates: passengers_sql.COHORT_RATES,
@@ -109,8 +111,6 @@ STATED_IN_SQL = {
     encoding.encode_codes: recipes_sql.ANSWER_CODES,
     encoding.group_categories: recipes_sql.BORROWER_GROUPS,
     encoding.collapse_rare: recipes_sql.COLLAPSED_TITLES,
-    encoding.one_hot_drop_first: recipes_sql.PORT_FLAGS,
-    encoding.one_hot_named_baseline: recipes_sql.PROFESSION_GROUP_FLAGS,
     encoding.one_hot_declared_levels: recipes_sql.CITY_ZONE_FLAGS,
     encoding.target_encode_train: recipes_sql.LOAN_CITY_SCORES,
     encoding.target_encode_apply: recipes_sql.APPLICATION_CITY_SCORES,
