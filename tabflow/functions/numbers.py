@@ -8,7 +8,7 @@ _INTEGER = r"\A[+-]?\d++(?:\.0)?\z"
 _MANTISSA = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 _DECIMAL_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?\d++)?\z"
 _FIXED_POINT = rf"\A *+{_MANTISSA} *+\z"
-# A longer exponent gives no 64-bit count but 0, and would make the decimal cast crawl.
+# A longer exponent gives no 64-bit count but 0, and would take as many digits to spell out.
 _SCIENTIFIC = rf"\A *+{_MANTISSA}[eE][+-]?0*\d{{1,4}} *+\z"
 
 _LONG_LIMIT = 2.0**63
@@ -37,6 +37,15 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
+def _whole_digits(scientific: Column) -> Column:
+    """The sign and the digits before the point once the exponent has moved it. Nothing rounds."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(scientific, r"([+-]?)(\d*)\.?(\d*)[eE](\S+)", part) for part in (1, 2, 3, 4)
+    )
+    length = F.greatest(F.length(whole) + exponent.try_cast("int"), F.lit(0))
+    return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), length, "0"))
+
+
 def coerce_text_to_long(text: Column) -> Column:
     """Read text as a decimal number cut toward zero, ignoring outer spaces.
 
@@ -45,7 +54,7 @@ def coerce_text_to_long(text: Column) -> Column:
     """
     whole_part = (
         F.when(text.rlike(_FIXED_POINT), F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(text.rlike(_SCIENTIFIC), text.try_cast("decimal(38,19)").try_cast("bigint"))
+        .when(text.rlike(_SCIENTIFIC), _whole_digits(text).try_cast("bigint"))
     )
     return F.when(text.isNotNull(), F.coalesce(whole_part, F.lit(0)))
 

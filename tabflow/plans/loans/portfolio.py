@@ -12,6 +12,7 @@ ALL = "(all)"
 
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 1_000
+_EXACT_IN_DOUBLES = 2**53 - 1
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -77,17 +78,24 @@ def feature_drift(history: DataFrame, requests: DataFrame, encoder: LoanEncoder)
 
 
 def income_quantiles(history: DataFrame) -> DataFrame:
-    """Approximate 10th, 50th and 90th income percentiles per state and outcome."""
-    percents = (10, 50, 90)
-    quantiles = F.percentile_approx("income", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    """Approximate 10th, 50th and 90th income percentiles per state and outcome.
+
+    Each is an income that occurs. The sketch holds doubles, so an estimate too large to be exact
+    is replaced by the smallest income of its group that rounds to it.
+    """
+    group, names = ["state_name", LABEL], {f"income_p{p}": p / 100 for p in (10, 50, 90)}
+    incomes = labelled(history).dropna(subset=["state_name", "income"])
+    sketched = F.col("income").cast("double")
+    quantiles = F.percentile_approx(sketched, list(names.values()), _QUANTILE_ACCURACY)
+    estimates = incomes.groupBy(*group).agg(F.count("*").alias("loans"), quantiles.alias("all"))
+    absurd = incomes.where(~F.col("income").between(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES))
+    real = absurd.groupBy(*group, sketched.alias("estimate")).agg(F.min("income").alias("real"))
+    income = F.coalesce("real", F.col("estimate").try_cast("bigint"))
     return (
-        labelled(history)
-        .dropna(subset=["state_name", "income"])
-        .groupBy("state_name", LABEL)
-        .agg(
-            F.count("*").alias("loans"),
-            *(quantiles[place].alias(f"income_p{p}") for place, p in enumerate(percents)),
-        )
+        estimates.select(*group, "loans", F.posexplode("all").alias("place", "estimate"))
+        .join(real, [*group, "estimate"], "left")
+        .groupBy(*group, "loans")
+        .agg(*(F.max(F.when(F.col("place") == i, income)).alias(n) for i, n in enumerate(names)))
     )
 
 

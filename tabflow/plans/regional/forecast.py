@@ -46,54 +46,57 @@ def _level_and_trend(daily: DataFrame) -> DataFrame:
     return states.withColumn("level", F.get(F.sort_array(levels), middle))
 
 
-def project(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The expected total and new cases for each of the days after a state's last report.
-
-    The low and high totals assume the slow and the fast end of the state's recent pace, the latter
-    undamped. Totals never fall. A state with a single report is expected to stay where it is.
-    """
+def _forecasts() -> list[Column]:
+    """The forecast columns of a row of :func:`_level_and_trend` with ``days_ahead``."""
     days, trend = F.col("days_ahead"), F.col("trend")
     damped_days = _DAMPING * (1 - F.pow(_DAMPING, days)) / (1 - _DAMPING)
 
     def total(new_cases: Column) -> Column:
         return F.rint(F.col("level") + new_cases).try_cast("bigint")
 
-    return (
-        _level_and_trend(daily)
-        .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .select(
-            "state_name",
-            "last_date",
-            "last_confirmed",
-            days,
-            F.date_add("last_date", days).alias("forecast_date"),
-            total(trend * damped_days).alias("forecast_confirmed"),
-            total(F.col("slow") * damped_days).alias("forecast_low"),
-            total(F.col("fast") * days).alias("forecast_high"),
-            (trend * F.pow(_DAMPING, days)).alias("forecast_new_cases"),
-        )
-    )
+    return [
+        total(trend * damped_days).alias("forecast_confirmed"),
+        total(F.col("slow") * damped_days).alias("forecast_low"),
+        total(F.col("fast") * days).alias("forecast_high"),
+        (trend * F.pow(_DAMPING, days)).alias("forecast_new_cases"),
+    ]
+
+
+def project(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The expected total and new cases for each of the days after a state's last report.
+
+    The low and high totals assume the slow and the fast end of the state's recent pace, the latter
+    undamped. Totals never fall. A state with a single report is expected to stay where it is.
+    """
+    days = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    date = F.date_add("last_date", F.col("days_ahead")).alias("forecast_date")
+    about = ["state_name", "last_date", "last_confirmed", "days_ahead"]
+    return _level_and_trend(daily).withColumn("days_ahead", days).select(*about, date, *_forecasts())
 
 
 def backtest(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Errors by days ahead, when each state's last ``horizon`` days are hidden from the forecast.
 
+    Every hidden report counts. Days run from the last report shown, so after a gap they exceed the
+    horizon; the reports of states with nothing shown are ``unscored``, under null days.
     ``skill`` is the share of error saved against repeating the last total; 1 would be perfect.
     ``coverage`` is the share of reported totals that lie between the low and the high forecast.
     """
     last_date = F.max("report_date").over(Window.partitionBy("state_name"))
-    shown = daily.withColumn("age", F.datediff(last_date, "report_date"))
-    forecasts = project(shown.where(F.col("age") >= horizon), horizon)
-    actual = daily.withColumnRenamed("report_date", "forecast_date")
+    marked = daily.withColumn("hidden", F.datediff(last_date, "report_date") < horizon)
     confirmed = F.col("confirmed").cast("double")
     error = F.avg(F.abs(confirmed - F.col("forecast_confirmed")))
     no_change_error = F.avg(F.abs(confirmed - F.col("last_confirmed")))
     in_range = confirmed.between(F.col("forecast_low"), F.col("forecast_high"))
     return (
-        forecasts.join(actual, ["state_name", "forecast_date"])
+        marked.where("hidden")
+        .join(_level_and_trend(marked.where("NOT hidden")), "state_name", "left")
+        .withColumn("days_ahead", F.datediff("report_date", "last_date"))
+        .select("*", *_forecasts())
         .groupBy("days_ahead")
         .agg(
-            F.count("*").alias("forecasts"),
+            F.count("forecast_confirmed").alias("forecasts"),
+            F.count_if(F.isnull("forecast_confirmed")).alias("unscored"),
             error.alias("mean_error"),
             no_change_error.alias("no_change_error"),
             (1 - F.try_divide(error, no_change_error)).alias("skill"),

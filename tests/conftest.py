@@ -56,3 +56,11 @@ def empty_dir(tmp_path_factory):
 def output(tmp_path):
     """A folder to publish to that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+def either_mode(spark, request):
+    """The session with ANSI mode on, and with it off."""
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield spark
+    spark.conf.unset("spark.sql.ansi.enabled")

@@ -61,13 +61,13 @@ def test_start_layout_and_summing_in_spark_do_not_matter(spark, people, monkeypa
 
 
 def test_the_fit_survives_losing_its_cache(spark, people, monkeypatch):
-    advance = newton.NewtonSearch.advance
+    one_pass = logistic._one_pass
 
-    def advance_and_lose_blocks(search, sums):
+    def lose_blocks_and_pass(*arguments):
         spark.catalog.clearCache()
-        advance(search, sums)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(newton.NewtonSearch, "advance", advance_and_lose_blocks)
+    monkeypatch.setattr(logistic, "_one_pass", lose_blocks_and_pass)
     fit = fit_logistic(spark.createDataFrame(people), "label", Problem(["kids"]))
     assert terms(fit) == pytest.approx(brute_force.optimum(people[["kids"]], people.label))
 

@@ -57,3 +57,11 @@ def test_keys_may_hold_any_text(spark):
     replacements = Lookup.of(spark.createDataFrame(pairs, "key string, value string"))
     rows = spark.createDataFrame([(key,) for key in [*dict(pairs), "other", None]], "name string")
     assert_rows(replacements.replace(rows, "name"), [("x",), ("y",), ("z",), ("other",), (None,)])
+
+
+@pytest.mark.parametrize("size", [2, 500, 501])
+@pytest.mark.parametrize("value", ["date_add(DATE '2024-01-01', id::int)", "id::decimal(30,20) / 3"])
+def test_values_keep_their_type_at_every_size(spark, size, value):
+    table = spark.range(size).selectExpr("id::string AS key", f"{value} AS value")
+    attached = Lookup.of(table).attach(table, table.key, "found")
+    assert attached.where("found = value").count() == size

@@ -7,6 +7,7 @@ import pytest
 from tabflow.plans.regional import forecast, queries
 from tabflow.plans.regional.duckdb_sql import STATE_DAYS
 from tests.support.brute_force import by_key, sql_table
+from tests.support.compare import assert_rows
 
 
 def test_trends_are_followed_through_gaps_and_bad_reports(spark):
@@ -35,12 +36,21 @@ def test_trends_are_followed_through_gaps_and_bad_reports(spark):
 
 def test_the_forecast_beats_no_change_on_hidden_days(spark, data_dir):
     larger_dir = str(Path(data_dir).with_name("sf0.1"))
-    errors = by_key(queries.state_forecast_backtest(spark, larger_dir), "days_ahead")
+    result = queries.state_forecast_backtest(spark, larger_dir)
+    errors = by_key(result.where("days_ahead <= 14"), "days_ahead")
     assert errors.index.tolist() == list(range(1, 15))
     assert errors.mean_error @ errors.forecasts < 0.8 * (errors.no_change_error @ errors.forecasts)
     assert errors.coverage.mean() > 0.75
 
 
+def test_every_hidden_report_is_scored_or_counted_as_unscored(spark):
+    days = {"gap": [(1, 10), (2, 10), (29, 16)], "new": [(5, 1), (6, 2)]}
+    rows = [(state, date(2024, 1, day), total) for state in days for day, total in days[state]]
+    daily = spark.createDataFrame(rows, "state_name string, report_date date, confirmed bigint")
+    errors = forecast.backtest(daily).select("days_ahead", "forecasts", "unscored", "mean_error")
+    assert_rows(errors, [(27, 1, 0, 6.0), (None, 0, 2, None)])
+
+
 def test_every_state_with_a_dated_total_gets_an_ordered_range(spark, odd_dir):
     result = by_key(queries.state_case_forecast(spark, odd_dir), "state_name", "days_ahead")
     states = sql_table(odd_dir, f"WITH {STATE_DAYS} SELECT DISTINCT state_name FROM case_days")
