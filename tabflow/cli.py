@@ -66,11 +66,12 @@ _OPTIONS = {
     "model": {"help": "folder of the saved model"},
     "uploads": {"help": "folder of <dataset>/*.csv files, or a .parquet table of uploads"},
     "aliases": {"help": "Parquet or .csv table of state spellings and their replacements"},
-    "history": {"help": "Parquet or .csv table of past loans"},
+    "history": {"help": "past loans as Parquet, a .csv file or a folder of them"},
     "groups": {"help": "Parquet or .csv table of professions and their groups"},
-    "passengers": {"help": "Parquet or .csv table of listed passengers"},
+    "passengers": {"help": "listed passengers as Parquet, a .csv file or a folder of them"},
     "requests": {"help": "Parquet or .csv table of requests to score"},
     "risk": {"help": "output of refresh-risk or the location-risk stream, for newer rates"},
+    "part": {"help": "name of a published table, such as series"},
     "state": {"help": "state whose case series is published"},
     "strict": {"help": "refuse a feed that has any malformed row", "action": "store_true"},
     "final": {"help": "fit on all labelled rows, holding none out", "action": "store_true"},
@@ -167,6 +168,12 @@ def ingest_feeds(spark: SparkSession, uploads: str, aliases: str, output: str) -
     regional_jobs.ingest_files(*_feed_uploads(spark, uploads, aliases), output)
 
 
+@_command
+def ingest_counters(spark: SparkSession, uploads: str, aliases: str, output: str) -> None:
+    """Publish the cleaned feed files with every counter that their headers name."""
+    regional_jobs.ingest_counters(*_feed_uploads(spark, uploads, aliases), output)
+
+
 @_command
 def ingest_loans(spark: SparkSession, uploads: str, output: str) -> None:
     """Publish the loan files as one typed table."""
@@ -226,8 +233,14 @@ def update_applicants(spark: SparkSession, requests: str, model: str, output: st
     """Merge one delivery of applications into the table of current scores per applicant."""
     rows = tables.LOAN_REQUESTS.load(spark, requests)
     delivery = Batch(Location(spark, requests).fingerprint(), rows)
-    saved = LoanModel.load(current_release(spark, model))
-    applicants.merge_requests(MergedTable(spark, output), delivery, saved)
+    saved, table = current_release(spark, model), MergedTable(spark, output)
+    applicants.merge_requests(table, delivery, LoanModel.load(saved), saved.version)
+
+
+@_command
+def rescore_applicants(spark: SparkSession, requests: str, model: str, output: str) -> None:
+    """Bring the table of current scores per applicant up to the newest saved model."""
+    applicants.rescore(MergedTable(spark, output), tables.LOAN_REQUESTS.load(spark, requests), model)
 
 
 @_command
@@ -298,6 +311,14 @@ def stream_scores(
     _SCORING_STREAMS[form](spark, data, output, model, every).awaitTermination()
 
 
+@_command
+def locate(spark: SparkSession, output: str, part: str) -> None:
+    """Print the folder that holds the current version of a published table, for other tools."""
+    release = current_release(spark, output)
+    release.read(part)
+    print(release.path(part))
+
+
 @_command
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Publish a named query's result, or without --output show its first rows."""

@@ -28,6 +28,16 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line, taken as the start of a record, is sound but leaves its last field open."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def header_names(line: Column) -> Column:
+    """The column names in a header line; null if it is badly quoted."""
+    return F.transform(split_fields(line), unescape)
+
+
 def unescape(field: Column) -> Column:
     """A field with each doubled quote made single."""
     return F.replace(field, F.lit('""'), F.lit('"'))

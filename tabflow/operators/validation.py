@@ -19,7 +19,7 @@ def validate_rows(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 def per_request(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """``request_id`` and the given columns, once per request however often it was delivered.
 
-    Redeliveries are copies, so any of them will do, and they collapse before the shuffle. Doing
-    this last means that only the wanted rows and columns are shuffled.
+    Redeliveries are copies, so they collapse in a hash aggregate before the shuffle. Doing this
+    late means that only the wanted rows and columns are shuffled.
     """
-    return rows.select("request_id", *columns).dropDuplicates(["request_id"])
+    return rows.select("request_id", *columns).distinct()

@@ -1,28 +1,60 @@
 """One current risk score per applicant."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabflow.operators.latest import last_row_per_key
+from tabflow.functions.scores import predicted_class
+from tabflow.operators.validation import per_request
 from tabflow.plans.loans.model import LoanModel
 from tabflow.sources.batches import Batch
+from tabflow.sources.releases import current_release
 from tabflow.sources.stored_tables import MergedTable
 
+_APPLICATION = ("applicant_id", "submitted_at", "request_id")
 
-def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-    both = stored.unionByName(new)
-    return last_row_per_key(both, ["applicant_id"], ["submitted_at", "request_id"])
 
+def _store(table: MergedTable, batch: str, scores: DataFrame, model_version: str) -> None:
+    columns = [*_APPLICATION, "p_default", "old_p_default"]
+    rows = scores.select(*columns, F.lit(model_version).alias("model_version"))
+    table.upsert(batch, rows, keys=_APPLICATION[:1], order_by=_APPLICATION[1:])
 
-def merge_requests(table: MergedTable, batch: Batch, model: LoanModel) -> None:
+
+def merge_requests(table: MergedTable, batch: Batch, model: LoanModel, model_version: str) -> None:
     """Score a batch of applications and keep each applicant's newest valid one.
 
     The time of submission decides, so batches may come late, overlap or be repeated.
     """
     answers = model.answer(batch.rows.dropna(subset=["applicant_id"])).where("is_valid")
-    scores = answers.select("applicant_id", "submitted_at", "request_id", "p_default")
-    table.merge(batch.name, scores, _keep_newest)
+    first_scores = answers.withColumn("old_p_default", F.lit(None).cast("double"))
+    _store(table, batch.name, first_scores, model_version)
 
 
 def current_scores(table: MergedTable) -> DataFrame:
     """Each applicant's newest valid request and its probability of default."""
-    return table.read().drop("submitted_at")
+    return table.read().select("applicant_id", "request_id", "p_default")
+
+
+def rescore(table: MergedTable, requests: DataFrame, model_dir: str) -> DataFrame:
+    """Score every stored request with the current saved model, and tell whose decision changed.
+
+    Requests are not validated again, so a place that has lost its rate takes the fallback. All new
+    scores are one batch, named after the model: a stopped run leaves the old ones in use, and a
+    repeated run changes nothing. It fails if ``requests`` lacks a stored request.
+    """
+    saved = current_release(table.spark, model_dir)
+    model = LoanModel.load(saved)
+    scored = per_request(model.fit.model.score(model.encoder.encode(requests), "new"), "new")
+    unknown = F.raise_error(F.format_string("request %d is stored but not given", "request_id"))
+    scores = {"old_p_default": F.col("p_default"), "p_default": F.coalesce("new", unknown)}
+    rescored = table.read().join(scored, "request_id", "left").withColumns(scores)
+    _store(table, f"rescored with {saved.path()}", rescored, saved.version)
+
+    change = predicted_class(F.col("p_default")) - predicted_class(F.col("old_p_default"))
+    decision = F.when(change > 0, "to high risk").when(change < 0, "to low risk").otherwise("none")
+    return table.read().select(
+        "applicant_id",
+        "request_id",
+        "old_p_default",
+        F.col("p_default").alias("new_p_default"),
+        decision.alias("decision_change"),
+    )

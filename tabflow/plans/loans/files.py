@@ -9,30 +9,18 @@ from tabflow.operators.latest import last_row_per_key
 from tabflow.operators.screening import kept, reject, select_screened
 from tabflow.plans.loans.features import NUMBERS
 from tabflow.sources.tables import LOAN_HISTORY
-from tabflow.sources.uploads import file_headers, has_header, read_typed
-
-# The header of each column of the history in the files.
-HEADERS = {
-    "loan_id": "Id",
-    "income": "Income",
-    "age": "Age",
-    "experience": "Experience",
-    "marital": "Married/Single",
-    "house": "House_Ownership",
-    "car": "Car_Ownership",
-    "profession": "Profession",
-    "city_name": "CITY",
-    "state_name": "STATE",
-    "job_years": "CURRENT_JOB_YRS",
-    "house_years": "CURRENT_HOUSE_YRS",
-    "risk_flag": "Risk_Flag",
-}
+from tabflow.sources.uploads import has_header, read_typed
+
+HEADERS = LOAN_HISTORY.headers
 
 # Of two changes to one loan, the later in this order wins.
 CHANGE_ORDER = ("received_at", "file_id", "line_number")
 
+_LACKS = "header lacks "
+
 
-def _loan_files(files: DataFrame) -> DataFrame:
+def loan_files(files: DataFrame) -> DataFrame:
+    """The uploads that lie in the loans folder."""
     return files.where(F.col("dataset") == "loans")
 
 
@@ -44,7 +32,7 @@ def _lacking(columns: Iterable[str]) -> Column:
 
 def screen_loan_files(files: DataFrame) -> DataFrame:
     """The screened, typed records of all loan files. An absent header gives nulls."""
-    records = read_typed(_loan_files(files), HEADERS, LOAN_HISTORY.types)
+    records = read_typed(loan_files(files), HEADERS, LOAN_HISTORY.types)
     return select_screened(records, "file_id", *HEADERS)
 
 
@@ -52,25 +40,25 @@ def aligned_numbers(files: DataFrame) -> DataFrame:
     """The model's numeric columns in order: an absent header gives 0, a missing field null."""
     per_file = {f"has_{name}": has_header(HEADERS[name]) for name in NUMBERS}
     per_file["added_columns"] = _lacking(NUMBERS)
-    records = kept(read_typed(_loan_files(files), HEADERS, LOAN_HISTORY.types, per_file))
+    records = kept(read_typed(loan_files(files), HEADERS, LOAN_HISTORY.types, per_file))
     numbers = [F.when(F.col(f"has_{n}"), F.col(n)).otherwise(0).alias(n) for n in NUMBERS]
     return records.select("file_id", "loan_id", *numbers, "added_columns")
 
 
 def _refusal() -> Column:
     """Why a file may not amend the history. Its absent columns would erase known values."""
-    return F.concat(F.lit("header lacks "), F.nullif(_lacking(HEADERS), F.lit("")))
+    return F.concat(F.lit(_LACKS), F.nullif(_lacking(HEADERS), F.lit("")))
 
 
-def refused_files(files: DataFrame) -> DataFrame:
-    """The loan files that do not have all of the history's columns, with the reason."""
-    checked = file_headers(_loan_files(files)).withColumn("reason", _refusal())
-    return checked.where("reason IS NOT NULL").select("file_id", "file_name", "reason")
+def refused_files(rejected: DataFrame) -> DataFrame:
+    """Among what :func:`screen_changes` rejected, the files that lack columns of the history."""
+    lacking = rejected.where(F.col("reason").startswith(_LACKS))
+    return lacking.select("file_id", "file_name", "reason").distinct()
 
 
 def screen_changes(files: DataFrame) -> DataFrame:
     """The screened records that may amend the history, with their place in ``CHANGE_ORDER``."""
-    records = read_typed(_loan_files(files), HEADERS, LOAN_HISTORY.types, {"refusal": _refusal()})
+    records = read_typed(loan_files(files), HEADERS, LOAN_HISTORY.types, {"refusal": _refusal()})
     checked = reject(records, F.col("refusal"), F.when(F.isnull("loan_id"), "Id is missing"))
     return select_screened(checked, *HEADERS, *CHANGE_ORDER)
 

@@ -1,10 +1,10 @@
 """Entry points that publish loan tables, models and scores. Each publishes all or nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.operators.logistic import Fit
 from tabflow.operators.scoring import INTERCEPT
-from tabflow.operators.screening import kept, rejected
 from tabflow.operators.splitting import DEFAULT_SEED, is_train
 from tabflow.plans import model_jobs
 from tabflow.plans.loans import amendments, diagnostics, files
@@ -12,14 +12,9 @@ from tabflow.plans.loans.features import FEATURES, NUMBERS, LoanEncoder
 from tabflow.plans.loans.model import LoanModel, split_history, with_display
 from tabflow.plans.loans.places import LABEL, labelled, location_risk
 from tabflow.session import concurrently
-from tabflow.sources.releases import (
-    Release,
-    current_release,
-    publish,
-    publish_screened,
-    publish_table,
-)
+from tabflow.sources.releases import Release, current_release, publish, publish_table
 from tabflow.sources.tables import LOAN_HISTORY, LOAN_REQUESTS, PROFESSION_GROUPS
+from tabflow.sources.uploads import load_screened, write_records
 
 _SHOWN = ("p_default", "p_safe", "predicted", "risk_label", "default_text", "safe_text")
 
@@ -33,21 +28,21 @@ def run_training(
 ) -> DataFrame:
     """Train on a stratified 80% of the history and publish the model with each loan's side.
 
-    Returns both sides with their scores.
+    The history is Parquet or CSV. Returns both sides with their scores.
     """
-    history = LOAN_HISTORY.load(spark, history_path)
     groups = PROFESSION_GROUPS.load(spark, groups_path)
-    trained_from = model_jobs.provenance(spark, seed, history_path, groups_path)
-    split = split_history(history, seed)
     with publish(spark, model_dir) as release:
-        model, row_counts, _ = concurrently(
+        history = load_screened(release, LOAN_HISTORY, history_path)
+        release.facts["trained_from"] = model_jobs.provenance(spark, seed, history_path, groups_path)
+        split = split_history(history, seed)
+        has_gap = F.array_contains(F.array(*map(F.isnull, NUMBERS)), True).alias("has_gap")
+        sides = split.select("loan_id", LABEL, "side", has_gap)
+        model, _ = concurrently(
             spark,
             lambda: LoanModel.train(split, groups, is_train()),
-            lambda: model_jobs.count_unusable_rows(history, LABEL, NUMBERS),
-            lambda: release.write("split", split.select("loan_id", LABEL, "side")),
+            lambda: model_jobs.write_sides(release, history, sides),
         )
         model.save(release)
-        release.facts.update(trained_from=trained_from, row_counts=row_counts)
     scored = model.score_history(split, is_train())
     return scored.select("loan_id", LABEL, "side", "p_default", "predicted")
 
@@ -63,8 +58,10 @@ def score_requests(
     model = LoanModel.load(saved)
     if risk is not None:
         model = model.with_location_risk(risk)
-    answers = with_display(model.answer(requests))
-    return model_jobs.publish_scores(answers, LOAN_REQUESTS, _SHOWN, output_dir, saved)
+    scores = model_jobs.publish_scores(
+        model.answer(requests), LOAN_REQUESTS, "p_default", with_display, output_dir, saved
+    )
+    return scores.select("request_id", "is_valid", *_SHOWN)
 
 
 def run_scoring(
@@ -129,8 +126,8 @@ def publish_state_models(history: DataFrame, groups: DataFrame, output_dir: str)
 
 def ingest_files(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Publish the typed records of all loan files, and the rejected ones with file and reason."""
-    records = files.screen_loan_files(uploads)
-    return publish_screened(records, output_dir, lambda release, rows: release.write("loans", rows))
+    with publish(uploads.sparkSession, output_dir) as release:
+        return write_records(release, "loans", files.loan_files(uploads), files.screen_loan_files)
 
 
 def _write_changes(uploads: DataFrame, release: Release) -> DataFrame:
@@ -138,12 +135,9 @@ def _write_changes(uploads: DataFrame, release: Release) -> DataFrame:
 
     Once they are a written table, Spark knows their size when it plans the joins.
     """
-    screened = files.screen_changes(uploads)
-    changes, _, _ = release.write_all(
-        changes=files.last_changes(kept(screened)),
-        rejected=rejected(screened),
-        refused_files=files.refused_files(uploads),
-    )
+    records = write_records(release, "records", files.loan_files(uploads), files.screen_changes)
+    refused = files.refused_files(release.read("rejected"))
+    changes, _ = release.write_all(changes=files.last_changes(records), refused_files=refused)
     return changes
 
 

@@ -165,14 +165,27 @@ def loan_model_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _store_applicant_scores(spark: SparkSession, data_dir: str, model_dir: str) -> MergedTable:
+    saved = current_release(spark, model_dir)
+    final, table = LoanModel.load(saved), MergedTable(spark, fresh_folder(spark, "applicant-scores"))
+    for batch in arrival_batches(LOAN_REQUESTS.read(spark, data_dir), "submitted_at"):
+        applicants.merge_requests(table, batch, final, saved.version)
+    return table
+
+
 def applicant_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current risk score per applicant, merged batch by batch with one saved model."""
-    saved = LoanModel.load(current_release(spark, save_final_model(spark, data_dir)))
-    table = MergedTable(spark, fresh_folder(spark, "applicant-scores"))
-    requests = LOAN_REQUESTS.read(spark, data_dir)
-    for batch in arrival_batches(requests, requests.select("submitted_at")):
-        applicants.merge_requests(table, batch, saved)
-    return applicants.current_scores(table)
+    model_dir = save_final_model(spark, data_dir)
+    return applicants.current_scores(_store_applicant_scores(spark, data_dir, model_dir))
+
+
+def applicant_rescore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applicants' stored scores before and after a retrain, and whose decision changed."""
+    model_dir = save_final_model(spark, data_dir)
+    table = _store_applicant_scores(spark, data_dir, model_dir)
+    history, groups = training_tables(spark, data_dir)
+    jobs.retrain(history, CSV_FILES.read(spark, data_dir), groups, model_dir)
+    return applicants.rescore(table, LOAN_REQUESTS.read(spark, data_dir), model_dir)
 
 
 def loan_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Steps that the training and scoring jobs of all classifiers share."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.functions.numbers import is_binary_label
 from tabflow.operators.validation import per_request
+from tabflow.session import concurrently
 from tabflow.sources.releases import Release, find_release, publish
 from tabflow.sources.storage import Location
 from tabflow.sources.tables import Table
@@ -16,17 +16,21 @@ from tabflow.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 
-def count_unusable_rows(rows: DataFrame, label: str, features: Sequence[str]) -> dict[str, int]:
-    """Count, and log, the rows without a 0/1 label and the labelled rows with a null feature."""
-    labelled = is_binary_label(F.col(label))
-    has_gap = F.array_contains(F.array(*map(F.isnull, features)), True)
-    counts = rows.agg(
-        F.count("*").alias("rows"),
-        (F.count("*") - F.count_if(labelled)).alias("without_label"),
-        F.count_if(labelled & has_gap).alias("without_feature"),
-    ).first()
-    logger.info("of %d rows, %d lack a label and %d more lack a feature", *counts)
-    return counts.asDict()
+def write_sides(release: Release, all_rows: DataFrame, split: DataFrame) -> DataFrame:
+    """Write the labelled rows' ``split``, and note and log how many rows training cannot use.
+
+    Its column ``has_gap`` is counted during that write, and ``all_rows`` without reading a column.
+    """
+    seen = Observation()
+    counted = split.observe(seen, F.count("*").alias("rows"), F.count_if("has_gap").alias("gaps"))
+    written, total = concurrently(
+        release.spark, lambda: release.write("split", counted.drop("has_gap")), all_rows.count
+    )
+    labelled, gaps = seen.get["rows"], seen.get["gaps"]
+    counts = {"rows": total, "without_label": total - labelled, "without_feature": gaps}
+    logger.info("of %d rows, %d lack a label and %d more lack a feature", *counts.values())
+    release.facts["row_counts"] = counts
+    return written
 
 
 def provenance(spark: SparkSession, seed: int, *paths: str) -> dict[str, Any]:
@@ -42,28 +46,48 @@ def is_trained(spark: SparkSession, model_dir: str, seed: int, *paths: str) -> b
     return release.facts.get("trained_from") == provenance(spark, seed, *paths)
 
 
-def _as_submitted(checked: DataFrame, form: Table, valid: bool) -> DataFrame:
-    fields = [name for name in form.types if name != "request_id"]
-    return per_request(checked.where(F.col("is_valid") == valid), *fields, "violations", "is_valid")
+def _submitted(form: Table) -> list[str]:
+    return [*(name for name in form.types if name != "request_id"), "violations"]
 
 
 def publish_validation(checked: DataFrame, form: Table, output_dir: str) -> DataFrame:
     """Publish the ``valid`` and the ``invalid`` requests, and return every request's verdict."""
+    rows = per_request(checked, *_submitted(form), "is_valid")
+    sorted_out = rows.withColumn("table", F.when(F.col("is_valid"), "valid").otherwise("invalid"))
     with publish(checked.sparkSession, output_dir) as release:
-        valid, invalid = release.write_all(
-            valid=_as_submitted(checked, form, True), invalid=_as_submitted(checked, form, False)
-        )
+        valid, invalid = release.write_split(sorted_out, dict(valid=rows.columns, invalid=rows.columns))
     return valid.unionByName(invalid).select("request_id", "violations", "is_valid")
 
 
 def publish_scores(
-    answers: DataFrame, form: Table, shown: Sequence[str | Column], output_dir: str, model: Release
+    answers: DataFrame,
+    form: Table,
+    probability: str,
+    show: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    model: Release,
 ) -> DataFrame:
-    """Publish one row of ``scores`` per request, and the ``invalid`` ones with their violations."""
+    """Publish one row of ``scores`` per request, and the ``invalid`` ones with their violations.
+
+    The requests are read once. ``show`` adds its display columns after the shuffle.
+    """
+    submitted = _submitted(form)
+    if_invalid = (F.when(~F.col("is_valid"), F.col(name)).alias(name) for name in submitted)
+    rows = show(per_request(answers, "is_valid", probability, "predicted", *if_invalid))
+    tables = F.when(F.col("is_valid"), F.lit(["scores"])).otherwise(F.lit(["scores", "invalid"]))
+    columns = {
+        "scores": rows.drop(*submitted).columns,
+        "invalid": ["request_id", *submitted, "is_valid"],
+    }
     with publish(answers.sparkSession, output_dir) as release:
         release.facts["model"] = model.path()
-        scores, _ = release.write_all(
-            scores=per_request(answers, "is_valid", *shown),
-            invalid=_as_submitted(answers, form, False),
-        )
-    return scores
+        return release.write_split(rows.withColumn("table", F.explode(tables)), columns)[0]
+
+
+def history_and_requests(sides: DataFrame, scores: DataFrame) -> DataFrame:
+    """What a training run and a scoring run return, as one table told apart by ``row_source``."""
+    key, label, side, *scored = sides.columns
+    history = sides.withColumnRenamed(key, "row_key").withColumn("row_source", F.lit("history"))
+    requests = scores.selectExpr("'request' AS row_source", "request_id AS row_key", "is_valid", *scored)
+    both = history.unionByName(requests, allowMissingColumns=True)
+    return both.select("row_source", "row_key", label, side, "is_valid", *scored)

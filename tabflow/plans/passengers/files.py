@@ -7,27 +7,17 @@ from tabflow.operators.screening import select_screened
 from tabflow.sources.tables import PASSENGERS
 from tabflow.sources.uploads import has_header, read_typed
 
-# The header of each column of the passenger table in the files.
-HEADERS = {
-    "passenger_id": "PassengerId",
-    "survived": "Survived",
-    "pclass": "Pclass",
-    "full_name": "Name",
-    "sex": "Sex",
-    "age": "Age",
-    "sibsp": "SibSp",
-    "parch": "Parch",
-    "ticket": "Ticket",
-    "fare": "Fare",
-    "cabin": "Cabin",
-    "embarked": "Embarked",
-}
+HEADERS = PASSENGERS.headers
+
+
+def passenger_files(files: DataFrame) -> DataFrame:
+    """The uploads that lie in the passengers folder."""
+    return files.where(F.col("dataset") == "passengers")
 
 
 def screen_passenger_files(files: DataFrame, only_unlabelled: bool = False) -> DataFrame:
     """The screened, typed records of all passenger files, or of those without outcomes."""
-    own = files.where(F.col("dataset") == "passengers")
     unlabelled = {"unlabelled": ~has_header(HEADERS["survived"]).eqNullSafe(True)}
-    records = read_typed(own, HEADERS, PASSENGERS.types, unlabelled)
+    records = read_typed(passenger_files(files), HEADERS, PASSENGERS.types, unlabelled)
     wanted = records.where("unlabelled") if only_unlabelled else records
     return select_screened(wanted, "file_id", *HEADERS)

@@ -1,5 +1,7 @@
 """Entry points that publish passenger tables, models and scores. Each publishes all or nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,13 @@ from tabflow.functions.display import format_percent
 from tabflow.operators.evaluation import accuracy
 from tabflow.operators.splitting import DEFAULT_SEED, is_train
 from tabflow.plans import model_jobs
-from tabflow.plans.passengers.features import (
-    FEATURE_COLUMNS,
-    LABEL,
-    SINGLE_FEATURES,
-    PassengerEncoder,
-)
-from tabflow.plans.passengers.files import screen_passenger_files
+from tabflow.plans.passengers.features import FEATURE_COLUMNS, LABEL, PassengerEncoder
+from tabflow.plans.passengers.files import passenger_files, screen_passenger_files
 from tabflow.plans.passengers.model import SurvivalModel, train_on_split, with_display
 from tabflow.session import concurrently
-from tabflow.sources.csv_tables import export_csv
-from tabflow.sources.releases import Release, current_release, publish, publish_screened
+from tabflow.sources.releases import current_release, publish
 from tabflow.sources.tables import PASSENGER_REQUESTS, PASSENGERS
+from tabflow.sources.uploads import load_screened, write_records
 
 
 def run_training(
@@ -26,24 +23,20 @@ def run_training(
 ) -> DataFrame:
     """Train on a stratified 80% and publish the model with its held-out accuracy.
 
-    Returns both sides with their scores, which are published too.
+    The passengers are Parquet or CSV. Returns both sides with their scores, which are published too.
     """
-    passengers = PASSENGERS.load(spark, passengers_path)
-    trained_from = model_jobs.provenance(spark, seed, passengers_path)
-    model, split = train_on_split(passengers, seed)
-    scored = model.score(split).select("passenger_id", LABEL, "side", "p_survive", "predicted")
-    encoded = model.encoder.encode(passengers)
     with publish(spark, model_dir) as release:
-        sides, row_counts, _ = concurrently(
+        passengers = load_screened(release, PASSENGERS, passengers_path)
+        release.facts["trained_from"] = model_jobs.provenance(spark, seed, passengers_path)
+        model, split = train_on_split(passengers, seed)
+        scored = model.score(split).select("passenger_id", LABEL, "side", "p_survive", "predicted")
+        marked = scored.withColumn("has_gap", F.isnull("p_survive"))
+        sides, _ = concurrently(
             spark,
-            lambda: release.write("split", scored),
-            lambda: model_jobs.count_unusable_rows(encoded, LABEL, SINGLE_FEATURES),
+            lambda: model_jobs.write_sides(release, passengers, marked),
             lambda: model.save(release),
         )
-        (test_accuracy,) = sides.where(~is_train()).agg(accuracy(LABEL)).first()
-        release.facts.update(
-            trained_from=trained_from, row_counts=row_counts, test_accuracy=test_accuracy
-        )
+        (release.facts["test_accuracy"],) = sides.where(~is_train()).agg(accuracy(LABEL)).first()
     return sides
 
 
@@ -54,16 +47,15 @@ def score_requests(requests: DataFrame, model_dir: str, output_dir: str) -> Data
     """
     saved = current_release(requests.sparkSession, model_dir)
     test_accuracy = F.lit(saved.facts.get("test_accuracy")).cast("double")
-    shown = [
+    about_model = {"test_accuracy": test_accuracy, "accuracy_text": format_percent(test_accuracy)}
+    return model_jobs.publish_scores(
+        SurvivalModel.load(saved).answer(requests),
+        PASSENGER_REQUESTS,
         "p_survive",
-        "predicted",
-        "outcome",
-        "probability_text",
-        test_accuracy.alias("test_accuracy"),
-        format_percent(test_accuracy).alias("accuracy_text"),
-    ]
-    answers = with_display(SurvivalModel.load(saved).answer(requests))
-    return model_jobs.publish_scores(answers, PASSENGER_REQUESTS, shown, output_dir, saved)
+        lambda scores: with_display(scores).withColumns(about_model),
+        output_dir,
+        saved,
+    )
 
 
 def run_scoring(
@@ -104,11 +96,8 @@ def publish_features(passengers: DataFrame, output_dir: str) -> DataFrame:
 
 def ingest_files(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Publish the typed records of all passenger files, and the rejected ones with their reason."""
-
-    def write(release: Release, listed: DataFrame) -> DataFrame:
-        return release.write("passengers", listed)
-
-    return publish_screened(screen_passenger_files(uploads), output_dir, write)
+    with publish(uploads.sparkSession, output_dir) as release:
+        return write_records(release, "passengers", passenger_files(uploads), screen_passenger_files)
 
 
 def score_files(uploads: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
@@ -117,10 +106,8 @@ def score_files(uploads: DataFrame, model_dir: str, output_dir: str) -> DataFram
     The form's ranges do not apply to lists, whose missing ages and ports are filled instead.
     """
     model = SurvivalModel.load(current_release(uploads.sparkSession, model_dir))
-
-    def write(release: Release, listed: DataFrame) -> DataFrame:
+    parse = partial(screen_passenger_files, only_unlabelled=True)
+    with publish(uploads.sparkSession, output_dir) as release:
+        listed = write_records(release, "passengers", passenger_files(uploads), parse)
         scores = model.score(listed).select("file_id", "passenger_id", "p_survive", "predicted")
-        return export_csv(scores, release.path("predictions"))
-
-    screened = screen_passenger_files(uploads, only_unlabelled=True)
-    return publish_screened(screened, output_dir, write)
+        return release.write_csv("predictions", scores)

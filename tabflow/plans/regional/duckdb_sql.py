@@ -410,7 +410,7 @@ def file_records(blank: str) -> str:
                   {field("State")}) AS state_name
         FROM good WHERE dataset IN ('cases', 'testing', 'vaccination')),
     feed_records AS (
-        SELECT file_id, dataset,
+        SELECT file_id, place, header, fields, layout, dataset,
                CASE layout WHEN 'timed' THEN {lenient_date(field("Date"))}
                            WHEN 'updated' THEN {lenient_date(field("Updated On"))}
                            WHEN 'strict' THEN {strict_date(field("Date"))} END AS report_date,
@@ -419,7 +419,20 @@ def file_records(blank: str) -> str:
         WHERE {_REAL_STATE} AND (layout IN ('timed', 'none') OR report_date NOT NULL))"""
 
 
-FEED_FILE_RECORDS = f"WITH {ALL_RECORDS}, {file_records('0')} SELECT * FROM feed_records"
+FEED_FILE_RECORDS = f"""
+WITH {ALL_RECORDS}, {file_records("0")}
+SELECT * EXCLUDE (place, header, fields, layout) FROM feed_records
+"""
+
+FEED_FILE_COUNTERS = f"""
+WITH {ALL_RECORDS}, {file_records("0")},
+named AS (SELECT *, unnest(list_distinct(header)) AS counter_name FROM feed_records)
+SELECT file_id, place - 1 AS record_number, counter_name, dataset, report_date, state_name,
+       coalesce({text_counter("fields[list_position(header, counter_name)]")}, 0) AS counter_value
+FROM named
+WHERE counter_name NOT IN ('Date', 'Updated On', 'State', 'State/UnionTerritory')
+  AND NOT (layout = 'timed' AND counter_name IN ('Time', 'Sno'))
+"""
 
 STATE_SUMMARY_FROM_FILES = f"""
 WITH {ALL_RECORDS}, {file_records("NULL")},

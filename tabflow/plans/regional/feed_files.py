@@ -1,12 +1,16 @@
 """The regional feeds as uploaded CSV files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.csv_text import unescape
 from tabflow.functions.numbers import coerce_text_to_long
 from tabflow.operators.latest import latest_known, recency
 from tabflow.operators.lookup import Lookup
-from tabflow.operators.screening import select_screened
+from tabflow.operators.ranking import number_rows
+from tabflow.operators.screening import REASON, SOURCE, select_screened
 from tabflow.plans.regional.feeds import TESTING, VACCINATION, DateRule, read_dates, unify_states
 from tabflow.plans.regional.reports import FIGURES, rank_by_samples
 from tabflow.sources.uploads import FEED_FOLDERS, has_header, read_fields
@@ -20,6 +24,7 @@ COUNTER_HEADERS = {
     "total_doses": "Total Doses Administered",
     "total_individuals": "Total Individuals Vaccinated",
 }
+_LONG_STATE = "State/UnionTerritory"
 
 
 def _date_rule() -> Column:
@@ -32,20 +37,26 @@ def _date_rule() -> Column:
     )
 
 
+def _read_feed_fields(
+    files: DataFrame, counters: Mapping[str, str], per_file: Mapping[str, Column]
+) -> DataFrame:
+    rule = _date_rule()
+    headers = {
+        "date_text": F.when(rule == DateRule.LENIENT_REQUIRED.name, "Updated On").otherwise("Date"),
+        "state_name": F.when(has_header(_LONG_STATE), _LONG_STATE).otherwise("State"),
+        **counters,
+    }
+    own = files.where(F.col("dataset").isin(*FEED_FOLDERS))
+    return read_fields(own, headers, {**per_file, "rule": rule})
+
+
 def screen_feed_files(files: DataFrame, aliases: Lookup, fill_missing: bool = True) -> DataFrame:
     """The screened records of all feed files, each file under the date rule of its own header.
 
     A counter that the header lacks is null. A missing one is 0, or null without ``fill_missing``.
     """
-    rule, long_state = _date_rule(), "State/UnionTerritory"
-    headers = {
-        "date_text": F.when(rule == DateRule.LENIENT_REQUIRED.name, "Updated On").otherwise("Date"),
-        "state_name": F.when(has_header(long_state), long_state).otherwise("State"),
-        **COUNTER_HEADERS,
-    }
     per_file = {f"has_{name}": has_header(header) for name, header in COUNTER_HEADERS.items()}
-    own = files.where(F.col("dataset").isin(*FEED_FOLDERS))
-    records = read_dates(read_fields(own, headers, {**per_file, "rule": rule}), F.col("rule"))
+    records = read_dates(_read_feed_fields(files, COUNTER_HEADERS, per_file), F.col("rule"))
 
     def counter(name: str) -> Column:
         blank = F.when(F.col(f"has_{name}") & fill_missing, 0)
@@ -55,6 +66,36 @@ def screen_feed_files(files: DataFrame, aliases: Lookup, fill_missing: bool = Tr
     return select_screened(unify_states(records, aliases), *about, *map(counter, COUNTER_HEADERS))
 
 
+def screen_all_counters(files: DataFrame, aliases: Lookup) -> DataFrame:
+    """Like :func:`screen_feed_files`, with a map of ``counters`` under each file's own headers.
+
+    Every column is a counter but the date and the state, and the time and serial number of a file
+    with both Date and Time. ``record_number`` counts all of a file's records, bad ones included.
+    """
+    about_record = F.lit(["Date", "Updated On", "State", _LONG_STATE])
+    timed = F.when(has_header("Date") & has_header("Time"), F.lit(["Time", "Sno"]))
+    names = F.array_except("header", F.concat(about_record, F.coalesce(timed, F.array())))
+
+    def value(name: Column) -> Column:
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return F.coalesce(coerce_text_to_long(unescape(field)), F.lit(0))
+
+    counters = F.map_from_arrays("names", F.transform("names", value)).alias("counters")
+    about = ["file_id", "line_number", "dataset", "date_text", "state_name", "rule", REASON, SOURCE]
+    records = _read_feed_fields(files, {}, {"names": names}).select(*about, counters)
+    numbered = number_rows(records, ["line_number"], within="file_id", name="record_number")
+    cleaned = unify_states(read_dates(numbered, F.col("rule")), aliases)
+    kept_columns = ["file_id", "record_number", "dataset", "report_date", "state_name", "counters"]
+    return select_screened(cleaned, *kept_columns)
+
+
+def one_row_per_counter(records: DataFrame) -> DataFrame:
+    """The kept records of :func:`screen_all_counters` as ``counter_name`` and ``counter_value``."""
+    exploded = records.select("*", F.explode("counters").alias("counter_name", "counter_value"))
+    key = ["file_id", "record_number", "counter_name"]
+    return exploded.select(*key, "dataset", "report_date", "state_name", "counter_value")
+
+
 def summarise_records(records: DataFrame) -> DataFrame:
     """Each state's latest samples, doses and individuals from records whose blanks are null.
 

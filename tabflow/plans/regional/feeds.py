@@ -141,10 +141,6 @@ class FeedReader:
             self._raw[feed] = feed.table.read(self._spark, self._data_dir, self._optional)
         return self._raw[feed]
 
-    def arrivals(self, feed: Feed) -> DataFrame:
-        """When each row was received."""
-        return self.raw(feed).select("received_at")
-
     def screened(self, feed: Feed, removed: Collection[str] = PSEUDO_STATES) -> DataFrame:
         """The feed's kept and rejected rows."""
         return screen_feed(self.raw(feed), feed, self.aliases, removed)
@@ -153,6 +149,17 @@ class FeedReader:
         """The kept rows with null for missing counters."""
         return kept(self.screened(feed))
 
+    def clean(self, feed: Feed, raw: DataFrame) -> DataFrame:
+        """Like :meth:`reports` for some of the feed's raw rows."""
+        return kept(screen_feed(raw, feed, self.aliases))
+
+    def of_state(self, feed: Feed, state: str | None) -> DataFrame:
+        """One state's :meth:`reports`. Its spellings are looked up first, to filter in the scan."""
+        aliases = self.aliases.table
+        listed = aliases.where(aliases[1] == state).select(aliases[0]).collect()
+        spelled = self.raw(feed).where(F.col("state_name").isin(state, *(row[0] for row in listed)))
+        return self.clean(feed, spelled).where(F.col("state_name") == state)
+
     def cleaned(self, feed: Feed) -> DataFrame:
         """The kept rows with 0 for missing counters."""
         return zero_filled(self.reports(feed), feed)
@@ -164,4 +171,4 @@ class FeedReader:
 
     def stream(self, feed: Feed) -> DataFrame:
         """The same rows as :meth:`reports`, as they arrive."""
-        return kept(screen_feed(feed.table.stream(self._spark, self._data_dir), feed, self.aliases))
+        return self.clean(feed, feed.table.stream(self._spark, self._data_dir))

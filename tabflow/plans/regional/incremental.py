@@ -4,31 +4,36 @@ Each table has three functions: one applies a single :class:`Batch`, one loads i
 the feeds have gained since the last finished batch, and one reads the result.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.dates import month_label, quarter_number
-from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader, zero_filled
-from tabflow.plans.regional.reports import FIGURES, figure_reports, report_rank
+from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, Feed, FeedReader, zero_filled
+from tabflow.plans.regional.reports import FIGURES, feed_figures, report_rank
 from tabflow.plans.regional.trends import STATE_DAY
 from tabflow.session import checkpoint
-from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, arrival_batches
-from tabflow.sources.stored_tables import AppendedTable, MergedTable
+from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, pending_batches
+from tabflow.sources.stored_tables import AppendedTable, MergedTable, StoredTable
 
 LATE_AFTER_DAYS = 2
 
 _CORRECTED = ("total_samples", "positive_samples")
 
 
+def _pending(table: StoredTable, feeds: FeedReader, feed: Feed, count: int) -> list[Batch]:
+    return pending_batches(table, feed.name, feeds.raw(feed), partial(feeds.clean, feed), count)
+
+
 def append_cases(table: AppendedTable, batch: Batch) -> None:
     """Add a batch of case reports to the clean case table."""
-    table.append(batch.name, zero_filled(batch.rows, CASES))
+    table.append(batch.name, zero_filled(batch.rows, CASES), batch.notes)
 
 
 def load_cases(table: AppendedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Append the case reports that the table does not have yet."""
-    cases, arrivals = feeds.reports(CASES), feeds.arrivals(CASES)
-    for batch in arrival_batches(cases, arrivals, batches, table.finished_batches()):
+    for batch in _pending(table, feeds, CASES, batches):
         append_cases(table, batch)
 
 
@@ -71,13 +76,13 @@ def merge_testing_corrections(table: MergedTable, batch: Batch) -> None:
         checkpoint(_fold_versions(versions)),
         lambda stored, new: _fold_versions(stored.unionByName(new)),
         slice_by=quarter_number(F.col("report_date")),
+        notes=batch.notes,
     )
 
 
 def load_testing(table: MergedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
     """Merge the testing reports that the table has not seen yet."""
-    testing, arrivals = feeds.reports(TESTING), feeds.arrivals(TESTING)
-    for batch in arrival_batches(testing, arrivals, batches, table.finished_batches()):
+    for batch in _pending(table, feeds, TESTING, batches):
         merge_testing_corrections(table, batch)
 
 
@@ -108,7 +113,12 @@ def merge_latest_figures(table: MergedTable, batch: Batch) -> None:
         provenance[f"{name}_rank"] = F.when(known, F.col("rank"))
     ranked = batch.rows.dropna(subset=["state_name"]).withColumn("rank", report_rank())
     changes = _fold_figures(ranked.withColumns(provenance))
-    table.merge(batch.name, changes, lambda stored, new: _fold_figures(stored.unionByName(new)))
+    table.merge(
+        batch.name,
+        changes,
+        lambda stored, new: _fold_figures(stored.unionByName(new)),
+        notes=batch.notes,
+    )
 
 
 def load_figures(table: MergedTable, feeds: FeedReader, batches: int = DEFAULT_BATCH_COUNT) -> None:
@@ -116,11 +126,11 @@ def load_figures(table: MergedTable, feeds: FeedReader, batches: int = DEFAULT_B
 
     Each feed has its own progress, so one may lag behind the other.
     """
-    figures = figure_reports(feeds.reports(TESTING), feeds.reports(VACCINATION))
-    finished, pending = table.finished_batches(), []
-    for feed in (TESTING, VACCINATION):
-        own = figures.where(F.col("feed") == feed.name)
-        pending += arrival_batches(own, feeds.arrivals(feed), batches, finished, feed.name)
+    pending = [
+        Batch(batch.name, feed_figures(feed, batch.rows), batch.notes)
+        for feed in (TESTING, VACCINATION)
+        for batch in _pending(table, feeds, feed, batches)
+    ]
     for batch in sorted(pending, key=lambda batch: batch.name):
         merge_latest_figures(table, batch)
 

@@ -1,6 +1,6 @@
 """Entry points that publish regional outputs. Each publishes everything or nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tabflow.functions.dates import month_label
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.screening import kept, rejected
-from tabflow.plans.regional import reports
+from tabflow.plans.regional import feed_files, reports
 from tabflow.plans.regional.audits import require_strict
-from tabflow.plans.regional.feed_files import screen_feed_files, summarise_records
 from tabflow.plans.regional.feeds import (
     CASES,
     FEEDS,
@@ -21,9 +20,9 @@ from tabflow.plans.regional.feeds import (
     FeedReader,
     zero_filled,
 )
-from tabflow.session import cached, concurrently
-from tabflow.sources.csv_tables import export_csv
+from tabflow.session import concurrently
 from tabflow.sources.releases import Release, publish, publish_screened
+from tabflow.sources.uploads import FEED_FOLDERS, write_records
 
 # The feeds that have strict rules; the case feed accepts anything.
 STRICT_FEEDS = (TESTING, VACCINATION)
@@ -40,10 +39,15 @@ _EXPORT_HEADERS = {
 }
 
 
+def _in_folders(files: DataFrame, folders: Collection[str] = FEED_FOLDERS) -> DataFrame:
+    return files.where(F.col("dataset").isin(*folders))
+
+
 def _write_report(
     release: Release,
     cases: DataFrame,
     vaccination: DataFrame,
+    cases_of: Callable[[str | None], DataFrame],
     list_states: Callable[[], DataFrame],
     summarise: Callable[[], DataFrame],
 ) -> DataFrame:
@@ -51,7 +55,7 @@ def _write_report(
 
     def write_series() -> DataFrame:
         states = release.write("states", list_states())
-        return release.write("state_series", reports.default_state_series(cases.fillna(0), states))
+        return release.write("state_series", reports.default_state_series(cases_of, states))
 
     sections = concurrently(
         release.spark,
@@ -81,6 +85,7 @@ def run_report(
         for feed in STRICT_FEEDS:
             require_strict(reader.raw(feed), feed)
     cases, testing, vaccination = (kept(screened[feed]) for feed in FEEDS)
+    cases_of = partial(reader.of_state, CASES)
     list_states = partial(reports.state_list, reader.state_names(CASES), state)
     latest = reports.latest_figures(reports.figure_reports(testing, vaccination))
     summarise = partial(reports.rank_by_samples, latest)
@@ -88,7 +93,7 @@ def run_report(
     with publish(spark, output_dir) as release:
         figures, _ = concurrently(
             spark,
-            lambda: _write_report(release, cases, vaccination, list_states, summarise),
+            lambda: _write_report(release, cases, vaccination, cases_of, list_states, summarise),
             lambda: release.write_all(**faulty),
         )
     return figures
@@ -98,17 +103,19 @@ def run_report_on_files(
     files: DataFrame, aliases: Lookup, output_dir: str, state: str = reports.PREFERRED_STATE
 ) -> DataFrame:
     """Publish the report of :func:`run_report` straight from the feeds' CSV files."""
-
-    def write(release: Release, records: DataFrame) -> DataFrame:
+    parse = partial(feed_files.screen_feed_files, aliases=aliases, fill_missing=False)
+    with publish(files.sparkSession, output_dir) as release:
+        records = write_records(release, "reports", _in_folders(files), parse, "dataset")
         dataset, place = F.col("dataset"), F.struct("file_id", "line_number")
         cases = records.where(dataset == CASES.name).withColumn("row_id", place)
-        vaccination = records.where(dataset == VACCINATION.name)
-        list_states = partial(reports.state_list, cases, state)
-        summarise = partial(summarise_records, records.where(dataset != CASES.name))
-        return _write_report(release, cases, vaccination, list_states, summarise)
-
-    with cached(screen_feed_files(files, aliases, fill_missing=False)) as screened:
-        return publish_screened(screened, output_dir, write)
+        return _write_report(
+            release,
+            cases,
+            records.where(dataset == VACCINATION.name),
+            lambda chosen: cases.where(F.col("state_name") == chosen),
+            partial(reports.state_list, cases, state),
+            partial(feed_files.summarise_records, records.where(dataset != CASES.name)),
+        )
 
 
 def clean_feed(
@@ -127,22 +134,26 @@ def clean_feed(
 
 def ingest_files(files: DataFrame, aliases: Lookup, output_dir: str) -> DataFrame:
     """Publish the cleaned records of all feed files, in one folder per dataset."""
+    parse = partial(feed_files.screen_feed_files, aliases=aliases)
+    with publish(files.sparkSession, output_dir) as release:
+        return write_records(release, "reports", _in_folders(files), parse, "dataset")
 
-    def write(release: Release, records: DataFrame) -> DataFrame:
-        return release.write("reports", records, partition_by="dataset")
 
-    return publish_screened(screen_feed_files(files, aliases), output_dir, write)
+def ingest_counters(files: DataFrame, aliases: Lookup, output_dir: str) -> DataFrame:
+    """Publish the cleaned records with whatever counters their headers name, and return those."""
+    parse = partial(feed_files.screen_all_counters, aliases=aliases)
+    with publish(files.sparkSession, output_dir) as release:
+        records = write_records(release, "reports", _in_folders(files), parse, "dataset")
+    return feed_files.one_row_per_counter(records)
 
 
 def summarise_files(files: DataFrame, aliases: Lookup, output_dir: str) -> DataFrame:
     """Publish each state's latest figures straight from testing and vaccination files."""
-    wanted = files.where(F.col("dataset").isin(TESTING.name, VACCINATION.name))
-
-    def write(release: Release, records: DataFrame) -> DataFrame:
-        return release.write("latest_summary", summarise_records(records))
-
-    screened = screen_feed_files(wanted, aliases, fill_missing=False)
-    return publish_screened(screened, output_dir, write)
+    wanted = _in_folders(files, (TESTING.name, VACCINATION.name))
+    parse = partial(feed_files.screen_feed_files, aliases=aliases, fill_missing=False)
+    with publish(files.sparkSession, output_dir) as release:
+        records = write_records(release, "reports", wanted, parse)
+        return release.write("latest_summary", feed_files.summarise_records(records))
 
 
 def export_series(series: DataFrame, output_dir: str) -> DataFrame:
@@ -150,4 +161,4 @@ def export_series(series: DataFrame, output_dir: str) -> DataFrame:
     monthly = series.withColumn("report_month", month_label(F.col("report_date")))
     titled = monthly.select(*_EXPORT_HEADERS).toDF(*_EXPORT_HEADERS.values())
     with publish(series.sparkSession, output_dir) as release:
-        return export_csv(titled, release.path("series"), "report_month").toDF(*_EXPORT_HEADERS)
+        return release.write_csv("series", titled, "report_month").toDF(*_EXPORT_HEADERS)

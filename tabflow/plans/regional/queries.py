@@ -46,6 +46,12 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_files(files, aliases, fresh_folder(spark, "feed-files")).drop("line_number")
 
 
+def clean_feed_file_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counter that the uploaded feed files carry, whatever its header."""
+    files, aliases = CSV_FILES.read(spark, data_dir), FeedReader(spark, data_dir).aliases
+    return jobs.ingest_counters(files, aliases, fresh_folder(spark, "feed-counters"))
+
+
 def clean_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case feed with parsed dates, unified states and whole counters. Undated rows stay."""
     return jobs.clean_feed(spark, data_dir, fresh_folder(spark, "clean-cases"), CASES)
@@ -88,7 +94,7 @@ def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case series of the default state alone."""
     feeds = FeedReader(spark, data_dir)
     states = reports.state_list(feeds.state_names(CASES))
-    return reports.default_state_series(feeds.cleaned(CASES), states)
+    return reports.default_state_series(lambda state: feeds.of_state(CASES, state), states)
 
 
 def state_choices(spark: SparkSession, data_dir: str) -> DataFrame:

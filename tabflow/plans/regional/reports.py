@@ -1,5 +1,7 @@
 """The current picture: national totals, case series and the latest figures per state."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,14 @@ from tabflow.functions.display import format_thousands
 from tabflow.operators.columns import total_or_zero
 from tabflow.operators.latest import latest_non_null_per_key, recency
 from tabflow.operators.ranking import distinct_sorted, number_rows
-from tabflow.plans.regional.feeds import TESTING, VACCINATION, stack_feeds
+from tabflow.plans.regional.feeds import TESTING, VACCINATION, Feed, stack_feeds
 
 PREFERRED_STATE = "Kestrany"
 FIGURES = ("samples", "doses", "individuals")
+_FIGURE_COUNTERS = {
+    TESTING: {"samples": "total_samples"},
+    VACCINATION: {"doses": "total_doses", "individuals": "total_individuals"},
+}
 
 
 def active_cases() -> Column:
@@ -74,20 +80,23 @@ def state_list(cases: DataFrame, preferred: str = PREFERRED_STATE) -> DataFrame:
     return states.withColumn("is_default", F.col("sort_position") == F.coalesce(wanted, F.lit(1)))
 
 
-def default_state_series(cases: DataFrame, states: DataFrame) -> DataFrame:
-    """The case series of the state that a :func:`state_list` marks as the default."""
+def default_state_series(cases_of: Callable[[str | None], DataFrame], states: DataFrame) -> DataFrame:
+    """The series of the state that a :func:`state_list` marks, given how to get a state's reports."""
     chosen = states.where("is_default").first()
-    return case_series(cases.where(F.col("state_name") == (chosen and chosen.state_name)))
+    return case_series(cases_of(chosen and chosen.state_name).fillna(0))
+
+
+def feed_figures(feed: Feed, reports: DataFrame) -> DataFrame:
+    """One feed's reports with all ``FIGURES``; those of the other feed are null."""
+    own = _FIGURE_COUNTERS[feed]
+    figures = [f"CAST({own.get(name, 'NULL')} AS BIGINT) AS {name}" for name in FIGURES]
+    return reports.selectExpr("state_name", "report_date", "row_id", "received_at", *figures)
 
 
 def figure_reports(testing: DataFrame, vaccination: DataFrame) -> DataFrame:
     """Both feeds as one table of ``FIGURES``, so that one aggregate replaces an outer join."""
-    about = ["state_name", "report_date", "row_id", "received_at"]
-    doses = ["total_doses AS doses", "total_individuals AS individuals"]
-    return stack_feeds({
-        TESTING: testing.selectExpr(*about, "total_samples AS samples"),
-        VACCINATION: vaccination.selectExpr(*about, *doses),
-    })
+    feeds = {TESTING: testing, VACCINATION: vaccination}
+    return stack_feeds({feed: feed_figures(feed, reports) for feed, reports in feeds.items()})
 
 
 def latest_figures(figures: DataFrame) -> DataFrame:

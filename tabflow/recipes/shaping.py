@@ -13,7 +13,6 @@ from tabflow.plans.regional import reports
 from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader
 from tabflow.session import fresh_folder
 from tabflow.sources import tables
-from tabflow.sources.csv_tables import export_csv
 from tabflow.sources.releases import publish
 
 
@@ -32,7 +31,7 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's latest case figures, published as CSV and read back."""
     figures = _latest(FeedReader(spark, data_dir).reports(CASES), "confirmed", "cured", "deaths")
     with publish(spark, fresh_folder(spark, "case-figures")) as release:
-        return export_csv(figures, release.path("figures"))
+        return release.write_csv("figures", figures)
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:

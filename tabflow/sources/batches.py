@@ -1,12 +1,17 @@
 """Loading a growing table batch by batch, in order of arrival."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.session import checkpoint
+from tabflow.sources.storage import escape_glob
+from tabflow.sources.stored_tables import Notes, StoredTable
+
 DEFAULT_BATCH_COUNT = 3
 
 
@@ -16,47 +21,62 @@ class Batch:
 
     name: str
     rows: DataFrame
+    notes: Notes = field(default_factory=dict)
 
 
 def _moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _cuts(arrivals: DataFrame, count: int) -> list[str]:
-    """The ends of equal spans from the first arrival to the last; none without arrivals."""
-    bounds = [extreme(arrivals[0]).cast("string") for extreme in (F.min, F.max)]
-    first, last = arrivals.agg(*bounds).first()
+def arrival_batches(rows: DataFrame, arrived: str, count: int = DEFAULT_BATCH_COUNT) -> list[Batch]:
+    """Cut rows into equal spans of the timestamp ``arrived``; no rows give one empty batch.
+
+    Each batch is a range filter that reaches the Parquet scan. Its name is the last moment that it
+    covers, followed by a digest of the rows' first column, which tells other rows' batches from it.
+    """
+    if count < 1:
+        raise ValueError("count must be at least 1")
+    bounds = [extreme(arrived).cast("string") for extreme in (F.min, F.max)]
+    first, last, digest = rows.agg(*bounds, F.hex(F.bit_xor(F.xxhash64(rows[0])))).first()
     if first is None:
-        return []
+        return [Batch("no rows", rows)]
     start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
-    cuts = {start + (end - start) * step // count for step in range(1, count + 1)}
-    return [cut.isoformat(timespec="microseconds") for cut in sorted(cuts)]
+    batches, is_later = [], F.lit(True)
+    for moment in sorted({start + (end - start) * step // count for step in range(1, count + 1)}):
+        cut = moment.isoformat(timespec="microseconds")
+        in_span = is_later & (F.col(arrived) <= _moment(cut))
+        batches.append(Batch(f"{cut} {digest}", rows.where(in_span)))
+        is_later = F.col(arrived) > _moment(cut)
+    return batches
 
 
-def arrival_batches(
-    rows: DataFrame,
-    arrivals: DataFrame,
+def pending_batches(
+    table: StoredTable,
+    source: str,
+    raw: DataFrame,
+    clean: Callable[[DataFrame], DataFrame],
     count: int = DEFAULT_BATCH_COUNT,
-    finished: Sequence[str] = (),
-    source: str = "rows",
 ) -> list[Batch]:
-    """Cut what arrived after a source's ``finished`` batches into equal spans of time.
+    """The cleaned rows of a Parquet source that a table does not have yet, in order of arrival.
 
-    ``arrivals`` is the rows' timestamp column alone, taken from the raw table so that finding
-    the cuts cleans nothing. Each batch is then a range filter that reaches the Parquet scan.
-
-    A batch is named by the last moment it covers and by its ``source``. A restart thus goes on
-    exactly where that source's last finished batch ended, even if the table has grown or
-    ``count`` has changed, provided that each source's rows become visible in order of arrival.
-    A first load of no rows gets one empty batch, which creates the table.
+    Progress is kept by identity, not by time, so a row counts once however late it shows up. Each
+    batch notes the ``row_id`` of its raw rows, and the last one notes the files, which later loads
+    then skip. Files that were rewritten or loaded in part are read again without their known rows.
     """
-    if count < 1:
-        raise ValueError("count must be at least 1")
-    arrived, suffix = F.col(arrivals.columns[0]), f"_{source}"
-    loaded = [name.removesuffix(suffix) for name in finished if name.endswith(suffix)]
-    is_new = arrived > _moment(max(loaded)) if loaded else F.lit(True)
-    batches = []
-    for cut in _cuts(arrivals.where(is_new), count):
-        batches.append(Batch(cut + suffix, rows.where(is_new & (arrived <= _moment(cut)))))
-        is_new = arrived > _moment(cut)
-    return batches if batches or finished else [Batch(datetime.min.isoformat() + suffix, rows)]
+    files_note, rows_note = f"{source}_files", f"{source}_rows"
+    paths = [escape_glob(unquote(path)) for path in raw.inputFiles()]
+    files = raw.sparkSession.read.load(paths, "binaryFile").drop("content")
+    if (finished := table.notes(files_note)) is not None:
+        files = checkpoint(files.join(finished, files.columns, "left_anti"))
+        (oldest,) = files.agg(F.unix_micros(F.min("modificationTime"))).first()
+        if oldest is None:
+            return []
+        raw = raw.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+    if (known := table.notes(rows_note)) is not None:
+        ids = raw.agg(F.min("row_id"), F.max("row_id")).first()
+        raw = checkpoint(raw.join(known.where(F.col("row_id").between(*ids)), "row_id", "left_anti"))
+
+    spans = arrival_batches(raw, "received_at", count)
+    notes = [{rows_note: span.rows.select("row_id")} for span in spans]
+    notes[-1][files_note] = files
+    return [Batch(f"{s.name} {source}", clean(s.rows), noted) for s, noted in zip(spans, notes)]

@@ -1,30 +1,18 @@
-"""CSV files that share one header, read and written by Spark's CSV source.
+"""CSV files as one table, which is refused if any record is faulty.
 
-For files whose headers differ, or whose faults must be reported, see ``sources.uploads``.
+To set faulty records aside instead, see ``sources.uploads``.
 """
 
-import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tabflow.functions.csv_text import NULL_WORDS, null_if_listed
-from tabflow.functions.numbers import is_decimal_number, is_long
-from tabflow.operators.columns import named
-
-# A file with line breaks inside quotes is read by one task, so exported files are kept modest.
-_RECORDS_PER_FILE = 5_000_000
-
-_LOSSLESS = {
-    "header": True,
-    "escape": '"',
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from tabflow.errors import InputError
+from tabflow.functions.csv_text import NULL_WORDS, null_if_listed, split_fields, unescape
+from tabflow.functions.numbers import is_decimal_number, is_long, parse_double, parse_integer
+from tabflow.operators.columns import compute_once, named
+from tabflow.sources.csv_lines import CsvFiles
 
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 
@@ -56,39 +44,47 @@ def _inferred_types(text: DataFrame) -> dict[str, str]:
     return {c: INFERRED_TYPES[-1 if w is None else w] for c, w in zip(text.columns, widths)}
 
 
+def _parsed(text: Column, data_type: str) -> Column:
+    if data_type == "double":
+        return F.when(text.rlike(_INFINITY), text.try_cast("double")).otherwise(parse_double(text))
+    if data_type in ("int", "bigint", "long"):
+        return parse_integer(text, data_type)
+    return text.try_cast(data_type)
+
+
+def _typed(name: str, data_type: str) -> Column:
+    text = named(name)
+    if data_type == "string":
+        return text
+    misfit = F.raise_error(F.concat(F.lit(f"{name} is not a valid {data_type}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(_parsed(F.trim(text), data_type), misfit)).alias(name)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
     null_words: Collection[str] = NULL_WORDS,
 ) -> DataFrame:
-    """Read one-line records under a header, with every null word as a missing value.
+    """Read a file, or a folder of files with the same columns, with null words as missing values.
 
     Columns that are not in ``types`` stay text. Without ``types``, each is inferred from all of
-    its values, which costs one more pass. Large files are split among tasks.
+    its values, which costs one more pass. Large files are split among tasks, even if quoted fields
+    hold line breaks. A malformed record or a value that does not fit fails the job, in ANSI mode
+    or not.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    text = raw.select(*(null_if_listed(named(c), null_words).alias(c) for c in raw.columns))
+    files = CsvFiles.scan(spark, path)
+    headers = files.headers.select(F.min("header"), F.count_distinct(F.sort_array("header")))
+    header, kinds = headers.first()
+    if kinds != 1:
+        raise InputError(f"cannot load {path}: its files must all have the same columns")
+    split = compute_once(files.lines.where("line != ''"), fields=split_fields(F.col("line")))
+    where = F.format_string("malformed record in line %d of %s", "line_number", "file_name")
+    fits = F.array_size("fields") <= F.array_size("header")
+    checked = split.withColumn("fields", F.when(fits, F.col("fields")).otherwise(F.raise_error(where)))
+    fields = {
+        name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in header
+    }
+    text = checked.select(*(unescape(null_if_listed(f, null_words)).alias(n) for n, f in fields.items()))
     types = _inferred_types(text) if types is None else types
-    return text.select(*(named(c).cast(types.get(c, "string")).alias(c) for c in text.columns))
-
-
-def export_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write CSV files that lose nothing to a new folder, and return them as read back.
-
-    Null is an empty field and empty text is ``""``; outer spaces, quotes and line breaks stay.
-    """
-    if partition_by is not None:
-        rows = rows.hint("rebalance", partition_by)
-    writer = rows.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.save(path, format="csv", partitionBy=partition_by)
-    return read_export(rows.sparkSession, path, rows.schema)
-
-
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the files of :func:`export_csv` with a declared schema."""
-    # Spark reads "" as null unless the null marker is something else; an unquoted empty field
-    # is null whatever the marker is.
-    unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_LOSSLESS, nullValue=unused_marker)
-    return reader.csv(path, multiLine=True, mode="FAILFAST").select(*map(named, schema.names))
+    return text.select(*(_typed(name, types.get(name, "string")) for name in text.columns))

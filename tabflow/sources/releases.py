@@ -12,7 +12,7 @@ is safe on object stores. One job at a time may publish to a folder.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabflow.errors import NotPublishedError
+from tabflow.operators.literals import small_table
 from tabflow.operators.screening import kept, rejected
 from tabflow.session import concurrently
+from tabflow.sources.csv_exports import export_csv, read_export
 from tabflow.sources.storage import Location, escape_glob
 
 _ANY_VERSION = "v" + "[0-9]" * 8
@@ -45,14 +47,30 @@ class Release:
 
     def path(self, name: str = "") -> str:
         """Where a part of this release lies."""
-        return f"{self.folder}/{self.version}/{name}"
+        return f"{self.folder}/{self.version}/{self.tables.get(name, {}).get('folder', name)}"
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         rows.write.parquet(self.path(name), partitionBy=partition_by)
-        size = Location(self.spark, self.path(name)).size()
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "bytes": size}
-        return self._scan(name)
+        return self._list(name, name, "parquet", rows.schema)
+
+    def write_csv(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a table as CSV files that lose nothing, and return it as read back."""
+        export_csv(rows, self.path(name), partition_by)
+        return self._list(name, name, "csv", rows.schema)
+
+    def write_split(
+        self, rows: DataFrame, columns: Mapping[str, Sequence[str]], *partition_by: str
+    ) -> list[DataFrame]:
+        """Write several tables in one pass, each row to the one that its column ``table`` names.
+
+        ``columns`` lists those of each table. Calling this again adds to the same tables.
+        """
+        rows.write.parquet(self.path(), mode="append", partitionBy=["table", *partition_by])
+        return [
+            self._list(name, f"table={name}", "parquet", rows.select(*own).schema)
+            for name, own in columns.items()
+        ]
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several tables side by side and return them, in order, as read back."""
@@ -61,9 +79,7 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """Read a table, refusing one that has lost files since it was published."""
-        files = Location(self.spark, self.path(name))
-        entry = self.tables.get(name)
-        if entry is None or not files.exists() or files.size() < entry["bytes"]:
+        if name not in self.tables or self._size(name) < self.tables[name]["bytes"]:
             raise NotPublishedError(f"{self.path()} is incomplete: {name} is missing or damaged")
         return self._scan(name)
 
@@ -73,8 +89,22 @@ class Release:
             raise NotPublishedError(f"{self.path()} is incomplete: its manifest lacks {name}")
         return self.facts[name]
 
+    def _size(self, name: str) -> int:
+        files = Location(self.spark, self.path(name))
+        return files.size() if files.exists() else 0
+
+    def _list(self, name: str, folder: str, file_format: str, schema: StructType) -> DataFrame:
+        self.tables[name] = {"folder": folder, "format": file_format, "schema": schema.jsonValue()}
+        self.tables[name]["bytes"] = self._size(name)
+        return self._scan(name)
+
     def _scan(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        entry = self.tables[name]
+        schema = StructType.fromJson(entry["schema"])
+        if not entry["bytes"]:
+            return small_table(self.spark, [], schema).limit(0)
+        if entry.get("format") == "csv":
+            return read_export(self.spark, self.path(name), schema)
         rows = self.spark.read.schema(schema).parquet(self.path(name))
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
@@ -127,10 +157,15 @@ def _open(spark: SparkSession, folder: str, version: str) -> Release:
     return Release(spark, folder, version, **manifest)
 
 
+def is_published(spark: SparkSession, folder: str, version: str) -> bool:
+    """Whether a version in a folder is complete."""
+    return Location(spark, f"{folder}/{version}/{_MARKER}").exists()
+
+
 def find_release(spark: SparkSession, folder: str) -> Release | None:
     """The newest complete release in a folder, if there is one."""
     for version in _versions(spark, folder):
-        if Location(spark, f"{folder}/{version}/{_MARKER}").exists():
+        if is_published(spark, folder, version):
             return _open(spark, folder.rstrip("/"), version)
     return None
 
@@ -141,9 +176,3 @@ def current_release(spark: SparkSession, folder: str) -> Release:
     if release is None:
         raise NotPublishedError(f"nothing complete has been published in {folder}")
     return release
-
-
-def published_below(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """The subfolder and version of every complete release in a folder's subfolders, in order."""
-    markers = Location(spark, f"{escape_glob(folder)}/*/{_ANY_VERSION}/{_MARKER}")
-    return sorted(tuple(path.split("/")[-3:-1]) for path in markers.matches_descending())

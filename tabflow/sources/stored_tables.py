@@ -2,68 +2,144 @@
 
 A batch's rows and the record that it is finished are one release, so a half-written batch shows
 nothing and a repeated one is skipped. A batch is known by a name or, in a stream, by its number.
+The newest manifest lists the folders in use, also of earlier releases. Beside its ``rows``, a batch
+may add to *notes*: further parts, such as which input rows it came from.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from functools import partial
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabflow.errors import NotPublishedError
+from tabflow.operators.latest import last_row_per_key
 from tabflow.operators.literals import small_table
-from tabflow.sources.releases import (
-    current_release,
-    find_release,
-    publish,
-    publish_table,
-    published_below,
-)
+from tabflow.session import concurrently
+from tabflow.sources.releases import Release, current_release, find_release, is_published, publish
+from tabflow.sources.storage import Location, escape_glob
+
+# A part that would have more folders than this has its smallest ones rewritten as one.
+MAX_FOLDERS = 16
+
+_ROWS = "rows"
+_VERSION = "stored_version"
+
+Notes = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """One folder per batch, so that adding one costs the same however large the table is."""
+class StoredTable:
+    """What all kinds of stored table share: reading, and knowing their batches."""
 
     spark: SparkSession
     folder: str
 
+    def read(self) -> DataFrame:
+        """The table after its last finished batch."""
+        release = current_release(self.spark, self.folder)
+        rows = self._scan(release, _ROWS)
+        if "keys" not in release.facts:
+            return rows
+        return last_row_per_key(rows, release.fact("keys"), release.fact("order")).drop(_VERSION)
+
+    def notes(self, name: str) -> DataFrame | None:
+        """What all finished batches noted under a name, if any did."""
+        release = find_release(self.spark, self.folder)
+        return self._scan(release, name) if release and name in release.fact("parts") else None
+
+    def has(self, batch: str | int) -> bool:
+        """Whether a batch is finished. The cost does not depend on how many others are."""
+        if isinstance(batch, str):
+            return any(self._finished(_digest(batch)))
+        release = find_release(self.spark, self.folder)
+        return release is not None and batch <= release.facts.get("last_number", -1)
+
     def finished_batches(self) -> list[str]:
-        """The names of the batches in the table."""
-        return [unquote(name) for name, _ in published_below(self.spark, self.folder)]
+        """The names of all finished batches, for inspection. No load needs this list."""
+        return sorted(Location(self.spark, path).read_text() for path in self._finished("*"))
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        finished = published_below(self.spark, self.folder)
-        if not finished:
-            raise NotPublishedError(f"no batch has been finished in {self.folder}")
-        return self.spark.read.parquet(*(f"{self.folder}/{n}/{v}/rows" for n, v in finished))
+    def _finished(self, digests: str) -> Iterator[str]:
+        attempts = Location(self.spark, f"{escape_glob(self.folder)}/batches/{digests}/*")
+        for path in attempts.matches_descending():
+            if is_published(self.spark, self.folder, basename(path)):
+                yield path
+
+    @contextmanager
+    def _next_release(self, batch: str | int) -> Iterator[Release]:
+        current = find_release(self.spark, self.folder)
+        with publish(self.spark, self.folder) as release:
+            release.facts.update(current.facts if current else {"parts": {}})
+            yield release
+            if isinstance(batch, str):
+                attempt = f"{self.folder}/batches/{_digest(batch)}/{release.version}"
+                Location(self.spark, attempt).create(batch)
+            else:
+                release.facts["last_number"] = batch
+
+    def _store(self, batch: str | int, write: Callable[[Release], None], notes: Notes | None) -> None:
+        if self.has(batch):
+            return
+        with self._next_release(batch) as release:
+            noting = (partial(self._add, release, *note) for note in (notes or {}).items())
+            concurrently(self.spark, partial(write, release), *noting)
+
+    def _add(
+        self,
+        release: Release,
+        name: str,
+        rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Write rows as a part's next folder. A large folder is rewritten only with its equals."""
+        sizes, absorbed = _folders(release, name, rows.schema), {}
+        if len(sizes) >= MAX_FOLDERS:
+            for folder in sorted(sizes, key=sizes.get):
+                if not absorbed or sizes[folder] <= 2 * sum(absorbed.values()):
+                    absorbed[folder] = sizes.pop(folder)
+            rows = rows.unionByName(self._scan(release, name, absorbed))
+        reduce(rows).write.parquet(release.path(name))
+        sizes[f"{release.version}/{name}"] = Location(self.spark, release.path(name)).size()
+
+    def _scan(self, release: Release, name: str, folders: Iterable[str] | None = None) -> DataFrame:
+        part = release.fact("parts")[name]
+        schema = StructType.fromJson(part["schema"])
+        paths = [f"{self.folder}/{f}" for f in (part["folders"] if folders is None else folders)]
+        if not paths:
+            return small_table(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+class AppendedTable(StoredTable):
+    """A table to which each batch adds its rows."""
 
-    def append(self, batch: str | int, rows: DataFrame) -> None:
+    def append(self, batch: str | int, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add a batch unless the table has it."""
-        own_folder = f"{self.folder}/{quote(str(batch), safe='')}"
-        if find_release(self.spark, own_folder) is None:
-            publish_table(rows, own_folder, "rows")
+        self._store(batch, lambda release: self._add(release, _ROWS, rows), notes)
 
 
-@dataclass(frozen=True)
-class MergedTable:
-    """One release per batch. Its manifest lists the live ``slices``, also of earlier releases."""
+class MergedTable(StoredTable):
+    """A table with one row per key, which later batches change. Use one of the two methods."""
 
-    spark: SparkSession
-    folder: str
+    def upsert(
+        self, batch: str | int, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+    ) -> None:
+        """Keep each key's last row, by ``order_by`` and then by batch.
 
-    def finished_batches(self) -> list[str]:
-        """The names of the batches in the table."""
-        release = find_release(self.spark, self.folder)
-        return release.fact("names") if release else []
+        Only the batch's own rows are written; the last one is chosen on reading.
+        """
+        order = [*order_by, _VERSION]
 
-    def read(self) -> DataFrame:
-        """The table after its last finished batch."""
-        release = current_release(self.spark, self.folder)
-        schema = StructType.fromJson(release.fact("schema"))
-        return self._scan(schema, release.fact("slices").values())
+        def write(release: Release) -> None:
+            release.facts.update(keys=list(keys), order=order)
+            stamped = rows.withColumn(_VERSION, F.lit(release.version))
+            self._add(release, _ROWS, stamped, lambda both: last_row_per_key(both, keys, order))
+
+        self._store(batch, write, None)
 
     def merge(
         self,
@@ -71,6 +147,7 @@ class MergedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         slice_by: Column | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Replace the stored rows by ``combine(stored, rows)``; all three share one schema.
 
@@ -78,42 +155,31 @@ class MergedTable:
         that the batch touches are then read and rewritten. ``rows`` is used twice in that case,
         so checkpoint it if it is costly.
         """
-        current = find_release(self.spark, self.folder)
-        facts = current.facts if current else {"names": [], "last_number": -1, "slices": {}}
-        if isinstance(batch, str) and batch not in facts["names"]:
-            facts["names"].append(batch)
-        elif isinstance(batch, int) and batch > facts["last_number"]:
-            facts["last_number"] = batch
-        else:
-            return
 
-        touched = {"all": "rows"}
-        if slice_by is not None:
-            numbers = rows.select(slice_by).distinct().collect()
-            touched = {str(number): f"rows/slice={number}" for (number,) in numbers}
-        stored = [folder for name, folder in facts["slices"].items() if name in touched]
-        merged = combine(self._scan(rows.schema, stored), rows)
-        with publish(self.spark, self.folder) as release:
+        def write(release: Release) -> None:
+            touched = [_ROWS]
+            if slice_by is not None:
+                touched = [f"{_ROWS}/slice={n}" for (n,) in rows.select(slice_by).distinct().collect()]
+            folders = _folders(release, _ROWS, rows.schema)
+            replaced = [folder for folder in folders if folder.partition("/")[2] in touched]
+            merged = combine(self._scan(release, _ROWS, replaced), rows)
             if slice_by is None:
-                merged.write.parquet(release.path("rows"))
+                merged.write.parquet(release.path(_ROWS))
             else:
                 sliced = merged.withColumn("slice", slice_by)
-                sliced.write.parquet(release.path("rows"), partitionBy="slice")
-            facts["slices"].update({n: f"{release.version}/{path}" for n, path in touched.items()})
-            release.facts.update(facts, schema=merged.schema.jsonValue())
+                sliced.write.parquet(release.path(_ROWS), partitionBy="slice")
+            for folder in replaced:
+                del folders[folder]
+            folders.update(dict.fromkeys(f"{release.version}/{folder}" for folder in touched))
 
-    def upsert(
-        self, batch: str | int, rows: DataFrame, keys: Sequence[str], slice_by: Column | None = None
-    ) -> None:
-        """Insert new keys and replace known ones. Keys are never null and unique in ``rows``."""
+        self._store(batch, write, notes)
 
-        def replace_known(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return fresh.unionByName(stored.join(fresh, list(keys), "left_anti"))
 
-        self.merge(batch, rows, replace_known, slice_by)
+def _digest(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()
 
-    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder}/{folder}" for folder in folders]
-        if not paths:
-            return small_table(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+
+def _folders(release: Release, name: str, schema: StructType) -> dict[str, int | None]:
+    """The folders of a part with their sizes, as listed in a release that is being written."""
+    new_part = {"schema": schema.jsonValue(), "folders": {}}
+    return release.facts["parts"].setdefault(name, new_part)["folders"]

@@ -1,15 +1,16 @@
 """The input tables: their declared columns, and readers that check them."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.errors import InputError
+from tabflow.sources.csv_lines import is_csv
 from tabflow.sources.csv_tables import read_csv
-from tabflow.sources.storage import escape_glob
+from tabflow.sources.storage import Location, escape_glob
 
 # For each declared type, the other types that are accepted in its place.
 _ACCEPTED_INSTEAD = {
@@ -22,10 +23,14 @@ _ACCEPTED_INSTEAD = {
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table that lies in a data folder as ``<name>.parquet``, a file or a folder."""
+    """A Parquet table that lies in a data folder as ``<name>.parquet``, a file or a folder.
+
+    ``headers`` has the other names by which CSV files may call the columns.
+    """
 
     name: str
     schema: str
+    headers: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def types(self) -> dict[str, str]:
@@ -41,13 +46,18 @@ class Table:
         return self.load(spark, self.path(data_dir), optional)
 
     def load(self, spark: SparkSession, path: str, optional: Collection[str] = ()) -> DataFrame:
-        """Load the table from Parquet or, if the path ends so, from ``.csv`` with a header.
+        """Load the table from Parquet, or from a ``.csv`` file or a folder of them.
 
         Raises :class:`InputError` saying what is wrong.
         """
         try:
-            is_csv = path.endswith(".csv")
-            rows = read_csv(spark, path, self.types) if is_csv else spark.read.parquet(path)
+            if is_csv(spark, path):
+                names = {header: name for name, header in self.headers.items()}
+                types = self.types | {header: self.types[name] for header, name in names.items()}
+                rows = read_csv(spark, path, types)
+                rows = rows.toDF(*(names.get(column, column) for column in rows.columns))
+            else:
+                rows = spark.read.parquet(path)
         except (PySparkException, Py4JJavaError) as cause:
             raise InputError(f"cannot load {self.name}: {path} is absent or unreadable") from cause
         return self.conform(rows, optional)
@@ -74,7 +84,13 @@ class Table:
         return rows if columns == list(found) else rows.selectExpr(*columns)
 
     def stream(self, spark: SparkSession, data_dir: str, batch_size: int = 2**38) -> DataFrame:
-        """Follow the table's files as they appear, about ``batch_size`` bytes per micro-batch."""
+        """Follow the table's files as they appear, about ``batch_size`` bytes per micro-batch.
+
+        The files that are there already are checked first, as by :meth:`read`.
+        """
+        files = Location(spark, self.path(data_dir))
+        if files.exists() and files.size():
+            self.read(spark, data_dir)
         # The file source takes a lone file only when it is named by a pattern.
         pattern = f"{escape_glob(data_dir)}/{{{self.name}.parquet}}"
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_size)
@@ -107,13 +123,48 @@ VACCINATION_REPORTS = Table(
     "total_individuals double, received_at timestamp_ntz",
 )
 STATE_ALIASES = Table("state_aliases", "alias_name string, canonical_name string")
-LOAN_HISTORY = Table("loan_history", f"loan_id bigint, {_APPLICANT}, risk_flag int")
+LOAN_HISTORY = Table(
+    "loan_history",
+    f"loan_id bigint, {_APPLICANT}, risk_flag int",
+    headers={
+        "loan_id": "Id",
+        "income": "Income",
+        "age": "Age",
+        "experience": "Experience",
+        "marital": "Married/Single",
+        "house": "House_Ownership",
+        "car": "Car_Ownership",
+        "profession": "Profession",
+        "city_name": "CITY",
+        "state_name": "STATE",
+        "job_years": "CURRENT_JOB_YRS",
+        "house_years": "CURRENT_HOUSE_YRS",
+        "risk_flag": "Risk_Flag",
+    },
+)
 LOAN_REQUESTS = Table(
     "loan_requests",
     f"request_id bigint, submitted_at timestamp_ntz, applicant_id bigint, {_APPLICANT}",
 )
 PROFESSION_GROUPS = Table("profession_groups", "profession string, profession_group string")
-PASSENGERS = Table("passengers", f"passenger_id bigint, survived int, {_TRAVELLER}")
+PASSENGERS = Table(
+    "passengers",
+    f"passenger_id bigint, survived int, {_TRAVELLER}",
+    headers={
+        "passenger_id": "PassengerId",
+        "survived": "Survived",
+        "pclass": "Pclass",
+        "full_name": "Name",
+        "sex": "Sex",
+        "age": "Age",
+        "sibsp": "SibSp",
+        "parch": "Parch",
+        "ticket": "Ticket",
+        "fare": "Fare",
+        "cabin": "Cabin",
+        "embarked": "Embarked",
+    },
+)
 PASSENGER_REQUESTS = Table(
     "passenger_requests",
     f"request_id bigint, submitted_at timestamp_ntz, passenger_id bigint, {_TRAVELLER}",

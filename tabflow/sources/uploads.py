@@ -1,23 +1,25 @@
 """Uploaded CSV files, each read by its own header.
 
-The input has one row per file with the columns of ``csv_files``. Lines end in LF or CRLF, and
+The input has one row per file with the columns of ``csv_files``, or is the lines of files on disk
+from ``csv_lines``, where a quoted field may also hold line breaks. Lines end in LF or CRLF, and
 empty lines and a leading byte-order mark are ignored. The first line is the header; of equal
 names the first is meant. A record is bad if it has a stray or unclosed quote or more fields than
 the header. Fields are never trimmed, and those that a short record lacks are missing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.errors import InputError
-from tabflow.functions.csv_text import NULL_WORDS, split_fields, unescape
+from tabflow.functions.csv_text import NULL_WORDS, header_names, split_fields, unescape
 from tabflow.functions.numbers import parse_double, parse_integer
 from tabflow.operators.columns import compute_once
-from tabflow.operators.screening import reject, screen
-from tabflow.sources.storage import Location
-from tabflow.sources.tables import CSV_FILES
+from tabflow.operators.screening import REASON, SOURCE, reject, screen, select_screened
+from tabflow.sources.csv_lines import CsvFiles, is_csv
+from tabflow.sources.releases import Release
+from tabflow.sources.tables import CSV_FILES, Table
 
 # The regional feeds, whose files also write a missing value as a dash.
 FEED_FOLDERS = ("cases", "testing", "vaccination")
@@ -25,43 +27,34 @@ FEED_DASH = "-"
 FEED_NULL_WORDS = (*NULL_WORDS, FEED_DASH)
 
 _LINES_PER_BLOCK = 2_000
+# An upload of up to about one block is parsed where it is read; a larger one by many tasks.
+_BLOCK_BYTES = 200_000
+# Columns whose presence says that the uploads are of one kind, which spares a scan for the other.
+_ALL_SMALL, _ALL_LARGE = "all_small", "all_large"
 
 
 def load_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """A ``.parquet`` table of uploads, or the files ``<path>/<dataset>/*.csv`` as such a table.
-
-    An upload is one value, which Spark limits to 2 GB.
-    """
+    """A ``.parquet`` table of uploads, or the lines of ``<path>/<dataset>/*.csv``, of any size."""
     if path.rstrip("/").endswith(".parquet"):
         return CSV_FILES.load(spark, path)
-    if not Location(spark, path).exists():
-        raise InputError(f"cannot load the uploads: there is no folder {path}")
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    steps = F.split("path", "/")
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.element_at(steps, -2).alias("dataset"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    return CsvFiles.scan(spark, path).lines
 
 
-def file_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``lines`` and its ``header`` names, which are null if it has none to use."""
-    text = F.col("csv_text")
-    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
-    header_line = F.get(F.array_remove("lines", ""), 0)
-    split = files.withColumn("lines", lines).withColumn("header_line", header_line)
-    return compute_once(split, header=F.transform(split_fields(F.col("header_line")), unescape))
+def _is_large() -> Column:
+    return F.coalesce(F.octet_length("csv_text"), F.lit(0)) > _BLOCK_BYTES
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:
-    """The lines below each header in blocks of bounded length, spread over the cluster.
+    """The lines below each header in blocks of bounded length.
 
     A null follows the last line, so that a file without records has a block too.
     """
+    text = F.col("csv_text")
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
+    header_line = F.get(F.array_remove("lines", ""), 0)
+    split = files.withColumn("lines", lines).withColumn("header_line", header_line)
+
     header_number = F.coalesce(F.array_position("lines", F.col("header_line")), F.lit(0))
     past_end = F.coalesce(F.array_size("lines"), F.lit(0)) + 1
     first_lines = F.sequence(header_number.cast("int") + 1, past_end, F.lit(_LINES_PER_BLOCK))
@@ -73,10 +66,25 @@ def _line_blocks(files: DataFrame) -> DataFrame:
         return F.struct(first.alias("first_line"), block.alias("block"))
 
     about_file = ["file_id", "dataset", "file_name", "received_at", "header"]
+    headed = compute_once(split, header=header_names(F.col("header_line")))
+    return headed.select(*about_file, F.inline_outer(F.transform(first_lines, block_from)))
+
+
+def _lines(files: DataFrame, about_file: Mapping[str, Column]) -> DataFrame:
+    """Each ``line`` with its ``line_number``. Only the blocks of large uploads are shuffled."""
+    if "line" in files.columns:
+        return files.withColumns(about_file)
+    if _ALL_SMALL in files.columns:
+        blocks = _line_blocks(files)
+    else:
+        spread = _line_blocks(files.where(_is_large())).repartition("file_id", "first_line")
+        all_large = _ALL_LARGE in files.columns
+        blocks = spread if all_large else spread.union(_line_blocks(files.where(~_is_large())))
     return (
-        file_headers(files)
-        .select(*about_file, F.inline_outer(F.transform(first_lines, block_from)))
-        .repartition("file_id", "first_line")
+        blocks.withColumns(about_file)
+        .select("*", F.posexplode_outer("block").alias("line_offset", "line"))
+        .withColumn("line_number", F.col("first_line") + F.col("line_offset"))
+        .drop("block", "first_line", "line_offset")
     )
 
 
@@ -93,16 +101,8 @@ def split_records(files: DataFrame, per_file: Mapping[str, Column] | None = None
         "column_count": F.coalesce(F.array_size("header"), F.lit(0)),
         **(per_file or {}),
     }
-    lines = (
-        _line_blocks(files)
-        .withColumns(about_file)
-        .select("*", F.posexplode_outer("block").alias("line_offset", "line"))
-        .withColumns({
-            "line_number": F.col("first_line") + F.col("line_offset"),
-            "record": F.when(F.col("line") != "", F.col("line")),
-        })
-        .drop("block", "first_line", "line_offset", "line")
-    )
+    record = F.when(F.col("line") != "", F.col("line"))
+    lines = _lines(files, about_file).withColumn("record", record).drop("line")
     fault = (
         F.when(F.col("record").isNull(), None)
         .when(F.col("column_count") == 0, "badly quoted header")
@@ -158,3 +158,62 @@ def read_typed(
         misfits.append(F.when(misfit, f"{headers[name]} is not a valid {wanted}"))
     records = reject(compute_once(read_fields(files, headers, per_file), **parsed), *misfits)
     return records.drop(*numeric).withColumnsRenamed({typed: n for n, typed in numeric.items()})
+
+
+def write_records(
+    release: Release,
+    name: str,
+    files: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    *partition_by: str,
+) -> DataFrame:
+    """Parse uploads once into the tables ``name`` and ``rejected``, and return the former.
+
+    ``parse`` turns files into screened records. Small uploads take one scan and no shuffle; only if
+    that scan meets large ones does a second follow for them.
+    """
+
+    def write(some: DataFrame) -> DataFrame:
+        screened = parse(some)
+        own, origin = screened.drop(REASON, SOURCE).columns, screened.schema[SOURCE].dataType.names
+        passed = F.col(REASON).isNull()
+        either = {
+            column: F.when(passed, F.col(column) if column in own else None).otherwise(F.col(SOURCE)[column])
+            for column in origin
+        }
+        rows = screened.withColumns({**either, "table": F.when(passed, name).otherwise("rejected")})
+        columns = {name: own, "rejected": [*origin, REASON]}
+        return release.write_split(rows.drop(SOURCE), columns, *partition_by)[0]
+
+    if "line" in files.columns:
+        return write(files)
+    seen = Observation()
+    counted = files.observe(seen, F.count_if(_is_large()).alias("large"))
+    written = write(counted.where(~_is_large()).withColumn(_ALL_SMALL, F.lit(True)))
+    if seen.get.get("large"):
+        return write(files.where(_is_large()).withColumn(_ALL_LARGE, F.lit(True)))
+    return written
+
+
+def load_screened(release: Release, table: Table, path: str) -> DataFrame:
+    """Load a table for a job. CSV is parsed once into the release, with its ``rejected`` records.
+
+    Each file may have its own order of columns, under their declared names or their ``headers``.
+    Raises :class:`InputError` if a file lacks one.
+    """
+    if not is_csv(release.spark, path):
+        return table.load(release.spark, path)
+    files = CsvFiles.scan(release.spark, path)
+
+    def in_every_file(header: str) -> Column:
+        return F.when(F.every(has_header(header).eqNullSafe(True)), header)
+
+    choices = (F.coalesce(in_every_file(h), in_every_file(n)) for n, h in table.headers.items())
+    headers = dict(zip(table.headers, files.headers.agg(*choices).first()))
+    if lacking := [table.headers[name] for name, header in headers.items() if header is None]:
+        raise InputError(f"cannot load {table.name}: a header in {path} lacks {', '.join(lacking)}")
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return select_screened(read_typed(lines, headers, table.types), *headers)
+
+    return write_records(release, table.name, files.lines.withColumn("dataset", F.lit(table.name)), parse)

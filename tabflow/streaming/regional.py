@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.functions.dates import quarter_number
+from tabflow.operators.lookup import Lookup
 from tabflow.operators.screening import kept, rejected
 from tabflow.plans.regional.feed_files import screen_feed_files
 from tabflow.plans.regional.feeds import CASES, TESTING, VACCINATION, FeedReader, zero_filled
 from tabflow.plans.regional.reports import FIGURES, figure_reports, latest_figures
 from tabflow.plans.regional.trends import STATE_DAY, daily_cases_and_samples
-from tabflow.session import concurrently
 from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tabflow.sources.tables import CSV_FILES
 from tabflow.sources.uploads import FEED_FOLDERS
@@ -20,30 +19,37 @@ from tabflow.streaming.runner import first_deliveries, start_stream, start_upser
 def follow_feed_files(
     spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Clean feed files into ``reports`` and ``rejected``, loading a repeated upload only once.
+    """Clean feed files into screened ``records``, loading a repeated upload only once.
 
-    Uploads are told apart by a digest of dataset, name and text, so the state holds no text.
+    Only a digest of each upload's dataset, name and text goes through the stream's shuffle and
+    state. The texts of the first deliveries are then read where they lie, and parsed once.
     """
     aliases = FeedReader(spark, input_dir).aliases
-    good, bad = (AppendedTable(spark, f"{output_dir}/{name}") for name in ("reports", "rejected"))
-
-    def store(batch: int, uploads: DataFrame) -> None:
-        records = screen_feed_files(uploads, aliases)
-        concurrently(
-            spark,
-            lambda: good.append(batch, kept(records)),
-            lambda: bad.append(batch, rejected(records)),
-        )
+    table = AppendedTable(spark, f"{output_dir}/records")
+
+    def store(batch: int, firsts: DataFrame) -> None:
+        file_id = F.col("file_id")
+        in_range = file_id.between(*firsts.agg(F.min(file_id), F.max(file_id)).first())
+        wanted = Lookup.of(firsts.select(file_id.cast("string"), F.lit(True).alias("wanted")))
+        nearby = CSV_FILES.read(spark, input_dir).where(in_range)
+        uploads = wanted.attach(nearby, file_id.cast("string"), "wanted").where("wanted")
+        table.append(batch, screen_feed_files(uploads, aliases))
 
     digest = F.unhex(F.sha2(F.to_json(F.struct("dataset", "file_name", "csv_text")), 256))
     files = CSV_FILES.stream(spark, input_dir).where(F.col("dataset").isin(*FEED_FOLDERS))
-    uploads = first_deliveries(files.withColumn("digest", digest), "digest")
-    return start_stream(uploads, output_dir, store, every)
+    digests = first_deliveries(files.select("file_id", digest.alias("digest")), "digest")
+    return start_stream(digests, output_dir, store, every)
+
+
+def read_rejected_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records that were set aside, with their file and reason."""
+    return rejected(AppendedTable(spark, f"{output_dir}/records").read())
 
 
 def read_loaded_days(spark: SparkSession, output_dir: str) -> DataFrame:
     """The uploads, records and states that have been loaded for each dataset and date."""
-    reports = AppendedTable(spark, f"{output_dir}/reports").read().dropna(subset=["report_date"])
+    records = AppendedTable(spark, f"{output_dir}/records").read()
+    reports = kept(records).dropna(subset=["report_date"])
     return reports.groupBy("dataset", "report_date").agg(
         F.count_distinct("file_id").alias("uploads"),
         F.count("*").alias("reports"),
@@ -97,8 +103,7 @@ def follow_positivity(
     feeds = FeedReader(spark, input_dir)
     pairs = daily_cases_and_samples(feeds.stream(CASES), feeds.stream(TESTING)).dropna()
     rated = pairs.withColumn("positivity", F.try_divide("confirmed", "samples"))
-    quarter = quarter_number(F.col("report_date"))
-    return start_upserts(rated, output_dir, "pairs", STATE_DAY, every, slice_by=quarter)
+    return start_upserts(rated, output_dir, "pairs", STATE_DAY, every)
 
 
 def read_positivity(spark: SparkSession, output_dir: str) -> DataFrame:

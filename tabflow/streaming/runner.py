@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.session import checkpoint
@@ -58,18 +59,11 @@ def start_stream(
 
 
 def start_upserts(
-    totals: DataFrame,
-    output_dir: str,
-    name: str,
-    keys: Sequence[str],
-    every: str | None = None,
-    slice_by: Column | None = None,
+    totals: DataFrame, output_dir: str, name: str, keys: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``name`` equal to a streaming aggregate, writing the keys that change."""
     table = MergedTable(totals.sparkSession, f"{output_dir}/{name}")
-    return start_stream(
-        totals, output_dir, lambda batch, rows: table.upsert(batch, rows, keys, slice_by), every
-    )
+    return start_stream(totals, output_dir, partial(table.upsert, keys=keys), every)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

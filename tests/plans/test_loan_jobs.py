@@ -6,12 +6,14 @@ import pytest
 
 from tabflow.errors import InputError, NotPublishedError, TrainingError
 from tabflow.operators import lookup, newton
-from tabflow.plans.loans import duckdb_sql, jobs, queries
+from tabflow.plans.loans import applicants, duckdb_sql, jobs, queries
 from tabflow.plans.loans.model import LoanModel
+from tabflow.sources.batches import Batch
 from tabflow.sources.releases import current_release, find_release
+from tabflow.sources.stored_tables import MergedTable
 from tabflow.sources.tables import LOAN_HISTORY, LOAN_REQUESTS, PROFESSION_GROUPS
 from tests.support import made_up
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.faults import stopped_before_publishing
 from tests.support.made_up import APPLICANT, LOAN_HEADER, loan_line
 
@@ -56,6 +58,39 @@ def test_a_rerun_reuses_the_finished_model_unless_the_seed_differs(spark, loans_
     assert_rows(published.read("invalid").select("age", "violations"), [(17, "age,car")])
 
 
+def test_the_job_runs_from_csv_under_the_original_headers(either_mode, loans_dir, tmp_path):
+    lines = [
+        loan_line(n, row["city_name"], label=row["risk_flag"], income=row["income"] or "NA")
+        for n, row in enumerate(HISTORY * 5, 1)
+    ]
+    (tmp_path / "history.csv").write_text(loan_file(*lines, loan_line(21, income="12k")))
+    history, *others = paths(loans_dir)
+    from_csv = jobs.run_scoring(either_mode, f"{tmp_path}/history.csv", *others, f"{tmp_path}/a")
+    assert_rows(from_csv, rows_of(jobs.run_scoring(either_mode, history, *others, f"{tmp_path}/b")))
+    faults = current_release(either_mode, f"{tmp_path}/a/model").read("rejected")
+    assert_rows(faults.select("line_number", "reason"), [(22, "Income is not a valid bigint")])
+
+
+def test_a_rescore_takes_effect_whole_and_once(spark, loans_dir, output):
+    history, groups = queries.training_tables(spark, loans_dir)
+    asked = [dict(APPLICANT, applicant_id=1), dict(APPLICANT, applicant_id=2, city_name="Elm")]
+    requests, table = made_up.frame(spark, "loan_requests", asked), MergedTable(spark, output)
+    first = jobs.publish_final_model(history, groups, f"{output}-model")
+    applicants.merge_requests(table, Batch("all", requests), first, "v00000001")
+    before = rows_of(table.read())
+    flipped = history.withColumn("risk_flag", 1 - history.risk_flag)
+    jobs.publish_final_model(flipped, groups, f"{output}-model")
+
+    with stopped_before_publishing():
+        applicants.rescore(table, requests, f"{output}-model")
+    assert_rows(table.read(), before)
+    for _ in range(2):
+        changes = applicants.rescore(table, requests, f"{output}-model")
+        expected = [(1, "to high risk"), (2, "to low risk")]
+        assert_rows(changes.select("applicant_id", "decision_change"), expected)
+    assert_rows(table.read().select("model_version").distinct(), [("v00000002",)])
+
+
 def test_bad_inputs_stop_the_job_before_it_publishes(spark, empty_dir, tmp_path, output):
     _, requests, groups = paths(empty_dir)
     with pytest.raises(InputError, match="cannot load loan_history"):

@@ -151,6 +151,17 @@ def test_retraining_reaches_the_optimum_of_the_merged_history(spark, odd_dir, lo
     assert set(result.new_rows) == {len(merged.dropna())}
 
 
+def test_rescoring_applies_the_retrained_model_to_the_stored_requests(spark, odd_dir, valid):
+    merged = f"({duckdb_sql.MERGED_HISTORY})"
+    history = sql_table(odd_dir, duckdb_sql.LOAN_FEATURES.replace("loan_history", merged))
+    encoded = duckdb_sql.REQUEST_FEATURES.replace("loan_history", merged)
+    result = by_key(queries.applicant_rescore_job(spark, odd_dir), "applicant_id")
+    stored = sql_table(odd_dir, encoded, "request_id").loc[result.request_id]
+    assert len(result) == valid.applicant_id.nunique()
+    assert result.old_p_default.values == close_to(valid.p_default[result.request_id])
+    assert result.new_p_default.values == close_to(scores(stored, optimum(history)))
+
+
 def test_each_state_gets_its_own_optimum(spark, odd_dir, loans):
     result = by_key(queries.loan_models_per_state(spark, odd_dir), "state_name")
     states = loans.dropna(subset=COLUMNS).groupby("state_name")

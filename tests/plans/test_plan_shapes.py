@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from tabflow.operators.validation import per_request
 from tabflow.plans.loans import model as loan_model
 from tabflow.plans.loans import queries as loans
 from tabflow.plans.passengers import queries as passengers
 from tabflow.plans.regional import queries as regional
 from tabflow.plans.regional.feeds import CASES, FeedReader
 from tabflow.sources.batches import arrival_batches
-from tabflow.sources.tables import LOAN_HISTORY
+from tabflow.sources.tables import LOAN_HISTORY, LOAN_REQUESTS
 
 
 @pytest.fixture
@@ -61,8 +62,18 @@ def test_the_top_ten_are_cut_before_the_shuffle_by_date(spark, data_dir, plan_of
 
 def test_a_batch_filter_reaches_the_scan(spark, data_dir, plan_of):
     feeds = FeedReader(spark, data_dir)
-    batch = arrival_batches(feeds.reports(CASES), feeds.arrivals(CASES))[1]
-    assert re.search(r"PushedFilters: .*GreaterThan\(received_at", plan_of(batch.rows))
+    rows = feeds.clean(CASES, arrival_batches(feeds.raw(CASES), "received_at")[1].rows)
+    assert re.search(r"PushedFilters: .*GreaterThan\(received_at", plan_of(rows))
+
+
+def test_one_state_s_spellings_reach_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(FeedReader(spark, data_dir).of_state(CASES, "Kestrany"))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(state_name,.*Kestrany", plan)
+
+
+def test_redeliveries_are_dropped_by_hashing(spark, data_dir, plan_of):
+    plan = plan_of(per_request(LOAN_REQUESTS.read(spark, data_dir), "profession"))
+    assert "HashAggregate" in plan and "Sort" not in plan
 
 
 def test_the_exact_split_moves_no_row(spark, data_dir, plan_of):

@@ -1,10 +1,15 @@
+from datetime import timedelta
+
+import pyarrow.parquet as pq
+import pytest
+
 from tabflow.plans.regional import duckdb_sql, incremental
 from tabflow.plans.regional.feeds import TESTING, VACCINATION, FeedReader
 from tabflow.plans.regional.reports import figure_reports
 from tabflow.sources.batches import Batch
 from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tests.support import made_up
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.faults import stopped_before_publishing
 
 
@@ -47,3 +52,33 @@ def test_a_feed_that_lags_behind_the_other_loses_nothing(spark, tmp_path, output
     made_up.deliver(folder, "vaccination_reports", received_earlier)
     incremental.load_figures(table, FeedReader(spark, folder), batches=1)
     assert_rows(incremental.current_figures(table).select("samples", "doses"), [(9, 4)])
+
+
+@pytest.mark.parametrize(
+    ("feed", "stored_as", "load", "read"),
+    [
+        ("case_reports", AppendedTable, incremental.load_cases, AppendedTable.read),
+        ("testing_reports", MergedTable, incremental.load_testing, incremental.current_testing),
+        ("testing_reports", MergedTable, incremental.load_figures, incremental.current_figures),
+    ],
+)
+def test_rows_that_tie_or_come_late_count_once(spark, tmp_path, feed, stored_as, load, read):
+    def report(day, amount, hour):
+        received = made_up.START + timedelta(hours=hour)
+        counters = dict(confirmed=amount, total_samples=float(amount))
+        return dict(state_name="North", report_date=f"{day}-3-2024", received_at=received, **counters)
+
+    def loaded(name):
+        table = stored_as(spark, str(tmp_path / name))
+        load(table, FeedReader(spark, folder), batches=1)
+        return rows_of(read(table))
+
+    first, tied, older, last = report(1, 10, 5), report(2, 20, 5), report(1, 7, 0), report(3, 30, 1)
+    folder = made_up.data_folder(tmp_path / "feeds", **{feed: [first]})
+    before = loaded("resumed")
+    made_up.deliver(folder, feed, made_up.arrow_table(feed, [tied, older], first_id=2))
+    assert before != loaded("resumed") == loaded("at once")
+
+    rewritten = made_up.arrow_table(feed, [tied, older, last], first_id=2)
+    pq.write_table(rewritten, f"{folder}/{feed}.parquet/part-1.parquet")
+    assert loaded("resumed") == loaded("at once again")

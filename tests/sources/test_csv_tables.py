@@ -2,7 +2,8 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tabflow.session import fresh_folder
-from tabflow.sources.csv_tables import export_csv, read_csv
+from tabflow.sources.csv_exports import export_csv
+from tabflow.sources.csv_tables import read_csv
 from tabflow.sources.uploads import FEED_NULL_WORDS
 from tests.support.compare import assert_rows
 

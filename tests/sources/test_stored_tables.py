@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabflow.sources import stored_tables
 from tabflow.sources.batches import arrival_batches
+from tabflow.sources.releases import current_release
 from tabflow.sources.stored_tables import AppendedTable, MergedTable
 from tests.support import made_up
 from tests.support.compare import assert_rows
@@ -36,22 +38,40 @@ def test_stopped_and_repeated_merges_count_nothing_twice(spark, output, first, s
     assert_rows(table.read(), [(11,)])
 
 
-def test_an_upsert_rewrites_only_the_slices_it_touches(spark, output):
+def test_a_merge_rewrites_only_the_slices_it_touches(spark, output):
     table, tens = MergedTable(spark, output), F.floor(F.col("key") / 10)
+
+    def replace_known(stored, new):
+        return new.union(stored.join(new, "key", "left_anti"))
+
     for batch, rows in enumerate([[(1, "old"), (11, "old"), (12, "old")], [(12, "new")], []]):
-        table.upsert(str(batch), spark.createDataFrame(rows, "key int, text string"), ["key"], tens)
+        table.merge(batch, spark.createDataFrame(rows, "key int, text string"), replace_known, tens)
     assert_rows(table.read(), [(1, "old"), (11, "old"), (12, "new")])
     slices = {tuple(path.split("/")[-4:-1:2]) for path in table.read().inputFiles()}
     assert slices == {("v00000001", "slice=0"), ("v00000002", "slice=1")}
 
 
-def test_batches_go_on_where_the_last_finished_one_ended(spark):
-    def ids(size, count, finished):
-        rows = made_up.frame(spark, "case_reports", [{}] * size)
-        batches = arrival_batches(rows, rows.select("received_at"), count, finished)
-        return {batch.name: [row.row_id for row in batch.rows.collect()] for batch in batches}
+def test_an_upsert_costs_what_its_batch_costs_and_few_folders_stay(spark, output, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_FOLDERS", 3)
+    table = MergedTable(spark, output)
+    for batch in range(8):
+        rows = spark.range(10 if batch else 100_000).withColumn("batch", F.lit(batch))
+        table.upsert(batch, rows, ["id"])
+        assert spark.read.parquet(current_release(spark, output).path("rows")).count() == rows.count()
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert_rows(table.read().groupBy("batch").count(), [(0, 99_990), (7, 10)])
+
+
+def test_appended_batches_are_compacted_without_loss(spark, output, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_FOLDERS", 2)
+    table = AppendedTable(spark, output)
+    for batch in (0, 1, 2, 3, 4, 0):
+        table.append(str(batch), spark.range(batch, batch + 1))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+    assert_rows(table.read(), [(batch,) for batch in range(5)])
+
 
-    first_run = ids(7, 3, [])
-    assert list(first_run.values()) == [[1, 2, 3], [4, 5], [6, 7]]
-    assert list(ids(9, 2, list(first_run)[:1]).values()) == [[4, 5, 6], [7, 8, 9]]
-    assert ids(7, 3, list(first_run)) == {}
+def test_batches_are_equal_spans_of_arrival(spark):
+    batches = arrival_batches(made_up.frame(spark, "case_reports", [{}] * 7), "received_at", 3)
+    ids = [[row.row_id for row in batch.rows.collect()] for batch in batches]
+    assert ids == [[1, 2, 3], [4, 5], [6, 7]]

@@ -36,3 +36,9 @@ def test_a_table_may_be_given_as_csv(spark, tmp_path):
 def test_small_tables_keep_every_digit_and_character(spark):
     rows = [(2**63 - 1, 1.2345678901234567e-9, 'é "\n\U0001d538'), (None, None, "")]
     assert rows_of(small_table(spark, rows, PEOPLE.schema)) == rows
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    spark.range(1).write.parquet(PEOPLE.path(str(tmp_path)))
+    with pytest.raises(InputError, match="column age is missing"):
+        PEOPLE.stream(spark, str(tmp_path))

@@ -1,10 +1,15 @@
 """The CSV text here, the corrupted records included, is made up for the tests."""
 
+from unittest.mock import patch
+
+import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators.screening import kept, rejected
+from tabflow.plans.loans.jobs import ingest_files
 from tabflow.plans.uploads.profiles import audit_files
-from tabflow.sources.releases import current_release
+from tabflow.sources.releases import Release, current_release
+from tabflow.sources.tables import CSV_FILES
 from tabflow.sources.uploads import load_uploads, read_typed, split_records
 from tests.support import made_up
 from tests.support.compare import assert_rows
@@ -53,5 +58,19 @@ def test_a_folder_of_files_becomes_a_table_of_uploads(spark, tmp_path):
     (tmp_path / "loans").mkdir()
     (tmp_path / "loans" / "new loans.csv").write_text("Id\n1\n")
     (tmp_path / "loans" / "notes.txt").write_text("not an upload")
-    files = load_uploads(spark, str(tmp_path)).select("dataset", "file_name", "csv_text")
-    assert_rows(files, [("loans", "new loans.csv", "Id\n1\n")])
+    records = kept(read_typed(load_uploads(spark, str(tmp_path)), HEADERS, TYPES))
+    assert_rows(records.select("dataset", "file_name", "id"), [("loans", "new loans.csv", 1)])
+
+
+@pytest.mark.parametrize(("large_records", "passes"), [(0, 1), (150_000, 2)])
+def test_small_uploads_take_one_scan_and_no_shuffle(spark, tmp_path, output, large_records, passes):
+    texts = ["Id\n1\nx", "Id" + "\n2" * large_records]
+    uploads = [dict(dataset="loans", csv_text=text) for text in texts]
+    files = CSV_FILES.read(spark, made_up.data_folder(tmp_path / "data", csv_files=uploads))
+    write = Release.write_split
+    with patch.object(Release, "write_split", autospec=True, side_effect=write) as writes:
+        assert ingest_files(files, output).count() == 1 + large_records
+    plan = writes.call_args_list[0].args[1]._jdf.queryExecution().executedPlan().toString()
+    assert (writes.call_count, plan.count("FileScan"), plan.count("Exchange")) == (passes, 1, 0)
+    faults = current_release(spark, output).read("rejected")
+    assert_rows(faults, [(1, "loans", "0.csv", 3, "x", "Id is not a valid bigint")])

@@ -19,6 +19,7 @@ from tests.support.compare import assert_matches_sql
 STATED_IN_SQL = {
     regional.regional_report_job: regional_sql.REGIONAL_REPORT,
     regional.state_summary_from_files: regional_sql.STATE_SUMMARY_FROM_FILES,
+    regional.clean_feed_file_counters: regional_sql.FEED_FILE_COUNTERS,
     regional.ingest_feed_files: regional_sql.FEED_FILE_RECORDS,
     regional.clean_case_reports: regional_sql.CLEAN_CASE_REPORTS,
     regional.clean_testing_reports: regional_sql.CLEAN_TESTING_REPORTS,

@@ -20,6 +20,7 @@ SESSIONS = {
         ingest-feeds --uploads {csv_files} --aliases {state_aliases} --output {out}/feeds
         report-from-files --uploads {csv_files} --aliases {state_aliases} --output {out}/report
         summary-from-files --uploads {csv_files} --aliases {state_aliases} --output {out}/summary
+        ingest-counters --uploads {csv_files} --aliases {state_aliases} --output {out}/counters
         ingest-loans --uploads {csv_files} --output {out}/loans
         amend-loans --history {loan_history} --uploads {csv_files} --output {out}/history
         refresh-risk --history {loan_history} --uploads {csv_files} --output {out}/risk
@@ -30,6 +31,7 @@ SESSIONS = {
         retrain-loans {training} --uploads {csv_files} --model {out}/job/model
         score-loans --requests {loan_requests} --model {out}/job/model --output {out}/scores
         update-applicants --requests {loan_requests} --model {out}/job/model --output {out}/current
+        rescore-applicants --requests {loan_requests} --model {out}/job/model --output {out}/current
     """,
     "passengers": """
         survival-job --passengers {passengers} --requests {passenger_requests} --output {out}/job
@@ -69,3 +71,12 @@ def test_from_csv_files_on_disk_to_predictions(spark, tmp_path):
 def test_a_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, output, capsys):
     assert cli.main(["regional-report", "--data", str(tmp_path), "--output", output]) == 1
     assert "tabflow: cannot load state_aliases" in capsys.readouterr().err
+
+
+def test_a_second_export_replaces_the_first_for_every_reader(spark, data_dir, output, capsys):
+    for _ in range(2):
+        cli.main(["export-series", "--data", data_dir, "--output", output])
+    cli.main(["locate", "--output", output, "--part", "series"])
+    assert capsys.readouterr().out == f"{output}/v00000002/series\n"
+    series = current_release(spark, output).read("series")
+    assert 0 < series.count() == series.select("State", "Position").distinct().count()
