@@ -240,7 +240,8 @@ def update_applicants(spark: SparkSession, requests: str, model: str, output: st
 @_command
 def rescore_applicants(spark: SparkSession, requests: str, model: str, output: str) -> None:
     """Bring the table of current scores per applicant up to the newest saved model."""
-    applicants.rescore(MergedTable(spark, output), tables.LOAN_REQUESTS.load(spark, requests), model)
+    rows = tables.LOAN_REQUESTS.load(spark, requests)
+    applicants.rescore(MergedTable(spark, output), rows, model)
 
 
 @_command

@@ -39,9 +39,8 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 
 def _whole_digits(scientific: Column) -> Column:
     """The sign and the digits before the point once the exponent has moved it. Nothing rounds."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(scientific, r"([+-]?)(\d*)\.?(\d*)[eE](\S+)", part) for part in (1, 2, 3, 4)
-    )
+    parts = r"([+-]?)(\d*)\.?(\d*)[eE](\S+)"
+    sign, whole, fraction, exponent = (F.regexp_extract(scientific, parts, n) for n in (1, 2, 3, 4))
     length = F.greatest(F.length(whole) + exponent.try_cast("int"), F.lit(0))
     return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), length, "0"))
 

@@ -108,7 +108,7 @@ def _of_flags(by_cell: np.ndarray, cells: np.ndarray, flags: int) -> np.ndarray:
 
 
 class _Curvature:
-    """A Hessian in three parts: ``dense``, flags against dense terms, and flags among themselves."""
+    """A Hessian in three parts: dense terms, flags against those, and flags among themselves."""
 
     def __init__(self, dense: np.ndarray, sums: Sums, flags: int, factor: float) -> None:
         self._cells, by_cell = sums.cells, factor * sums.by_cell[2:]

@@ -6,7 +6,6 @@ from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabflow.functions.categories import flag
 from tabflow.operators.columns import named
@@ -40,8 +39,8 @@ class OneHotEncoder:
     ) -> "OneHotEncoder":
         """One ``prefix_level`` flag per non-null level of each column, in code-point order.
 
-        The first level gets no flag, unless ``left_out`` names another for that column. Spark cannot
-        store names that differ only in case, so the later one gets a suffix such as ``~2``.
+        The first level gets no flag, unless ``left_out`` names another for that column. Spark
+        cannot store names that differ only in case, so the later one gets a suffix like ``~2``.
         """
         texts = {column: named(column).cast("string") for column in prefixes}
         found = sorted(stack_categories(rows, texts).distinct().collect())

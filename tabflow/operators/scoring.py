@@ -51,7 +51,7 @@ class LogisticModel:
         return _with_scores(rows, F.when(F.lit(only), self.margin()), name)
 
     def decide(self, rows: DataFrame, name: str) -> DataFrame:
-        """Like :meth:`score`, but class 1 is any margin above 0, even one too small for ``name``."""
+        """Like :meth:`score`, but class 1 is any margin above 0, however small."""
         return self.score(rows, name).withColumn("predicted", (F.col("margin") > 0).cast("int"))
 
 

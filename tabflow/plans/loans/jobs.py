@@ -33,7 +33,7 @@ def run_training(
     groups = PROFESSION_GROUPS.load(spark, groups_path)
     with publish(spark, model_dir) as release:
         history = load_screened(release, LOAN_HISTORY, history_path)
-        release.facts["trained_from"] = model_jobs.provenance(spark, seed, history_path, groups_path)
+        trained_from = model_jobs.provenance(spark, seed, history_path, groups_path)
         split = split_history(history, seed)
         has_gap = F.array_contains(F.array(*map(F.isnull, NUMBERS)), True).alias("has_gap")
         sides = split.select("loan_id", LABEL, "side", has_gap)
@@ -43,6 +43,7 @@ def run_training(
             lambda: model_jobs.write_sides(release, history, sides),
         )
         model.save(release)
+        release.facts["trained_from"] = trained_from
     scored = model.score_history(split, is_train())
     return scored.select("loan_id", LABEL, "side", "p_default", "predicted")
 

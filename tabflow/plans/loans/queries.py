@@ -167,7 +167,7 @@ def loan_model_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_applicant_scores(spark: SparkSession, data_dir: str, model_dir: str) -> MergedTable:
     saved = current_release(spark, model_dir)
-    final, table = LoanModel.load(saved), MergedTable(spark, fresh_folder(spark, "applicant-scores"))
+    final, table = LoanModel.load(saved), MergedTable(spark, fresh_folder(spark, "applicants"))
     for batch in arrival_batches(LOAN_REQUESTS.read(spark, data_dir), "submitted_at"):
         applicants.merge_requests(table, batch, final, saved.version)
     return table

@@ -54,8 +54,9 @@ def publish_validation(checked: DataFrame, form: Table, output_dir: str) -> Data
     """Publish the ``valid`` and the ``invalid`` requests, and return every request's verdict."""
     rows = per_request(checked, *_submitted(form), "is_valid")
     sorted_out = rows.withColumn("table", F.when(F.col("is_valid"), "valid").otherwise("invalid"))
+    columns = {"valid": rows.columns, "invalid": rows.columns}
     with publish(checked.sparkSession, output_dir) as release:
-        valid, invalid = release.write_split(sorted_out, dict(valid=rows.columns, invalid=rows.columns))
+        valid, invalid = release.write_split(sorted_out, columns)
     return valid.unionByName(invalid).select("request_id", "violations", "is_valid")
 
 
@@ -88,6 +89,6 @@ def history_and_requests(sides: DataFrame, scores: DataFrame) -> DataFrame:
     """What a training run and a scoring run return, as one table told apart by ``row_source``."""
     key, label, side, *scored = sides.columns
     history = sides.withColumnRenamed(key, "row_key").withColumn("row_source", F.lit("history"))
-    requests = scores.selectExpr("'request' AS row_source", "request_id AS row_key", "is_valid", *scored)
+    requests = scores.selectExpr("'request' AS row_source", "request_id AS row_key", "*")
     both = history.unionByName(requests, allowMissingColumns=True)
     return both.select("row_source", "row_key", label, side, "is_valid", *scored)

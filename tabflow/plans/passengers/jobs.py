@@ -23,7 +23,7 @@ def run_training(
 ) -> DataFrame:
     """Train on a stratified 80% and publish the model with its held-out accuracy.
 
-    The passengers are Parquet or CSV. Returns both sides with their scores, which are published too.
+    The passengers are Parquet or CSV. Returns both sides with their scores, also published.
     """
     with publish(spark, model_dir) as release:
         passengers = load_screened(release, PASSENGERS, passengers_path)
@@ -96,8 +96,9 @@ def publish_features(passengers: DataFrame, output_dir: str) -> DataFrame:
 
 def ingest_files(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Publish the typed records of all passenger files, and the rejected ones with their reason."""
+    own = passenger_files(uploads)
     with publish(uploads.sparkSession, output_dir) as release:
-        return write_records(release, "passengers", passenger_files(uploads), screen_passenger_files)
+        return write_records(release, "passengers", own, screen_passenger_files)
 
 
 def score_files(uploads: DataFrame, model_dir: str, output_dir: str) -> DataFrame:

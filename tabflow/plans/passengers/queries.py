@@ -84,7 +84,7 @@ def passenger_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_one_hot_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers and requests published with the same named flag columns, and which ones are set."""
+    """Passengers and requests published with the same named flag columns, and those set."""
     history_dir, request_dir = (fresh_folder(spark, name) for name in ("flags", "request-flags"))
     listed = flag_tables.publish_history(PASSENGERS.read(spark, data_dir), history_dir)
     requests = PASSENGER_REQUESTS.read(spark, data_dir)

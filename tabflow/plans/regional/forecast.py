@@ -71,7 +71,8 @@ def project(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     days = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
     date = F.date_add("last_date", F.col("days_ahead")).alias("forecast_date")
     about = ["state_name", "last_date", "last_confirmed", "days_ahead"]
-    return _level_and_trend(daily).withColumn("days_ahead", days).select(*about, date, *_forecasts())
+    ahead = _level_and_trend(daily).withColumn("days_ahead", days)
+    return ahead.select(*about, date, *_forecasts())
 
 
 def backtest(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -80,8 +80,10 @@ def state_list(cases: DataFrame, preferred: str = PREFERRED_STATE) -> DataFrame:
     return states.withColumn("is_default", F.col("sort_position") == F.coalesce(wanted, F.lit(1)))
 
 
-def default_state_series(cases_of: Callable[[str | None], DataFrame], states: DataFrame) -> DataFrame:
-    """The series of the state that a :func:`state_list` marks, given how to get a state's reports."""
+def default_state_series(
+    cases_of: Callable[[str | None], DataFrame], states: DataFrame
+) -> DataFrame:
+    """The series of the default of a :func:`state_list`, given how to get a state's reports."""
     chosen = states.where("is_default").first()
     return case_series(cases_of(chosen and chosen.state_name).fillna(0))
 

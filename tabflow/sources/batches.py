@@ -71,10 +71,12 @@ def pending_batches(
         (oldest,) = files.agg(F.unix_micros(F.min("modificationTime"))).first()
         if oldest is None:
             return []
-        raw = raw.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
+        since = F.timestamp_micros(F.lit(oldest))
+        raw = raw.where(F.col("_metadata.file_modification_time") >= since)
     if (known := table.notes(rows_note)) is not None:
         ids = raw.agg(F.min("row_id"), F.max("row_id")).first()
-        raw = checkpoint(raw.join(known.where(F.col("row_id").between(*ids)), "row_id", "left_anti"))
+        nearby = known.where(F.col("row_id").between(*ids))
+        raw = checkpoint(raw.join(nearby, "row_id", "left_anti"))
 
     spans = arrival_batches(raw, "received_at", count)
     notes = [{rows_note: span.rows.select("row_id")} for span in spans]

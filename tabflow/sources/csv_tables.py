@@ -57,7 +57,8 @@ def _typed(name: str, data_type: str) -> Column:
     if data_type == "string":
         return text
     misfit = F.raise_error(F.concat(F.lit(f"{name} is not a valid {data_type}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(_parsed(F.trim(text), data_type), misfit)).alias(name)
+    value = F.coalesce(_parsed(F.trim(text), data_type), misfit)
+    return F.when(text.isNotNull(), value).alias(name)
 
 
 def read_csv(
@@ -81,10 +82,12 @@ def read_csv(
     split = compute_once(files.lines.where("line != ''"), fields=split_fields(F.col("line")))
     where = F.format_string("malformed record in line %d of %s", "line_number", "file_name")
     fits = F.array_size("fields") <= F.array_size("header")
-    checked = split.withColumn("fields", F.when(fits, F.col("fields")).otherwise(F.raise_error(where)))
-    fields = {
-        name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in header
-    }
-    text = checked.select(*(unescape(null_if_listed(f, null_words)).alias(n) for n, f in fields.items()))
+    sound = F.when(fits, F.col("fields")).otherwise(F.raise_error(where))
+
+    def value(name: str) -> Column:
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return unescape(null_if_listed(field, null_words)).alias(name)
+
+    text = split.withColumn("fields", sound).select(*map(value, dict.fromkeys(header)))
     types = _inferred_types(text) if types is None else types
     return text.select(*(_typed(name, types.get(name, "string")) for name in text.columns))

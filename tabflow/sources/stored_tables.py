@@ -81,7 +81,9 @@ class StoredTable:
             else:
                 release.facts["last_number"] = batch
 
-    def _store(self, batch: str | int, write: Callable[[Release], None], notes: Notes | None) -> None:
+    def _store(
+        self, batch: str | int, write: Callable[[Release], None], notes: Notes | None
+    ) -> None:
         if self.has(batch):
             return
         with self._next_release(batch) as release:
@@ -159,7 +161,8 @@ class MergedTable(StoredTable):
         def write(release: Release) -> None:
             touched = [_ROWS]
             if slice_by is not None:
-                touched = [f"{_ROWS}/slice={n}" for (n,) in rows.select(slice_by).distinct().collect()]
+                numbers = rows.select(slice_by).distinct().collect()
+                touched = [f"{_ROWS}/slice={number}" for (number,) in numbers]
             folders = _folders(release, _ROWS, rows.schema)
             replaced = [folder for folder in folders if folder.partition("/")[2] in touched]
             merged = combine(self._scan(release, _ROWS, replaced), rows)

@@ -177,10 +177,8 @@ def write_records(
         screened = parse(some)
         own, origin = screened.drop(REASON, SOURCE).columns, screened.schema[SOURCE].dataType.names
         passed = F.col(REASON).isNull()
-        either = {
-            column: F.when(passed, F.col(column) if column in own else None).otherwise(F.col(SOURCE)[column])
-            for column in origin
-        }
+        either = {column: F.col(SOURCE)[column] for column in origin}
+        either |= {c: F.when(passed, F.col(c)).otherwise(either[c]) for c in origin if c in own}
         rows = screened.withColumns({**either, "table": F.when(passed, name).otherwise("rejected")})
         columns = {name: own, "rejected": [*origin, REASON]}
         return release.write_split(rows.drop(SOURCE), columns, *partition_by)[0]
@@ -216,4 +214,5 @@ def load_screened(release: Release, table: Table, path: str) -> DataFrame:
     def parse(lines: DataFrame) -> DataFrame:
         return select_screened(read_typed(lines, headers, table.types), *headers)
 
-    return write_records(release, table.name, files.lines.withColumn("dataset", F.lit(table.name)), parse)
+    own = files.lines.withColumn("dataset", F.lit(table.name))
+    return write_records(release, table.name, own, parse)

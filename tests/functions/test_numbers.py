@@ -15,7 +15,8 @@ def test_text_counts_are_cut_toward_zero_and_junk_is_zero(either_mode):
         "12.7": 12, "-12.7": -12, " +8 ": 8, "007": 7, ".9": 0, "5.": 5, " 1.55E1 ": 15,
         "9007199254740993.5": 2**53 + 1, "-9223372036854775808": -(2**63), "9223372036854775808": 0,
         "9.3e18": 0, "1e-999999999": 0, "1d": 0, "1,204": 0, "NaN": 0, "-": 0, "": 0, "\t1": 0,
-        "-1e3": -1000, "0.99999999999999999999e0": 0, "-19999999999999999999999e-22": -1, None: None,
+        "-1e3": -1000, "0.99999999999999999999e0": 0, "-19999999999999999999999e-22": -1,
+        None: None,
     }
     assert evaluate(either_mode, numbers.coerce_text_to_long, expected) == list(expected.values())
 

@@ -60,7 +60,7 @@ def test_keys_may_hold_any_text(spark):
 
 
 @pytest.mark.parametrize("size", [2, 500, 501])
-@pytest.mark.parametrize("value", ["date_add(DATE '2024-01-01', id::int)", "id::decimal(30,20) / 3"])
+@pytest.mark.parametrize("value", ["date_add(DATE '2024-1-1', id::int)", "id::decimal(30,20) / 3"])
 def test_values_keep_their_type_at_every_size(spark, size, value):
     table = spark.range(size).selectExpr("id::string AS key", f"{value} AS value")
     attached = Lookup.of(table).attach(table, table.key, "found")

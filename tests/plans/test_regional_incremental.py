@@ -65,8 +65,8 @@ def test_a_feed_that_lags_behind_the_other_loses_nothing(spark, tmp_path, output
 def test_rows_that_tie_or_come_late_count_once(spark, tmp_path, feed, stored_as, load, read):
     def report(day, amount, hour):
         received = made_up.START + timedelta(hours=hour)
-        counters = dict(confirmed=amount, total_samples=float(amount))
-        return dict(state_name="North", report_date=f"{day}-3-2024", received_at=received, **counters)
+        figures = dict(confirmed=amount, total_samples=float(amount), received_at=received)
+        return dict(state_name="North", report_date=f"{day}-3-2024", **figures)
 
     def loaded(name):
         table = stored_as(spark, str(tmp_path / name))

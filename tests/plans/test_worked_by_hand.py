@@ -21,10 +21,8 @@ def run(spark, tmp_path):
     def on(query, **tables):
         aliases = [dict(alias_name=a, canonical_name=c) for a, c in ALIASES.items()]
         groups = [dict(profession="Baker", profession_group="Creative_Hospitality")]
-        return query(
-            spark,
-            made_up.data_folder(tmp_path, state_aliases=aliases, profession_groups=groups, **tables),
-        )
+        tables.update(state_aliases=aliases, profession_groups=groups)
+        return query(spark, made_up.data_folder(tmp_path, **tables))
 
     return on
 
@@ -46,7 +44,8 @@ def test_daily_totals_count_repeats_and_null_states_and_carry_silent_states(run)
         report("Nord", 9, confirmed=None, deaths=3),
         report("South", None, confirmed=999),
     ]
-    expected = [(march(1), 115, 2, 1, 0, 115), (march(2), 7, 0, 1, 1, 22), (march(9), 0, 3, 1, 1, 7)]
+    expected = [(march(1), 115, 2, 1, 0, 115), (march(2), 7, 0, 1, 1, 22)]
+    expected.append((march(9), 0, 3, 1, 1, 7))
     assert_rows(run(regional.national_daily_totals, case_reports=cases), expected)
 
 
@@ -133,7 +132,11 @@ def test_roll_ups_are_compared_only_where_both_sides_have_doses(run):
     vaccination = [report(state, day, total_doses=total) for state, day, total in doses]
     assert_rows(
         run(regional.vaccination_rollup_reconciliation, vaccination_reports=vaccination),
-        [(march(1), 10, 15, 3, 5, 0.5), (march(2), 0, 3, 1, 3, None), (march(3), 5, None, 0, None, None)],
+        [
+            (march(1), 10, 15, 3, 5, 0.5),
+            (march(2), 0, 3, 1, 3, None),
+            (march(3), 5, None, 0, None, None),
+        ],
     )
 
 
@@ -208,7 +211,8 @@ def test_segments_name_unknown_traits_and_total_every_way(run):
 
 def test_drift_counts_each_valid_request_once_and_needs_a_spread(run):
     history = [dict(APPLICANT, age=age, risk_flag=0) for age in (30, 50, None)]
-    requests = [dict(APPLICANT, request_id=n, age=age) for n, age in ((1, 70), (1, 70), (2, 50), (3, 9))]
+    ages = [(1, 70), (1, 70), (2, 50), (3, 9)]
+    requests = [dict(APPLICANT, request_id=number, age=age) for number, age in ages]
     drift = run(loans.loan_request_drift, loan_history=history, loan_requests=requests)
     assert drift.count() == 19
     expected = [("age", 40.0, 10.0, 60.0, 2.0), ("house_rented", 1.0, 0.0, 1.0, None)]
@@ -236,16 +240,23 @@ def test_cohorts_use_ages_filled_from_unlabelled_passengers_too(run):
 
 def test_the_newest_request_is_paired_by_id_and_the_highest_wins_a_tie(run):
     asked = [(1, 1, 1), (2, 1, 3), (2, 1, 3), (3, 7, 2), (4, 0, 1), (5, -1, 1), (6, None, 1)]
-    requests = [dict(request_id=r, passenger_id=p, pclass=c, submitted_at=START) for r, p, c in asked]
+    requests = [
+        dict(request_id=number, passenger_id=passenger, pclass=pclass, submitted_at=START)
+        for number, passenger, pclass in asked
+    ]
     tables = dict(passengers=[dict(survived=1), dict(survived=0)], passenger_requests=requests)
     assert_rows(
         run(passengers.attach_request_labels, **tables).drop("sex", "embarked"),
-        [(1, "both", 2, 2, 3, 1), (2, "passengers", 0, None, None, 0), (7, "requests", 1, 3, 2, None)],
+        [
+            (1, "both", 2, 2, 3, 1),
+            (2, "passengers", 0, None, None, 0),
+            (7, "requests", 1, 3, 2, None),
+        ],
     )
 
 
 def test_the_title_census_adds_up_to_the_table(run):
-    names = ["Roe, Mr. A", "Doe, Mr. B", "Roe, Mlle. A", "Roe, Ms. A", "Roe, mr. A", "Mr. Roe", None]
+    names = [*(f"Roe, {title}. A" for title in ("Mr", "Mr", "Mlle", "Ms", "mr")), "Mr. Roe", None]
     labels = [1, 0, 1, None, 0, 1, 7]
     listed = [dict(full_name=name, survived=label) for name, label in zip(names, labels)]
     assert_rows(

@@ -1,4 +1,4 @@
-"""Plain CSV files read in splits. The text, corrupted records included, is made up for the tests."""
+"""CSV read in splits. The text, corrupted records included, is made up for the tests."""
 
 import csv
 import random
@@ -42,7 +42,8 @@ def test_ordinary_lines_are_numbered_by_many_tasks_without_a_shuffle(spark, tmp_
 
 
 def test_bad_records_are_set_aside_and_take_no_other_with_them(either_mode, tmp_path, output):
-    (tmp_path / "a.csv").write_text('Id,Full Name\n1,"open\n2,plain\n3,st"ray\n4,"two\nlines"\n5.5,x\n')
+    lines = ["Id,Full Name", '1,"open', "2,plain", '3,st"ray', '4,"two', 'lines"', "5.5,x"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
     (tmp_path / "b.csv").write_text('Full Name,Id\nNA,6.0\n"never closed,7')
     with publish(either_mode, output) as release:
         people = load_screened(release, PEOPLE, str(tmp_path))
@@ -69,7 +70,7 @@ def test_a_file_that_lacks_a_column_stops_the_job(spark, tmp_path, output):
 @pytest.mark.parametrize(
     ("record", "fault"), [("3.5,a", "Id is not a valid bigint: 3.5"), ("1,a,b", "line 3 of t.csv")]
 )
-def test_a_strict_read_takes_either_header_and_fails_on_a_misfit(either_mode, tmp_path, record, fault):
+def test_a_strict_read_takes_either_header_but_no_misfit(either_mode, tmp_path, record, fault):
     path = tmp_path / "t.csv"
     path.write_text("Id,name\n1.0,a\n")
     assert_rows(PEOPLE.load(either_mode, str(path)), [(1, "a")])

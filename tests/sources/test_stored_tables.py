@@ -57,7 +57,8 @@ def test_an_upsert_costs_what_its_batch_costs_and_few_folders_stay(spark, output
     for batch in range(8):
         rows = spark.range(10 if batch else 100_000).withColumn("batch", F.lit(batch))
         table.upsert(batch, rows, ["id"])
-        assert spark.read.parquet(current_release(spark, output).path("rows")).count() == rows.count()
+        written = spark.read.parquet(current_release(spark, output).path("rows"))
+        assert written.count() == rows.count()
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
     assert_rows(table.read().groupBy("batch").count(), [(0, 99_990), (7, 10)])
 
