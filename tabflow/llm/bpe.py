@@ -22,13 +22,12 @@ from pyspark.sql.types import StructType
 
 from tabflow.errors import InputError
 from tabflow.llm import arrays
-from tabflow.llm.frames import attach, document_key, settle, settled, spare_name
+from tabflow.llm.frames import attach, document_key, limit_batches, settle, settled, spare_name
 from tabflow.llm.tokenizer import Vocabulary, WordSplitter, packed_ids
 
 # At most this many words of at most this size are broadcast: under 64 MB with their ids.
 FREQUENT_WORDS = 2**19
 _FREQUENT_WORD_BYTES = 20
-_PIECE_BYTES = 12 * 2**20
 
 
 def encode(
@@ -47,6 +46,7 @@ def encode(
     splitter, id_type = vocabulary.splitter, vocabulary.id_type
     if splitter is None:
         raise InputError("a word table needs a tokenizer that drops white space between words")
+    limit_batches(documents)
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
     with settled(word_table(texts.select("text"), vocabulary)) as table:
@@ -64,7 +64,7 @@ def encode(
         return pa.concat_arrays(
             [
                 _join_ids(splitter.split(batch[part]), frequent.value, rare_ids[part], id_type)
-                for part in arrays.text_slices(batch, _PIECE_BYTES)
+                for part in arrays.text_slices(batch)
             ]
         )
 
@@ -80,7 +80,7 @@ def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     splitter, id_type = vocabulary.splitter, vocabulary.id_type
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in arrays.text_pieces(batches, _PIECE_BYTES):
+        for piece in arrays.text_pieces(batches):
             words = splitter.split(piece["text"])
             columns = [words.vocabulary.cast(pa.string()), np.bincount(words.codes)]
             yield pa.record_batch(columns, ["word", "count"])
@@ -103,6 +103,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     """
     if vocabulary.has_decoder:
         raise InputError("a table of pieces cannot stand for this tokenizer's own decoder")
+    limit_batches(encoded)
     numbers = vocabulary.tokenizer.get_vocab()
     columns = [pa.array(numbers.values(), pa.int32()), [f" {piece}" for piece in numbers]]
     pieces = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns, ["id", "piece"]))
@@ -141,7 +142,7 @@ def _rare_words(texts: DataFrame, splitter: WordSplitter, frequent: Broadcast) -
     """The ``document`` and ``position`` of each ``word`` that the broadcast lacks."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in arrays.text_pieces(batches, _PIECE_BYTES):
+        for piece in arrays.text_pieces(batches):
             words = splitter.split(piece["text"])
             rare = np.flatnonzero(words.coded_by(frequent.value[0]) < 0)
             owners = np.searchsorted(words.offsets, rare, "right") - 1
