@@ -143,7 +143,7 @@ def _groups(
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, trees: int = 3) -> DataFrame:
-    """Pairs ``(a, b)`` that connect distinct fingerprints as all pairs within the distance would."""
+    """Few pairs that connect distinct fingerprints as all pairs within the distance would."""
     count = fingerprints.count()
     wanted = max(count // _SHARD_SIZE, min(shuffle_width(fingerprints), count // _LEAF_SIZE), 1)
     stride = count // (min(wanted, _MAX_SHARDS) * _SAMPLES_PER_SHARD) + 1

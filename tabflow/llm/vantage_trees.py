@@ -1,4 +1,4 @@
-"""Vantage-point trees over 64-bit fingerprints, under the Hamming distance of some of their bits."""
+"""Vantage-point trees of 64-bit fingerprints, under the Hamming distance of some of the bits."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -38,12 +38,16 @@ class VantageTree:
         order = np.lexsort((points, distances))
         points[:], distances = points[order], distances[order]
         # Cutting between two distances prunes best, but a lopsided cut is worse than a tie.
-        clean = [int(np.searchsorted(distances, distances[size // 2], s)) for s in ("left", "right")]
+        median = distances[size // 2]
+        clean = [int(np.searchsorted(distances, median, side)) for side in ("left", "right")]
         cut = min(clean, key=lambda place: abs(2 * place - size))
         if not size < 4 * cut < 3 * size:
             cut = size // 2
-        bounds = int(distances[cut - 1]), int(distances[cut]), points[cut]
-        return Split(vantage, *bounds, self._grow(start, start + cut), self._grow(start + cut, stop))
+        # No gap is left between the bounds, so they also hold for points that are placed later.
+        farthest = int(distances[cut - 1])
+        bounds = farthest, min(int(distances[cut]), farthest + 1), points[cut]
+        branches = self._grow(start, start + cut), self._grow(start + cut, stop)
+        return Split(vantage, *bounds, *branches)
 
     def visits(self, queries: np.ndarray, reach: int | None) -> Iterator[tuple[slice, np.ndarray]]:
         """Each leaf with the numbers of the queries that may have a point within ``reach`` in it.
@@ -62,7 +66,8 @@ class VantageTree:
             values = queries[numbers]
             distances = self._distances(values, node.vantage)
             if reach is None:
-                outside = distances + (values >= node.first_outside) > node.nearest_outside
+                beyond_tie = (distances == node.nearest_outside) & (values >= node.first_outside)
+                outside = (distances > node.farthest_inside) | beyond_tie
                 inside = ~outside
             else:
                 inside = distances <= node.farthest_inside + reach

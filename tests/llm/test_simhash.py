@@ -63,6 +63,17 @@ def test_links_connect_what_all_pairs_would(spark, distance, trees):
     assert links.count() < 10 * len(values)
 
 
+def test_a_tree_grown_from_a_sample_leads_neighbours_to_each_other_s_leaf():
+    chance = np.random.default_rng(1)
+    points = chance.integers(2**64, size=50_000, dtype=np.uint64)
+    flips = np.uint64(1) << chance.integers(64, size=(2, len(points)), dtype=np.uint64)
+    tree, homes = VantageTree(points[:200], mask=2**64 - 1, leaf_size=4), np.empty(len(points))
+    for leaf, numbers in tree.visits(points, None):
+        homes[numbers] = leaf.start
+    visits = tree.visits(points ^ flips[0] ^ flips[1], reach=2)
+    assert sum((homes[numbers] == leaf.start).sum() for leaf, numbers in visits) == len(points)
+
+
 def test_triangle_bounds_prune_most_of_a_tree():
     points = np.random.default_rng(0).integers(2**63, size=50_000).astype(np.uint64)
     tree = VantageTree(points, mask=2**22 - 1, leaf_size=32)
@@ -89,16 +100,18 @@ def test_query_matches_brute_force(spark, data_dir):
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(0, 70_000)
     rows = [(None, "Two  WORDS"), (9, "two\x0bwords"), (None, "É alone"), (2, None), (1, " ")]
-    rows += [(3, ""), (4, "twice"), (4, "twice"), (4, "other"), (6, long_text), (5, long_text + " x")]
+    rows += [(3, ""), (4, "twice"), (4, "twice"), (4, "other")]
+    rows += [(6, long_text), (5, long_text + " x")]
     table = support.with_clashing_columns(table_of(spark, rows), "fingerprint", "component")
-    found = [(i, value % 2**64, group) for i, value, group in near_duplicate_groups(table).collect()]
+    found = [(i, bits % 2**64, group) for i, bits, group in near_duplicate_groups(table).collect()]
     groups = [9, 9, None, 1, 1, 1, 4, 4, 4, 5, 5]
     assert in_any_order(found) == in_any_order(
         (doc_id, fingerprint(text), group) for (doc_id, text), group in zip(rows, groups)
     )
     kept = drop_near_duplicates(table).collect()
     support.assert_clashing_columns_kept(kept)
-    assert in_any_order(row[:2] for row in kept) == in_any_order(rows[n] for n in (1, 2, 4, 6, 8, 10))
+    wanted = [rows[number] for number in (1, 2, 4, 6, 8, 10)]
+    assert in_any_order(row[:2] for row in kept) == in_any_order(wanted)
 
 
 def test_empty_table(spark):
