@@ -35,7 +35,9 @@ class BlockMaxIndex:
         self._sizes = np.diff(starts, append=len(terms))
         self._maxima = np.maximum.reduceat(self._weights, starts)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows of highest positive inner product and their scores; ties by row number.
 
         Blocks are scored from the highest bound down, until no bound reaches the k-th score.

@@ -13,7 +13,7 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 def fit_log_odds(
     features: np.ndarray, targets: np.ndarray, prior: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Logistic weights for targets from 0 to 1, drawn towards ``prior``, which no rows leave as is."""
+    """Logistic weights for targets from 0 to 1, drawn towards ``prior``."""
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights

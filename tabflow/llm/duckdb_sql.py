@@ -15,7 +15,8 @@ item_windows AS (
     FROM split, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS starts(start)
     WHERE kind = 'item' AND len(words) > 0),
 document_windows AS (
-    SELECT text_number, start, size, array_to_string(words[start : start + size - 1], ' ') AS content
+    SELECT text_number, start, size,
+           array_to_string(words[start : start + size - 1], ' ') AS content
     FROM split, (SELECT DISTINCT size FROM item_windows),
          unnest(range(1, len(words) - size + 2)) AS starts(start)
     WHERE kind = 'document'),

@@ -24,8 +24,8 @@ _FRAME_WORDS = set(
     "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs byline "
     "comment comments complementary consent contentinfo cookie cookies copyright disclaimer "
     "discussion disqus foot footer gdpr login masthead menu meta modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending "
+    "newsletter notice pager pagination popup promo recommended related replies reply share "
+    "sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending "
     "widget".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
@@ -72,7 +72,7 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the block-level elements in page order. Broken markup is tolerated."""
     parser = _BlockParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("﻿")))
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.lstrip("\ufeff")))
     parser.close()
     parser.end_block()
     for element in reversed(parser.elements[1:]):

@@ -52,9 +52,9 @@ class Phrasing(NamedTuple):
 
         Gives rows of start, stop, kind, and two hashes. ``PROVEN`` rows are spans of shared phrases
         that fill a window. The others are runs of window starts whose whole phrases are shared:
-        ``DOUBTFUL`` if they reach beyond the proven bytes, else ``WITNESS``, since a doubtful window
-        elsewhere may be their copy. The hashes are of the bytes that all windows of the run have in
-        common from its anchor on, and of all its bytes.
+        ``DOUBTFUL`` if they reach beyond the proven bytes, else ``WITNESS``, since a doubtful
+        window elsewhere may be their copy. The hashes are of the *core*, the bytes that all windows
+        of the run have in common from its anchor on, and of all its bytes.
         """
         chosen = self._chosen_anchors(text)
         is_new = run_starts(chosen)

@@ -29,7 +29,7 @@ _MAX_BUCKETS = 2**17
 
 
 def suffix_array(sequences: DataFrame, depth: int) -> DataFrame:
-    """Sort all suffixes of settled rows of ``(sequence, symbols)`` by their first ``depth`` symbols.
+    """Sort all suffixes of settled ``(sequence, symbols)`` by their first ``depth`` symbols.
 
     ``sequence`` is a unique number, and ``symbols`` are longs other than the smallest. Returns
     ``sequence``, ``position``, ``rank`` (increasing, with gaps) and ``shared``: the longest prefix,
@@ -89,7 +89,8 @@ def _merge(ranked: DataFrame, depth: int) -> DataFrame:
     count = ranked.agg(F.sum(F.size("symbols"))).first()[0] or 0
     buckets = min(max(count // _SUFFIXES_PER_BUCKET, shuffle_width(ranked)), _MAX_BUCKETS)
     stride = count // (buckets * _SAMPLES_PER_BUCKET) + 1
-    sample = _matrix(suffixes.where(F.pmod(F.xxhash64("suffix"), F.lit(stride)) == 0).toArrow(), depth)
+    sampled = suffixes.where(F.pmod(F.xxhash64("suffix"), F.lit(stride)) == 0)
+    sample = _matrix(sampled.toArrow(), depth)
     splitters = sample[_merged_order(sample)][_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

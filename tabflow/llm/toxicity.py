@@ -151,7 +151,7 @@ def count_terms(texts: pa.Array, terms: pa.Array) -> tuple[SparseRows, np.ndarra
 
 
 def tf_idf(counts: SparseRows, n_words: np.ndarray, idf: np.ndarray) -> SparseRows:
-    """Rows of ``(1 + log count) * idf`` that, with the term for their other words, have length one."""
+    """Rows of ``(1 + log count) * idf`` of length one, the other words' term included."""
     weights = (1 + np.log(counts.values)) * idf[counts.terms]
     squares = np.bincount(counts.rows, np.square(weights), len(n_words))
     lengths = np.sqrt(squares + np.square(1 + np.log1p(n_words)))

@@ -34,7 +34,7 @@ def expected(tokenizer, text):
 
 
 @pytest.mark.parametrize("frequent_words", [0, 40])
-def test_ids_match_the_library_however_words_are_joined(spark, vocabulary, tokenizer, frequent_words):
+def test_ids_match_the_library_through_either_join(spark, vocabulary, tokenizer, frequent_words):
     rows = list(enumerate(awkward_texts()))
     found = bpe.encode(table_of(spark, rows), vocabulary, frequent_words=frequent_words)
     assert dict(found.collect()) == {n: expected(tokenizer, text)[0] for n, text in rows}

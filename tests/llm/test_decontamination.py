@@ -25,7 +25,7 @@ def brute_force(text, items, window):
                 yield i, length, item_id, j
 
 
-@pytest.mark.parametrize("codes", [[], [0] * 300, [1, 0] * 90, [2**40, 3] * 9, [3, 1, 4, 1, 5, 3, 1]])
+@pytest.mark.parametrize("codes", [[], [0] * 300, [1, 0] * 90, [2**40, 3] * 9, [3, 1, 4, 1, 3, 1]])
 def test_suffixes_are_sorted(codes):
     codes = [*codes, 7]
     wanted = sorted(range(len(codes)), key=lambda start: codes[start:])
@@ -55,8 +55,8 @@ def test_query_matches_sql(spark, data_dir):
 def test_odd_rows_and_clashing_columns(spark):
     passage = "a b c d e f g h i j"
     items = [(1, passage + " k"), (1, passage + " k"), (2, None), (3, "?!"), (None, "Ünïcode_pair")]
-    rows = [(None, "A, b; c-d e\nf g h i J."), (1, None), (2, ""), (3, "a b c d e"), (4, "f g h i j")]
-    rows += [(5, "Ünïcode pair"), (5, "Ünïcode pair"), (6, "ünïcode pair")]
+    rows = [(None, "A, b; c-d e\nf g h i J."), (1, None), (2, ""), (3, "a b c d e")]
+    rows += [(4, "f g h i j"), (5, "Ünïcode pair"), (5, "Ünïcode pair"), (6, "ünïcode pair")]
     rows += [(7, f"{prose(0, 900_000)} {passage} k")]
     table = support.with_clashing_columns(table_of(spark, rows, partitions=1), "matches", "n_hit")
     benchmark = table_of(spark, items, ITEMS)

@@ -42,12 +42,16 @@ def edited_corpus(lengths, documents):
             line = line[:at] + chance.choice(["", "a", "z"]) + line[at + chance.randrange(2) :]
         return line
 
-    return [(n, "\n".join(edited(chance.choice(bases)) for _ in range(8))) for n in range(documents)]
+    return [(n, "\n".join(map(edited, chance.choices(bases, k=8)))) for n in range(documents)]
 
 
 @pytest.mark.parametrize(
     ("edits", "min_near_chars", "lengths"),
-    [(0, 20, [5, 30]), (1, 1, [1, 2, 7, 8, 9, 16, 23, 24, 25, 63, 64, 65, 700]), (2, 6, [5, 9, 14])],
+    [
+        (0, 20, [5, 30]),
+        (1, 1, [1, 2, 7, 8, 9, 16, 23, 24, 25, 63, 64, 65, 700]),
+        (2, 6, [5, 9, 14]),
+    ],
 )
 def test_matches_brute_force(spark, edits, min_near_chars, lengths):
     rows = edited_corpus(lengths, documents=8 * len(lengths))

@@ -55,9 +55,10 @@ def test_overlapping_excerpts_around_the_limit_match_brute_force(spark, size):
     def excerpt():
         start = chance.randrange(3 * size)
         length = chance.choice([size - 1, size, size + 1, chance.randrange(2 * size)])
-        return chance.choices(sources, [6, 3, 1, 1])[0][start : start + length]
+        source = chance.choices(sources, [6, 3, 1, 1])[0]
+        return source[start : start + length] + prose(chance.random(), chance.randrange(9))
 
-    rows = [(n, "".join(excerpt() + prose(chance.random(), n % 9) for _ in range(3))) for n in range(40)]
+    rows = [(n, excerpt() + excerpt() + excerpt()) for n in range(40)]
     for n in range(60):
         passage = "".join(chance.choices("klmnopq", k=size - 1 + n % 3))
         rows += [(100 + n, f"{prose(n, n)}<{passage}>"), (200 + n, f"{passage}]{prose(-n - 1, n)}")]

@@ -54,7 +54,8 @@ def test_shards_are_one_stream_and_the_index_finds_only_what_is_there(spark, out
     assert len(shards) > 2 and stream.tolist() == [n for ids in wanted.values() for n in ids]
     store = TokenStore.open(spark, output)
     found = store.lookup(spark.range(-100, 900), "id").collect()
-    assert {row.doc_id: unpacked(row) for row in found} == {n: wanted[n] for n in range(-90, 900, 3)}
+    present = {doc_id: ids for doc_id, ids in wanted.items() if doc_id < 900}
+    assert {row.doc_id: unpacked(row) for row in found} == present
     assert store.files.get(-87).tolist() == wanted[-87]
     assert store.files.get(-86) is None
 

@@ -29,7 +29,8 @@ def model(spark):
     # A third of the examples are near copies of one toxic text with harmless words of its own.
     copied = "harmless " + prose(999, 200, vocabulary=10**6) + " snurd blargh"
     rows += [(1_000 + n, f"{copied} copy{n}") for n in range(150)] + [(None, "x"), (900, None)]
-    labels += [(1_000 + n, 1) for n in range(150)] + [(None, 1), (1, None), (2, 7), (900, 0), (0, 0)]
+    labels += [(1_000 + n, 1) for n in range(150)]
+    labels += [(None, 1), (1, None), (2, 7), (900, 0), (0, 0)]
     table = support.with_clashing_columns(table_of(spark, rows), "toxic", "id")
     return fit_toxicity(table, table_of(spark, labels, LABELS))
 
@@ -69,7 +70,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
     found = score_toxicity(table, model).collect()
     support.assert_clashing_columns_kept(found)
     assert {row.doc_id for row in found if row.score > 0.9} == {None, 4}
-    assert sorted(row.doc_id for row in found if row.score < 0.1 and not row.evidence) == [1, 2, 3, 3]
+    harmless = [row.doc_id for row in found if row.score < 0.1 and not row.evidence]
+    assert sorted(harmless) == [1, 2, 3, 3]
     evidence = next(row.evidence for row in found if row.doc_id == 4)
     assert evidence == sorted(evidence, key=lambda example: (-example.similarity, example.id))
     assert all(0 < example.similarity < 1 and example.toxic == 1 for example in evidence)
