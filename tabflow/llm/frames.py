@@ -33,7 +33,8 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return checkpoint(rows)
+        # A DataFrame takes the setting when it is made, not when it is computed.
+        return checkpoint(rows.select("*"))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 

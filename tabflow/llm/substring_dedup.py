@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm import arrays
-from tabflow.llm.frames import attach, document_key, lists_by, settle, spare_name, with_fields
+from tabflow.llm.frames import (
+    attach,
+    document_key,
+    limit_batches,
+    lists_by,
+    settle,
+    spare_name,
+    with_fields,
+)
 from tabflow.llm.phrases import DOUBTFUL, GRAM_BYTES, WITNESS, Phrasing, covered, spans_of
 from tabflow.llm.suffix_array import suffix_array
 
@@ -49,6 +57,7 @@ def remove_repeated_substrings(
     """
     if min_bytes < _SMALLEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {_SMALLEST_WINDOW}")
+    limit_batches(documents)
     phrasing, key = Phrasing(min_bytes), document_key(id_column, text_column)
     texts = documents.select(key.alias("document"), F.col(text_column).cast("binary").alias("data"))
     placed = settle(_stretches(texts.where(F.length("data") >= min_bytes), phrasing))
