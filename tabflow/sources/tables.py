@@ -75,7 +75,7 @@ class Table:
                     faults.append(f"column {name} is missing")
             elif found[name] == declared:
                 columns.append(name)
-            elif found[name] in _ACCEPTED_INSTEAD.get(declared, ()):
+            elif found[name] in ("void", *_ACCEPTED_INSTEAD.get(declared, ())):
                 columns.append(f"CAST({name} AS {declared}) AS {name}")
             else:
                 faults.append(f"column {name} is {found[name]}, not {declared}")
