@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 labels and the benchmark. All stages but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tabflow.llm.simhash import drop_near_duplicates
 from tabflow.llm.tables import BENCHMARK, DOCUMENTS
 from tabflow.llm.tokenizer import Vocabulary, tokenizer_file
 from tabflow.llm.toxicity import drop_toxic
-from tabflow.session import fresh_folder
+from tabflow.session import build_session, fresh_folder
 from tabflow.sources.releases import publish
 
 
@@ -64,10 +66,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and publish what each returns as a Parquet table.
+
+    The release goes to ``output_dir``, or else to a new folder in the session's shared one.
+    """
     docs = DOCUMENTS.read(spark, sf_dir)
-    with publish(spark, fresh_folder(spark, "corpus")) as release:
+    with publish(spark, output_dir or fresh_folder(spark, "corpus")) as release:
         for name, stage in STAGES:
             docs = release.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder to publish to")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)

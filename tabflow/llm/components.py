@@ -2,12 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.frames import settle
 
-_ROUNDS_PER_ORDER = 3
+_STEPS_PER_ORDER = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         if renamings and edges.isEmpty():
             break
-        names = settle(_first_neighbours(edges, step // _ROUNDS_PER_ORDER))
+        names = settle(_first_neighbours(edges, step // _STEPS_PER_ORDER))
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b")
         ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(order), node) if order else F.col(node)
 
     first = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))

@@ -48,13 +48,14 @@ class Role(Enum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A node of the page's tree. The last three fields describe all that lies inside it."""
+    """A node of the page's tree. The last four fields describe all that lies inside it."""
 
     tag: str
     parent: "Element | None"
     depth: int = 0
     role: Role = Role.NONE
     unseen: bool = False
+    is_leaf: bool = True
     plain_chars: int = 0
     holds_title: bool = False
     holds_main: bool = False
@@ -76,6 +77,7 @@ def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     parser.close()
     parser.end_block()
     for element in reversed(parser.elements[1:]):
+        element.parent.is_leaf = False
         element.parent.plain_chars += element.plain_chars
         element.parent.holds_title |= element.holds_title or element.tag == "h1"
         element.parent.holds_main |= element.holds_main or element.tag == "main"
@@ -156,6 +158,8 @@ class _BlockParser(HTMLParser):
         """Close the run of text so far."""
         if text := " ".join("".join(self._pieces).split()):
             element, linked = self._stack[-1][1], min(self._linked_chars, len(text))
+            while element.unseen:
+                element = element.parent
             element.plain_chars += len(text) - linked
             steps = self._last_depth + element.depth - 2 * self._least_depth
             self.blocks.append(Block(text, linked / len(text), element, steps))

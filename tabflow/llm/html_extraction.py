@@ -23,13 +23,13 @@ from tabflow.llm.min_cut import source_side
 # Before training: bias, length, share of links, ends a sentence, is prose, a heading, a list item.
 PRIOR_WEIGHTS = np.array([-2.0, 2.0, -4.0, 0.7, 0.8, 1.0, -0.3])
 _PRIOR_STRENGTH = 20.0
-# The shape of a block may outvote weak markup, but not plain markup.
-_SHAPE_LIMITS = (-4.5, 2.0)
+# How far a block's shape may speak for it, and against it; for a block of links, further against.
+_SHAPE_LIMIT, _MORE_FOR_LINKS = 2.0, 3.5
 
-# Log-odds by where a block lies.
-_IN_FRAME, _BESIDE_ARTICLE, _UNMARKED, _IN_MAIN, _IN_ARTICLE = -8.0, -3.5, -0.75, 1.0, 4.0
-# Added within the element whose children hold the most text.
-_IN_DENSEST = 3.0
+# Log-odds by where a block lies. The densest element is that with the most text right beneath it.
+_IN_FRAME, _BESIDE_ARTICLE, _UNMARKED = -8.0, -3.5, -2.75
+_IN_MAIN, _IN_DENSEST, _IN_ARTICLE = 1.0, 2.5, 4.0
+_GRANDCHILD_SHARE = 0.4
 _ADJACENT_CAPACITY, _SIBLING_CAPACITY = 3.0, 0.5
 _UNITS_PER_LOG_ODDS = 1_000
 
@@ -88,7 +88,8 @@ def main_text(html: str, weights: np.ndarray = PRIOR_WEIGHTS) -> str:
     blocks, elements = parse_page(html)
     if not blocks:
         return ""
-    shape = (np.array([_features(block) for block in blocks]) @ weights).clip(*_SHAPE_LIMITS)
+    least = [-_SHAPE_LIMIT - _MORE_FOR_LINKS * block.link_share for block in blocks]
+    shape = (np.array([_features(block) for block in blocks]) @ weights).clip(least, _SHAPE_LIMIT)
     terminals = np.rint(_UNITS_PER_LOG_ODDS * (shape + _markup_odds(blocks, elements)))
     edges = [(a, b, round(_UNITS_PER_LOG_ODDS * weight)) for a, b, weight in _smoothness(blocks)]
     is_content = source_side(terminals.astype(int).tolist(), edges)
@@ -141,35 +142,44 @@ def _frames(elements: list[Element]) -> set[Element]:
     return framed
 
 
-def _markup_odds(blocks: list[Block], elements: list[Element]) -> list[float]:
-    """Log-odds of content from where each block lies in the tree."""
-    framed = _frames(elements)
+def _containers(
+    blocks: list[Block], elements: list[Element]
+) -> tuple[Element | None, Element | None]:
+    """The element best marked as the article, and the densest one. A title doubles density."""
     inside, beneath = Counter(), Counter()
     for block in blocks:
-        if block.element not in framed:
-            plain = len(block.text) * (1 - block.link_share)
-            inside[block.element] += plain
-            beneath[block.element.parent] += plain
+        plain, parent = len(block.text) * (1 - block.link_share), block.element.parent
+        inside[block.element] += plain
+        holder = parent if parent and block.element.is_leaf else block.element
+        beneath[holder] += plain
+        beneath[holder.parent or holder] += _GRANDCHILD_SHARE * plain
     for element in reversed(elements[1:]):
         inside[element.parent] += inside[element]
 
-    def standing(element: Element) -> tuple[bool, bool, float]:
-        return element.role is Role.ARTICLE, element.holds_title, inside[element]
+    def is_marked(element: Element) -> bool:
+        # A class name alone is trusted only if a good part of the page's text is under it.
+        needed = 0 if element.tag in ("article", "main") else inside[elements[0]] / 4
+        return element.role in (Role.MAIN, Role.ARTICLE) and inside[element] > needed
 
-    # A class name alone is trusted only if a good part of the page's text is under it.
-    marked = [
-        element
-        for element in elements
-        if element.role in (Role.MAIN, Role.ARTICLE)
-        and inside[element] > (0 if element.tag in ("article", "main") else inside[elements[0]] / 4)
-    ]
-    chosen = max(marked, key=standing, default=None)
-    densest = max(beneath, key=beneath.get, default=None)
-    odds = {None: _BESIDE_ARTICLE if chosen else _UNMARKED}
+    def standing(element: Element) -> tuple[bool, bool, bool, float]:
+        is_article = element.role is Role.ARTICLE
+        return is_article, element.holds_title, element.tag == "article", inside[element]
+
+    marked = max(filter(is_marked, elements), key=standing, default=None)
+    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
+    return marked, max(beneath, key=lambda e: beneath[e] * (1 + (e in titled)), default=None)
+
+
+def _markup_odds(blocks: list[Block], elements: list[Element]) -> list[float]:
+    """Log-odds of content from where each block lies in the tree."""
+    framed = _frames(elements)
+    marked, densest = _containers([b for b in blocks if b.element not in framed], elements)
+    odds = {None: _BESIDE_ARTICLE if marked else _UNMARKED}
     for element in elements:
         odds[element] = odds[element.parent]
-        if element is chosen:
+        if element is marked:
             odds[element] = _IN_ARTICLE if element.role is Role.ARTICLE else _IN_MAIN
-        if element is densest and odds[element] != _BESIDE_ARTICLE:
-            odds[element] += _IN_DENSEST
-    return [_IN_FRAME if b.element in framed else odds.get(b.element, _IN_FRAME) for b in blocks]
+        is_its_title = element.tag == "h1" and densest and element.parent is densest.parent
+        if (element is densest or is_its_title) and odds[element] != _BESIDE_ARTICLE:
+            odds[element] = max(odds[element], _IN_DENSEST)
+    return [_IN_FRAME if block.element in framed else odds[block.element] for block in blocks]

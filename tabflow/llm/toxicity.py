@@ -48,7 +48,7 @@ class ToxicityModel:
         weights = similarities / (1 - similarities + _SMALLEST_DISTANCE)
         return weights @ self.labels[examples] / (weights.sum() + self.neighbours / 3)
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def score(self, texts: pa.Array) -> pa.Array:
         """Each text's ``score`` and ``evidence``."""
         vectors = tf_idf(*count_terms(texts, self.terms), self.idf).each(len(texts))
         nearest = [self.index.nearest(*vector, self.neighbours) for vector in vectors]
@@ -111,26 +111,26 @@ def score_toxicity(
     vote. Only the text counts, so null ids and repeated rows need no care. Input columns with the
     two new names are replaced. Nothing is shuffled.
     """
-    return with_fields(documents, _judged(text_column, model), ["score", "evidence"])
+    return with_fields(documents, _scored(text_column, model), ["score", "evidence"])
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that score under the threshold or have no evidence against them."""
-    judged = _judged(text_column, model)
-    return documents.where((judged["score"] < threshold) | (F.size(judged["evidence"]) == 0))
+    scored = _scored(text_column, model)
+    return documents.where((scored["score"] < threshold) | (F.size(scored["evidence"]) == 0))
 
 
-def _judged(text_column: str, model: ToxicityModel) -> Column:
+def _scored(text_column: str, model: ToxicityModel) -> Column:
     id_type = "long" if pa.types.is_integer(model.example_ids.type) else "string"
     evidence = f"array<struct<id: {id_type}, similarity: double, toxic: int>>"
 
     @F.arrow_udf(f"struct<score: double, evidence: {evidence}>")
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.judge(texts[part]) for part in arrays.text_slices(texts)])
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([model.score(texts[part]) for part in arrays.text_slices(texts)])
 
-    return judge(text_column)
+    return score(text_column)
 
 
 def _words(texts: pa.Array) -> arrays.Words:
@@ -180,8 +180,11 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     def sketch(batch: pa.Array) -> pa.Array:
         return pa.array(map(_sketches, arrays.utf8_bytes(batch)), pa.list_(pa.int64()))
 
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("id").isNotNull())
+    # Thinning by hash first keeps the final cut, which one task makes, small at any size.
+    stride = usable.agg(F.approx_count_distinct("id")).first()[0] // (4 * max_examples) + 1
     chosen = (
-        labels.where(F.col("toxic").isin(0, 1) & F.col("id").isNotNull())
+        usable.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0)
         .groupBy("id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("id"), "id")

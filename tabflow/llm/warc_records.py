@@ -67,14 +67,14 @@ def page_record(page: Page, payload: bytes, date: str, copy: int, original: Page
     ).encode()
     if not original:
         return _member(fields, http_head + payload)
-    reference = {
+    link = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, date, 0),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return _member(fields | reference, http_head)
+    return _member(fields | link, http_head)
 
 
 def _fields(lines: list[bytes]) -> dict[str, str]:

@@ -37,6 +37,10 @@ LAYOUTS = {
         f'<div id="comments">{f"<div class=content><p>{OTHER}</div>" * 6}</div>'
     ),
     "no markup": f"<div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>© Site</div></div>",
+    "meaningless names": (
+        f'<body><div class="x1"><p>{OTHER}</div><div class="x2">{BODY}</div>'
+        f'<div class="x3">{f"<div><b>Reader</b><p>{OTHER}</div>" * 4}</div><div>{OTHER}</div>'
+    ),
     "a table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href=/>Imprint</a></table>",
     "a form around all": f"<form><nav>{MENU}</nav><div>{BODY}</div><button>Send</button></form>",
     "inserts in the article": "<article>"
