@@ -37,11 +37,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut items into consecutive slices of at most ``limit`` in total, or of one larger item."""
+    """Cut items into consecutive slices of at most ``limit`` in total, or of one larger item.
+
+    After each, the memory that Arrow no longer needs goes back to the system. Idle workers would
+    otherwise all keep their peak.
+    """
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
         stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
@@ -50,11 +55,9 @@ def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def text_pieces(
-    batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES
-) -> Iterator[pa.RecordBatch]:
+def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column ``text``."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
 def utf8_bytes(texts: pa.Array) -> list[bytes]:

@@ -16,13 +16,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabflow.errors import InputError
 from tabflow.llm import arrays
-from tabflow.llm.frames import attach, document_key, limit_batches, settle, settled, spare_name
+from tabflow.llm.frames import (
+    attach,
+    document_key,
+    limit_batches,
+    settle,
+    settled,
+    spare_name,
+    with_fields,
+)
 from tabflow.llm.tokenizer import Vocabulary, WordSplitter, packed_ids
 
 # At most this many words of at most this size are broadcast: under 64 MB with their ids.
@@ -33,12 +41,14 @@ _FREQUENT_WORD_BYTES = 20
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
+    packed: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     frequent_words: int = FREQUENT_WORDS,
 ) -> DataFrame:
     """Replace each text by its ``ids``, as the tokenizer gives them without special tokens added.
 
+    They are a list or, if ``packed``, the bytes of little-endian unsigned 32-bit integers.
     Every row comes back once with its other columns, whether its id is null, repeated or unique;
     an input column named ``ids`` is replaced. Null and empty texts give no ids, and texts of any
     length are encoded whole. The tokenizer must be one that drops the white space between words.
@@ -59,18 +69,18 @@ def encode(
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"])
         )
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary" if packed else "array<int>")
     def join_ids(batch: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
+        lists = pa.concat_arrays(
             [
                 _join_ids(splitter.split(batch[part]), frequent.value, rare_ids[part], id_type)
                 for part in arrays.text_slices(batch)
             ]
         )
+        return _pack(lists) if packed else lists
 
     name = spare_name(documents, "rare")
-    # Otherwise Spark would repeat the step inside every later function that reads the ids.
-    ids = join_ids.asNondeterministic()(text_column, name)
+    ids = join_ids(text_column, name)
     return attach(documents, key, rare, name).withColumn("ids", ids).drop(text_column, name)
 
 
@@ -95,7 +105,7 @@ def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
-    """Add the ``text`` of each list of ids, by a join with the broadcast table of pieces.
+    """Add the ``text`` of each row's ids, packed or not, by a join with the broadcast pieces.
 
     Pieces are joined by spaces, as by a tokenizer that has no decoder, and special tokens stay.
     Null and unknown ids are skipped, and a null or empty list gives an empty text. Other columns
@@ -107,24 +117,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     numbers = vocabulary.tokenizer.get_vocab()
     columns = [pa.array(numbers.values(), pa.int32()), [f" {piece}" for piece in numbers]]
     pieces = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns, ["id", "piece"]))
+    ids_type = encoded.schema[ids_column].dataType
 
-    @F.arrow_udf("string")
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        parts = arrays.bounded_slices(np.diff(arrays.list_offsets(lists)), arrays.PIECE_BYTES)
-        return pa.concat_arrays([_join_pieces(lists[part], pieces.value) for part in parts])
+    # The ids pass through, so that Spark can run this in the worker that has just encoded them.
+    @F.arrow_udf(StructType().add(ids_column, ids_type).add("text", "string"))
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        lists = ids if pa.types.is_list(ids.type) else _unpack(ids)
+        parts = arrays.bounded_slices(8 * np.diff(arrays.list_offsets(lists)), arrays.PIECE_BYTES)
+        texts = pa.concat_arrays([_join_pieces(lists[part], pieces.value) for part in parts])
+        return arrays.structs_of(**{ids_column: ids}, text=texts)
 
-    return encoded.withColumn("text", join_pieces(ids_column))
+    return with_fields(encoded, join_pieces(ids_column), [ids_column, "text"])
 
 
-def as_uint32(ids: Column | str) -> Column:
-    """A list of ids as the bytes of little-endian unsigned 32-bit integers."""
+def _pack(lists: pa.Array) -> pa.Array:
+    values = lists.flatten().to_numpy().astype("<u4")
+    return arrays.binaries_of(4 * arrays.list_offsets(lists), values)
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        return arrays.binaries_of(4 * arrays.list_offsets(lists), values)
 
-    return pack(ids)
+def _unpack(packed: pa.Array) -> pa.Array:
+    offsets, data = arrays.bytes_of(packed)
+    return arrays.lists_of(offsets // 4, data.view("<i4"))
 
 
 def _most_frequent(table: DataFrame, limit: int) -> tuple[pa.Array, pa.Array]:

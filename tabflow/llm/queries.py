@@ -41,11 +41,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as its token count and digests of both results."""
     vocabulary = Vocabulary.load(tokenizer_file())
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).withColumns(
-        {"n_tokens": _size("ids"), "ids_sha256": F.sha2(bpe.as_uint32("ids"), 256)}
-    )
+    encoded = bpe.encode(_texts(spark, data_dir), vocabulary, packed=True)
     return bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+        "doc_id",
+        F.shiftright(F.length("ids"), 2).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
@@ -55,7 +56,8 @@ def _is_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of a data folder. A quarter of the labels, by a hash of the id, is held out."""
-    return fit_toxicity(_texts(spark, data_dir), LABELS.read(spark, data_dir).where(~_is_held_out()))
+    labels = LABELS.read(spark, data_dir).where(~_is_held_out())
+    return fit_toxicity(_texts(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
