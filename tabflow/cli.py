@@ -1,14 +1,10 @@
 """Clean regional feeds, publish reports, and train and apply classifiers on Spark."""
 
-import argparse
 import inspect
-import logging
-import sys
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabflow.errors import TabflowError
+from tabflow.commands import CommandLine
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.splitting import DEFAULT_SEED
 from tabflow.plans.loans import applicants
@@ -23,7 +19,6 @@ from tabflow.plans.regional import queries as regional_queries
 from tabflow.plans.regional.feeds import FEEDS, FeedReader
 from tabflow.plans.uploads import profiles
 from tabflow.plans.uploads import queries as upload_queries
-from tabflow.session import build_session
 from tabflow.sources import tables
 from tabflow.sources.batches import DEFAULT_BATCH_COUNT, Batch
 from tabflow.sources.releases import current_release, find_release, publish_table
@@ -59,7 +54,6 @@ _QUERIES = {
     if function.__annotations__ == {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 }
 
-# How each parameter of a command is asked for. One without a default is required.
 _OPTIONS = {
     "data": {"help": "folder that holds the input tables as <name>.parquet"},
     "output": {"help": "folder to publish to"},
@@ -85,12 +79,8 @@ _OPTIONS = {
     "name": {"choices": _QUERIES, "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
-_COMMANDS: dict[str, Callable[..., None]] = {}
-
-
-def _command(function: Callable[..., None]) -> Callable[..., None]:
-    _COMMANDS[function.__name__.replace("_", "-")] = function
-    return function
+_LINE = CommandLine("tabflow", __doc__, _OPTIONS)
+_command, main = _LINE.command, _LINE.main
 
 
 def _feed_uploads(spark: SparkSession, uploads: str, aliases: str) -> tuple[DataFrame, Lookup]:
@@ -328,33 +318,3 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=False)
     else:
         publish_table(result, output, name)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per command function, with one option per parameter."""
-    parser = argparse.ArgumentParser(prog="tabflow", description=__doc__)
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in _COMMANDS.items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            command.add_argument(
-                f"--{parameter.name}",
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-                **_OPTIONS[parameter.name],
-            )
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. A refused input, model or fit gives a one-line message and status 1."""
-    options = vars(build_parser().parse_args(argv))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tabflow").setLevel(logging.INFO)
-    name = options.pop("command")
-    try:
-        _COMMANDS[name](build_session(f"tabflow {name}"), **options)
-    except TabflowError as error:
-        print(f"tabflow: {error}", file=sys.stderr)
-        return 1
-    return 0
