@@ -1,7 +1,7 @@
 """Many-to-one lookups that choose their join by measured size."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,6 +23,8 @@ _FETCHED_TYPES = {"string", "boolean", "int", "bigint", "double"}
 _BYTES_PER_ENTRY = 96
 _HOT_SHARE = 0.001
 _SALTS = 512
+# A stream cannot be counted in advance, so all its keys are spread, but over fewer tasks each.
+_STREAM_SALTS = 16
 
 
 def lookup_bytes(key: Column) -> Column:
@@ -81,11 +83,12 @@ class Lookup:
         return attached.withColumn(column, replaced).drop("_replacement")
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> list[str]:
-    """At most ``1 / _HOT_SHARE`` keys, among them all frequent ones. A stream cannot be counted."""
+def _salt_counts(rows: DataFrame, key: Column) -> Callable[[Column], Column]:
+    """Over how many tasks to spread a key. At most ``1 / _HOT_SHARE`` keys count as frequent."""
     if rows.isStreaming:
-        return []
-    return rows.select(key.alias("key")).dropna().stat.freqItems(["key"], _HOT_SHARE).first()[0]
+        return lambda _: F.lit(_STREAM_SALTS)
+    hot = rows.select(key.alias("key")).dropna().stat.freqItems(["key"], _HOT_SHARE).first()[0]
+    return lambda value: F.when(value.isNull() | value.isin(hot), _SALTS).otherwise(1)
 
 
 def _salted_join(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
@@ -94,10 +97,8 @@ def _salted_join(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     The salt hashes a row's values and its partition, so it spreads copies of one row too, and
     is the same in a retried task.
     """
-    hot = _hot_keys(rows, key)
-    spread = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(_SALTS))
-    salted = rows.withColumn("_salt", F.when(key.isNull() | key.isin(hot), spread).otherwise(0))
-    last_copy = F.when(F.col("_key").isin(hot), _SALTS - 1).otherwise(0)
-    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
+    salts = _salt_counts(rows, key)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*", F.spark_partition_id()), salts(key)))
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts(F.col("_key")) - 1)))
     matches = (key == F.col("_key")) & (F.col("_salt") == F.col("_copy"))
     return salted.join(copies.hint("merge"), matches, "left").drop("_key", "_salt", "_copy")

@@ -52,6 +52,19 @@ def test_copies_of_one_row_are_spread_too(spark, monkeypatch):
     assert per_task.agg(F.max("count")).first()[0] < 500
 
 
+def test_the_keys_of_a_stream_are_spread_too(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    rows, (source, sink, progress) = skewed_rows(spark), (str(tmp_path / n) for n in "abc")
+    rows.write.parquet(source)
+    stream = spark.readStream.schema(rows.schema).parquet(source)
+    writer = squares(spark, 2000).attach(stream, F.col("key"), "value").writeStream
+    writer.trigger(availableNow=True).start(sink, checkpointLocation=progress).awaitTermination()
+    attached, known = spark.read.parquet(sink), {str(n): n**2 for n in range(2000)}
+    assert_rows(attached, [(*row, known.get(row.key)) for row in rows.collect()])
+    per_task = attached.groupBy("key", F.input_file_name()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 700
+
+
 def test_keys_may_hold_any_text(spark):
     pairs = [('"\\\n', "x"), ("", "y"), ("\U0001d538", "z")]
     replacements = Lookup.of(spark.createDataFrame(pairs, "key string, value string"))
