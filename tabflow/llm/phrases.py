@@ -47,7 +47,7 @@ class Phrasing(NamedTuple):
         starts, stops = anchors[:-1], anchors[1:]
         return np.column_stack([starts, stops, _hashes(text, starts, stops)[:, 0] | 1])
 
-    def judge(self, text: bytes, shared: np.ndarray, depth: int, copied: bool) -> np.ndarray:
+    def assess(self, text: bytes, shared: np.ndarray, depth: int, copied: bool) -> np.ndarray:
         """What follows from how many phrases, up to ``depth``, each phrase's suffix shares.
 
         Gives rows of start, stop, kind, and two hashes. ``PROVEN`` rows are spans of shared phrases
@@ -81,12 +81,12 @@ class Phrasing(NamedTuple):
         starts = expand_ranges(runs[:, 0], runs[:, 1] - runs[:, 0])
         return np.column_stack([starts, _hashes(text, starts, starts + self.window)])
 
-    def repeated_spans(self, size: int, verdicts: np.ndarray, unique: np.ndarray) -> np.ndarray:
+    def repeated_spans(self, size: int, findings: np.ndarray, unique: np.ndarray) -> np.ndarray:
         """The proven spans, widened by the doubtful windows that are not ``unique``."""
-        repeated = covered(verdicts[verdicts[:, 2] == DOUBTFUL], size)
+        repeated = covered(findings[findings[:, 2] == DOUBTFUL], size)
         repeated[unique] = False
         widened = spans_of(repeated) + [0, self.window - 1]
-        return spans_of(covered(widened, size) | covered(verdicts[verdicts[:, 2] == PROVEN], size))
+        return spans_of(covered(widened, size) | covered(findings[findings[:, 2] == PROVEN], size))
 
 
 def covered(spans: np.ndarray, size: int) -> np.ndarray:

@@ -38,7 +38,7 @@ _DEPTH = 9
 _SMALLEST_WINDOW = 32
 _SPAN = ("start", "stop")
 _PHRASE = (*_SPAN, "name")
-_VERDICT = (*_SPAN, "kind", "core", "content")
+_FINDING = (*_SPAN, "kind", "core", "content")
 _NO_LIMIT = 2**31 - 2
 
 
@@ -49,12 +49,39 @@ def remove_repeated_substrings(
 
     Texts are taken whole, as UTF-8. Matches never cross documents but may lie in the same one and
     overlap, and they are judged on the input, so all copies go. Every row is returned with
-    ``n_bytes``, the maximal ``removed`` spans as ``(start, stop)`` and the ``kept`` bytes, which may
-    be cut inside a character. These replace input columns of the same names.
+    ``n_bytes``, the maximal ``removed`` spans as ``(start, stop)`` and the ``kept`` bytes, which
+    may be cut inside a character. These replace input columns of the same names.
 
     Null texts count as empty. Ids may be null or repeated; a repeated row is a copy like any
     other. An empty table gives an empty table.
     """
+    name = spare_name(documents, "spans")
+    marked = _mark(documents, name, min_bytes, id_column, text_column)
+    return with_fields(marked, _cut(text_column, name), ["n_bytes", "removed", "kept"]).drop(name)
+
+
+def drop_repeated_substrings(
+    documents: DataFrame, min_bytes: int = 400, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Like :func:`remove_repeated_substrings`, but rewrite the texts and add no column.
+
+    A character goes whole if one of its bytes does. Every row stays, and a null text stays null.
+    """
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        each = zip(texts.to_pylist(), _from_lists(spans, _SPAN))
+        return pa.array([_without(text, found) for text, found in each], pa.string())
+
+    name = spare_name(documents, "spans")
+    marked = _mark(documents, name, min_bytes, id_column, text_column)
+    return marked.withColumn(text_column, rewrite(text_column, name)).drop(name)
+
+
+def _mark(
+    documents: DataFrame, name: str, min_bytes: int, id_column: str, text_column: str
+) -> DataFrame:
+    """Add the spans of repeated bytes, which may overlap, or null if there are none."""
     if min_bytes < _SMALLEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {_SMALLEST_WINDOW}")
     limit_batches(documents)
@@ -67,8 +94,8 @@ def remove_repeated_substrings(
         .withColumn("symbols", _phrases(phrasing)["name"])
         .withColumn("sequence", F.monotonically_increasing_id())
     )
-    judged = settle(_judge(stretches, phrasing))
-    found = settle(_repeated_spans(judged, _unique_windows(judged, phrasing), phrasing))
+    assessed = settle(_assess(stretches, phrasing))
+    found = settle(_repeated_spans(assessed, _unique_windows(assessed, phrasing), phrasing))
 
     in_document = F.struct(*((F.col(side) + F.col("offset")).alias(side) for side in _SPAN))
     spans = (
@@ -78,9 +105,7 @@ def remove_repeated_substrings(
         .groupBy("document")
         .agg(F.collect_set(in_document))
     )
-    name = spare_name(documents, "spans")
-    marked = attach(documents, key, settle(spans), name)
-    return with_fields(marked, _cut(text_column, name), ["n_bytes", "removed", "kept"]).drop(name)
+    return attach(documents, key, settle(spans), name)
 
 
 def _stretches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
@@ -103,10 +128,11 @@ def _stretches(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
     wide_gaps = F.filter(gaps, lambda gap: gap["size"] >= phrasing.window)
     cuts = settle(lists_by(unique, "document", "start", "phrases").select("document", wide_gaps))
     whole = F.array(between(F.lit(0), F.lit(None).cast("long")))
+    part = F.substring("data", F.col("offset") + 1, "size")
     return (
         attach(texts, F.col("document"), cuts, "gaps")
         .select("document", "data", F.inline(F.coalesce("gaps", whole)))
-        .select("document", "offset", F.substring("data", F.col("offset") + 1, "size").alias("data"))
+        .select("document", "offset", part.alias("data"))
         .where(F.length("data") >= phrasing.window)
     )
 
@@ -119,21 +145,21 @@ def _phrases(phrasing: Phrasing) -> Column:
     return cut_phrases("data")
 
 
-def _judge(stretches: DataFrame, phrasing: Phrasing) -> DataFrame:
-    @F.arrow_udf(_list_type(_VERDICT))
-    def judge(texts: pa.Array, shared: pa.Array, copied: pa.Array) -> pa.Array:
-        verdicts = [
-            phrasing.judge(text.as_py(), counts.values.to_numpy(), _DEPTH, is_copied)
+def _assess(stretches: DataFrame, phrasing: Phrasing) -> DataFrame:
+    @F.arrow_udf(_list_type(_FINDING))
+    def assess(texts: pa.Array, shared: pa.Array, copied: pa.Array) -> pa.Array:
+        findings = [
+            phrasing.assess(text.as_py(), counts.values.to_numpy(), _DEPTH, is_copied)
             for text, counts, is_copied in zip(texts, shared, copied.to_pylist())
         ]
-        return _to_lists(verdicts, _VERDICT)
+        return _to_lists(findings, _FINDING)
 
     shared = lists_by(suffix_array(stretches, _DEPTH), "sequence", "position", "shared")
     joined = stretches.join(shared.hint("merge"), "sequence")
-    return joined.select("sequence", "data", judge("data", "shared", "copied").alias("verdicts"))
+    return joined.select("sequence", "data", assess("data", "shared", "copied").alias("findings"))
 
 
-def _unique_windows(judged: DataFrame, phrasing: Phrasing) -> DataFrame:
+def _unique_windows(assessed: DataFrame, phrasing: Phrasing) -> DataFrame:
     """For each stretch, the ``start`` of each doubtful window that turns out to have no copy."""
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +167,7 @@ def _unique_windows(judged: DataFrame, phrasing: Phrasing) -> DataFrame:
             for part in arrays.text_slices(batch["data"], arrays.PIECE_BYTES // 8):
                 yield _hash_windows(batch[part], phrasing)
 
-    runs = judged.select("sequence", F.inline("verdicts"))
+    runs = assessed.select("sequence", F.inline("findings"))
     in_doubt = settle(runs.where(F.col("kind") == DOUBTFUL).select("core").distinct())
     witnesses = (
         runs.where(F.col("kind") == WITNESS)
@@ -152,7 +178,7 @@ def _unique_windows(judged: DataFrame, phrasing: Phrasing) -> DataFrame:
         .agg(F.collect_list("run").alias("witnesses"))
     )
     unique = (
-        judged.join(witnesses.hint("merge"), "sequence", "left")
+        assessed.join(witnesses.hint("merge"), "sequence", "left")
         .mapInArrow(hash_windows, "sequence long, start long, high long, low long")
         .groupBy("high", "low")
         .agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in ("sequence", "start")))
@@ -164,30 +190,30 @@ def _unique_windows(judged: DataFrame, phrasing: Phrasing) -> DataFrame:
 def _hash_windows(rows: pa.RecordBatch, phrasing: Phrasing) -> pa.RecordBatch:
     """The doubtful windows with their places, and the witnesses with -1 for theirs."""
     windows = []
-    for sequence, text, verdicts, witnesses in zip(
+    for sequence, text, findings, witnesses in zip(
         rows["sequence"].to_pylist(),
         rows["data"].to_pylist(),
-        _from_lists(rows["verdicts"], _VERDICT),
+        _from_lists(rows["findings"], _FINDING),
         _from_lists(rows["witnesses"], _SPAN),
     ):
-        doubtful = phrasing.window_hashes(text, verdicts[verdicts[:, 2] == DOUBTFUL])
+        doubtful = phrasing.window_hashes(text, findings[findings[:, 2] == DOUBTFUL])
         witnessing = phrasing.window_hashes(text, witnesses)[:, 1:]
         windows.append(np.column_stack([np.full(len(doubtful), sequence), doubtful]))
         windows.append(np.column_stack([np.full_like(witnessing, -1), witnessing]))
     return pa.record_batch(list(np.vstack(windows).T), ["sequence", "start", "high", "low"])
 
 
-def _repeated_spans(judged: DataFrame, unique: DataFrame, phrasing: Phrasing) -> DataFrame:
+def _repeated_spans(assessed: DataFrame, unique: DataFrame, phrasing: Phrasing) -> DataFrame:
     @F.arrow_udf(_list_type(_SPAN))
-    def conclude(sizes: pa.Array, verdicts: pa.Array, starts: pa.Array) -> pa.Array:
-        each = zip(sizes.to_pylist(), _from_lists(verdicts, _VERDICT), starts)
+    def conclude(sizes: pa.Array, findings: pa.Array, starts: pa.Array) -> pa.Array:
+        each = zip(sizes.to_pylist(), _from_lists(findings, _FINDING), starts)
         spans = [phrasing.repeated_spans(n, rows, lone.values.to_numpy()) for n, rows, lone in each]
         return _to_lists(spans, _SPAN)
 
-    described = judged.select(
-        "sequence", "verdicts", F.length("data").alias("size"), F.sha2("data", 256).alias("digest")
+    described = assessed.select(
+        "sequence", "findings", F.length("data").alias("size"), F.sha2("data", 256).alias("digest")
     )
-    spans = conclude("size", "verdicts", F.coalesce("start", F.array())).alias("spans")
+    spans = conclude("size", "findings", F.coalesce("start", F.array())).alias("spans")
     return described.join(unique.hint("merge"), "sequence", "left").select("digest", spans)
 
 
@@ -198,7 +224,8 @@ def _cut(text_column: str, spans_column: str) -> Column:
         sizes = np.array([len(text) for text in kept])
         for row in (row for row, found in enumerate(removed) if len(found)):
             gone = covered(removed[row], sizes[row])
-            kept[row], removed[row] = np.frombuffer(kept[row], np.uint8)[~gone].tobytes(), spans_of(gone)
+            kept[row] = np.frombuffer(kept[row], np.uint8)[~gone].tobytes()
+            removed[row] = spans_of(gone)
         return arrays.structs_of(
             n_bytes=sizes, removed=_to_lists(removed, _SPAN), kept=pa.array(kept, pa.binary())
         )
@@ -206,6 +233,14 @@ def _cut(text_column: str, spans_column: str) -> Column:
     return cut(text_column, spans_column)
 
 
+def _without(text: str | None, spans: np.ndarray) -> str | None:
+    if not len(spans):
+        return text
+    data = text.encode()
+    kept = spans_of(~covered(spans, len(data))).tolist()
+    return "".join(data[start:stop].decode(errors="ignore") for start, stop in kept)
+
+
 def _list_type(fields: tuple[str, ...]) -> str:
     return f"array<struct<{', '.join(f'{name}: long' for name in fields)}>>"
 
