@@ -74,6 +74,23 @@ def drop_contaminated(
     return searched.where(F.size(F.col(found)["matches"]) == 0).drop(found)
 
 
+def leaked_items(overlap: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Each ``item_id`` that :func:`find_benchmark_overlap` has matched, with its longest match.
+
+    ``n_documents`` counts the distinct ids that quote the item, null being one. The longest match
+    is given by the document's id, ``start``, ``length`` and ``item_start``; ties go to the smaller
+    id, with null first, and then to the earlier start. Items without an id count as one.
+    """
+    matches = overlap.select(F.col(id_column).alias("document"), F.inline("matches"))
+    ranked = F.struct(-F.col("length"), "document", "start", "length", "item_start")
+    per_document = matches.groupBy("item_id", "document").agg(F.min(ranked).alias("best"))
+    per_item = per_document.groupBy("item_id").agg(
+        F.count("*").alias("n_documents"), F.min("best").alias("best")
+    )
+    place = F.col("best.document").alias(id_column), "best.start", "best.length", "best.item_start"
+    return per_item.select("item_id", "n_documents", *place)
+
+
 def _search(
     documents: DataFrame,
     name: str,

@@ -1,5 +1,8 @@
 """The corpus tables and their declared columns."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tabflow.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -9,3 +12,8 @@ LABELS = Table("labels", "doc_id bigint, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
+
+
+def with_length(documents: DataFrame) -> DataFrame:
+    """Set ``n_chars`` to the length of the text, once that has changed; null for a null text."""
+    return documents.withColumn("n_chars", F.length("text").cast("long"))

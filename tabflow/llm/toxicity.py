@@ -119,7 +119,12 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows, unchanged, that score under the threshold or have no evidence against them."""
     scored = _scored(text_column, model)
-    return documents.where((scored["score"] < threshold) | (F.size(scored["evidence"]) == 0))
+    return documents.where(~is_toxic(scored["score"], scored["evidence"], threshold))
+
+
+def is_toxic(score: Column, evidence: Column, threshold: float) -> Column:
+    """Whether a score reaches the threshold and rests on some evidence."""
+    return (score >= threshold) & (F.size(evidence) > 0)
 
 
 def _scored(text_column: str, model: ToxicityModel) -> Column:
