@@ -14,11 +14,12 @@ from tabflow.llm.decontamination import drop_contaminated
 from tabflow.llm.line_dedup import drop_repeated_lines
 from tabflow.llm.queries import TOXICITY_THRESHOLD, toxicity_model
 from tabflow.llm.simhash import drop_near_duplicates
-from tabflow.llm.tables import BENCHMARK, DOCUMENTS
+from tabflow.llm.tables import BENCHMARK, DOCUMENTS, LABELS, with_length
 from tabflow.llm.tokenizer import Vocabulary, tokenizer_file
 from tabflow.llm.toxicity import drop_toxic
 from tabflow.session import build_session, fresh_folder
-from tabflow.sources.releases import publish
+from tabflow.sources.releases import find_release, publish
+from tabflow.sources.storage import Location
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` becomes the length of what is left; a null text stays, with a null length.
     """
-    kept = drop_repeated_lines(DOCUMENTS.conform(docs), max_edits=1)
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    return with_length(drop_repeated_lines(DOCUMENTS.conform(docs), max_edits=1))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,12 +69,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, and publish what each returns as a Parquet table.
 
-    The release goes to ``output_dir``, or else to a new folder in the session's shared one.
+    A stage's ``documents`` and their number go to ``<output_dir>/<stage>``, by default in a new
+    folder of the session's shared one. After a stop, a rerun on unchanged tables goes on with the
+    first stage that was not finished.
     """
-    docs = DOCUMENTS.read(spark, sf_dir)
-    with publish(spark, output_dir or fresh_folder(spark, "corpus")) as release:
-        for name, stage in STAGES:
-            docs = release.write(name, stage(spark, docs, sf_dir))
+    docs, output_dir = DOCUMENTS.read(spark, sf_dir), output_dir or fresh_folder(spark, "corpus")
+    inputs = [Location(spark, table.path(sf_dir)) for table in (DOCUMENTS, LABELS, BENCHMARK)]
+    made_from = [table.fingerprint() for table in inputs if table.exists()]
+    for name, stage in STAGES:
+        release = find_release(spark, f"{output_dir}/{name}")
+        if release is None or release.facts.get("made_from") != made_from:
+            with publish(spark, f"{output_dir}/{name}") as release:
+                written = release.write("documents", stage(spark, docs, sf_dir))
+                release.facts.update(made_from=made_from, rows=written.count())
+        docs = release.read("documents")
+        made_from = [Location(spark, release.path("documents")).fingerprint()]
     return docs
 
 

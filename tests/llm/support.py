@@ -1,7 +1,9 @@
 """Small corpora. All text here is made up for the tests."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabflow.llm import frames
+from tabflow.session import checkpoint
+
 # Names that the operators use for their own working columns.
 WORKING_NAMES = (
     "key _key row document line place count word words position rare _rare _rare_key _removed "
@@ -46,3 +51,19 @@ def prose(seed, words, vocabulary=5_000):
 
 def in_any_order(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+@contextmanager
+def losing_executors(spark):
+    """After every step of an operator, forget all that executors hold: shuffles and caches."""
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def checkpoint_and_lose(rows):
+        written = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        return written
+
+    with patch.object(frames, "checkpoint", checkpoint_and_lose):
+        yield

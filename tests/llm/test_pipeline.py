@@ -4,9 +4,11 @@ import pytest
 
 import corpus_pipeline
 from tabflow.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tabflow.sources.releases import current_release
 from tests.llm import support
 from tests.llm.support import prose, table_of
 from tests.llm.test_toxicity import labelled_corpus
+from tests.support.faults import stopped_before_publishing
 
 
 def data_folder(spark, folder, documents, labels, items):
@@ -36,7 +38,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path,
     folder = data_folder(spark, tmp_path, documents, labels, [(1, leaked)])
     docs, removed = spark.read.parquet(DOCUMENTS.path(folder)), {}
     for name, stage in corpus_pipeline.STAGES:
-        stage(spark, docs, folder).write.parquet(str(tmp_path / name))
+        with support.losing_executors(spark):
+            stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
         gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
         removed[name] = sorted(row.doc_id for row in gone.collect())
@@ -55,3 +58,20 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path,
 def test_run_without_labels_or_benchmark_keeps_everything(spark, tmp_path, documents):
     folder = data_folder(spark, tmp_path, documents, [], [])
     assert corpus_pipeline.run(spark, folder).count() == len(documents)
+
+
+def test_a_rerun_repeats_only_unfinished_stages_unless_a_table_has_changed(spark, tmp_path, output):
+    folder = data_folder(spark, tmp_path, [(1, "One."), (2, "One."), (3, "Two.")], [], [])
+
+    def versions_and_rows():
+        releases = [current_release(spark, f"{output}/{n}") for n, _ in corpus_pipeline.STAGES]
+        return [(int(release.version[1:]), release.fact("rows")) for release in releases]
+
+    with stopped_before_publishing(after=3):
+        corpus_pipeline.run(spark, folder, output)
+    corpus_pipeline.run(spark, folder, output)
+    assert versions_and_rows() == [(1, 3), (1, 2), (1, 2), (2, 2), (1, 2)]
+
+    table_of(spark, [(4, "Two.")], BENCHMARK.schema).write.parquet(BENCHMARK.path(folder), "append")
+    assert corpus_pipeline.run(spark, folder, output).select("doc_id").collect() == [(1,)]
+    assert versions_and_rows() == [(2, 3), (2, 2), (2, 2), (3, 1), (2, 1)]
