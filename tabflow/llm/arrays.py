@@ -100,6 +100,31 @@ def join_runs(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     return binaries_of(offsets[bounds], data)
 
 
+def pack_varints(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Consecutive non-negative numbers as one binary value per row, in LEB128: 7 bits a byte."""
+    sizes = np.ones(len(values), np.int8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 2**bits
+    starts = offsets_of(sizes)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(places):
+        goes_on = values > 127
+        data[places] = values & 127 | goes_on.view(np.uint8) << 7
+        places, values = places[goes_on] + 1, values[goes_on] >> 7
+    return binaries_of(starts[offsets], data)
+
+
+def unpack_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the numbers that :func:`pack_varints` was given."""
+    offsets, data = bytes_of(packed)
+    lasts = np.flatnonzero(data < 128)
+    values, sizes = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 127
+    return np.searchsorted(lasts, offsets), values
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A one-to-one hash of 64-bit numbers. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) % 2**64)

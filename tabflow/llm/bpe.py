@@ -3,7 +3,8 @@
 Spark splits the texts into words and the tokenizer sees each distinct word once. The ids come
 back by two joins. The long tail of words is a shuffle join, whose results return to their
 documents in the order of their positions. The most frequent words, which include every hot key,
-are a broadcast of bounded size.
+are a broadcast of bounded size. No text is shuffled: a document meets its rare words as the
+numbers that its words have in the broadcast, which take about two bytes each.
 
 The broadcast joins run on Arrow batches: as Spark rows, the hundreds of words and ids of each
 document cost several times more than all the rest.
@@ -69,19 +70,22 @@ def encode(
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"])
         )
 
+    @F.arrow_udf("binary")
+    def number_words(batch: pa.Array) -> pa.Array:
+        pieces = (splitter.split(batch[part]) for part in arrays.text_slices(batch))
+        return pa.concat_arrays([_numbered(words, frequent.value[0]) for words in pieces])
+
     @F.arrow_udf("binary" if packed else "array<int>")
-    def join_ids(batch: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        lists = pa.concat_arrays(
-            [
-                _join_ids(splitter.split(batch[part]), frequent.value, rare_ids[part], id_type)
-                for part in arrays.text_slices(batch)
-            ]
-        )
-        return _pack(lists) if packed else lists
+    def join_ids(numbers: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        parts = arrays.text_slices(numbers, arrays.PIECE_BYTES // 8)
+        lists = (_join_ids(numbers[p], frequent.value[1], rare_ids[p], id_type) for p in parts)
+        return pa.concat_arrays([_pack(each) if packed else each for each in lists])
 
-    name = spare_name(documents, "rare")
-    ids = join_ids(text_column, name)
-    return attach(documents, key, rare, name).withColumn("ids", ids).drop(text_column, name)
+    key_name, rare_name = (spare_name(documents, name) for name in ("document", "rare"))
+    numbered = documents.withColumns({key_name: key, text_column: number_words(text_column)})
+    joined = attach(numbered, F.col(key_name), rare, rare_name)
+    ids = join_ids(text_column, rare_name)
+    return joined.withColumn("ids", ids).drop(text_column, key_name, rare_name)
 
 
 def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -141,13 +145,17 @@ def _unpack(packed: pa.Array) -> pa.Array:
 
 
 def _most_frequent(table: DataFrame, limit: int) -> tuple[pa.Array, pa.Array]:
-    """Up to ``limit`` short words and their ids. A small histogram spares sorting the table."""
+    """Up to ``limit`` short words and their ids, the most frequent first.
+
+    A small histogram of the counts spares sorting the whole table.
+    """
     short = table.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
     binned = short.withColumn("bin", F.floor(8 * F.log2("count")))
     histogram = sorted(binned.groupBy("bin").count().collect(), reverse=True)
     totals = accumulate(words for _, words in histogram)
     fitting = [row.bin for row, total in zip(histogram, totals) if total <= limit]
-    words, ids = binned.where(F.col("bin").isin(fitting)).select("word", "ids").toArrow().columns
+    chosen = binned.where(F.col("bin").isin(fitting)).select("word", "ids", "bin").toArrow()
+    words, ids, _ = chosen.sort_by([("bin", "descending")]).columns
     return words.combine_chunks().cast(pa.large_string()), ids.combine_chunks()
 
 
@@ -167,17 +175,22 @@ def _rare_words(texts: DataFrame, splitter: WordSplitter, frequent: Broadcast) -
     return texts.mapInArrow(find, schema)
 
 
+def _numbered(words: arrays.Words, frequent_words: pa.Array) -> pa.Array:
+    """Each text as the numbers, from 1, of its words among the frequent ones; 0 for a rare one."""
+    return arrays.pack_varints(words.offsets, words.coded_by(frequent_words) + 1)
+
+
 def _join_ids(
-    words: arrays.Words, frequent: tuple[pa.Array, pa.Array], rare_ids: pa.Array, id_type: str
+    numbers: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array, id_type: str
 ) -> pa.Array:
     """Give each position the ids of its frequent word, or else those of the next rare word."""
-    frequent_words, frequent_ids = frequent
-    rows = words.coded_by(frequent_words)
+    word_offsets, rows = arrays.unpack_varints(numbers)
+    rows -= 1
     rows[rows < 0] = len(frequent_ids) + np.arange(len(rare_ids.flatten()))
     by_position = pa.concat_arrays([frequent_ids, rare_ids.flatten()]).take(rows)
     offsets, data = arrays.bytes_of(by_position)
     ids = data.view(id_type)
-    return arrays.lists_of(offsets[words.offsets] // ids.itemsize, ids.astype(np.int32))
+    return arrays.lists_of(offsets[word_offsets] // ids.itemsize, ids.astype(np.int32))
 
 
 def _join_pieces(lists: pa.Array, pieces: pa.RecordBatch) -> pa.Array:

@@ -4,10 +4,11 @@ import hashlib
 import random
 import struct
 
+import numpy as np
 import pytest
 
 from tabflow.errors import InputError
-from tabflow.llm import bpe
+from tabflow.llm import arrays, bpe
 from tabflow.llm.queries import bpe_round_trip
 from tabflow.llm.tokenizer import Vocabulary, tokenizer_file
 from tests.llm import support
@@ -33,6 +34,13 @@ def expected(tokenizer, text):
     return ids, tokenizer.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("rows", [[], [[]], [[0, 127], [], [128, 2**14 - 1, 2**14], [2**62]]])
+def test_word_numbers_survive_packing(rows):
+    offsets, numbers = arrays.offsets_of(list(map(len, rows))), np.array(sum(rows, []), np.int64)
+    unpacked = arrays.unpack_varints(arrays.pack_varints(offsets, numbers))
+    assert [each.tolist() for each in unpacked] == [offsets.tolist(), numbers.tolist()]
+
+
 @pytest.mark.parametrize("frequent_words", [0, 40])
 def test_ids_match_the_library_through_either_join(spark, vocabulary, tokenizer, frequent_words):
     rows = list(enumerate(awkward_texts()))
