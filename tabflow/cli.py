@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabflow.commands import CommandLine
 from tabflow.operators.lookup import Lookup
 from tabflow.operators.splitting import DEFAULT_SEED
+from tabflow.plans import any_table
 from tabflow.plans.loans import applicants
 from tabflow.plans.loans import jobs as loan_jobs
 from tabflow.plans.loans import queries as loan_queries
@@ -64,6 +65,8 @@ _OPTIONS = {
     "groups": {"help": "Parquet or .csv table of professions and their groups"},
     "passengers": {"help": "listed passengers as Parquet, a .csv file or a folder of them"},
     "requests": {"help": "Parquet or .csv table of requests to score"},
+    "rows": {"help": "any table as Parquet, a .csv file or a folder of them"},
+    "columns": {"help": "names of some of its columns", "nargs": "+"},
     "risk": {"help": "output of refresh-risk or the location-risk stream, for newer rates"},
     "part": {"help": "name of a published table, such as series"},
     "state": {"help": "state whose case series is published"},
@@ -288,6 +291,24 @@ def score_passenger_files(spark: SparkSession, uploads: str, model: str, output:
     passenger_jobs.score_files(load_uploads(spark, uploads), model, output)
 
 
+@_command
+def fill_modes(spark: SparkSession, rows: str, columns: list[str], output: str) -> None:
+    """Fill the gaps in some columns of any table with each column's most frequent value."""
+    any_table.publish_filled(tables.load_table(spark, rows), columns, output)
+
+
+@_command
+def learn_flags(spark: SparkSession, rows: str, columns: list[str], output: str) -> None:
+    """Replace category columns of any table by one 0/1 column per level but the first."""
+    any_table.learn_flags(tables.load_table(spark, rows), dict(zip(columns, columns)), output)
+
+
+@_command
+def apply_flags(spark: SparkSession, rows: str, model: str, output: str) -> None:
+    """Give new rows the flag columns that learn-flags has published."""
+    any_table.apply_flags(tables.load_table(spark, rows), model, output)
+
+
 @_command
 def stream(spark: SparkSession, job: str, data: str, output: str, every: str | None = None) -> None:
     """Keep a table current as input files arrive, resuming from saved progress."""

@@ -21,11 +21,21 @@ _ACCEPTED_INSTEAD = {
 }
 
 
+def load_table(
+    spark: SparkSession, path: str, name: str = "the table", types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Any table in Parquet or CSV. The types of CSV columns are inferred unless given."""
+    try:
+        return read_csv(spark, path, types) if is_csv(spark, path) else spark.read.parquet(path)
+    except (PySparkException, Py4JJavaError) as cause:
+        raise InputError(f"cannot load {name}: {path} is absent or unreadable") from cause
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table that lies in a data folder as ``<name>.parquet``, a file or a folder.
 
-    ``headers`` has the other names by which CSV files may call the columns.
+    ``headers`` has the other names by which files may call the columns.
     """
 
     name: str
@@ -50,16 +60,12 @@ class Table:
 
         Raises :class:`InputError` saying what is wrong.
         """
-        try:
-            if is_csv(spark, path):
-                names = {header: name for name, header in self.headers.items()}
-                types = self.types | {header: self.types[name] for header, name in names.items()}
-                rows = read_csv(spark, path, types)
-                rows = rows.toDF(*(names.get(column, column) for column in rows.columns))
-            else:
-                rows = spark.read.parquet(path)
-        except (PySparkException, Py4JJavaError) as cause:
-            raise InputError(f"cannot load {self.name}: {path} is absent or unreadable") from cause
+        names = {header: name for name, header in self.headers.items()}
+        types = self.types | {header: self.types[name] for header, name in names.items()}
+        rows = load_table(spark, path, self.name, types)
+        renamed = {old: new for old, new in names.items() if new not in rows.columns}
+        if renamed:
+            rows = rows.toDF(*(renamed.get(column, column) for column in rows.columns))
         return self.conform(rows, optional)
 
     def conform(self, rows: DataFrame, optional: Collection[str] = ()) -> DataFrame:

@@ -68,6 +68,26 @@ def test_from_csv_files_on_disk_to_predictions(spark, tmp_path):
     assert (row.passenger_id, row.predicted) == ("3", "1")
 
 
+def test_any_table_can_be_filled_and_flagged(spark, tmp_path, capsys):
+    (tmp_path / "old.csv").write_text("Id,Port\n1,S\n2,Q\n3,\n4,S\n5,C")
+    (tmp_path / "new.csv").write_text("Id,Port\n6,Q\n7,X")
+
+    def run(command, rows, option, value):
+        folder = str(tmp_path / command)
+        return cli.main([command, "--rows", str(rows), option, value, "--output", folder]), folder
+
+    _, filled = run("fill-modes", tmp_path / "old.csv", "--columns", "Port")
+    filled_rows = current_release(spark, filled).path("filled")
+    _, learned = run("learn-flags", filled_rows, "--columns", "Port")
+    _, applied = run("apply-flags", tmp_path / "new.csv", "--model", learned)
+    old, new = (current_release(spark, folder).read("flags") for folder in (learned, applied))
+    assert old.where("Id = 3").collect() == [(3, "Port", 0, 1)]
+    assert new.columns == ["Id", "Port_Q", "Port_S"]
+    assert sorted(new.collect()) == [(6, 1, 0), (7, 0, 0)]
+    assert run("fill-modes", tmp_path / "old.csv", "--columns", "Deck")[0] == 1
+    assert "has no column Deck" in capsys.readouterr().err
+
+
 def test_a_refused_input_gives_a_message_and_a_failing_status(spark, tmp_path, output, capsys):
     assert cli.main(["regional-report", "--data", str(tmp_path), "--output", output]) == 1
     assert "tabflow: cannot load state_aliases" in capsys.readouterr().err
