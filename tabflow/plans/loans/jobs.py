@@ -83,6 +83,21 @@ def run_scoring(
     return score_requests(requests, model_dir, f"{output_dir}/scores")
 
 
+def run_review(
+    spark: SparkSession,
+    history_path: str,
+    requests_path: str,
+    groups_path: str,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Like :func:`run_scoring`, but always train, and return the history's scores too."""
+    requests, model_dir = LOAN_REQUESTS.load(spark, requests_path), f"{output_dir}/model"
+    sides = run_training(spark, history_path, groups_path, model_dir, seed)
+    scores = score_requests(requests, model_dir, f"{output_dir}/scores")
+    return model_jobs.history_and_requests(sides, scores)
+
+
 def publish_final_model(history: DataFrame, groups: DataFrame, model_dir: str) -> LoanModel:
     """Fit on all labelled loans and publish the model as the next version."""
     model = LoanModel.train(history, groups)

@@ -75,6 +75,20 @@ def run_scoring(
     return score_requests(requests, model_dir, f"{output_dir}/scores")
 
 
+def run_review(
+    spark: SparkSession,
+    passengers_path: str,
+    requests_path: str,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Like :func:`run_scoring`, but always train, and return the passengers' scores too."""
+    requests, model_dir = PASSENGER_REQUESTS.load(spark, requests_path), f"{output_dir}/model"
+    sides = run_training(spark, passengers_path, model_dir, seed)
+    scores = score_requests(requests, model_dir, f"{output_dir}/scores")
+    return model_jobs.history_and_requests(sides, scores)
+
+
 def publish_final_model(passengers: DataFrame, model_dir: str) -> SurvivalModel:
     """Fit on all labelled passengers and publish the model as the next version."""
     model = SurvivalModel.train(passengers)
