@@ -17,6 +17,7 @@ _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _ENDED_BY_SIBLING = {"dd", "dt", "li", "td", "th"}
 # Tags, and words in a class, id or role, that sites commonly use for the parts around an article.
 _FRAME_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
@@ -25,9 +26,10 @@ _FRAME_WORDS = set(
     "comment comments complementary consent contentinfo cookie cookies copyright disclaimer "
     "discussion disqus foot footer gdpr login masthead menu meta modal nav navbar navigation "
     "newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending "
-    "widget".split()
+    "sharing signup social sponsor sponsored subscribe tags toolbar topbar trending widget".split()
 )
+# These name a column beside the article, but also the layout that has such a column.
+_SIDE_WORDS = {"side", "sidebar"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
 _STATE_CLASS = re.compile(r"\b(?:category|has|is|no|tag|with)[-_]\S*")
@@ -43,6 +45,7 @@ class Role(Enum):
     MAIN = auto()
     ARTICLE = auto()
     HEADER = auto()
+    SIDE = auto()
     FRAME = auto()
 
 
@@ -64,11 +67,17 @@ class Element:
 class Block(NamedTuple):
     """A run of text. ``steps`` is the length of the tree path from the block before it."""
 
+    number: int
     text: str
     link_share: float
     element: Element
     steps: int
 
+    @property
+    def ends_sentence(self) -> bool:
+        """Whether the text ends as a sentence does."""
+        return self.text[-1] in ".!?。"
+
 
 def parse_page(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the block-level elements in page order. Broken markup is tolerated."""
@@ -91,6 +100,8 @@ def _role(tag: str, attributes: dict[str, str | None]) -> Role:
         return Role.NONE
     if tag != "main" and (tag in _FRAME_TAGS or words & _FRAME_WORDS):
         return Role.FRAME
+    if tag not in ("article", "main") and words & _SIDE_WORDS:
+        return Role.SIDE
     if tag == "header" or "header" in words:
         return Role.HEADER
     if tag == "article" or words & _ARTICLE_WORDS:
@@ -162,6 +173,6 @@ class _BlockParser(HTMLParser):
                 element = element.parent
             element.plain_chars += len(text) - linked
             steps = self._last_depth + element.depth - 2 * self._least_depth
-            self.blocks.append(Block(text, linked / len(text), element, steps))
+            self.blocks.append(Block(len(self.blocks), text, linked / len(text), element, steps))
             self._last_depth = self._least_depth = element.depth
         self._pieces, self._linked_chars = [], 0

@@ -7,7 +7,6 @@ that follow each other, the more strongly the closer they are in the tree, and s
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.calibration import fit_log_odds
 from tabflow.llm.frames import limit_batches
-from tabflow.llm.html_blocks import Block, Element, Role, parse_page
+from tabflow.llm.html_blocks import HEADINGS, Block, Element, parse_page
+from tabflow.llm.html_layout import BESIDE_ARTICLE, IN_ARTICLE, layout_odds
 from tabflow.llm.min_cut import source_side
 
 # Before training: bias, length, share of links, ends a sentence, is prose, a heading, a list item.
@@ -26,15 +26,10 @@ _PRIOR_STRENGTH = 20.0
 # How far a block's shape may speak for it, and against it; for a block of links, further against.
 _SHAPE_LIMIT, _MORE_FOR_LINKS = 2.0, 3.5
 
-# Log-odds by where a block lies. The densest element is that with the most text right beneath it.
-_IN_FRAME, _BESIDE_ARTICLE, _UNMARKED = -8.0, -3.5, -2.75
-_IN_MAIN, _IN_DENSEST, _IN_ARTICLE = 1.0, 2.5, 4.0
-_GRANDCHILD_SHARE = 0.4
 _ADJACENT_CAPACITY, _SIBLING_CAPACITY = 3.0, 0.5
 _UNITS_PER_LOG_ODDS = 1_000
 
 _PROSE_TAGS = {"p", "pre", "blockquote"}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def fit_block_classifier(
@@ -90,7 +85,7 @@ def main_text(html: str, weights: np.ndarray = PRIOR_WEIGHTS) -> str:
         return ""
     least = [-_SHAPE_LIMIT - _MORE_FOR_LINKS * block.link_share for block in blocks]
     shape = (np.array([_features(block) for block in blocks]) @ weights).clip(least, _SHAPE_LIMIT)
-    terminals = np.rint(_UNITS_PER_LOG_ODDS * (shape + _markup_odds(blocks, elements)))
+    terminals = np.rint(_UNITS_PER_LOG_ODDS * (shape + layout_odds(blocks, elements)))
     edges = [(a, b, round(_UNITS_PER_LOG_ODDS * weight)) for a, b, weight in _smoothness(blocks)]
     is_content = source_side(terminals.astype(int).tolist(), edges)
     return " ".join(block.text for block, kept in zip(blocks, is_content) if kept)
@@ -98,7 +93,7 @@ def main_text(html: str, weights: np.ndarray = PRIOR_WEIGHTS) -> str:
 
 def _features(block: Block) -> list[float]:
     tag = block.element.tag
-    flags = block.text[-1] in ".!?。", tag in _PROSE_TAGS, tag in _HEADINGS, tag == "li"
+    flags = block.ends_sentence, tag in _PROSE_TAGS, tag in HEADINGS, tag == "li"
     return [1.0, math.log1p(len(block.text) / 6) / 3, block.link_share, *map(float, flags)]
 
 
@@ -106,8 +101,8 @@ def _labelled_blocks(html: str) -> list[list[float]]:
     blocks, elements = parse_page(html)
     return [
         [float(odds > 0), *_features(block)]
-        for block, odds in zip(blocks, _markup_odds(blocks, elements))
-        if not _BESIDE_ARTICLE < odds < _IN_ARTICLE
+        for block, odds in zip(blocks, layout_odds(blocks, elements))
+        if not BESIDE_ARTICLE < odds < IN_ARTICLE
     ]
 
 
@@ -120,66 +115,3 @@ def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
         if kind in last_of_kind:
             yield last_of_kind[kind], number, _SIBLING_CAPACITY
         last_of_kind[kind] = number
-
-
-def _frames(elements: list[Element]) -> set[Element]:
-    """The elements in menus, footers and the like. One that wraps the whole article is none."""
-    total, framed, in_content, in_article = elements[0].plain_chars, set(), set(), set()
-    for element in elements[1:]:
-        parent = element.parent
-        is_frame = (
-            element.role is Role.FRAME
-            or (element.role is Role.HEADER and parent not in in_content)
-            or (element.tag == "article" and parent in in_article)
-        )
-        wraps = element.holds_main or (element.holds_title and 2 * element.plain_chars > total)
-        if parent in framed or (is_frame and not (wraps and element.role is not Role.HEADER)):
-            framed.add(element)
-        if parent in in_content or element.role in (Role.MAIN, Role.ARTICLE):
-            in_content.add(element)
-        if parent in in_article or element.tag == "article":
-            in_article.add(element)
-    return framed
-
-
-def _containers(
-    blocks: list[Block], elements: list[Element]
-) -> tuple[Element | None, Element | None]:
-    """The element best marked as the article, and the densest one. A title doubles density."""
-    inside, beneath = Counter(), Counter()
-    for block in blocks:
-        plain, parent = len(block.text) * (1 - block.link_share), block.element.parent
-        inside[block.element] += plain
-        holder = parent if parent and block.element.is_leaf else block.element
-        beneath[holder] += plain
-        beneath[holder.parent or holder] += _GRANDCHILD_SHARE * plain
-    for element in reversed(elements[1:]):
-        inside[element.parent] += inside[element]
-
-    def is_marked(element: Element) -> bool:
-        # A class name alone is trusted only if a good part of the page's text is under it.
-        needed = 0 if element.tag in ("article", "main") else inside[elements[0]] / 4
-        return element.role in (Role.MAIN, Role.ARTICLE) and inside[element] > needed
-
-    def standing(element: Element) -> tuple[bool, bool, bool, float]:
-        is_article = element.role is Role.ARTICLE
-        return is_article, element.holds_title, element.tag == "article", inside[element]
-
-    marked = max(filter(is_marked, elements), key=standing, default=None)
-    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
-    return marked, max(beneath, key=lambda e: beneath[e] * (1 + (e in titled)), default=None)
-
-
-def _markup_odds(blocks: list[Block], elements: list[Element]) -> list[float]:
-    """Log-odds of content from where each block lies in the tree."""
-    framed = _frames(elements)
-    marked, densest = _containers([b for b in blocks if b.element not in framed], elements)
-    odds = {None: _BESIDE_ARTICLE if marked else _UNMARKED}
-    for element in elements:
-        odds[element] = odds[element.parent]
-        if element is marked:
-            odds[element] = _IN_ARTICLE if element.role is Role.ARTICLE else _IN_MAIN
-        is_its_title = element.tag == "h1" and densest and element.parent is densest.parent
-        if (element is densest or is_its_title) and odds[element] != _BESIDE_ARTICLE:
-            odds[element] = max(odds[element], _IN_DENSEST)
-    return [_IN_FRAME if block.element in framed else odds[block.element] for block in blocks]

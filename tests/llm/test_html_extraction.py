@@ -46,6 +46,17 @@ LAYOUTS = {
     "inserts in the article": "<article>"
     + BODY.replace("<h2>", f'<div class="ad">{OTHER}</div><p hidden>{OTHER}</p><h2>')
     + f"<form><label>Mail</label></form><section><article><p>{OTHER}</article></section></article>",
+    "a layout named after its sidebar": (
+        f'<div class="sidebar-right"><div>{BODY.replace("h1>", "h2>")}</div>'
+        f'<div class="sidebar"><p>{OTHER}</div></div>'
+    ),
+    "a title above the marked body": (
+        f"<div>{MENU}</div><div>" + BODY.replace("</h1>", '</h1><div class="story">') + "</div>"
+    ),
+    "a wrapper around each part": (
+        f"<div>{MENU}</div><div><h1>Title</h1><div><div><p>{FIRST}</div><div><p>Ok</div></div>"
+        f"<div><h2>Part</h2><ul><li>one<li>two</ul><div><p>{LAST}</div></div></div><p>{OTHER}"
+    ),
     "teasers beside it": f"<article>{BODY}</article><div><article><p>{OTHER}</article></div>",
 }
 
@@ -74,6 +85,26 @@ def test_layouts(layout, trained):
     assert main_text(LAYOUTS[layout], trained) == TEXT
 
 
+@pytest.mark.parametrize(
+    "comment",
+    [
+        '<div><a href="/u">Reader</a></div><p>{}</p><a href="#">Reply</a>',
+        "<h4>Reader</h4><p>{}</p>",
+        "<p>{}</p><span>by a reader, 2 days ago</span>",
+        "<p><b>Reader</b> {}</p>",
+    ],
+)
+def test_unmarked_comments_go_even_if_they_outweigh_the_article(comment, trained):
+    thread = f"<div>{comment.format(OTHER)}</div>" * 12
+    page = f"<div>{MENU}</div><div><div>{BODY}</div><div><h3>12 answers</h3>{thread}</div></div>"
+    assert main_text(page) == main_text(page, trained) == TEXT
+
+
+def test_labelled_parts_of_a_marked_article_stay():
+    parts = f"<div><b>Step</b><p>{FIRST}</p></div>" * 4
+    assert main_text(f"<article><h1>Title</h1>{parts}") == "Title" + f" Step {FIRST}" * 4
+
+
 def test_inline_markup_references_and_white_space():
     page = "<article><p> A<b>b</b>c &amp;lt; &eacute;&#x41;\n\t<a href=#>d</a><br>e<!-- f --> 1 < 2"
     assert main_text(page) == "Abc &lt; éA d e 1 < 2"
