@@ -1,10 +1,10 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 Spark splits the texts into words and the tokenizer sees each distinct word once. The ids come
-back by two joins. The long tail of words is a shuffle join, whose results return to their
-documents in the order of their positions. The most frequent words, which include every hot key,
-are a broadcast of bounded size. No text is shuffled: a document meets its rare words as the
-numbers that its words have in the broadcast, which take about two bytes each.
+back by two joins. The most frequent short words are a broadcast of bounded size. All others take a
+shuffle join, salted for long words that are frequent, and return to their documents in the order
+of their positions. No text is shuffled: a document meets its rare words as the numbers that its
+words have in the broadcast, which take about two bytes each.
 
 The broadcast joins run on Arrow batches: as Spark rows, the hundreds of words and ids of each
 document cost several times more than all the rest.
@@ -32,6 +32,7 @@ from tabflow.llm.frames import (
     spare_name,
     with_fields,
 )
+from tabflow.llm.hot_keys import salted_join
 from tabflow.llm.tokenizer import Vocabulary, WordSplitter, packed_ids
 
 # At most this many words of at most this size are broadcast: under 64 MB with their ids.
@@ -63,9 +64,9 @@ def encode(
     with settled(word_table(texts.select("text"), vocabulary)) as table:
         shared = documents.sparkSession.sparkContext.broadcast
         frequent = shared(_most_frequent(table, frequent_words))
+        long_words = table.where(F.octet_length("word") > _FREQUENT_WORD_BYTES)
         rare = settle(
-            _rare_words(texts, splitter, frequent)
-            .join(table.hint("merge"), "word")
+            salted_join(_rare_words(texts, splitter, frequent), table, ["word"], long_words)
             .groupBy("document")
             .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"])
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.frames import settle
+from tabflow.llm.hot_keys import salted_join
 
 _STEPS_PER_ORDER = 3
 
@@ -16,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): every node takes the name of the first
     node in its neighbourhood, and nodes of one name merge. The first order is that of the values,
     which finishes stars at once; later ones are hashed, so chains take logarithmically many steps.
-    A hub is reduced before each shuffle, and each step is checkpointed.
+    A hub is reduced before each aggregate and salted in each join, and each step is checkpointed.
     """
     edges = settle(links.toDF("a", "b").where("a != b"))
     renamings = []
@@ -24,14 +25,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         if renamings and edges.isEmpty():
             break
         names = settle(_first_neighbours(edges, step // _STEPS_PER_ORDER))
-        renamings.append(names)
-        renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b")
+        renamings.append(names.drop("count"))
+        renamed = salted_join(edges, names.toDF("a", "x", "count"), ["a"])
+        renamed = salted_join(renamed, names.toDF("b", "y", "count"), ["b"])
         ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
         edges = settle(renamed.where("x != y").select(*ends).distinct())
 
     labels = renamings.pop()
     for names in reversed(renamings):
-        onward = names.join(labels.toDF("component", "final"), "component", "left")
+        sizes = names.groupBy("component").count()
+        onward = salted_join(names, labels.toDF("component", "final"), ["component"], sizes, "left")
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -42,4 +45,5 @@ def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
 
     first = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    best = F.min_by("offer", priority("offer")).alias("component")
+    return offers.groupBy("node").agg(best, F.count("*").alias("count"))

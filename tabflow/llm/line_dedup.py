@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.frames import attach, content_hash, document_key, settle, spare_name
+from tabflow.llm.hot_keys import salted_join
 
 # Blocks are laid out on a length rounded down to this, so that neighbours cut at the same places.
 _LENGTH_STEP = 8
@@ -92,12 +93,11 @@ def _mark(
         lines.groupBy(
             *content_hash("line"),
             F.when(F.length("line") >= min_near_chars, outlines).alias("outlines"),
-        ).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        ).agg(F.min("place").alias("first"), F.count("*").alias("count"))
     )
-    copied = distinct.where("copies > 1").select(*_LINE_HASH, "first")
+    copied = distinct.where("count > 1").select(*_LINE_HASH, "first", "count")
     places = (
-        lines.select("place", *content_hash("line"))
-        .join(copied.hint("merge"), _LINE_HASH)
+        salted_join(lines.select("place", *content_hash("line")), copied, _LINE_HASH)
         .where("place != first")
         .select("place")
     )
@@ -122,24 +122,23 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int) -> Data
     """The first places of the distinct lines that have an earlier, different neighbour."""
     outlined = distinct.select("first", F.explode("outlines").alias("context"))
     shared = _shared_contexts(outlined)
-    suspects = _fetch(texts, outlined.join(shared, "context").select("first.*"))
+    suspects = _fetch(texts, salted_join(outlined, shared, ["context"]).select("first.*"))
     if max_edits == 1:
-        halves = suspects.select("place", F.inline(_halves(F.col("line")))).join(shared, "context")
+        halves = suspects.select("place", F.inline(_halves(F.col("line"))))
         short = _blocks(F.col("context"), F.col("rest"), _short_block_count)
-        blocks = settle(halves.select("place", F.inline(short)))
-        pieces = blocks.join(_shared_contexts(blocks), "context")
+        blocks = settle(salted_join(halves, shared, ["context"]).select("place", F.inline(short)))
+        pieces = salted_join(blocks, _shared_contexts(blocks), ["context"])
     else:
         pieces = suspects.select("place", F.lit(0).alias("context"), F.col("line").alias("rest"))
 
     variants = _variants(settle(pieces), max_edits)
+    first = F.min(F.struct("place", "context", "rest")).alias("first")
     earliest = settle(
-        variants.groupBy("variant")
-        .agg(F.min(F.struct("place", "context", "rest")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+        variants.groupBy("variant").agg(first, F.count("*").alias("count")).where("count > 1")
     )
     distance = F.levenshtein("rest", "first.rest", max_edits)
     return (
-        variants.join(earliest.hint("merge"), "variant")
+        salted_join(variants, earliest, ["variant"])
         .where("first.place < place AND first.context = context")
         .where(distance.between(0, max_edits))
         .select("place")
@@ -158,8 +157,7 @@ def _fetch(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _shared_contexts(pieces: DataFrame) -> DataFrame:
-    counted = pieces.groupBy("context").count()
-    return settle(counted.where("count > 1").select("context")).hint("merge")
+    return settle(pieces.groupBy("context").count().where("count > 1"))
 
 
 def _halves(line: Column) -> Column:

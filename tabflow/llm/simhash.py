@@ -29,6 +29,7 @@ from tabflow.llm.frames import (
     shuffle_width,
     spare_name,
 )
+from tabflow.llm.hot_keys import salted_join
 from tabflow.llm.vantage_trees import VantageTree, join_sets
 
 _SEED = 42
@@ -129,7 +130,8 @@ def _groups(
     limit_batches(documents)
     key = document_key(id_column, text_column).alias("key")
     rows = settle(documents.select(key, simhash(text_column, shingle_words).alias("fingerprint")))
-    distinct = settle(rows.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    count = F.count("*").alias("count")
+    distinct = settle(rows.groupBy("fingerprint").agg(F.min("key").alias("first"), count))
     links = hamming_links(distinct.select("fingerprint"), max_distance, trees)
     labels = connected_components(links).toDF("fingerprint", "component")
     members = settle(
@@ -137,9 +139,9 @@ def _groups(
             "component", F.coalesce("component", "fingerprint")
         )
     )
-    firsts = settle(members.groupBy("component").agg(F.min("first").alias("first")))
-    named = members.drop("first").join(firsts.hint("merge"), "component")
-    return rows.join(named.hint("merge"), "fingerprint").select("key", "fingerprint", "first")
+    firsts = settle(members.groupBy("component").agg(F.min("first").alias("first"), count))
+    named = salted_join(members.select("fingerprint", "component"), firsts, ["component"])
+    return salted_join(rows, named, ["fingerprint"], distinct).select("key", "fingerprint", "first")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, trees: int = 3) -> DataFrame:

@@ -30,6 +30,7 @@ from tabflow.llm.frames import (
     spare_name,
     with_fields,
 )
+from tabflow.llm.hot_keys import salted_join
 from tabflow.llm.phrases import DOUBTFUL, GRAM_BYTES, WITNESS, Phrasing, covered, spans_of
 from tabflow.llm.suffix_array import suffix_array
 
@@ -90,7 +91,7 @@ def _mark(
     placed = settle(_stretches(texts.where(F.length("data") >= min_bytes), phrasing))
     stretches = settle(
         placed.groupBy("data")
-        .agg((F.count("*") > 1).alias("copied"))
+        .count()
         .withColumn("symbols", _phrases(phrasing)["name"])
         .withColumn("sequence", F.monotonically_increasing_id())
     )
@@ -98,9 +99,9 @@ def _mark(
     found = settle(_repeated_spans(assessed, _unique_windows(assessed, phrasing), phrasing))
 
     in_document = F.struct(*((F.col(side) + F.col("offset")).alias(side) for side in _SPAN))
+    digests = placed.select("document", "offset", F.sha2("data", 256).alias("digest"))
     spans = (
-        placed.select("document", "offset", F.sha2("data", 256).alias("digest"))
-        .join(found.hint("merge"), "digest")
+        salted_join(digests, found, ["digest"])
         .select("document", "offset", F.inline("spans"))
         .groupBy("document")
         .agg(F.collect_set(in_document))
@@ -156,7 +157,8 @@ def _assess(stretches: DataFrame, phrasing: Phrasing) -> DataFrame:
 
     shared = lists_by(suffix_array(stretches, _DEPTH), "sequence", "position", "shared")
     joined = stretches.join(shared.hint("merge"), "sequence")
-    return joined.select("sequence", "data", assess("data", "shared", "copied").alias("findings"))
+    findings = assess("data", "shared", F.col("count") > 1).alias("findings")
+    return joined.select("sequence", "data", "count", findings)
 
 
 def _unique_windows(assessed: DataFrame, phrasing: Phrasing) -> DataFrame:
@@ -168,12 +170,20 @@ def _unique_windows(assessed: DataFrame, phrasing: Phrasing) -> DataFrame:
                 yield _hash_windows(batch[part], phrasing)
 
     runs = assessed.select("sequence", F.inline("findings"))
-    in_doubt = settle(runs.where(F.col("kind") == DOUBTFUL).select("core").distinct())
-    witnesses = (
+    in_doubt = settle(
+        runs.where(F.col("kind").isin(DOUBTFUL, WITNESS))
+        .groupBy("core")
+        .agg(F.bool_or(F.col("kind") == DOUBTFUL).alias("doubted"), F.count("*").alias("count"))
+        .where("doubted")
+        .drop("doubted")
+    )
+    offered = (
         runs.where(F.col("kind") == WITNESS)
         .groupBy("core", "content")
         .agg(F.min(F.struct("sequence", *_SPAN)).alias("run"))
-        .join(in_doubt.hint("merge"), "core")
+    )
+    witnesses = (
+        salted_join(offered, in_doubt, ["core"])
         .groupBy("run.sequence")
         .agg(F.collect_list("run").alias("witnesses"))
     )
@@ -210,11 +220,10 @@ def _repeated_spans(assessed: DataFrame, unique: DataFrame, phrasing: Phrasing)
         spans = [phrasing.repeated_spans(n, rows, lone.values.to_numpy()) for n, rows, lone in each]
         return _to_lists(spans, _SPAN)
 
-    described = assessed.select(
-        "sequence", "findings", F.length("data").alias("size"), F.sha2("data", 256).alias("digest")
-    )
+    summary = {"size": F.length("data"), "digest": F.sha2("data", 256)}
+    described = assessed.withColumns(summary).drop("data")
     spans = conclude("size", "findings", F.coalesce("start", F.array())).alias("spans")
-    return described.join(unique.hint("merge"), "sequence", "left").select("digest", spans)
+    return described.join(unique.hint("merge"), "sequence", "left").select("digest", "count", spans)
 
 
 def _cut(text_column: str, spans_column: str) -> Column:

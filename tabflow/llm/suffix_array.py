@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.frames import lists_by, settle, shuffle_width
+from tabflow.llm.hot_keys import salted_join
 
 # What follows the last symbol of a sequence. It sorts before every symbol.
 _END = -(2**63)
@@ -66,9 +67,9 @@ def _name_sampled_triples(sequences: DataFrame) -> DataFrame:
         .withColumn("position", F.explode(F.sequence(F.lit(0), 2 * half - 1)))
         .select("sequence", "position", *(_symbol(start + i).alias(triple[i]) for i in range(3)))
     )
-    in_order = triples.select(*triple).distinct().orderBy(*triple)
+    in_order = triples.groupBy(*triple).count().orderBy(*triple)
     names = settle(in_order.withColumn("rank", F.monotonically_increasing_id()))
-    return triples.join(names.hint("merge"), triple)
+    return salted_join(triples, names, triple)
 
 
 def _suffixes(ranked: DataFrame, depth: int) -> DataFrame:

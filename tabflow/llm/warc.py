@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tabflow.llm import warc_records
 from tabflow.llm.arrays import PIECE_BYTES
 from tabflow.llm.frames import settle
+from tabflow.llm.hot_keys import salted_join
 from tabflow.llm.shards import MAX_SHARDS, committed_file, open_file, range_sort
 from tabflow.sources.releases import current_release, publish
 from tabflow.sources.storage import Location
@@ -119,8 +120,9 @@ def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> D
 def _originals(digests: DataFrame) -> DataFrame:
     """For each key whose payload is repeated, the first key and page that have it."""
     first = F.min(F.struct("key", "page")).alias("original")
-    repeated = settle(digests.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1"))
-    return digests.join(repeated.hint("merge"), "digest").select("key", "original")
+    payloads = digests.groupBy("digest").agg(first, F.count("*").alias("count"))
+    repeated = settle(payloads.where("count > 1"))
+    return salted_join(digests.select("digest", "key"), repeated, ["digest"]).drop("digest")
 
 
 def _members(rows: Iterable[dict[str, Any]], date: str) -> Iterator[bytes]:
