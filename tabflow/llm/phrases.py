@@ -1,4 +1,4 @@
-"""Cutting one text into content-defined phrases, and what their repeats say about its windows.
+"""Cutting texts into content-defined phrases, and what their repeats say about windows.
 
 A *window* is a string of the length that counts as a repeat. Phrases start at *anchors*: among any
 ``reach`` consecutive positions, the one whose next 8 bytes have the smallest hash. An anchor
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from tabflow.llm.arrays import expand_ranges, offsets_of, run_starts
+from tabflow.llm.arrays import offsets_of, run_starts
 
 GRAM_BYTES = 8
 PROVEN, DOUBTFUL, WITNESS, _UNIQUE = range(4)
@@ -29,25 +29,27 @@ class Phrasing(NamedTuple):
         """The length of the longest phrase."""
         return self.window * 8 // 25
 
-    def _chosen_anchors(self, text: bytes) -> np.ndarray:
-        """For each position, the anchor that the ``reach`` positions from it choose."""
+    def _anchors(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The anchors, and for each the start of the first ``reach`` positions that choose it."""
         grams = np.ndarray(len(text) - GRAM_BYTES + 1, "<u8", text, strides=(1,))
         keys = (grams * _GOLDEN_RATIO) & ~_LOW_BITS | np.arange(len(grams), dtype=np.uint64)
         seen = 1
         while step := min(seen, self.reach - seen):
             keys, seen = np.minimum(keys[:-step], keys[step:]), seen + step
-        return (keys & _LOW_BITS).view(np.int64)
+        (chosen_from,) = run_starts(keys).nonzero()
+        return (keys[chosen_from] & _LOW_BITS).view(np.int64), chosen_from
 
     def phrases(self, text: bytes) -> np.ndarray:
         """Rows of start, stop and hashed name. A text shorter than a window has none."""
         if len(text) < self.window:
             return np.empty((0, 3), np.int64)
-        chosen = self._chosen_anchors(text)
-        anchors = chosen[run_starts(chosen)]
+        anchors, _ = self._anchors(text)
         starts, stops = anchors[:-1], anchors[1:]
         return np.column_stack([starts, stops, _hashes(text, starts, stops)[:, 0] | 1])
 
-    def assess(self, text: bytes, shared: np.ndarray, depth: int, copied: bool) -> np.ndarray:
+    def assess(
+        self, texts: list[bytes], shared: np.ndarray, depth: int, copied: np.ndarray
+    ) -> list[np.ndarray]:
         """What follows from how many phrases, up to ``depth``, each phrase's suffix shares.
 
         Gives rows of start, stop, kind, and two hashes. ``PROVEN`` rows are spans of shared phrases
@@ -55,49 +57,85 @@ class Phrasing(NamedTuple):
         ``DOUBTFUL`` if they reach beyond the proven bytes, else ``WITNESS``, since a doubtful
         window elsewhere may be their copy. The hashes are of the *core*, the bytes that all windows
         of the run have in common from its anchor on, and of all its bytes.
+
+        The texts are laid out one byte apart and assessed together; each gets its own rows.
+        """
+        origins = offsets_of([len(text) + 1 for text in texts])
+        whole = np.column_stack([origins[:-1], origins[1:] - 1])
+        each = [self._anchors(text) for text in texts]
+        counts = np.array([len(anchors) for anchors, _ in each])
+        shift = np.repeat(origins[:-1], counts)
+        anchors, chosen_from = (np.concatenate(side) + shift for side in zip(*each))
+        # The last anchor of a text starts no phrase.
+        shared = np.insert(shared, np.cumsum(counts - 1), 0)
+        matched = np.column_stack([anchors, anchors[np.arange(len(shared)) + shared]])
+        proven = merged(np.vstack([matched[np.diff(matched)[:, 0] >= self.window], whole[copied]]))
+
+        starts, stops, kinds, first = self._runs(whole, proven, chosen_from, shared, depth)
+        joined = b" ".join(texts)
+        cores = _hashes(joined, anchors[first], anchors[first] + self.window - self.reach + 1)
+        contents = _hashes(joined, starts, stops + self.window - 1)
+        runs = np.column_stack([starts, stops, kinds, cores[:, 0], contents[:, 0]])
+        rows = np.vstack([np.pad(proven, [(0, 0), (0, 3)], constant_values=PROVEN), runs])
+        return _per_text(rows, origins)
+
+    def _runs(
+        self,
+        whole: np.ndarray,
+        proven: np.ndarray,
+        chosen_from: np.ndarray,
+        shared: np.ndarray,
+        depth: int,
+    ) -> tuple[np.ndarray, ...]:
+        """Start, stop, kind and first phrase of the runs of windows that may have a copy.
+
+        Only the windows at which one of these can change are looked at.
         """
-        chosen = self._chosen_anchors(text)
-        is_new = run_starts(chosen)
-        anchors, phrase = chosen[is_new], np.cumsum(is_new) - 1
-        matched = np.column_stack([anchors[:-1], anchors[np.arange(len(shared)) + shared]])
-        proven = covered(matched[np.diff(matched)[:, 0] >= self.window], len(text)) | copied
-
-        windows = len(text) - self.window + 1
-        first, last = phrase[:windows], phrase[-windows:]
-        proven_before = offsets_of(proven)
-        is_proven = proven_before[self.window :] - proven_before[:windows] == self.window
-        kind = np.where(is_proven, WITNESS, DOUBTFUL)
-        kind[shared[first] < np.minimum(last - first, depth)] = _UNIQUE
-
-        edges = np.append(np.flatnonzero(run_starts(kind) | run_starts(first)), windows)
-        starts, stops = (side[kind[edges[:-1]] != _UNIQUE] for side in (edges[:-1], edges[1:]))
-        cores = _hashes(text, chosen[starts], chosen[starts] + self.window - self.reach + 1)
-        contents = _hashes(text, starts, stops + self.window - 1)
-        runs = np.column_stack([starts, stops, kind[starts], cores[:, 0], contents[:, 0]])
-        return np.vstack([np.pad(spans_of(proven), [(0, 0), (0, 3)], constant_values=PROVEN), runs])
-
-    def window_hashes(self, text: bytes, runs: np.ndarray) -> np.ndarray:
-        """Rows of start and 128-bit hash for the windows that start in some runs."""
-        starts = expand_ranges(runs[:, 0], runs[:, 1] - runs[:, 0])
-        return np.column_stack([starts, _hashes(text, starts, starts + self.window)])
-
-    def repeated_spans(self, size: int, findings: np.ndarray, unique: np.ndarray) -> np.ndarray:
+        possible, certain = ((spans - [0, self.window - 1]).ravel() for spans in (whole, proven))
+        last_choice = self.window - self.reach - GRAM_BYTES + 1
+        turns = np.concatenate([chosen_from, chosen_from - last_choice, possible, certain])
+        turns = np.sort(turns[turns >= 0], kind="stable")
+        first, last = (chosen_from.searchsorted(turns + n, "right") - 1 for n in (0, last_choice))
+        kinds = np.where(certain.searchsorted(turns, "right") % 2, WITNESS, DOUBTFUL)
+        kinds[shared[first] < np.minimum(last - first, depth)] = _UNIQUE
+        kinds[possible.searchsorted(turns, "right") % 2 == 0] = _UNIQUE
+        edges = np.flatnonzero(run_starts(kinds) | run_starts(first))
+        opening, closing = (side[kinds[edges[:-1]] != _UNIQUE] for side in (edges[:-1], edges[1:]))
+        return turns[opening], turns[closing], kinds[opening], first[opening]
+
+    def window_hashes(self, text: bytes, starts: np.ndarray) -> np.ndarray:
+        """The 128-bit hash, as two numbers, of the window at each start."""
+        return _hashes(text, starts, starts + self.window)
+
+    def repeated_spans(self, findings: np.ndarray, unique: np.ndarray) -> np.ndarray:
         """The proven spans, widened by the doubtful windows that are not ``unique``."""
-        repeated = covered(findings[findings[:, 2] == DOUBTFUL], size)
-        repeated[unique] = False
-        widened = spans_of(repeated) + [0, self.window - 1]
-        return spans_of(covered(widened, size) | covered(findings[findings[:, 2] == PROVEN], size))
+        doubtful = findings[findings[:, 2] == DOUBTFUL, :2]
+        # A unique window ends a run, and the next one begins right after it.
+        runs = np.sort(np.concatenate([doubtful, unique[:, None] + [1, 0]]), axis=0)
+        widened = runs[runs[:, 0] < runs[:, 1]] + [0, self.window - 1]
+        return merged(np.concatenate([widened, findings[findings[:, 2] == PROVEN, :2]]))
+
+
+def merged(spans: np.ndarray) -> np.ndarray:
+    """The maximal runs that some spans cover, in order."""
+    ends = np.sort(spans, axis=0)
+    outer = np.ones(ends.shape, bool)
+    outer[1:, 0] = outer[:-1, 1] = ends[1:, 0] > ends[:-1, 1]
+    return ends[outer].reshape(-1, 2)
 
 
-def covered(spans: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` positions, whether a span covers it."""
-    opened, closed = (np.bincount(spans[:, side], minlength=size + 1) for side in (0, 1))
-    return np.cumsum(opened - closed)[:size] > 0
+def outside(text: bytes, spans: np.ndarray) -> list[bytes]:
+    """The pieces of a text before, between and after its :func:`merged` spans."""
+    ends = [0, *spans.ravel().tolist(), len(text)]
+    return [text[start:stop] for start, stop in zip(ends[::2], ends[1::2])]
 
 
-def spans_of(flags: np.ndarray) -> np.ndarray:
-    """The maximal runs of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+def _per_text(rows: np.ndarray, origins: np.ndarray) -> list[np.ndarray]:
+    """Deal rows that begin with a span to the texts at these origins, measured from their own."""
+    owners = origins.searchsorted(rows[:, 0], "right") - 1
+    rows[:, :2] -= origins[owners, None]
+    order = np.argsort(owners, kind="stable")
+    return np.split(rows[order], owners[order].searchsorted(np.arange(1, len(origins) - 1)))
 
 
 def _hashes(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

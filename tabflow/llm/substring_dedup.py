@@ -14,6 +14,7 @@ holds more than one document or one bucket of suffixes.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tabflow.llm.frames import (
     with_fields,
 )
 from tabflow.llm.hot_keys import salted_join
-from tabflow.llm.phrases import DOUBTFUL, GRAM_BYTES, WITNESS, Phrasing, covered, spans_of
+from tabflow.llm.phrases import DOUBTFUL, GRAM_BYTES, WITNESS, Phrasing, merged, outside
 from tabflow.llm.suffix_array import suffix_array
 
 # Suffixes are ordered by this many phrases, about a window and a half. It changes only the cost.
@@ -149,10 +150,8 @@ def _phrases(phrasing: Phrasing) -> Column:
 def _assess(stretches: DataFrame, phrasing: Phrasing) -> DataFrame:
     @F.arrow_udf(_list_type(_FINDING))
     def assess(texts: pa.Array, shared: pa.Array, copied: pa.Array) -> pa.Array:
-        findings = [
-            phrasing.assess(text.as_py(), counts.values.to_numpy(), _DEPTH, is_copied)
-            for text, counts, is_copied in zip(texts, shared, copied.to_pylist())
-        ]
+        counts, is_copied = shared.flatten().to_numpy(), copied.to_numpy(zero_copy_only=False)
+        findings = phrasing.assess(texts.to_pylist(), counts, _DEPTH, is_copied)
         return _to_lists(findings, _FINDING)
 
     shared = lists_by(suffix_array(stretches, _DEPTH), "sequence", "position", "shared")
@@ -199,30 +198,26 @@ def _unique_windows(assessed: DataFrame, phrasing: Phrasing) -> DataFrame:
 
 def _hash_windows(rows: pa.RecordBatch, phrasing: Phrasing) -> pa.RecordBatch:
     """The doubtful windows with their places, and the witnesses with -1 for theirs."""
-    windows = []
-    for sequence, text, findings, witnesses in zip(
-        rows["sequence"].to_pylist(),
-        rows["data"].to_pylist(),
-        _from_lists(rows["findings"], _FINDING),
-        _from_lists(rows["witnesses"], _SPAN),
-    ):
-        doubtful = phrasing.window_hashes(text, findings[findings[:, 2] == DOUBTFUL])
-        witnessing = phrasing.window_hashes(text, witnesses)[:, 1:]
-        windows.append(np.column_stack([np.full(len(doubtful), sequence), doubtful]))
-        windows.append(np.column_stack([np.full_like(witnessing, -1), witnessing]))
-    return pa.record_batch(list(np.vstack(windows).T), ["sequence", "start", "high", "low"])
+    findings, witnesses = _owned(rows["findings"], _FINDING), _owned(rows["witnesses"], _SPAN)
+    doubtful = findings[findings[:, 3] == DOUBTFUL, :3]
+    owners, firsts, stops = np.vstack([doubtful, witnesses]).T
+    sizes = stops - firsts
+    owners, starts = np.repeat(owners, sizes), arrays.expand_ranges(firsts, sizes)
+    origins, data = arrays.bytes_of(rows["data"])
+    hashes = phrasing.window_hashes(data.tobytes(), origins[owners] + starts)
+    places = np.stack([rows["sequence"].to_numpy()[owners], starts])
+    places[:, sizes[: len(doubtful)].sum() :] = -1
+    return pa.record_batch([*places, *hashes.T], ["sequence", "start", "high", "low"])
 
 
 def _repeated_spans(assessed: DataFrame, unique: DataFrame, phrasing: Phrasing) -> DataFrame:
     @F.arrow_udf(_list_type(_SPAN))
-    def conclude(sizes: pa.Array, findings: pa.Array, starts: pa.Array) -> pa.Array:
-        each = zip(sizes.to_pylist(), _from_lists(findings, _FINDING), starts)
-        spans = [phrasing.repeated_spans(n, rows, lone.values.to_numpy()) for n, rows, lone in each]
-        return _to_lists(spans, _SPAN)
-
-    summary = {"size": F.length("data"), "digest": F.sha2("data", 256)}
-    described = assessed.withColumns(summary).drop("data")
-    spans = conclude("size", "findings", F.coalesce("start", F.array())).alias("spans")
+    def conclude(findings: pa.Array, starts: pa.Array) -> pa.Array:
+        each = _from_lists(findings, _FINDING), _split_like(starts, starts.flatten().to_numpy())
+        return _to_lists(list(map(phrasing.repeated_spans, *each)), _SPAN)
+
+    described = assessed.withColumn("digest", F.sha2("data", 256)).drop("data")
+    spans = conclude("findings", F.coalesce("start", F.array())).alias("spans")
     return described.join(unique.hint("merge"), "sequence", "left").select("digest", "count", spans)
 
 
@@ -232,9 +227,8 @@ def _cut(text_column: str, spans_column: str) -> Column:
         kept, removed = arrays.utf8_bytes(texts), _from_lists(spans, _SPAN)
         sizes = np.array([len(text) for text in kept])
         for row in (row for row, found in enumerate(removed) if len(found)):
-            gone = covered(removed[row], sizes[row])
-            kept[row] = np.frombuffer(kept[row], np.uint8)[~gone].tobytes()
-            removed[row] = spans_of(gone)
+            removed[row] = merged(removed[row])
+            kept[row] = b"".join(outside(kept[row], removed[row]))
         return arrays.structs_of(
             n_bytes=sizes, removed=_to_lists(removed, _SPAN), kept=pa.array(kept, pa.binary())
         )
@@ -245,9 +239,7 @@ def _cut(text_column: str, spans_column: str) -> Column:
 def _without(text: str | None, spans: np.ndarray) -> str | None:
     if not len(spans):
         return text
-    data = text.encode()
-    kept = spans_of(~covered(spans, len(data))).tolist()
-    return "".join(data[start:stop].decode(errors="ignore") for start, stop in kept)
+    return "".join(piece.decode(errors="ignore") for piece in outside(text.encode(), merged(spans)))
 
 
 def _list_type(fields: tuple[str, ...]) -> str:
@@ -255,11 +247,20 @@ def _list_type(fields: tuple[str, ...]) -> str:
 
 
 def _to_lists(matrices: list[np.ndarray], fields: tuple[str, ...]) -> pa.Array:
-    entries = arrays.structs_of(**dict(zip(fields, np.vstack(matrices).T)))
+    entries = arrays.structs_of(**dict(zip(fields, np.concatenate(matrices).T)))
     return arrays.lists_of(arrays.offsets_of([len(each) for each in matrices]), entries)
 
 
 def _from_lists(lists: pa.Array, fields: tuple[str, ...]) -> list[np.ndarray]:
+    return _split_like(lists, _owned(lists, fields)[:, 1:])
+
+
+def _owned(lists: pa.Array, fields: tuple[str, ...]) -> np.ndarray:
+    """Each entry of the lists as a row: the number of its list, then its fields."""
     entries = lists.flatten()
-    matrix = np.column_stack([entries.field(name).to_numpy() for name in fields])
-    return np.split(matrix, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())[:-1])
+    owners = np.repeat(np.arange(len(lists)), np.diff(arrays.list_offsets(lists)))
+    return np.column_stack([owners, *(entries.field(name).to_numpy() for name in fields)])
+
+
+def _split_like(lists: pa.Array, values: np.ndarray) -> list[np.ndarray]:
+    return [values[start:stop] for start, stop in pairwise(arrays.list_offsets(lists).tolist())]
