@@ -11,6 +11,8 @@ the edit, so its variants, which would join nothing, are never made. That loses
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tabflow.llm.hot_keys import salted_join
 _LENGTH_STEP = 8
 _SHORT_BLOCK = 16
 _LINE_HASH = ["hash_0", "hash_1"]
+_BLANKS = " \t\r"
 
 
 def deduplicate_lines(
@@ -88,7 +91,7 @@ def _mark(
     texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
     lines = _lines(texts)
 
-    outlines = _halves(F.col("line"))["context"] if max_edits == 1 else F.array(F.lit(0))
+    outlines = _halves(F.col("line"), _surroundings) if max_edits == 1 else F.array(F.lit(0))
     distinct = settle(
         lines.groupBy(
             *content_hash("line"),
@@ -107,15 +110,17 @@ def _mark(
     return attach(documents, key, settle(numbers), name)
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+def _trimmed(line: Column) -> Column:
+    """The line without outer blanks. ``btrim`` reads a whole line, so only padded ones go to it."""
+    padded = (has(blank) for has in (line.startswith, line.endswith) for blank in _BLANKS)
+    return F.when(reduce(or_, padded), F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """The ``place`` and trimmed text of each ``line`` that is not blank."""
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     place = F.struct("document", "number").alias("place")
-    return split.select(place, _trimmed("line").alias("line")).where("line != ''")
+    return split.select(place, _trimmed(F.col("line")).alias("line")).where("line != ''")
 
 
 def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
@@ -124,7 +129,7 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int) -> Data
     shared = _shared_contexts(outlined)
     suspects = _fetch(texts, salted_join(outlined, shared, ["context"]).select("first.*"))
     if max_edits == 1:
-        halves = suspects.select("place", F.inline(_halves(F.col("line"))))
+        halves = suspects.select("place", F.inline(_halves(F.col("line"), _block)))
         short = _blocks(F.col("context"), F.col("rest"), _short_block_count)
         blocks = settle(salted_join(halves, shared, ["context"]).select("place", F.inline(short)))
         pieces = salted_join(blocks, _shared_contexts(blocks), ["context"])
@@ -160,8 +165,43 @@ def _shared_contexts(pieces: DataFrame) -> DataFrame:
     return settle(pieces.groupBy("context").count().where("count > 1"))
 
 
-def _halves(line: Column) -> Column:
-    return _blocks(F.lit(0), line, lambda _: F.lit(2))
+def _surroundings(context: Column, text: Column, before: Column, after: Column) -> Column:
+    """A hash of all that surrounds a block.
+
+    What precedes it is measured from the start and what follows it from the end, so an insertion
+    in the block changes neither.
+    """
+    return F.xxhash64(context, F.left(text, before), F.right(text, after))
+
+
+def _block(context: Column, text: Column, before: Column, after: Column) -> Column:
+    """A block of a text as ``rest``, with its surroundings as ``context``."""
+    return F.struct(
+        _surroundings(context, text, before, after).alias("context"),
+        F.substring(text, before + 1, F.length(text) - before - after).alias("rest"),
+    )
+
+
+def _layout_lengths(text: Column) -> list[Column]:
+    """The rounded length of a text, and that of a neighbour which is one character shorter."""
+    sizes = (F.length(text), F.greatest(F.length(text) - 1, F.lit(0)))
+    return [size - size % _LENGTH_STEP for size in sizes]
+
+
+def _halves(line: Column, describe: Callable[[Column, Column, Column, Column], Column]) -> Column:
+    """Both halves of a line at each of its layout lengths, as ``describe`` gives them.
+
+    Every line of the corpus comes here, so this avoids Spark's lambdas, which are not compiled.
+    """
+    zero = F.lit(0)
+
+    def laid_out(length: Column) -> list[Column]:
+        half = F.shiftright(length, 1)
+        return [describe(zero, line, zero, half), describe(zero, line, half, zero)]
+
+    own, shorter = _layout_lengths(line)
+    both = F.array(*laid_out(own), *laid_out(shorter))
+    return F.when(own == shorter, F.array(*laid_out(own))).otherwise(both)
 
 
 def _short_block_count(length: Column) -> Column:
@@ -171,13 +211,7 @@ def _short_block_count(length: Column) -> Column:
 
 
 def _blocks(context: Column, text: Column, count_for: Callable[[Column], Column]) -> Column:
-    """Each block of a text as ``rest``, with a hash of all that surrounds it as ``context``.
-
-    What precedes a block is measured from the start and what follows it from the end, so an
-    insertion in the block changes neither. A neighbour may be one character shorter and round to
-    another length; then the blocks are laid out for that length too.
-    """
-    size = F.length(text)
+    """Each :func:`_block` of a text, at each of its layout lengths."""
 
     def laid_out(length: Column) -> Column:
         count = count_for(length)
@@ -185,15 +219,11 @@ def _blocks(context: Column, text: Column, count_for: Callable[[Column], Column]
         def block(index: Column) -> Column:
             before = F.floor(length * index / count).cast("int")
             after = (length - F.floor(length * (index + 1) / count)).cast("int")
-            return F.struct(
-                F.xxhash64(context, F.left(text, before), F.right(text, after)).alias("context"),
-                F.substring(text, before + 1, size - before - after).alias("rest"),
-            )
+            return _block(context, text, before, after)
 
         return F.transform(F.sequence(F.lit(0), count - 1), block)
 
-    sizes = (size, F.greatest(size - 1, F.lit(0)))
-    lengths = F.array(*(F.floor(each / _LENGTH_STEP) * _LENGTH_STEP for each in sizes))
+    lengths = F.array(*_layout_lengths(text)).cast("array<long>")
     return F.flatten(F.transform(F.array_distinct(lengths), laid_out))
 
 
