@@ -95,6 +95,14 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
 
 
+def test_each_outer_blank_is_ignored_on_either_side_and_no_other_character(spark):
+    padded = [line for blank in " \t\r" for line in (f"{blank}a b", f"a b{blank}")]
+    others = ["a b\N{NO-BREAK SPACE}", "\fa b", "a  b"]
+    rows = [(1, "a b"), (2, "\n".join(padded + others))]
+    kept = drop_repeated_lines(table_of(spark, rows))
+    assert in_any_order(kept.collect()) == [(1, "a b"), (2, "\n".join(others))]
+
+
 def test_only_documents_that_lose_every_line_are_dropped(spark):
     rows = [(1, "a\nb"), (2, "b\n\na"), (3, "a\nc"), (4, None), (5, " ")]
     kept = drop_repeated_lines(table_of(spark, rows))
