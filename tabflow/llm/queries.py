@@ -31,6 +31,12 @@ def _size(values: str) -> Column:
     return F.size(values).cast("long")
 
 
+def _covered(spans: str) -> Column:
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"]
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line to within one character."""
     return deduplicate_lines(_texts(spark, data_dir), max_edits=1).select(
@@ -72,16 +78,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    removed = F.aggregate(
-        "removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"]
-    )
-    return remove_repeated_substrings(_texts(spark, data_dir), min_bytes=400).select(
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    ``n_shared_words`` counts the words in passages of over 50 words that another document has too,
+    including those that have too few bytes to be removed.
+    """
+    texts = _texts(spark, data_dir)
+    return remove_repeated_substrings(texts, min_bytes=400, report_words=51).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        _covered("removed").alias("n_removed"),
         _size("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered("shared").alias("n_shared_words"),
     )
 
 

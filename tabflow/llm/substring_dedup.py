@@ -33,6 +33,7 @@ from tabflow.llm.frames import (
 )
 from tabflow.llm.hot_keys import salted_join
 from tabflow.llm.phrases import DOUBTFUL, GRAM_BYTES, WITNESS, Phrasing, merged, outside
+from tabflow.llm.shared_passages import shared_passages
 from tabflow.llm.suffix_array import suffix_array
 
 # Suffixes are ordered by this many phrases, about a window and a half. It changes only the cost.
@@ -45,7 +46,11 @@ _NO_LIMIT = 2**31 - 2
 
 
 def remove_repeated_substrings(
-    documents: DataFrame, min_bytes: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    min_bytes: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    report_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -54,11 +59,22 @@ def remove_repeated_substrings(
     ``n_bytes``, the maximal ``removed`` spans as ``(start, stop)`` and the ``kept`` bytes, which
     may be cut inside a character. These replace input columns of the same names.
 
+    A passage of many short words may have fewer bytes than that, and stays. ``report_words`` adds
+    ``shared``: the maximal spans, counted in words of the input, that lie in so many consecutive
+    words of another row too, whether they were removed or not.
+
     Null texts count as empty. Ids may be null or repeated; a repeated row is a copy like any
     other. An empty table gives an empty table.
     """
-    name = spare_name(documents, "spans")
+    name, shared = spare_name(documents, "spans"), None
+    if report_words is not None:
+        # This goes first, so that its files are gone before the suffix array needs the disk.
+        shared = shared_passages(documents, report_words, id_column, text_column)
     marked = _mark(documents, name, min_bytes, id_column, text_column)
+    if shared is not None:
+        found = spare_name(marked, "shared")
+        marked = attach(marked, document_key(id_column, text_column), shared, found)
+        marked = marked.withColumn("shared", F.coalesce(found, F.array())).drop(found)
     return with_fields(marked, _cut(text_column, name), ["n_bytes", "removed", "kept"]).drop(name)
 
 

@@ -29,6 +29,26 @@ def brute_force(rows, size):
         yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 
 
+def shared_spans(rows, size):
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [[b" ".join(t[i : i + size]) for i in range(len(t) - size + 1)] for t in texts]
+    counts = Counter(window for own in windows for window in set(own))
+    for words, own in zip(texts, windows):
+        shared = bytearray(len(words))
+        for i, window in enumerate(own):
+            if counts[window] > 1:
+                shared[i : i + size] = b"\x01" * size
+        runs = [list(run) for flag, run in groupby(range(len(words)), shared.__getitem__) if flag]
+        yield [(run[0], run[-1] + 1) for run in runs]
+
+
+def assert_both_results_match_brute_force(found, rows, words):
+    assert results(found) == in_any_order(brute_force(rows, 400))
+    assert in_any_order((r.doc_id, r.text, list(map(tuple, r.shared))) for r in found) == (
+        in_any_order((*row, spans) for row, spans in zip(rows, shared_spans(rows, words)))
+    )
+
+
 def results(rows):
     return in_any_order((r.doc_id, r.n_bytes, list(map(tuple, r.removed)), r.kept) for r in rows)
 
@@ -68,12 +88,57 @@ def test_overlapping_excerpts_around_the_limit_match_brute_force(spark, size):
 
 def test_query_matches_brute_force(spark, data_dir):
     rows = support.sample_rows(data_dir, "documents", "doc_id", "text")
+    shared = [sum(stop - start for start, stop in spans) for spans in shared_spans(rows, 51)]
     assert in_any_order(repeated_substrings(spark, data_dir).collect()) == in_any_order(
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words)
+        for (doc_id, size, spans, kept), words in zip(brute_force(rows, 400), shared)
     )
 
 
+def test_query_reports_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    over, exactly, own = prose(1, 51), prose(2, 50), prose(3, 51)
+    assert len(over) < 400
+    rows = [(1, f"{prose(4, 70)} {over} a"), (2, f"{over}\n{prose(5, 70)}"), (3, f"b {exactly} c")]
+    rows += [(4, f"d {exactly} e"), (5, f"{own} f {own}"), (6, prose(6, 200))]
+    full = [(*row, "en", "web", len(row[1])) for row in rows]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    table_of(spark, full, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(repeated_substrings(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in found] == [0] * 6
+    assert [row.n_shared_words for row in found] == [51, 51, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("size", [1, 7, 51])
+def test_shared_words_match_brute_force(spark, size):
+    chance = random.Random(size)
+    sources = [prose(size, 5 * size, vocabulary).split() for vocabulary in (5_000, 2, 1)]
+
+    def excerpt():
+        start = chance.randrange(3 * size)
+        length = chance.choice([size - 1, size, size + 1, chance.randrange(2 * size)])
+        words = chance.choices(sources, [6, 3, 1])[0][start : start + length]
+        return chance.choice([" ", "\n", " \t"]).join([*words, prose(chance.random(), 3), ""])
+
+    rows = [(n, excerpt() + excerpt()) for n in range(25)]
+    rows += [(None, excerpt()), (None, None), (30, ""), (31, " \n"), (1, excerpt())]
+    rows += [(32, prose(32, 60))] * 2 + [(33, prose(32, 55) + " é"), (34, f"{prose(34, 60)} " * 2)]
+    rows += [(100 + n, f"a{n} {prose(35, size)} b{n}") for n in range(300)]
+    for length in 1, 8, 9, 16, 17, 40:
+        for place in range(length + 1):
+            word = ("x" * place + "y").ljust(length, "x")[:length]
+            rows.append((40, f"{prose(length, size - 1)} {word}"))
+    table = support.with_clashing_columns(table_of(spark, rows), "shared", "_shared")
+    found = remove_repeated_substrings(table, report_words=size).collect()
+    support.assert_clashing_columns_kept(found)
+    assert_both_results_match_brute_force(found, rows, size)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "few words")], [(1, prose(1, 60))] * 2])
+def test_shared_words_without_a_doubtful_window(spark, rows):
+    found = remove_repeated_substrings(table_of(spark, rows), report_words=51).collect()
+    assert_both_results_match_brute_force(found, rows, 51)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     passage, halves = prose(1, 90), prose(2, 100)
     rows = [(None, passage + "!"), (None, prose(3, 90)), (1, None), (2, ""), (3, "é" * 200)]
